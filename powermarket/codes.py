@@ -12,5 +12,32 @@ FAILED = "failed"
 # Minutes between two points, by a period's ISO 8601 resolution. Other resolutions are skipped.
 STEP_MINUTES = {"PT15M": 15, "PT30M": 30, "PT60M": 60, "P1D": 1440}
 
+# The data provider's production types by code, used where no production_types table is supplied.
+PRODUCTION_TYPE_NAMES = {
+    "B01": "Biomass",
+    "B02": "Fossil Brown coal/Lignite",
+    "B03": "Fossil Coal-derived gas",
+    "B04": "Fossil Gas",
+    "B05": "Fossil Hard coal",
+    "B06": "Fossil Oil",
+    "B07": "Fossil Oil shale",
+    "B08": "Fossil Peat",
+    "B09": "Geothermal",
+    "B10": "Hydro Pumped Storage",
+    "B11": "Hydro Run-of-river and poundage",
+    "B12": "Hydro Water Reservoir",
+    "B13": "Marine",
+    "B14": "Nuclear",
+    "B15": "Other renewable",
+    "B16": "Solar",
+    "B17": "Waste",
+    "B18": "Wind Offshore",
+    "B19": "Wind Onshore",
+    "B20": "Other",
+}
+
+# The types that count as renewable by default: biomass and pumped storage do, waste does not.
+RENEWABLE_TYPES = ("B01", "B09", "B10", "B11", "B12", "B13", "B15", "B16", "B18", "B19")
+
 # Display names of countries. Any other country goes by its code.
 COUNTRY_NAMES = {"NL": "Netherlands", "BE": "Belgium", "CH": "Switzerland"}

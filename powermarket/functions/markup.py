@@ -40,17 +40,16 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_ill_formed"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-# What may stand outside the root element: white space, comments, instructions and a document type.
-_OUTSIDE_ROOT = r"(?:\s++|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*+>)*+"
-_PREFIXED_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}<[\w.-]++:"
-_TAG_PREFIX = r"<(/?+)[\w.-]++:"
+# Markup whose content is not read for tags: comments, instructions and character data.
+_OPAQUE = r"<(?:!--.*?--|\?.*?\?|!\[CDATA\[.*?\]\])>"
+_OUTSIDE_ROOT = rf"(?:\s+|{_OPAQUE}|<!DOCTYPE[^>]*>)*+"
+_PREFIXED_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}<[\w.-]+:"
+_TAG_PREFIX = r"<(/?)(?>[\w.-]+):"
 
 # The parser stops reading where the root element ends, so what follows is checked separately.
-_CONTENT_AFTER_ROOT = (
-    rf"(?s)\A{_OUTSIDE_ROOT}<([^\s/>]++)(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
-    r"(?:(?<=/>)|(?:[^<]*+<(?!/?+\1[\s>]))*+[^<]*+</\1\s*+>)"
-    rf"{_OUTSIDE_ROOT}."
-)
+_ROOT_START = r"""<([^\s/>]++)(?:[^>"']+|"[^"]*"|'[^']*')*+>"""
+_REST_OF_ROOT = rf"(?:[^<]*<(?![!?]|/?\1[\s>])|[^<]*{_OPAQUE})*+[^<]*</\1\s*>"
+_CONTENT_AFTER_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}{_ROOT_START}(?:(?<=/>)|{_REST_OF_ROOT}){_OUTSIDE_ROOT}."
 
 
 def read_documents(members: Column, kind: Column) -> Column:

@@ -12,6 +12,7 @@ from powermarket.sources.scratch import lasting_scratch
 _SHAPE_DECIMALS = 10
 _SAME_SHAPE_DISTANCE = 1e-15
 
+_CENTRE_TOLERANCE = 2e-3
 _MAX_MISPLACED_FRACTION = 0.005
 _MAX_ITERATIONS = 100
 
@@ -38,14 +39,22 @@ def shape_clusters(hourly_prices: DataFrame, k: int = 4, seed: int = 0) -> DataF
     All ``k`` clusters are used if there are that many distinct shapes.
     """
     shapes = lasting_scratch(hourly_prices.sparkSession).keep(daily_shapes(hourly_prices))
-    if shapes.isEmpty():
-        return shapes.select("country", "date_day", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    vectors = shapes.select(array_to_vector("shape").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=2e-3).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = _initial_centres(shapes, k, seed)
+    if not centres:
+        return shapes.drop("shape").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     return _settle(shapes, centres, k).select("country", "date_day", "cluster_id", "distance")
 
 
+def _initial_centres(shapes: DataFrame, k: int, seed: int) -> list[Shape]:
+    """The centres that MLlib finds. It fails on fewer than ``k`` distinct shapes, which need no search."""
+    distinct = [row.shape for row in shapes.select("shape").distinct().take(k + 1)]
+    if len(distinct) <= k:
+        return sorted(distinct)
+    search = KMeans(k=k, seed=seed, initSteps=k - 1, maxIter=_MAX_ITERATIONS, tol=_CENTRE_TOLERANCE)
+    model = search.fit(shapes.select(array_to_vector("shape").alias("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _settle(shapes: DataFrame, centres: list[Shape], k: int) -> DataFrame:
     """Assign shapes and measure them against their clusters' true means.
 

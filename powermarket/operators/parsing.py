@@ -63,7 +63,7 @@ def parse_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     or null. ``documents`` holds the series of each document before that one. ``keep`` names further
     columns of the listing to pass on.
     """
-    keys = ["path", "kind", "country", "modification_time", *keep]
+    keys = ["path", "kind", "dt", "country", "modification_time", *keep]
     unpacked = feed_files(files).withColumn("members", archives.unpack("content"))
     # A generator hides the expression from filter pushdown, which would parse every file twice.
     checked = unpacked.select(*keys, F.explode(F.array(_read_members())).alias("checked"))
@@ -115,6 +115,7 @@ def points(parsed: DataFrame) -> DataFrame:
             "step_minutes",
             instant.alias("datetime_utc"),
             F.col("value").alias("point_value"),
+            "dt",
             F.col("modification_time").alias("landed_at"),
         )
     )
@@ -128,6 +129,25 @@ def skip_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
+def resolutions(parsed: DataFrame) -> DataFrame:
+    """The resolutions that each feed and country uses, and from when to when.
+
+    ``step_minutes`` is null for a resolution whose periods are skipped.
+    """
+    return (
+        periods(parsed)
+        .where(F.col("skipped_as").isNull())
+        .groupBy("kind", "country", "resolution", "step_minutes")
+        .agg(F.count("*").alias("n_periods"), F.min("dt").alias("first_day"), F.max("dt").alias("last_day"))
+    )
+
+
+def production_series(parsed: DataFrame) -> DataFrame:
+    """The generation series that count: those that have a type and are not marked as consumption."""
+    counted = series(parsed).where(F.col("psr_type").isNotNull() & F.col("skipped_as").isNull())
+    return counted.select("path", "doc_index", "series_index", "country", "dt", "psr_type")
+
+
 def error_sample(bad_files: DataFrame, size: int = 10) -> DataFrame:
     """The first ``size`` bad files of each feed by path, with the number of all its bad files."""
     totals = bad_files.groupBy("kind").agg(F.count("*").alias("n_bad_files"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
+from powermarket.functions.columns import stack
 from powermarket.operators.silver import measured, priced
 
 # The instant comes first: it is the most selective column, which makes sorting by key cheapest.
@@ -17,10 +18,6 @@ PRICE_ORDER = ["landed_at", "price_eur_mwh"]
 GENERATION_KEY = ["datetime_utc", "country", "psr_type"]
 GENERATION_ORDER = ["landed_at", "quantity_mw"]
 
-INSERTED = "inserted"
-UPDATED = "updated"
-KEPT = "kept"
-
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``, with nulls first.
@@ -45,38 +42,30 @@ def latest_generation(points: DataFrame) -> DataFrame:
 
 
 def merge(
-    stored: DataFrame,
-    updates: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    merge_id: str,
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str], merge_no: int
 ) -> DataFrame:
     """The newest version of each key among stored rows and updates.
 
-    Rows that the updates insert or change are stamped with ``merge_id`` and a ``merge_action``. The
-    others keep their stamp, so that repeating a merge gives exactly the same rows.
+    ``inserted_by`` and ``changed_by`` hold the numbers of the merges that added a row and last changed
+    it. An update that only equals the stored version changes nothing, so a merge can be repeated.
     """
-    version = F.struct(*order)
-    stamp = F.struct("merge_id", "merge_action")
-    sides = stored.select(*key, version.alias("old"), stamp.alias("stamp")).unionByName(
-        updates.select(*key, version.alias("new")), allowMissingColumns=True
-    )
-    compared = sides.groupBy(*key).agg(*(F.max(side).alias(side) for side in ("old", "new", "stamp")))
-
-    action = F.when(F.col("old").isNull(), INSERTED).when(F.col("new") > F.col("old"), UPDATED)
-    winner = F.greatest("old", "new")
-    return compared.select(
-        *key,
+    versions = stack([stored.select(*key, *order, "inserted_by", "changed_by"), updates.select(*key, *order)])
+    winner = F.max(F.struct(*order, "changed_by"))
+    return versions.groupBy(*key).agg(
         *(winner[name].alias(name) for name in order),
-        F.when(action.isNotNull(), merge_id).otherwise(F.col("stamp.merge_id")).alias("merge_id"),
-        F.coalesce(action, "stamp.merge_action").alias("merge_action"),
+        F.coalesce(F.max("inserted_by"), F.lit(merge_no)).alias("inserted_by"),
+        F.coalesce(winner.changed_by, F.lit(merge_no)).alias("changed_by"),
     )
 
 
-def merge_report(merged: DataFrame, merge_id: str) -> DataFrame:
-    """A merged table with what the merge ``merge_id`` did to each row: inserted, updated or kept."""
-    action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise(KEPT)
-    return merged.withColumn("merge_action", action).drop("merge_id")
+def merge_report(merged: DataFrame, merge_no: int) -> DataFrame:
+    """A merged table with what its last merge did to each row: inserted, updated or kept."""
+    action = (
+        F.when(F.col("inserted_by") == merge_no, "inserted")
+        .when(F.col("changed_by") == merge_no, "updated")
+        .otherwise("kept")
+    )
+    return merged.withColumn("merge_action", action).drop("inserted_by", "changed_by")
 
 
 def price_history(points: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading only the new and rewritten files of the bronze store into silver.
+"""Loading only the new and rewritten files of the bronze store.
 
 Silver rows do not say which file they came from, and two files may hold the same row. So the points
 are also kept with their path, and the silver partitions that a file touches are derived from those.
@@ -15,7 +15,8 @@ from powermarket import schemas
 from powermarket.functions import utc
 from powermarket.operators import parsing, silver, versions
 from powermarket.plans.concurrency import together
-from powermarket.plans.gold import as_instants
+from powermarket.plans.country_days import CountryDays
+from powermarket.plans.gold import refresh_gold
 from powermarket.plans.silver import record_errors
 from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
@@ -24,8 +25,9 @@ from powermarket.sources.scratch import temporary_scratch
 _VERSION = ["fetch_id", "modification_time"]
 
 
-def load_changed_files(lake: Lake, production_types: DataFrame) -> int:
-    """Bring silver in line with the bronze store, and return the number of this run in the ledger."""
+def load_changed_files(lake: Lake, production_types: DataFrame, with_gold: bool = True) -> int:
+    """Bring silver, and gold if asked, in line with the bronze store. Return this run's ledger number."""
+    lake.files.recover()
     ledger = lake.file_ledger.read()
     with temporary_scratch(lake.spark) as scratch:
         changed, last_run_no = together(
@@ -37,16 +39,14 @@ def load_changed_files(lake: Lake, production_types: DataFrame) -> int:
         if partitions := lake.files.partitions_of(changed):
             payloads = spread(lake.files.read(partitions)).join(changed.select("path", "old_days"), "path")
             parsed = scratch.keep(parsing.parse_files(payloads, keep=("fetch_id", "old_days")))
-            entries = scratch.keep(_ledger_entries(parsed).withColumn("run_no", F.lit(run_no)))
-            disturbed = entries.withColumn("days", F.array_union("days", "old_days"))
-
-            lake.file_ledger.append(disturbed.withColumn("is_done", F.lit(False)))
+            lake.file_ledger.append(_begun_entries(parsed, run_no))
+            entries = lake.file_ledger.read().where(F.col("run_no") == run_no)
             together(
                 lake.spark,
-                lambda: _replace_points(lake, parsed, disturbed, production_types),
+                lambda: _apply(lake, parsed, entries, production_types, with_gold),
                 lambda: record_errors(lake, parsed),
             )
-            lake.file_ledger.append(entries.withColumn("is_done", F.lit(True)))
+            lake.file_ledger.append(entries.withColumns({"is_done": F.lit(True), "old_days": F.array()}))
     return run_no
 
 
@@ -68,7 +68,9 @@ def ledger_report(lake: Lake, run_no: int) -> DataFrame:
 def _changed_files(store: DataFrame, ledger: DataFrame) -> DataFrame:
     """The feed files whose stored version is not done, with the days their earlier versions touched."""
     known = versions.newest(ledger, ["path"], ["run_no", "is_done"]).select(
-        "path", F.when(F.col("is_done"), F.struct(*_VERSION)).alias("loaded"), "days"
+        "path",
+        F.when(F.col("is_done"), F.struct(*_VERSION)).alias("loaded"),
+        F.array_union("days", "old_days").alias("days"),
     )
     return (
         parsing.feed_files(store)
@@ -78,37 +80,41 @@ def _changed_files(store: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _ledger_entries(parsed: DataFrame) -> DataFrame:
+def _begun_entries(parsed: DataFrame, run_no: int) -> DataFrame:
     """Per parsed file: its version, its number of points and their days, the null date included."""
     days = parsing.points(parsed).groupBy("path", utc.date("datetime_utc").alias("day")).count()
     # Wrapped in a struct, since collecting would drop a bare null.
-    contents = days.groupBy("path").agg(F.sum("count").alias("n"), F.collect_list(F.struct("day")).alias("found"))
-    return parsed.join(contents, "path", "left").select(
-        "path",
-        "kind",
-        "country",
-        *_VERSION,
-        F.coalesce("n", F.lit(0)).alias("n_points"),
-        F.isnotnull("error").alias("has_error"),
-        F.coalesce("found.day", F.array()).alias("days"),
-        "old_days",
+    found = F.collect_list(F.struct("day")).alias("found")
+    contents = days.groupBy("path").agg(F.sum("count").alias("n_points"), found)
+    return parsed.join(contents, "path", "left").withColumns(
+        {
+            "run_no": F.lit(run_no),
+            "is_done": F.lit(False),
+            "n_points": F.coalesce("n_points", F.lit(0)),
+            "has_error": F.isnotnull("error"),
+            "days": F.coalesce("found.day", F.array()),
+        }
     )
 
 
-def _replace_points(lake: Lake, parsed: DataFrame, disturbed: DataFrame, production_types: DataFrame) -> None:
-    """Swap the points of the parsed files, then derive the disturbed silver partitions again."""
-    days = disturbed.select("country", F.explode("days").alias("date"))
-    partitions = lake.file_points.partitions_of(as_instants(days))
+def _apply(
+    lake: Lake, parsed: DataFrame, entries: DataFrame, production_types: DataFrame, with_gold: bool
+) -> None:
+    """Swap the points of the parsed files, then derive what they disturb again."""
+    days = entries.select("country", F.explode(F.array_union("days", "old_days")).alias("date"))
+    touched = CountryDays.in_lake(lake, days)
     arrived = parsing.points(parsed).select(schemas.FILE_POINTS.names)
     lake.file_points.rewrite(
-        partitions, lambda stored: stored.join(disturbed, "path", "left_anti").unionByName(arrived)
+        touched.partitions, lambda stored: stored.join(parsed, "path", "left_anti").unionByName(arrived)
     )
 
-    points = lake.file_points.read(partitions)
+    points = lake.file_points.read(touched.partitions)
     prices = silver.silver_prices(silver.price_points(points))
     generation = silver.silver_generation(silver.generation_points(points), production_types)
     together(
         lake.spark,
-        lambda: lake.prices.replace(partitions, prices),
-        lambda: lake.generation.replace(partitions, generation),
+        lambda: lake.prices.replace(touched.partitions, prices),
+        lambda: lake.generation.replace(touched.partitions, generation),
     )
+    if with_gold:
+        refresh_gold(lake, touched, touched.read(lake.prices), touched.read(lake.generation))

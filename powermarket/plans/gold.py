@@ -1,16 +1,13 @@
 """Building the gold tables from silver, whole or for the country-days that changed."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from powermarket.functions import utc
-from powermarket.functions.columns import stack
 from powermarket.operators import gold
 from powermarket.plans import silver
 from powermarket.plans.concurrency import together
+from powermarket.plans.country_days import CountryDays, touched_by
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
-from powermarket.sources.table import Table
 
 
 def rebuild_gold(lake: Lake, prices: DataFrame, generation: DataFrame) -> dict[str, int]:
@@ -20,6 +17,18 @@ def rebuild_gold(lake: Lake, prices: DataFrame, generation: DataFrame) -> dict[s
     return {"hourly_market": n_market, "daily_summary": n_daily}
 
 
+def refresh_gold(lake: Lake, touched: CountryDays, prices: DataFrame, generation: DataFrame) -> None:
+    """Replace some country-days in both gold tables, given the silver rows of exactly those days."""
+    with temporary_scratch(lake.spark) as scratch:
+        market = scratch.keep(gold.hourly_market(prices, generation))
+        daily = gold.daily_summary(market)
+        together(
+            lake.spark,
+            lambda: touched.write(lake.hourly_market, market),
+            lambda: lake.daily_summary.rewrite_around(touched.days, lambda old: touched.swap(old, daily)),
+        )
+
+
 def add_points(lake: Lake, prices: DataFrame, generation: DataFrame, production_types: DataFrame) -> None:
     """Append new, late or revised points to silver and refresh gold for the country-days they touch.
 
@@ -27,52 +36,10 @@ def add_points(lake: Lake, prices: DataFrame, generation: DataFrame, production_
     the work of a run that stopped between silver and gold.
     """
     with temporary_scratch(lake.spark) as scratch:
-        days, *_ = together(
+        touched, *_ = together(
             lake.spark,
-            lambda: scratch.keep(touched_days(prices, generation)),
+            lambda: CountryDays.in_lake(lake, scratch.keep(touched_by(prices, generation))),
             lambda: silver.append_prices(lake, prices),
             lambda: silver.append_generation(lake, generation, production_types),
         )
-        market = refresh_market(lake.hourly_market, lake.prices, lake.generation, days)
-        fresh = gold.daily_summary(market)
-        lake.daily_summary.rewrite_around(
-            days, lambda stored: _match_days(stored, F.col("date"), days, "left_anti").unionByName(fresh)
-        )
-
-
-def touched_days(*points: DataFrame) -> DataFrame:
-    """The distinct ``country`` and UTC ``date`` of points. A null instant touches the null date."""
-    return stack(rows.select("country", utc.date("datetime_utc").alias("date")) for rows in points).distinct()
-
-
-def refresh_market(market: Table, prices: Table, generation: Table, days: DataFrame) -> DataFrame:
-    """Recompute some country-days of a market table, and return their stored rows.
-
-    The three tables are partitioned alike, so only the partitions of those days are read or written.
-    """
-    partitions = market.partitions_of(as_instants(days))
-    fresh = gold.hourly_market(on_days(prices.read(partitions), days), on_days(generation.read(partitions), days))
-    day = utc.date("datetime_utc")
-    market.rewrite(partitions, lambda stored: _match_days(stored, day, days, "left_anti").unionByName(fresh))
-    return on_days(market.read(partitions), days)
-
-
-def as_instants(days: DataFrame) -> DataFrame:
-    """Country-days as rows of a time series, to find the partitions they lie in."""
-    return days.select("country", utc.midnight("date").alias("datetime_utc"))
-
-
-def on_days(series: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of a time series that lie on the given country-days."""
-    return _match_days(series, utc.date("datetime_utc"), days, "left_semi")
-
-
-def flag_days(daily: DataFrame, days: DataFrame, flag: str) -> DataFrame:
-    """The daily table with a column that says whether a row is among the given country-days."""
-    flagged = _match_days(daily, F.col("date"), days, "left")
-    return flagged.select(*daily.columns, F.isnotnull("listed_country").alias(flag))
-
-
-def _match_days(rows: DataFrame, day: Column, days: DataFrame, how: str) -> DataFrame:
-    listed = days.select(F.col("country").alias("listed_country"), F.col("date").alias("listed_date"))
-    return rows.join(listed, (F.col("country") == listed.listed_country) & day.eqNullSafe(listed.listed_date), how)
+        refresh_gold(lake, touched, touched.read(lake.prices), touched.read(lake.generation))

@@ -62,7 +62,7 @@ def append_generation(lake: Lake, points: DataFrame, production_types: DataFrame
 
 def record_errors(lake: Lake, parsed: DataFrame) -> None:
     """Record the bad files among parsed ones, and forget the errors of their earlier versions."""
-    found = parsing.errors(parsed)
+    found = parsing.errors(parsed).distinct()
     lake.parse_errors.rewrite_around(
         parsed, lambda stored: stored.join(parsed, "path", "left_anti").unionByName(found)
     )
@@ -79,7 +79,7 @@ def _rebuild(
             lambda: table.overwrite(as_silver(points)),
             lambda: points.agg(F.count("*"), F.count_if(F.isnull("datetime_utc"))).first(),
             lambda: parsing.error_sample(errors).collect(),
-            lambda: lake.parse_errors.replace({(kind,)}, errors),
+            lambda: lake.parse_errors.replace({kind}, errors),
         )
     n_bad_files = sample[0].n_bad_files if sample else 0
     report = FeedReport(kind, n_points, n_null_instants, n_points - n_written, n_bad_files)

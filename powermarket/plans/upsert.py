@@ -1,7 +1,7 @@
 """Keyed merges into the tables of current values, in which the newest version of a key wins.
 
-A merge rewrites only the partitions that its updates fall in. It is named by a ``merge_id``, which
-is stamped on the rows it inserts or changes; repeating it under that name gives the same table.
+A merge rewrites only the partitions that its updates fall in. Its number ``merge_no`` is stamped
+on the rows it inserts or changes; repeating it under that number gives the same table.
 """
 
 from pyspark.sql import DataFrame
@@ -15,30 +15,30 @@ from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
 
 
-def upsert_prices(lake: Lake, points: DataFrame, merge_id: str) -> None:
+def upsert_prices(lake: Lake, points: DataFrame, merge_no: int) -> None:
     """Merge price points into the current prices."""
     updates = silver.priced(points)
 
     def merged(stored: DataFrame) -> DataFrame:
-        return versions.merge(stored, updates, versions.PRICE_KEY, versions.PRICE_ORDER, merge_id)
+        return versions.merge(stored, updates, versions.PRICE_KEY, versions.PRICE_ORDER, merge_no)
 
     lake.current_prices.rewrite_around(updates, merged)
 
 
-def upsert_price_files(lake: Lake, files: DataFrame, merge_id: str) -> None:
+def upsert_price_files(lake: Lake, files: DataFrame, merge_no: int) -> None:
     """Merge the price files of a listing, each as new as its modification time, and record bad ones."""
     with temporary_scratch(lake.spark) as scratch:
         parsed = scratch.keep(parsing.parse_files(spread(parsing.feed_files(files, codes.PRICES))))
         points = silver.price_points(parsing.points(parsed))
-        together(lake.spark, lambda: upsert_prices(lake, points, merge_id), lambda: record_errors(lake, parsed))
+        together(lake.spark, lambda: upsert_prices(lake, points, merge_no), lambda: record_errors(lake, parsed))
 
 
-def upsert_generation(lake: Lake, points: DataFrame, production_types: DataFrame, merge_id: str) -> None:
+def upsert_generation(lake: Lake, points: DataFrame, production_types: DataFrame, merge_no: int) -> None:
     """Merge generation points into the current generation."""
     updates = silver.measured(points)
 
     def merged(stored: DataFrame) -> DataFrame:
-        winners = versions.merge(stored, updates, versions.GENERATION_KEY, versions.GENERATION_ORDER, merge_id)
+        winners = versions.merge(stored, updates, versions.GENERATION_KEY, versions.GENERATION_ORDER, merge_no)
         return silver.describe_types(winners, production_types)
 
     lake.current_generation.rewrite_around(updates, merged)

@@ -18,7 +18,8 @@ _RESPONSE_FILES = """
         FROM feed_responses WHERE outcome = 'ok'),
     response_files AS (
         SELECT format('entsoe/{}/dt={}/{}.{}', kind, dt, country, ext) AS path, kind, dt, country, ext,
-               fetch_id, octet_length(body) AS n_bytes, sha256(body) AS sha256, fetched_at
+               fetch_id, octet_length(body) AS n_bytes, sha256(body) AS sha256, fetched_at,
+               body[1:2] = 'PK'::BLOB AS is_zip
         FROM bodies WHERE body IS NOT NULL)
 """
 
@@ -31,12 +32,20 @@ def _expected(seen: str) -> str:
             FROM {seen} GROUP BY country)"""
 
 
+BRONZE_CLASSIFY = f"WITH {_RESPONSE_FILES} SELECT DISTINCT fetch_id, path, ext, n_bytes FROM response_files"
+
 BRONZE_LAND = f"""
     WITH {_RESPONSE_FILES}
-    SELECT * EXCLUDE (fetched_at) FROM response_files
+    SELECT * EXCLUDE (fetched_at, is_zip) FROM response_files
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+BRONZE_SCAN = f"""
+    WITH {_RESPONSE_FILES}
+    SELECT path, true AS accepted, kind, dt, country, ext, n_bytes, is_zip FROM response_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, fetch_id DESC) = 1 AND n_bytes > 0
+"""
+
 BRONZE_INVENTORY = f"""
     WITH {_LISTING}
     SELECT path, dt IS NOT NULL AS accepted, kind, dt, country, ext, bronze_files.size_bytes AS n_bytes,

@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from powermarket.operators import gold, marts, parsing, resampling, silver, versions
-from powermarket.sources.inputs import Inputs, spread
+from powermarket.operators import gold, marts, resampling, silver, versions
+from powermarket.sources.inputs import Inputs
 
 
 class Derived(Inputs):
     """The input tables together with what follows from them. Nothing here is stored or cached."""
 
-    @property
-    def parsed_files(self) -> DataFrame:
-        """Every feed file of the bronze listing, parsed."""
-        return parsing.parse_files(spread(self.bronze_files))
-
     @property
     def points(self) -> DataFrame:
         """The parsed points of both feeds in one frame."""

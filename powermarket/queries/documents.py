@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from powermarket.operators import parsing, recovery
-from powermarket.plans import silver
-from powermarket.queries.derived import Derived
+from powermarket import codes, schemas
+from powermarket.operators import parsing, recovery, silver
+from powermarket.plans.silver import rebuild_generation, rebuild_prices
 from powermarket.sources.inputs import Inputs, spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import lasting_scratch
@@ -13,14 +13,14 @@ from powermarket.sources.scratch import lasting_scratch
 def bronze_to_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver prices table from the raw price files, and return it."""
     lake = Lake.scratch(spark)
-    silver.rebuild_prices(lake, Inputs(spark, data_dir).bronze_files)
+    rebuild_prices(lake, Inputs(spark, data_dir).bronze_files)
     return lake.prices.read()
 
 
 def bronze_to_silver_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver generation table from the raw generation files, and return it."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    silver.rebuild_generation(lake, inputs.bronze_files, inputs.production_types)
+    rebuild_generation(lake, inputs.bronze_files, inputs.production_types)
     return lake.generation.read()
 
 
@@ -31,12 +31,34 @@ def unpack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_point_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten both feeds into points with their place in the source file, to trace any silver value."""
-    return parsing.points(Derived(spark, data_dir).parsed_files).drop("landed_at")
+    return parsing.points(_parsed(spark, data_dir)).drop("dt", "landed_at")
+
+
+def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the price files into a ``price_points`` table, the input of the price analyses."""
+    points = parsing.points(_parsed(spark, data_dir, codes.PRICES))
+    return silver.price_points(points).to(schemas.PRICE_POINTS)
+
+
+def parse_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the generation files into a ``generation_points`` table, the input of the mix analyses."""
+    points = parsing.points(_parsed(spark, data_dir, codes.GENERATION))
+    return silver.generation_points(points).to(schemas.GENERATION_POINTS)
+
+
+def known_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which resolutions each feed and country has used when, and which of them are skipped."""
+    return parsing.resolutions(_parsed(spark, data_dir))
+
+
+def typed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the production types that each generation file reports, leaving out consumption."""
+    return parsing.production_series(_parsed(spark, data_dir, codes.GENERATION))
 
 
 def parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every feed file, and list the bad ones with the first fault of each."""
-    return parsing.errors(Derived(spark, data_dir).parsed_files)
+    return parsing.errors(_parsed(spark, data_dir))
 
 
 def parse_error_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
@@ -46,9 +68,13 @@ def parse_error_sample(spark: SparkSession, data_dir: str, size: int = 10) -> Da
 
 def parse_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every point of the good documents: kept, or dropped silently and why."""
-    return parsing.skip_audit(Derived(spark, data_dir).parsed_files)
+    return parsing.skip_audit(_parsed(spark, data_dir))
 
 
 def damaged_document_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage the complete points of cut or ill-formed documents, instead of losing the whole day."""
     return recovery.salvage_points(spread(Inputs(spark, data_dir).bronze_files))
+
+
+def _parsed(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
+    return parsing.parse_files(spread(parsing.feed_files(Inputs(spark, data_dir).bronze_files, kind)))

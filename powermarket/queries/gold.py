@@ -1,4 +1,4 @@
-"""The gold tables, the warehouse and its star schema."""
+"""Silver and gold tables from parsed points, the warehouse and its star schema."""
 
 from collections.abc import Collection
 
@@ -14,6 +14,20 @@ from powermarket.sources.lake import Lake
 from powermarket.sources.warehouse import Warehouse
 
 
+def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the distinct parsed prices as the silver table, and read it back."""
+    table = Lake.scratch(spark).prices
+    table.overwrite(Derived(spark, data_dir).prices)
+    return table.read()
+
+
+def production_type_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every production code in use, unlisted ones too, with its name and whether it is renewable."""
+    inputs = Inputs(spark, data_dir)
+    in_use = inputs.generation_points.select("psr_type").distinct()
+    return silver.describe_types(in_use, inputs.production_types)
+
+
 def generation_mix(
     spark: SparkSession, data_dir: str, renewable_codes: Collection[str] | None = None
 ) -> DataFrame:
@@ -66,6 +80,16 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.dim_date(marts.observed_dates(data.staged_market, data.staged_daily))
 
 
+def stg_hourly_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging model of the market table, which adds the date that the calendar dimension joins on."""
+    return Derived(spark, data_dir).staged_market
+
+
+def fct_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily fact, straight from parsed points through its staging model."""
+    return marts.fct_daily_summary(Derived(spark, data_dir).staged_daily)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job over the landed files and the new responses, and return the daily fact."""
     inputs, lake, warehouse = Inputs(spark, data_dir), Lake.scratch(spark), Warehouse.scratch(spark)

@@ -2,6 +2,10 @@
 
 from powermarket.queries.derived_sql import UNIT, over_derived
 
+DEDUP_EXACT = "SELECT DISTINCT country, datetime_utc, price_eur_mwh FROM price_points"
+
+PRODUCTION_TYPE_NAME = over_derived("SELECT * FROM types")
+
 GENERATION_MIX = over_derived(f"""
     SELECT country, datetime_utc, total / {UNIT} AS total_generation_mw,
            renewable / {UNIT} AS renewable_generation_mw, tenths / 10 AS renewable_share_pct
@@ -47,6 +51,13 @@ STAR_SCHEMA_TESTS = over_derived("""
     ) AS tests(table_name, column_name, test_name, failures)
 """)
 
+STG_HOURLY_MARKET = over_derived("""
+    SELECT country, datetime_utc, CAST(datetime_utc AS DATE) AS date_day, * EXCLUDE (country, datetime_utc)
+    FROM market
+""")
+
+FCT_DAILY_SUMMARY = over_derived("SELECT * FROM daily")
+
 DIM_COUNTRY = """
     SELECT DISTINCT country, coalesce(name, country) AS country_name
     FROM price_points

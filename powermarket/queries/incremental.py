@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
-from powermarket.operators import versions
-from powermarket.plans import bronze, file_load, gold, upsert
+from powermarket.operators import silver, versions
+from powermarket.plans import bronze, country_days, file_load, gold, upsert
+from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
+from powermarket.sources.scratch import lasting_scratch
 
 DEFAULT_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -20,18 +22,18 @@ DEFAULT_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
 def silver_upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest parsed prices, merge the landed price files into them, and say what changed."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    upsert.upsert_prices(lake, inputs.price_points, "history")
-    upsert.upsert_price_files(lake, inputs.bronze_files, "updates")
-    return versions.merge_report(lake.current_prices.read(), "updates")
+    upsert.upsert_prices(lake, inputs.price_points, merge_no=1)
+    upsert.upsert_price_files(lake, inputs.bronze_files, merge_no=2)
+    return versions.merge_report(lake.current_prices.read(), merge_no=2)
 
 
 def silver_upsert_generation(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Merge the latest deliveries into stored generation, rewriting only their partitions."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     history, updates = _split(inputs.generation_points, "landed_at", cutoff)
-    upsert.upsert_generation(lake, history, inputs.production_types, "history")
-    upsert.upsert_generation(lake, updates, inputs.production_types, "updates")
-    return versions.merge_report(lake.current_generation.read(), "updates")
+    upsert.upsert_generation(lake, history, inputs.production_types, merge_no=1)
+    upsert.upsert_generation(lake, updates, inputs.production_types, merge_no=2)
+    return versions.merge_report(lake.current_generation.read(), merge_no=2)
 
 
 def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -39,18 +41,25 @@ def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: datetime =
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     for responses in _split(inputs.feed_responses, "fetched_at", cutoff):
         bronze.land(lake, responses)
-        run_no = file_load.load_changed_files(lake, inputs.production_types)
+        run_no = file_load.load_changed_files(lake, inputs.production_types, with_gold=False)
     return file_load.ledger_report(lake, run_no)
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Refresh gold for only the country-days that new points touch; return the daily table."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    old_prices, new_prices = _split(inputs.price_points, "landed_at", cutoff)
-    old_generation, new_generation = _split(inputs.generation_points, "landed_at", cutoff)
-    gold.add_points(lake, old_prices, old_generation, inputs.production_types)
-    gold.add_points(lake, new_prices, new_generation, inputs.production_types)
-    return gold.flag_days(lake.daily_summary.read(), gold.touched_days(new_prices, new_generation), "refreshed")
+    feeds = inputs.price_points, inputs.generation_points
+    history, updates = zip(*(_split(points, "landed_at", cutoff) for points in feeds), strict=True)
+
+    def as_silver(prices: DataFrame, generation: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return silver.silver_prices(prices), silver.silver_generation(generation, inputs.production_types)
+
+    gold.rebuild_gold(lake, *as_silver(*history))
+    touched = CountryDays.in_lake(lake, lasting_scratch(spark).keep(country_days.touched_by(*updates)))
+    gold.refresh_gold(lake, touched, *as_silver(*map(touched.select, feeds)))
+    return country_days.flag(lake.daily_summary.read(), touched.days, "refreshed")
 
 
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

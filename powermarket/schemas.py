@@ -59,8 +59,8 @@ GENERATION = _schema(
     is_renewable=BOOLEAN,
     quantity_mw=DOUBLE,
 )
-CURRENT_PRICES = _schema(PRICES, landed_at=TIMESTAMP, merge_id=STRING, merge_action=STRING)
-CURRENT_GENERATION = _schema(GENERATION, landed_at=TIMESTAMP, merge_id=STRING, merge_action=STRING)
+CURRENT_PRICES = _schema(PRICES, landed_at=TIMESTAMP, inserted_by=LONG, changed_by=LONG)
+CURRENT_GENERATION = _schema(GENERATION, landed_at=TIMESTAMP, inserted_by=LONG, changed_by=LONG)
 PARSE_ERRORS = _schema(path=STRING, kind=STRING, doc_index=INT, reason=STRING, message=STRING)
 FILE_POINTS = _schema(
     path=STRING, kind=STRING, country=STRING, datetime_utc=TIMESTAMP, psr_type=STRING, point_value=DOUBLE
@@ -76,6 +76,7 @@ FILE_LEDGER = _schema(
     n_points=LONG,
     has_error=BOOLEAN,
     days=T.ArrayType(DATE),
+    old_days=T.ArrayType(DATE),
 )
 
 # Gold

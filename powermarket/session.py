@@ -11,6 +11,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keeps all cores busy on small increments, whose cost is in the files they write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Time series pack into a few bytes a row, so even a megabyte is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "512k",
     # Archives grow about twentyfold when they are unpacked.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from powermarket import schemas
+from powermarket import codes, schemas
 from powermarket.session import tune
-from powermarket.sources.filesystem import escape_glob
+from powermarket.sources.filesystem import escape_glob, exists
 
-_SCHEMAS = {
+SCHEMAS = {
     "feed_responses": schemas.FEED_RESPONSES,
     "bronze_files": schemas.BRONZE_FILES,
     "price_points": schemas.PRICE_POINTS,
@@ -58,23 +59,34 @@ class Inputs:
         """The filters of each dashboard view."""
         return self.read("dashboard_requests")
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds that table."""
+        return exists(self.spark, f"{self.folder}/{table}.parquet")
+
     def read(self, table: str) -> DataFrame:
         """A table as a batch."""
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(f"{escape_glob(self.folder)}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{escape_glob(self.folder)}/{table}.parquet")
 
     def stream(self, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
         # The file source takes a folder or a pattern; as a pattern, the name fits a single file too.
         pattern = f"{escape_glob(self.folder)}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(_SCHEMAS[table])
+        reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
+def standard_production_types(spark: SparkSession) -> DataFrame:
+    """The built-in code list, in the form of the ``production_types`` table."""
+    names = codes.PRODUCTION_TYPE_NAMES
+    columns = [list(names), list(names.values()), [code in codes.RENEWABLE_TYPES for code in names]]
+    return spark.createDataFrame(pa.table(columns, names=schemas.PRODUCTION_TYPES.names))
+
+
 def spread(payloads: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that has fewer splits than there are cores.
+    """Deal the files of a small scan evenly over all cores.
 
-    Payloads compress well and are costly to parse, so splits sized by stored bytes can leave most
-    cores idle. A scan with enough splits is returned as it is and never shuffled.
+    Payloads compress well and are costly to parse, so a few splits, sized by stored bytes, leave most
+    cores idle. A scan with at least two splits per core is returned as it is and never shuffled.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads if payloads.rdd.getNumPartitions() >= cores else payloads.repartition(cores, "path")
+    return payloads if payloads.rdd.getNumPartitions() >= 2 * cores else payloads.repartition(cores, "path")

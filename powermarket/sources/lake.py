@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from powermarket import schemas
 from powermarket.session import tune
 from powermarket.sources.scratch import lasting_scratch
-from powermarket.sources.table import PERIOD_LENGTHS, Table
+from powermarket.sources.table import PERIODS, Table
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,8 @@ class Lake:
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:
-        if self.period not in PERIOD_LENGTHS:
-            raise ValueError(f"period must be one of {', '.join(PERIOD_LENGTHS)}, not {self.period!r}")
+        if self.period not in PERIODS:
+            raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {self.period!r}")
         tune(self.spark)
 
     @classmethod

@@ -5,24 +5,26 @@ import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from powermarket.functions import utc
 from powermarket.sources import filesystem
 
 log = logging.getLogger(__name__)
 
-# Periods that a table can be partitioned by, with the length of their part of an ISO date.
-PERIOD_LENGTHS = {"year": 4, "month": 7, "day": 10}
+# Periods that a table can be partitioned by. Their folders are numbered like 2024, 202403 or 20240330.
+PERIODS = ("year", "month", "day")
+_UNDATED = 0
 
 # Readers skip names that start with an underscore.
 _STAGING_FOLDER = "_staging"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
-Partition = tuple[str, ...]
+# A partition goes by its values, joined by a slash: "NL/202403".
+Partition = str
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -51,10 +53,10 @@ class Table:
         if not self.exists():
             return self._no_rows()
         # Spark files the empty string under the same folder name as null.
-        rows = self._scan().withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
+        name = F.col(self.partition_by)
+        rows = self._scan().withColumn(self.partition_by, F.when(name.isNull(), "").otherwise(name))
         if partitions is not None:
-            names = ["/".join(partition) for partition in partitions]
-            rows = rows.where(F.concat_ws("/", *self._partition_columns).isin(names))
+            rows = rows.where(self._partition_name.isin(list(partitions)))
         return rows.select(self.schema.names)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in: one name per folder, never the rows themselves."""
         folders = self._with_period(rows).select(self._partition_columns).distinct()
-        return {tuple(folder) for folder in folders.collect()}
+        return {name for (name,) in folders.select(self._partition_name).collect()}
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
@@ -86,11 +88,11 @@ class Table:
         again from other tables. Use :meth:`rewrite` for rows that derive from this table.
         """
         written = Observation()
-        folders = F.collect_set(F.array(*self._partition_columns)).alias("folders")
-        writer = self._writer(self._arrange(rows).observe(written, folders))
+        writer = self._writer(self._arrange(rows).observe(written, self._partitions_seen))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for emptied in set(partitions) - {tuple(folder) for folder in written.get["folders"]}:
-            self._truncate(emptied)
+        if unwritten := set(partitions) - set(written.get["partitions"]):
+            for emptied in self.partitions_of(self.read(unwritten)):
+                self._truncate(emptied)
 
     def rewrite(self, partitions: Collection[Partition], change: Change) -> None:
         """Replace some partitions by ``change`` of their stored rows, without risking any of them.
@@ -105,8 +107,7 @@ class Table:
         self.recover()
         if partitions:
             staging = filesystem.OwnFolder(self.spark, f"{self.path}/{_STAGING_FOLDER}", "rewrite")
-            self._conform(change(self.read(partitions))).write.parquet(f"{staging.path}/rows")
-            filesystem.touch(self.spark, f"{staging.path}/{_STAGED}")
+            self._stage(staging.path, partitions, change(self.read(partitions)))
             self._publish(staging.path, partitions)
             staging.remove()
 
@@ -130,12 +131,20 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return [self.partition_by, f"utc_{self.period}"] if self.period else [self.partition_by]
 
+    @property
+    def _partition_name(self) -> Column:
+        return F.concat_ws("/", *self._partition_columns)
+
+    @property
+    def _partitions_seen(self) -> Column:
+        return F.collect_set(self._partition_name).alias("partitions")
+
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
     def _scan(self) -> DataFrame:
-        periods = [StructField(name, StringType()) for name in self._partition_columns[1:]]
+        periods = [StructField(name, IntegerType()) for name in self._partition_columns[1:]]
         stored = StructType([*self.schema, *periods])
         reader = self.spark.read.format(self.file_format).schema(stored)
         rows = reader.option("partitionOverwriteMode", "static").load(filesystem.escape_glob(self.path))
@@ -143,6 +152,14 @@ class Table:
             raise ValueError(f"{self.path} is partitioned by {sorted(unexpected)}, not by {self.period}")
         return rows
 
+    def _stage(self, staging_folder: str, partitions: Collection[Partition], rows: DataFrame) -> None:
+        staged = Observation()
+        observed = self._with_period(self._conform(rows)).observe(staged, self._partitions_seen)
+        observed.write.parquet(f"{staging_folder}/rows")
+        if unread := set(staged.get["partitions"]) - set(partitions):
+            raise ValueError(f"the change would overwrite partitions that it did not read: {sorted(unread)}")
+        filesystem.touch(self.spark, f"{staging_folder}/{_STAGED}")
+
     def _publish(self, staging_folder: str, partitions: Collection[Partition]) -> None:
         staged = filesystem.escape_glob(f"{staging_folder}/rows")
         self.replace(partitions, self.spark.read.schema(self.schema).parquet(staged))
@@ -153,11 +170,12 @@ class Table:
         view = f"truncated_{uuid.uuid4().hex}"
         spec = ", ".join(f"{name} = :{name}" for name in self._partition_columns)
         nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
+        values = partition.rsplit("/", len(self._partition_columns) - 1)
         self._scan().createTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} WHERE false",
-                args=dict(zip(self._partition_columns, partition, strict=True)),
+                args=dict(zip(self._partition_columns, values, strict=True)),
             )
         finally:
             self.spark.catalog.dropTempView(view)
@@ -170,8 +188,10 @@ class Table:
             return rows
         holds_dates = isinstance(self.schema[self.time_column].dataType, DateType)
         day = F.col(self.time_column) if holds_dates else utc.date(self.time_column)
-        name = F.substring(day.cast("string"), 1, PERIOD_LENGTHS[self.period])
-        return rows.withColumn(self._partition_columns[1], F.coalesce(name, F.lit("undated")))
+        number = F.year(day)
+        for finer in (F.month, F.dayofmonth)[: PERIODS.index(self.period)]:
+            number = number * 100 + finer(day)
+        return rows.withColumn(self._partition_columns[1], F.coalesce(number, F.lit(_UNDATED)))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows. Rebalancing splits large partitions and merges small ones."""

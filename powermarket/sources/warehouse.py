@@ -33,12 +33,15 @@ class Warehouse:
         return cls(spark, lasting_scratch(spark).folder, f"powermarket_scratch_{uuid.uuid4().hex[:12]}")
 
     def table(self, name: str) -> DataFrame:
-        """A table or view by name."""
-        return self.spark.table(f"{self.database}.{name}")
+        """A table or view by name. A stored table that the catalog has forgotten is registered again."""
+        full_name = f"{self.database}.{name}"
+        if self.spark.catalog.tableExists(full_name):
+            return self.spark.table(full_name)
+        return self.spark.catalog.createTable(full_name, self._path(name), "parquet")
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as a table, in place of any earlier one of that name."""
-        writer = rows.write.format("parquet").option("path", qualify(self.spark, f"{self.location}/{name}"))
+        writer = rows.write.format("parquet").option("path", self._path(name))
         writer.mode("overwrite").saveAsTable(f"{self.database}.{name}")
 
     def define_view(self, name: str, source: str, select_list: Sequence[str]) -> None:
@@ -47,3 +50,6 @@ class Warehouse:
             f"CREATE OR REPLACE VIEW {self.database}.{name} AS "
             f"SELECT {', '.join(select_list)} FROM {self.database}.{source}"
         )
+
+    def _path(self, name: str) -> str:
+        return qualify(self.spark, f"{self.location}/{name}")

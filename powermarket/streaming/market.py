@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from powermarket.functions import utc
 from powermarket.operators import gold, silver
 from powermarket.plans.concurrency import together
-from powermarket.plans.gold import as_instants, on_days, refresh_market, touched_days
+from powermarket.plans.country_days import CountryDays, touched_by
 from powermarket.plans.silver import append_prices
 from powermarket.plans.upsert import upsert_generation, upsert_prices
 from powermarket.sources.lake import Lake
-from powermarket.sources.scratch import temporary_scratch
+from powermarket.sources.scratch import Scratch, temporary_scratch
 from powermarket.streaming import runner
 
 WINDOW_HOURS = 24
@@ -35,34 +35,32 @@ def current_market(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_id = f"batch {batch_id}"
         with temporary_scratch(lake.spark) as scratch:
-            days, *_ = together(
+            touched, *_ = together(
                 lake.spark,
-                lambda: scratch.keep(touched_days(batch)),
-                lambda: upsert_prices(lake, silver.price_points(batch), merge_id),
-                lambda: upsert_generation(lake, silver.generation_points(batch), production_types, merge_id),
+                lambda: CountryDays.in_lake(lake, scratch.keep(touched_by(batch))),
+                lambda: upsert_prices(lake, silver.price_points(batch), batch_id),
+                lambda: upsert_generation(lake, silver.generation_points(batch), production_types, batch_id),
             )
-            refresh_market(lake.current_market, lake.current_prices, lake.current_generation, days)
+            sides = touched.read(lake.current_prices), touched.read(lake.current_generation)
+            touched.write(lake.current_market, gold.hourly_market(*sides))
 
     points = silver.both_feeds(prices, generation).dropna(subset=["datetime_utc", "point_value"])
     return runner.start(points.drop("dt"), apply_batch, checkpoint, every)
 
 
-def sliding_prices(prices: DataFrame, lake: Lake, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def sliding_prices(
+    prices: DataFrame, lake: Lake, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep 24-hour price statistics, moving every six hours, up to date. No window is ever closed."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        starts = F.explode(gold.window_starts("datetime_utc", WINDOW_HOURS, SLIDE_HOURS)).alias("window_start")
         with temporary_scratch(lake.spark) as scratch:
-            windows, _ = together(
-                lake.spark,
-                lambda: scratch.keep(silver.priced(batch).select("country", starts).distinct()),
-                lambda: append_prices(lake, batch),
+            (windows, days), _ = together(
+                lake.spark, lambda: _touched_windows(lake, scratch, batch), lambda: append_prices(lake, batch)
             )
-            days = _days_under(windows)
-            covered = on_days(lake.prices.read_around(as_instants(days)), days)
-            fresh = gold.price_windows(covered, WINDOW_HOURS, SLIDE_HOURS).join(windows, _WINDOW_KEY, "left_semi")
+            around = gold.price_windows(days.read(lake.prices), WINDOW_HOURS, SLIDE_HOURS)
+            fresh = around.join(windows, _WINDOW_KEY, "left_semi")
             lake.price_windows.rewrite_around(
                 windows, lambda stored: stored.join(windows, _WINDOW_KEY, "left_anti").unionByName(fresh)
             )
@@ -70,8 +68,10 @@ def sliding_prices(prices: DataFrame, lake: Lake, checkpoint: str, every: str |
     return runner.start(prices.select(silver.PRICE_ROW), apply_batch, checkpoint, every)
 
 
-def _days_under(windows: DataFrame) -> DataFrame:
-    """The country-days that the windows overlap."""
+def _touched_windows(lake: Lake, scratch: Scratch, prices: DataFrame) -> tuple[DataFrame, CountryDays]:
+    """The windows that hold one of the prices, and the country-days that those windows overlap."""
+    starts = F.explode(gold.window_starts("datetime_utc", WINDOW_HOURS, SLIDE_HOURS)).alias("window_start")
+    windows = scratch.keep(silver.priced(prices).select("country", starts).distinct())
     last_minute = utc.plus_minutes("window_start", WINDOW_HOURS * 60 - 1)
-    days = F.sequence(utc.date("window_start"), utc.date(last_minute))
-    return windows.select("country", F.explode(days).alias("date")).distinct()
+    days = F.explode(F.sequence(utc.date("window_start"), utc.date(last_minute))).alias("date")
+    return windows, CountryDays.in_lake(lake, windows.select("country", days))

@@ -8,6 +8,8 @@ import pytest
 from powermarket.session import build_session
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
+from tests.support import awkward
+from tests.support.tables import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,22 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request) -> str:
+    """Each of three data sets in turn: realistic, deliberately awkward, and without any rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="session")
 def production_types(spark, sample_dir):
     return Inputs(spark, sample_dir).production_types
