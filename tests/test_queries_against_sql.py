@@ -1,22 +1,14 @@
 """Every query that has a statement in SQL returns exactly what that SQL does."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from powermarket.queries.registry import all_queries
 from tests.support.compare import assert_same_table, run_sql
+from tests.support.statements import stated_sql
 
-
-def _stated_queries():
-    for name, query in all_queries().items():
-        module = f"{query.__module__}_sql"
-        statements = importlib.import_module(module) if importlib.util.find_spec(module) else None
-        if hasattr(statements, name.upper()):
-            yield pytest.param(query, getattr(statements, name.upper()), id=name)
+STATEMENTS = stated_sql()
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    assert_same_table(query(spark, data_dir), run_sql(data_dir, sql))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_sql(spark, data_dir, name):
+    assert_same_table(all_queries()[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
