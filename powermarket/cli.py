@@ -5,18 +5,22 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from powermarket.operators import dashboard
-from powermarket.plans import bronze, file_load, refresh
+from powermarket import codes
+from powermarket.operators import dashboard, monitoring
+from powermarket.plans import bronze, file_load, gold, refresh, silver, star_schema, upsert
 from powermarket.queries.registry import all_queries
 from powermarket.session import build_session
 from powermarket.sources import bronze_folder
 from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
+from powermarket.sources.provider import Provider
 from powermarket.sources.table import PERIODS
 from powermarket.sources.warehouse import Warehouse
 from powermarket.streaming import ingestion, market
@@ -27,129 +31,239 @@ STREAMS = ("files-to-gold", "feed-status", "generation-to-silver", "current-mark
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = _parser().parse_args(argv)
-    if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
-        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("powermarket").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    return args.command(_Run(args)) or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="powermarket", description=__doc__)
-    parser.add_argument("--master", help="the Spark master; by default, what spark-submit was given")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the queries.")
+@dataclasses.dataclass
+class _Run:
+    """A command's arguments and the things they name. Nothing is opened before it is used."""
 
-    def add_command(name: str, run, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
-        command.set_defaults(run=run)
-        return command
+    args: argparse.Namespace
 
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--lake", required=True, help="the folder that holds bronze, silver, gold and export")
-    lake.add_argument("--period", choices=PERIODS, default=Lake.period, help="the time span of a partition")
-    lake.add_argument("--data", help="a folder of input tables; each is used if it is there")
-    lake.add_argument("--bronze-folder", help="a folder of raw files, read in place of bronze_files")
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse's tables")
-    warehouse.add_argument("--database", default=Warehouse.database, help="their database in the catalog")
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session(self.args.master)
 
-    add_command("refresh", _refresh, lake, warehouse)
-    add_command("load", _load, lake)
+    @cached_property
+    def lake(self) -> Lake:
+        return Lake.under(self.spark, self.args.lake, period=self.args.period)
 
-    stream = add_command("stream", _stream, lake)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse, self.args.database)
 
-    view = add_command("dashboard", _dashboard, warehouse)
-    view.add_argument("--countries", nargs="*", help="country codes; all by default")
-    view.add_argument("--days", type=int, default=dashboard.DEFAULT_DAYS, help="days of history, 1 to 30")
-    view.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="an ISO time")
+    @cached_property
+    def inputs(self) -> Inputs:
+        if not self.args.data:
+            raise SystemExit("this command needs --data")
+        return Inputs(self.spark, self.args.data)
 
-    query = add_command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    return parser
+    @property
+    def responses(self) -> DataFrame | None:
+        return self.table_if_present("feed_responses")
+
+    @property
+    def listing(self) -> DataFrame | None:
+        if self.args.bronze_folder:
+            return bronze_folder.scan(self.spark, self.args.bronze_folder)
+        return self.table_if_present("bronze_files")
+
+    @property
+    def production_types(self) -> DataFrame:
+        given = self.table_if_present("production_types")
+        return standard_production_types(self.spark) if given is None else given
+
+    def table_if_present(self, table: str) -> DataFrame | None:
+        return self.inputs.read(table) if self.args.data and self.inputs.has(table) else None
+
+
+# The daily job, whole and stage by stage
+
+
+def _fetch(run: _Run) -> None:
+    """Fetch both feeds for some days, yesterday by default, and add the responses to feed_responses."""
+    args = run.args
+    if args.missing:
+        ranges = monitoring.refetch_plan(run.inputs.feed_responses)
+    else:
+        ranges = monitoring.fetch_plan(run.spark, args.countries, args.first_day or args.last_day, args.last_day)
+    _print(bronze.fetch(run.inputs, Provider(args.client, args.connections), monitoring.days_in(ranges)))
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Land new input, rebuild everything up to the tested star schema, and print a report."""
-    warehouse = Warehouse(spark, args.warehouse, args.database)
-    report = refresh.full_refresh(_lake(spark, args), warehouse, _types(spark, args), *_arrivals(spark, args))
-    print(json.dumps(dataclasses.asdict(report), indent=2))
+def _refresh(run: _Run) -> int:
+    """Run the stages from land to test, and print a report. Fails if row counts do not reconcile."""
+    report = refresh.full_refresh(run.lake, run.warehouse, run.production_types, run.responses, run.listing)
+    _print(dataclasses.asdict(report))
     return 1 if report.n_count_mismatches else 0
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _land(run: _Run) -> None:
+    """Store responses and raw files in bronze, unchanged."""
+    bronze.land(run.lake, run.responses, run.listing)
+
+
+def _silver(run: _Run) -> None:
+    """Parse all of bronze into the two silver tables."""
+    feeds = silver.rebuild_silver(run.lake, bronze.landed_files(run.lake), run.production_types)
+    _print([dataclasses.asdict(feed) for feed in feeds])
+
+
+def _gold(run: _Run) -> None:
+    """Build the two gold tables from silver."""
+    _print(gold.rebuild_gold(run.lake, run.lake.prices.read(), run.lake.generation.read()))
+
+
+def _export(run: _Run) -> int:
+    """Export gold and load it into the warehouse. Fails if row counts do not reconcile."""
+    star_schema.load_gold(run.lake, run.warehouse)
+    return 0 if star_schema.reconcile_load(run.lake, run.warehouse).where("NOT matches").isEmpty() else 1
+
+
+def _marts(run: _Run) -> None:
+    """Build the star schema from the warehouse's raw tables."""
+    star_schema.build(run.warehouse)
+
+
+def _test(run: _Run) -> int:
+    """Run the data tests on the star schema. Fails if any of them does."""
+    failures = star_schema.report_data_tests(run.warehouse)
+    _print(failures)
+    return 1 if any(failures.values()) else 0
+
+
+# Incremental jobs
+
+
+def _load(run: _Run) -> None:
     """Land new input, and update silver and gold for the new and rewritten files only."""
-    lake = _lake(spark, args)
-    bronze.land(lake, *_arrivals(spark, args))
-    run_no = file_load.load_changed_files(lake, _types(spark, args))
-    file_load.ledger_report(lake, run_no).groupBy("status", "has_error").count().show()
+    _land(run)
+    run_no = file_load.load_changed_files(run.lake, run.production_types)
+    file_load.ledger_report(run.lake, run_no).groupBy("status", "has_error").count().show()
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job from where it last stopped."""
-    is_from_folder = args.bronze_folder and args.name == "files-to-gold"
-    if not (args.data or is_from_folder):
-        raise SystemExit(f"the stream {args.name} needs --data")
+def _merge(run: _Run) -> None:
+    """Merge parsed points into the tables of current values, where the newest version of a key wins."""
+    if (prices := run.table_if_present("price_points")) is not None:
+        upsert.upsert_prices(run.lake, prices, run.args.number)
+    if (generation := run.table_if_present("generation_points")) is not None:
+        upsert.upsert_generation(run.lake, generation, run.production_types, run.args.number)
 
-    def source(table: str) -> DataFrame:
-        if is_from_folder:
-            return bronze_folder.stream(spark, args.bronze_folder)
-        return Inputs(spark, args.data).stream(table)
 
-    types = _types(spark, args)
-    target = (_lake(spark, args), f"{args.lake}/checkpoints/{args.name}", args.every)
+def _stream(run: _Run) -> None:
+    """Run a streaming job from where it last stopped."""
+    args = run.args
+    target = {"lake": run.lake, "checkpoint": f"{args.lake}/checkpoints/{args.name}", "every": args.every}
     match args.name:
+        case "files-to-gold" if args.bronze_folder:
+            files = bronze_folder.stream(run.spark, args.bronze_folder)
+            job = ingestion.files_to_gold(files, run.production_types, **target)
         case "files-to-gold":
-            job = ingestion.files_to_gold(source("bronze_files"), types, *target)
+            job = ingestion.files_to_gold(run.inputs.stream("bronze_files"), run.production_types, **target)
         case "feed-status":
-            job = ingestion.feed_status(source("feed_responses"), *target)
+            job = ingestion.feed_status(run.inputs.stream("feed_responses"), **target)
         case "generation-to-silver":
-            job = ingestion.generation_to_silver(source("generation_points"), types, *target)
+            job = ingestion.generation_to_silver(run.inputs.stream("generation_points"), run.production_types, **target)
         case "current-market":
-            job = market.current_market(source("price_points"), source("generation_points"), types, *target)
+            prices, generation = run.inputs.stream("price_points"), run.inputs.stream("generation_points")
+            job = market.current_market(prices, generation, run.production_types, **target)
         case _:
-            job = market.sliding_prices(source("price_points"), *target)
+            job = market.sliding_prices(run.inputs.stream("price_points"), **target)
     job.awaitTermination()
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+# Reading
+
+
+def _dashboard(run: _Run) -> None:
     """Show the headline figures and the start of the daily table from the stored marts."""
-    warehouse = Warehouse(spark, args.warehouse, args.database)
-    view = dashboard.View(args.countries, args.days, args.now)
-    daily = warehouse.table("fct_daily_summary")
-    dashboard.headline_figures(warehouse.table("fct_hourly_market"), daily, view).show()
+    view = dashboard.View(run.args.countries, run.args.days, run.args.now)
+    daily = run.warehouse.table("fct_daily_summary")
+    dashboard.headline_figures(run.warehouse.table("fct_hourly_market"), daily, view).show()
     dashboard.daily_report(daily, view, labelled=True).show(100)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _raw_files(run: _Run) -> None:
+    """Write the feed files in bronze to a folder, one plain file each, for tools that want them so."""
+    _print({"n_files": bronze_folder.write(bronze.landed_files(run.lake), run.args.output)})
+
+
+def _query(run: _Run) -> None:
     """Run a query over input tables, and show its first rows or store its result."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    result = all_queries()[run.args.name](run.spark, run.args.data)
+    if run.args.output:
+        result.write.parquet(run.args.output)
     else:
         result.show(truncate=False)
 
 
-def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake.under(spark, args.lake, period=args.period)
+def _list(_run: _Run) -> None:
+    """List the queries."""
+    for name, query in all_queries().items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _input(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame | None:
-    inputs = Inputs(spark, args.data) if args.data else None
-    return inputs.read(table) if inputs and inputs.has(table) else None
+def _print(report: dict | list) -> None:
+    print(json.dumps(report, indent=2))
 
 
-def _types(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _input(spark, args, "production_types") or standard_production_types(spark)
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="powermarket", description=__doc__)
+    parser.add_argument("--master", help="the Spark master; by default, what spark-submit was given")
+    commands = parser.add_subparsers(title="commands", metavar="command", required=True)
 
+    def add_command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        command.set_defaults(command=run)
+        return command
 
-def _arrivals(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame | None, DataFrame | None]:
-    """The responses and the file listing to land."""
-    folder = bronze_folder.scan(spark, args.bronze_folder) if args.bronze_folder else None
-    return _input(spark, args, "feed_responses"), folder or _input(spark, args, "bronze_files")
+    lake, arrivals, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    lake.add_argument("--lake", required=True, help="the folder that holds bronze, silver, gold and export")
+    lake.add_argument("--period", choices=PERIODS, default=Lake.period, help="the time span of a partition")
+    arrivals.add_argument("--data", help="a folder of input tables; each is used if it is there")
+    arrivals.add_argument("--bronze-folder", help="a folder of raw files, read in place of bronze_files")
+    warehouse.add_argument("--warehouse", required=True, help="the folder of the warehouse's tables")
+    warehouse.add_argument("--database", default=Warehouse.database, help="their database in the catalog")
+
+    now = datetime.now(UTC)
+    fetch = add_command("fetch", _fetch)
+    fetch.add_argument("--data", required=True, help="the folder of input tables")
+    fetch.add_argument("--client", required=True, type=pkgutil.resolve_name, help="the client, as module:function")
+    fetch.add_argument("--connections", type=int, default=Provider.connections, help="calls that may run at once")
+    fetch.add_argument("--countries", nargs="+", default=list(codes.COUNTRY_NAMES), help="country codes")
+    fetch.add_argument("--first-day", type=date.fromisoformat, help="by default, the last day")
+    fetch.add_argument("--last-day", type=date.fromisoformat, default=now.date() - timedelta(days=1))
+    fetch.add_argument("--missing", action="store_true", help="instead, fetch every day that has not succeeded yet")
+
+    add_command("refresh", _refresh, lake, arrivals, warehouse)
+    add_command("land", _land, lake, arrivals)
+    add_command("silver", _silver, lake).add_argument("--data", help="a folder that holds production_types")
+    add_command("gold", _gold, lake)
+    add_command("export", _export, lake, warehouse)
+    add_command("marts", _marts, warehouse)
+    add_command("test", _test, warehouse)
+    add_command("load", _load, lake, arrivals)
+
+    merge = add_command("merge", _merge, lake)
+    merge.add_argument("--data", required=True, help="a folder that holds price_points, generation_points or both")
+    merge.add_argument("--number", required=True, type=int, help="stamped on the rows that this merge changes")
+
+    stream = add_command("stream", _stream, lake, arrivals)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+
+    view = add_command("dashboard", _dashboard, warehouse)
+    view.add_argument("--countries", nargs="*", help="country codes; all by default")
+    view.add_argument("--days", type=int, default=dashboard.DEFAULT_DAYS, help="days of history, 1 to 30")
+    view.add_argument("--now", type=datetime.fromisoformat, default=now, help="an ISO time")
+
+    add_command("raw-files", _raw_files, lake).add_argument("--output", required=True, help="the folder to write to")
+
+    query = add_command("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+    add_command("list", _list)
+    return parser

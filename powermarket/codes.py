@@ -8,6 +8,7 @@ FEEDS = (PRICES, GENERATION)
 OK = "ok"
 NO_DATA = "no_data"
 FAILED = "failed"
+OUTCOMES = (OK, NO_DATA, FAILED)
 
 # Minutes between two points, by a period's ISO 8601 resolution. Other resolutions are skipped.
 STEP_MINUTES = {"PT15M": 15, "PT30M": 30, "PT60M": 60, "P1D": 1440}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The rows that hold no null in ``columns``. Unlike ``dropna``, this filter is pushed into scans."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` kept within bounds. It must not be null."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -1,10 +1,14 @@
 """What ingestion delivered, what it missed and how late it was."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powermarket import codes, schemas
 from powermarket.functions import utc
+from powermarket.functions.columns import without_nulls
 from powermarket.operators import landing, parsing, timeline
 
 FEED = ["kind", "country"]
@@ -32,11 +36,24 @@ def run_report(responses: DataFrame) -> DataFrame:
     )
 
 
+def fetch_plan(spark: SparkSession, countries: Collection[str], first_day: date, last_day: date) -> DataFrame:
+    """One range of days for both feeds of some countries, in the form of :func:`refetch_plan`."""
+    if first_day > last_day:
+        raise ValueError(f"the first day, {first_day}, is after the last, {last_day}")
+    ranges = [(kind, country, first_day, last_day) for kind in codes.FEEDS for country in sorted(set(countries))]
+    return spark.createDataFrame(ranges, "kind string, country string, first_day date, last_day date")
+
+
+def days_in(ranges: DataFrame) -> DataFrame:
+    """One row per feed, country and day ``dt`` from ``first_day`` to ``last_day``."""
+    days = F.explode(F.sequence(F.unix_date("first_day"), F.unix_date("last_day")))
+    return ranges.withColumn("day", days).select(*FEED, F.date_from_unix_date("day").alias("dt"))
+
+
 def expected_days(seen: DataFrame) -> DataFrame:
     """Both feeds of each country, on every day from the first to the last ``dt`` it was seen on."""
-    spans = seen.groupBy("country").agg(F.sequence(F.min("dt"), F.max("dt")).alias("days"))
-    feeds = spans.withColumn("kind", F.explode(F.lit(list(codes.FEEDS))))
-    return feeds.select("kind", "country", F.explode("days").alias("dt"))
+    spans = seen.groupBy("country").agg(F.min("dt").alias("first_day"), F.max("dt").alias("last_day"))
+    return days_in(spans.withColumn("kind", F.explode(F.lit(list(codes.FEEDS)))))
 
 
 def feed_coverage(files: DataFrame) -> DataFrame:
@@ -113,7 +130,7 @@ def series_gaps(points: DataFrame) -> DataFrame:
     series = ["kind", "country", "psr_type"]
     mask, hour, midnight = F.col("mask"), F.col("hour"), F.col("day").cast("long") * utc.DAY_HOURS
     days = (
-        points.dropna(subset=["datetime_utc", "point_value"])
+        without_nulls(points, ["datetime_utc", "point_value"])
         .groupBy(*series, utc.day_number("datetime_utc").alias("day"))
         .agg(F.bit_or(_bit(utc.hour_of_day("datetime_utc"))).alias("mask"))
         .withColumn("carried", F.lag(midnight + _top_bit(mask)).over(Window.partitionBy(series).orderBy("day")))
@@ -140,7 +157,7 @@ def _ended(outcome: str) -> Column:
 
 
 def _outcome_counts() -> dict[str, Column]:
-    return {f"n_{outcome}": F.count_if(_ended(outcome)) for outcome in (codes.OK, codes.NO_DATA, codes.FAILED)}
+    return {f"n_{outcome}": F.count_if(_ended(outcome)) for outcome in codes.OUTCOMES}
 
 
 def _bit(place: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from powermarket import codes
 from powermarket.functions import exact, utc
-from powermarket.functions.columns import stack, struct_of
+from powermarket.functions.columns import stack, struct_of, without_nulls
 from powermarket.operators import gold, silver
 
 NOT_NULL = "not_null"
@@ -30,7 +30,7 @@ def repeated_values(table: DataFrame, column: str) -> DataFrame:
 
 def orphans(child: DataFrame, key: list[str], parent: DataFrame) -> DataFrame:
     """The rows of ``child`` whose key is free of nulls and missing from ``parent``."""
-    return child.dropna(subset=key).join(parent, key, "left_anti")
+    return without_nulls(child, key).join(parent, key, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -128,26 +128,35 @@ def conflicting_keys(points: DataFrame) -> DataFrame:
 
 
 def generation_orphans(
-    generation: DataFrame, dim_country: DataFrame, dim_date: DataFrame, production_types: DataFrame
+    generation_points: DataFrame, dim_country: DataFrame, dim_date: DataFrame, production_types: DataFrame
 ) -> DataFrame:
     """The countries, days and types of silver generation that their dimension or code list lacks.
 
-    Generation is read once and reduced to its distinct values before any of them is looked up.
+    Points are looked up first and deduplicated after. With stored dimensions, which Spark knows to be
+    small, only the orphans are ever shuffled.
     """
     parents = {"country": dim_country, "date_day": dim_date, "psr_type": production_types}
+    rows = generation_points.withColumn("date_day", utc.date("datetime_utc"))
+    findings = []
+    for name, parent in parents.items():
+        rows = rows.join(parent.select(name, F.lit(True).alias(f"has_{name}")), name, "left")
+        value = F.when(F.isnull(f"has_{name}"), F.col(name).cast("string"))
+        findings.append(value.alias(name))
+
     key = ["column_name", "orphan_value"]
-    known = stack(
-        parent.select(F.lit(name), F.col(name).cast("string")).toDF(*key) for name, parent in parents.items()
-    )
-    used = (
-        generation.groupBy("country", utc.date("datetime_utc").alias("date_day"), "psr_type")
-        .agg(F.count("*").alias("n"), F.min("datetime_utc").alias("first"), F.max("datetime_utc").alias("last"))
-        .withColumn("date_day", F.col("date_day").cast("string"))
-        .unpivot(["n", "first", "last"], list(parents), *key)
+    return (
+        rows.select(F.struct(*silver.GENERATION_ROW).alias("row"), *findings)
+        .unpivot("row", list(parents), *key)
+        .where(F.col("orphan_value").isNotNull())
+        .select(*key, "row.*")
+        .distinct()
         .groupBy(key)
-        .agg(F.sum("n").alias("n_rows"), F.min("first").alias("first_instant"), F.max("last").alias("last_instant"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("datetime_utc").alias("first_instant"),
+            F.max("datetime_utc").alias("last_instant"),
+        )
     )
-    return orphans(used, key, known)
 
 
 def join_coverage(points: DataFrame) -> DataFrame:

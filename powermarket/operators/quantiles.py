@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact
+from powermarket.functions.columns import without_nulls
 
 # Buckets are about 1/64 of their values wide, which gives some hundreds over any range of prices.
 _BUCKETS_PER_LOG_UNIT = 64
@@ -19,15 +20,13 @@ def describe(rows: DataFrame, group: Sequence[str], column: str, quantiles: Mapp
     """Per group: the number ``n`` and the ``mean`` of the non-null values, and the named quantiles.
 
     The quantile at p is the value at place p * (n - 1) among the sorted values, counted from 0 and
-    interpolated linearly. Group columns must not hold nulls.
+    interpolated linearly. Rows with a null in a group column are left out.
     """
     value, copies = F.col("value"), F.col("copies")
-    counted = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(*group, F.col(column).alias("value"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("bucket", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT))
-    )
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
+    counted = rows.groupBy(*group, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+    # Stated here, the filter is the same on both sides of the join below, which then share their shuffles.
+    counted = without_nulls(counted.withColumn("bucket", bucket), [*group, "bucket"])
     places = {name: (F.col("n") - 1) * p for name, p in quantiles.items()}
     ranks = F.array(*(nearest(place) for place in places.values() for nearest in (F.floor, F.ceil)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact, utc
-from powermarket.functions.columns import clamp
+from powermarket.functions.columns import clamp, without_nulls
 from powermarket.operators import silver
 from powermarket.operators.resampling import HOUR_KEY
 
@@ -13,7 +13,7 @@ BAND_WIDTH = 10
 
 def with_price_and_share(market: DataFrame) -> DataFrame:
     """The market rows that have both a price and a renewable share."""
-    return market.where(F.col("price_eur_mwh").isNotNull() & F.col("renewable_share_pct").isNotNull())
+    return without_nulls(market, ["price_eur_mwh", "renewable_share_pct"])
 
 
 def price_effect(market: DataFrame) -> DataFrame:

@@ -20,8 +20,12 @@ def hourly_prices(prices: DataFrame) -> DataFrame:
 
 
 def hourly_generation(generation: DataFrame) -> DataFrame:
-    """Mean and peak power per country, UTC hour and type. The mean is also the hour's energy in MWh."""
-    hours = generation.withColumn("hour_utc", utc.hour_start("datetime_utc"))
+    """Mean and peak power per country, UTC hour and type. The mean is also the hour's energy in MWh.
+
+    With one value per key an hour holds only a few rows per type, so all its types can share a task.
+    Summing them, or joining them with hourly prices, then needs no further shuffle.
+    """
+    hours = generation.withColumn("hour_utc", utc.hour_start("datetime_utc")).repartition(*HOUR_KEY)
     return hours.groupBy(*HOUR_KEY, "psr_type").agg(
         exact.mean("quantity_mw").alias("quantity_mw"), F.max("quantity_mw").alias("peak_mw")
     )
@@ -37,6 +41,11 @@ def resampled_market(prices: DataFrame, generation: DataFrame, production_types:
     return hourly_prices(prices).join(hourly_mix(generation, production_types), HOUR_KEY, "full")
 
 
+def within_hours(points: DataFrame, hours: DataFrame) -> DataFrame:
+    """The points whose country and UTC hour are among ``hours``."""
+    return points.withColumn("hour_utc", utc.hour_start("datetime_utc")).join(hours, HOUR_KEY, "left_semi")
+
+
 def asof_mix(prices: DataFrame, mix: DataFrame, max_age_minutes: int = 60) -> DataFrame:
     """Each price with the latest mix at or before it that is less than ``max_age_minutes`` old."""
     reported = struct_of(

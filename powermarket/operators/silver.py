@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powermarket import codes, schemas
+from powermarket.functions.columns import without_nulls
 
 PRICE_ROW = ["country", "datetime_utc", "price_eur_mwh"]
 GENERATION_ROW = ["country", "datetime_utc", "psr_type", "quantity_mw"]
@@ -67,9 +68,9 @@ def describe_types(
 
 def priced(rows: DataFrame) -> DataFrame:
     """The rows that have both an instant and a price."""
-    return rows.where(F.col("datetime_utc").isNotNull() & F.col("price_eur_mwh").isNotNull())
+    return without_nulls(rows, ["datetime_utc", "price_eur_mwh"])
 
 
 def measured(rows: DataFrame) -> DataFrame:
     """The rows that have both an instant and a quantity."""
-    return rows.where(F.col("datetime_utc").isNotNull() & F.col("quantity_mw").isNotNull())
+    return without_nulls(rows, ["datetime_utc", "quantity_mw"])

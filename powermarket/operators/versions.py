@@ -4,12 +4,13 @@ A value is newer if it landed later. Of two values in the same landing, the grea
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
-from powermarket.functions.columns import stack
+from powermarket.functions.columns import stack, without_nulls
 from powermarket.operators.silver import measured, priced
 
 # The instant comes first: it is the most selective column, which makes sorting by key cheapest.
@@ -79,8 +80,9 @@ def price_history(points: DataFrame) -> DataFrame:
     landings = priced(points).groupBy(*PRICE_KEY, "landed_at").agg(F.max(price).alias("price_eur_mwh"))
     block = [*PRICE_KEY, "landing_day"]
     within_day = Window.partitionBy(block).orderBy("landed_at")
+    # Stated here, the filter on nulls is the same on both sides of the join, which then share their shuffles.
     changes = (
-        landings.withColumn("landing_day", utc.day_number("landed_at"))
+        without_nulls(landings.withColumn("landing_day", utc.day_number("landed_at")), block)
         .withColumn("is_repeat", price.eqNullSafe(F.lag(price).over(within_day)))
         .where(~F.col("is_repeat"))
         .withColumn("place", F.row_number().over(within_day))
@@ -91,7 +93,7 @@ def price_history(points: DataFrame) -> DataFrame:
     place = F.col("place") - F.col("n_carried")
     valid_to = F.coalesce("next_change", "later_change")
     return (
-        changes.join(_link_landing_days(changes, block), block)
+        changes.join(_link_landing_days(changes, block).hint("merge"), block)
         .where(place > 0)
         .select(
             "country",
@@ -105,6 +107,12 @@ def price_history(points: DataFrame) -> DataFrame:
     )
 
 
+def known_at(history: DataFrame, moment: datetime) -> DataFrame:
+    """The versions in a :func:`price_history` that were the latest known at ``moment``."""
+    then = utc.instant(moment)
+    return history.where((F.col("valid_from") <= then) & (F.col("is_current") | (F.col("valid_to") > then)))
+
+
 def _link_landing_days(changes: DataFrame, block: list[str]) -> DataFrame:
     """Per key and landing day: whether it opens unchanged, the versions before it, the next change."""
     days = changes.groupBy(block).agg(

@@ -1,10 +1,28 @@
-"""Landing raw payloads in the bronze store."""
+"""Fetching raw payloads and landing them in the bronze store."""
 
-from pyspark.sql import DataFrame
+import logging
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from powermarket import codes
 from powermarket.functions.columns import stack
 from powermarket.operators import landing
+from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
+from powermarket.sources.provider import Provider
+
+log = logging.getLogger(__name__)
+
+
+def fetch(inputs: Inputs, provider: Provider, wanted: DataFrame) -> dict[str, int]:
+    """Fetch the ``wanted`` feed days, add the responses to ``feed_responses`` and count them by outcome."""
+    outcomes = Observation()
+    counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in codes.OUTCOMES)
+    responses = provider.fetch(wanted).observe(outcomes, *counts)
+    responses.write.mode("append").parquet(inputs.path("feed_responses"))
+    log.info("fetches by outcome: %s", outcomes.get)
+    return outcomes.get
 
 
 def land(lake: Lake, responses: DataFrame | None = None, listing: DataFrame | None = None) -> None:
@@ -18,8 +36,12 @@ def land(lake: Lake, responses: DataFrame | None = None, listing: DataFrame | No
         arrivals.append(landing.responses_as_files(responses))
     if listing is not None:
         arrivals.append(landing.listing_as_files(listing))
-    if not arrivals:
-        lake.files.recover()
-        return
-    files = stack(arrivals)
-    lake.files.rewrite_around(files, lambda stored: landing.newest_files(stored.unionByName(files)))
+    if arrivals:
+        files = stack(arrivals)
+        lake.files.rewrite_around(files, lambda stored: landing.newest_files(stored.unionByName(files)))
+
+
+def landed_files(lake: Lake) -> DataFrame:
+    """Everything in the bronze store, after finishing a landing that was stopped half-way."""
+    lake.files.recover()
+    return lake.files.read()

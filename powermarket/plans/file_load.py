@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from powermarket import schemas
 from powermarket.functions import utc
 from powermarket.operators import parsing, silver, versions
+from powermarket.plans.bronze import landed_files
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays
 from powermarket.plans.gold import refresh_gold
@@ -27,12 +28,11 @@ _VERSION = ["fetch_id", "modification_time"]
 
 def load_changed_files(lake: Lake, production_types: DataFrame, with_gold: bool = True) -> int:
     """Bring silver, and gold if asked, in line with the bronze store. Return this run's ledger number."""
-    lake.files.recover()
-    ledger = lake.file_ledger.read()
+    store, ledger = landed_files(lake), lake.file_ledger.read()
     with temporary_scratch(lake.spark) as scratch:
         changed, last_run_no = together(
             lake.spark,
-            lambda: scratch.keep(_changed_files(lake.files.read(), ledger)),
+            lambda: scratch.keep(_changed_files(store, ledger)),
             lambda: ledger.agg(F.max("run_no")).first()[0],
         )
         run_no = (last_run_no or 0) + 1

@@ -1,6 +1,5 @@
 """The whole daily job, from fetched responses to a tested star schema."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,6 @@ from powermarket.plans.concurrency import together
 from powermarket.sources.lake import Lake
 from powermarket.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -37,7 +34,7 @@ def full_refresh(
     point it is enough to run the job again.
     """
     bronze.land(lake, responses, listing)
-    feeds = silver.rebuild_silver(lake, lake.files.read(), production_types)
+    feeds = silver.rebuild_silver(lake, bronze.landed_files(lake), production_types)
     gold_rows = gold.rebuild_gold(lake, lake.prices.read(), lake.generation.read())
     star_schema.load_gold(lake, warehouse)
     n_mismatches, test_failures = together(
@@ -50,8 +47,4 @@ def full_refresh(
 
 def _build_and_test(warehouse: Warehouse) -> dict[str, int]:
     star_schema.build(warehouse)
-    results = star_schema.run_data_tests(warehouse).collect()
-    failures = {f"{row.table_name}.{row.column_name}.{row.test_name}": row.failures for row in results}
-    for test, n_failures in failures.items():
-        log.log(logging.WARNING if n_failures else logging.INFO, "data test %s: %d failures", test, n_failures)
-    return failures
+    return star_schema.report_data_tests(warehouse)

@@ -13,7 +13,7 @@ from powermarket.plans.concurrency import together
 from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
-from powermarket.sources.table import Table
+from powermarket.sources.table import Partition, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,11 @@ class FeedReport:
 
 def rebuild_prices(lake: Lake, files: DataFrame) -> FeedReport:
     """Replace silver prices, and the record of bad price files, by what a listing of files holds."""
-    return _rebuild(lake, files, codes.PRICES, lake.prices, lambda p: silver.silver_prices(silver.price_points(p)))
+
+    def as_silver(points: DataFrame) -> DataFrame:
+        return silver.silver_prices(silver.price_points(points))
+
+    return _rebuild(lake, files, codes.PRICES, lake.prices, as_silver)
 
 
 def rebuild_generation(lake: Lake, files: DataFrame, production_types: DataFrame) -> FeedReport:
@@ -52,12 +56,13 @@ def rebuild_silver(lake: Lake, files: DataFrame, production_types: DataFrame) ->
 
 def append_prices(lake: Lake, points: DataFrame) -> None:
     """Add the price points that silver does not hold yet."""
-    _append_new(lake.prices, points, silver.silver_prices(points), silver.PRICE_ROW)
+    lake.prices.append(lake.prices.missing(points, silver.PRICE_ROW))
 
 
 def append_generation(lake: Lake, points: DataFrame, production_types: DataFrame) -> None:
     """Add the generation points that silver does not hold yet."""
-    _append_new(lake.generation, points, silver.silver_generation(points, production_types), silver.GENERATION_ROW)
+    new = lake.generation.missing(points, silver.GENERATION_ROW)
+    lake.generation.append(silver.describe_types(new, production_types))
 
 
 def record_errors(lake: Lake, parsed: DataFrame) -> None:
@@ -79,7 +84,7 @@ def _rebuild(
             lambda: table.overwrite(as_silver(points)),
             lambda: points.agg(F.count("*"), F.count_if(F.isnull("datetime_utc"))).first(),
             lambda: parsing.error_sample(errors).collect(),
-            lambda: lake.parse_errors.replace({kind}, errors),
+            lambda: lake.parse_errors.replace({Partition(kind)}, errors),
         )
     n_bad_files = sample[0].n_bad_files if sample else 0
     report = FeedReport(kind, n_points, n_null_instants, n_points - n_written, n_bad_files)
@@ -87,9 +92,3 @@ def _rebuild(
     for bad in sorted(sample):
         log.info("bad file %d of %d, %s: %s", bad.sample_rank, n_bad_files, bad.path, bad.message)
     return report
-
-
-def _append_new(table: Table, points: DataFrame, rows: DataFrame, identity: list[str]) -> None:
-    """Append the ``rows`` that their partitions lack. A rerun finds them there and adds nothing."""
-    stored = table.read_around(points)
-    table.append(rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in identity], "left_anti"))

@@ -73,6 +73,15 @@ def run_data_tests(warehouse: Warehouse) -> DataFrame:
     return quality.run_tests({name: warehouse.table(name) for name in MARTS})
 
 
+def report_data_tests(warehouse: Warehouse) -> dict[str, int]:
+    """Run and log the data tests. Return the failures of each, under the name table.column.test."""
+    results = run_data_tests(warehouse).collect()
+    failures = {f"{row.table_name}.{row.column_name}.{row.test_name}": row.failures for row in results}
+    for test, n_failures in failures.items():
+        log.log(logging.WARNING if n_failures else logging.INFO, "data test %s: %d failures", test, n_failures)
+    return failures
+
+
 def reconcile_layers(lake: Lake, warehouse: Warehouse, feeds: list[FeedReport]) -> DataFrame:
     """Store and return the rows of each table from silver to the facts, beside those of its source."""
     stored = {"prices": lake.prices, "generation": lake.generation, **_gold_tables(lake)}

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from powermarket.operators import landing, monitoring, parsing
 from powermarket.plans import bronze
-from powermarket.sources import bronze_folder
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
-from powermarket.sources.scratch import lasting_scratch
 
 
 def bronze_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +22,6 @@ def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.fingerprints(lake.files.read())
 
 
-def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as plain files, for tools that want a folder, and list what a scan finds there."""
-    root = lasting_scratch(spark).folder
-    files = landing.newest_files(landing.responses_as_files(Inputs(spark, data_dir).feed_responses))
-    bronze_folder.write(files, root)
-    return parsing.inventory(bronze_folder.scan(spark, root))
-
-
 def bronze_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every landed file, exposing stray paths and extensions that belie the content."""
     return parsing.inventory(Inputs(spark, data_dir).bronze_files)

@@ -67,6 +67,11 @@ def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.price_history(Inputs(spark, data_dir).price_points)
 
 
+def prices_known_at(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The prices as they were known at a past moment, and whether each has been revised since."""
+    return versions.known_at(price_revision_history(spark, data_dir), moment)
+
+
 def _split(rows: DataFrame, arrival: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     is_early = F.col(arrival) < utc.instant(cutoff)
     return rows.where(is_early), rows.where(~is_early)

@@ -37,3 +37,8 @@ PRICE_REVISION_HISTORY = """
     FROM changes
     WINDOW history AS (PARTITION BY country, datetime_utc ORDER BY landed_at)
 """
+
+PRICES_KNOWN_AT = f"""
+    SELECT * FROM ({PRICE_REVISION_HISTORY}) WHERE valid_from <= {_CUTOFF}
+    QUALIFY version_no = max(version_no) OVER (PARTITION BY country, datetime_utc)
+"""

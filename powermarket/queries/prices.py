@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from powermarket.operators import cross_border, load_shifting, price_patterns, resampling, sketches
+from powermarket.operators import cross_border, load_shifting, price_patterns, resampling, sketches, versions
 from powermarket.queries.derived import Derived
+from powermarket.sources.scratch import lasting_scratch
 
 
 def cheapest_hours(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -48,7 +49,12 @@ def rolling_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of hours with a negative price, and how renewable it was."""
-    return price_patterns.negative_episodes(Derived(spark, data_dir).resampled_market)
+    data = Derived(spark, data_dir)
+    # Few hours are negative, so they are found first and only their generation is resampled.
+    hours = lasting_scratch(spark).keep(data.hourly_prices.where("price_eur_mwh < 0"))
+    generation = versions.latest_generation(resampling.within_hours(data.generation_points, hours))
+    mix = resampling.hourly_mix(generation, data.production_types)
+    return price_patterns.negative_episodes(hours.join(mix, resampling.HOUR_KEY, "left"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

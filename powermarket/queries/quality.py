@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from powermarket import codes
 from powermarket.operators import marts, monitoring, quality, sketches
+from powermarket.plans.concurrency import together
 from powermarket.queries.derived import Derived
+from powermarket.sources.scratch import lasting_scratch
 
 
 def silver_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +28,14 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find generation whose country, day or production type is missing from its dimension."""
-    data = Derived(spark, data_dir)
+    data, scratch = Derived(spark, data_dir), lasting_scratch(spark)
     market = data.staged_market
-    dates = market.select("date_day").distinct()
-    return quality.generation_orphans(data.generation, marts.dim_country(market), dates, data.production_types)
+    countries, dates = together(
+        spark,
+        lambda: scratch.keep(marts.dim_country(market)),
+        lambda: scratch.keep(market.select("date_day").distinct()),
+    )
+    return quality.generation_orphans(data.generation_points, countries, dates, data.production_types)
 
 
 def market_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

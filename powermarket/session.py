@@ -13,6 +13,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Time series pack into a few bytes a row, so even a megabyte is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
+    # A batch of the default 4,096 rows would take gigabytes where each row is a whole document.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Archives grow about twentyfold when they are unpacked.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
@@ -28,7 +30,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings that the session has not chosen itself."""
-    for key, value in PREFERRED_SETTINGS.items():
+    # By default Spark lists a table with one task per folder, however few cores there are to run them.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (PREFERRED_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
 
 
+def any_of(patterns: Iterable[str]) -> str:
+    """A pattern that matches what any of ``patterns`` does."""
+    return "{" + ",".join(patterns) + "}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, location = _resolve(spark, path)
@@ -23,11 +29,10 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The paths directly inside ``folder``; none if it does not exist."""
-    system, location = _resolve(spark, folder)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return sorted(entry.getPath().toString() for entry in entries)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths inside ``folder`` that match a glob pattern; none if the folder does not exist."""
+    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(entry.getPath().toString() for entry in system.globStatus(location) or [])
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -59,13 +59,17 @@ class Inputs:
         """The filters of each dashboard view."""
         return self.read("dashboard_requests")
 
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
     def has(self, table: str) -> bool:
         """Whether the folder holds that table."""
-        return exists(self.spark, f"{self.folder}/{table}.parquet")
+        return exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """A table as a batch."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{escape_glob(self.folder)}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(escape_glob(self.path(table)))
 
     def stream(self, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A table as a stream of its files. A backlog is worked off in batches of bounded size."""

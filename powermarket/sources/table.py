@@ -1,9 +1,16 @@
-"""A partitioned table in a folder, which can be replaced whole or partition by partition."""
+"""A partitioned table in a folder, which can be replaced whole or partition by partition.
+
+All reading and writing is done by Spark's own file source. This module only adds what a job needs
+in order to be run again after a stop at any point.
+"""
 
 import logging
-import uuid
+import secrets
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +25,24 @@ log = logging.getLogger(__name__)
 PERIODS = ("year", "month", "day")
 _UNDATED = 0
 
+# The name that Spark gives the folder of the empty string.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 # Readers skip names that start with an underscore.
 _STAGING_FOLDER = "_staging"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
-# A partition goes by its values, joined by a slash: "NL/202403".
-Partition = str
 Change = Callable[[DataFrame], DataFrame]
 
 
+class Partition(NamedTuple):
+    """The values that name a partition, such as ("NL", 202403)."""
+
+    name: str
+    period: int | None = None
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with a fixed schema and one writer at a time.
@@ -49,24 +64,18 @@ class Table:
         return filesystem.exists(self.spark, self.path)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written has none."""
-        if not self.exists():
-            return self._no_rows()
-        # Spark files the empty string under the same folder name as null.
-        name = F.col(self.partition_by)
-        rows = self._scan().withColumn(self.partition_by, F.when(name.isNull(), "").otherwise(name))
-        if partitions is not None:
-            rows = rows.where(self._partition_name.isin(list(partitions)))
-        return rows.select(self.schema.names)
+        """All rows, or those of some partitions. A table that was never written has none.
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong in."""
-        return self.read(self.partitions_of(rows)) if self.exists() else self._no_rows()
+        Only the wanted partitions are listed, so a small read stays cheap however long the history is.
+        """
+        if partitions is None:
+            return self._scan([self.path] if self._top_folders() else [])
+        return self._scan(self._folders(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in: one name per folder, never the rows themselves."""
+        """The partitions that ``rows`` belong in: one entry per folder, never the rows themselves."""
         folders = self._with_period(rows).select(self._partition_columns).distinct()
-        return {name for (name,) in folders.select(self._partition_name).collect()}
+        return {Partition(*values) for values in folders.collect()}
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
@@ -81,6 +90,17 @@ class Table:
         """Add rows in new files."""
         self._writer(self._arrange(rows)).mode("append").save(self.path)
 
+    def missing(self, rows: DataFrame, identity: list[str]) -> DataFrame:
+        """The distinct ``identity`` columns of those ``rows`` that the table lacks; nulls are equal.
+
+        Appending these is idempotent: a rerun finds them stored and adds nothing.
+        """
+        new = rows.select(identity).distinct()
+        if not self.exists():
+            return new
+        stored = self.read(self.partitions_of(rows))
+        return new.join(stored, [new[name].eqNullSafe(stored[name]) for name in identity], "left_anti")
+
     def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the content of some partitions, and leave all others as they are.
 
@@ -90,9 +110,7 @@ class Table:
         written = Observation()
         writer = self._writer(self._arrange(rows).observe(written, self._partitions_seen))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        if unwritten := set(partitions) - set(written.get["partitions"]):
-            for emptied in self.partitions_of(self.read(unwritten)):
-                self._truncate(emptied)
+        self._empty(set(partitions) - _observed_partitions(written))
 
     def rewrite(self, partitions: Collection[Partition], change: Change) -> None:
         """Replace some partitions by ``change`` of their stored rows, without risking any of them.
@@ -101,19 +119,21 @@ class Table:
         The new rows are therefore staged in full first, and the next rewrite finishes whatever was
         staged but not published. ``change`` must be idempotent.
         """
-        if not self.exists():
-            self.append(change(self._no_rows()))
-            return
         self.recover()
-        if partitions:
+        if folders := self._folders(partitions):
             staging = filesystem.OwnFolder(self.spark, f"{self.path}/{_STAGING_FOLDER}", "rewrite")
-            self._stage(staging.path, partitions, change(self.read(partitions)))
+            self._stage(staging.path, partitions, change(self._scan(folders)))
             self._publish(staging.path, partitions)
             staging.remove()
+        elif partitions:
+            self.append(change(self._no_rows()))
 
     def rewrite_around(self, rows: DataFrame, change: Change) -> None:
         """:meth:`rewrite` the partitions that ``rows`` belong in."""
-        self.rewrite(self.partitions_of(rows) if self.exists() else (), change)
+        if self.exists():
+            self.rewrite(self.partitions_of(rows), change)
+        else:
+            self.append(change(self._no_rows()))
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Store ``rows`` in place of those with the same key."""
@@ -121,42 +141,63 @@ class Table:
 
     def recover(self) -> None:
         """Finish a rewrite that stopped while it was swapping partitions."""
-        for folder in filesystem.children(self.spark, f"{self.path}/{_STAGING_FOLDER}"):
+        for folder in filesystem.matching(self.spark, f"{self.path}/{_STAGING_FOLDER}", "*"):
             is_staged = filesystem.exists(self.spark, f"{folder}/{_STAGED}")
             if is_staged and not filesystem.exists(self.spark, f"{folder}/{_PUBLISHED}"):
                 log.warning("finishing the interrupted rewrite in %s", folder)
                 self._publish(folder, ())
 
+    # Reading
+
+    def _top_folders(self) -> list[str]:
+        """The folder of each stored value of ``partition_by``."""
+        folders = filesystem.matching(self.spark, self.path, f"{self.partition_by}=*")
+        other_periods = filesystem.any_of(f"utc_{period}=*" for period in PERIODS if period != self.period)
+        if folders and (strays := filesystem.matching(self.spark, folders[0], other_periods)):
+            raise ValueError(f"the table is not partitioned by {self.period}: it holds {strays[0]}")
+        return folders
+
+    def _folders(self, partitions: Collection[Partition]) -> list[str]:
+        """The folders of those of ``partitions`` that are stored."""
+        subfolders = defaultdict(list)
+        for name, period in partitions:
+            subfolders[name or _EMPTY_NAME].append(f"utc_{self.period}={period}")
+
+        found = []
+        for top in self._top_folders():
+            if wanted := subfolders.get(unquote(top.rpartition("=")[2])):
+                found += filesystem.matching(self.spark, top, filesystem.any_of(wanted)) if self.period else [top]
+        return found
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._no_rows()
+        periods = [StructField(name, IntegerType()) for name in self._partition_columns[1:]]
+        reader = self.spark.read.format(self.file_format).schema(StructType([*self.schema, *periods]))
+        rows = reader.option("basePath", self.path).load([filesystem.escape_glob(folder) for folder in folders])
+        # Spark reads the folder of the empty string back as null.
+        name = F.col(self.partition_by)
+        return rows.withColumn(self.partition_by, F.when(name.isNull(), "").otherwise(name)).select(self.schema.names)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(0).select(*nulls).limit(0)
+
+    # Writing
+
     @property
     def _partition_columns(self) -> list[str]:
         return [self.partition_by, f"utc_{self.period}"] if self.period else [self.partition_by]
 
-    @property
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *self._partition_columns)
-
     @property
     def _partitions_seen(self) -> Column:
-        return F.collect_set(self._partition_name).alias("partitions")
-
-    def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
-
-    def _scan(self) -> DataFrame:
-        periods = [StructField(name, IntegerType()) for name in self._partition_columns[1:]]
-        stored = StructType([*self.schema, *periods])
-        reader = self.spark.read.format(self.file_format).schema(stored)
-        rows = reader.option("partitionOverwriteMode", "static").load(filesystem.escape_glob(self.path))
-        if unexpected := set(rows.columns) - set(stored.names):
-            raise ValueError(f"{self.path} is partitioned by {sorted(unexpected)}, not by {self.period}")
-        return rows
+        return F.collect_set(F.struct(*self._partition_columns)).alias("partitions")
 
     def _stage(self, staging_folder: str, partitions: Collection[Partition], rows: DataFrame) -> None:
         staged = Observation()
         observed = self._with_period(self._conform(rows)).observe(staged, self._partitions_seen)
         observed.write.parquet(f"{staging_folder}/rows")
-        if unread := set(staged.get["partitions"]) - set(partitions):
+        if unread := _observed_partitions(staged) - set(partitions):
             raise ValueError(f"the change would overwrite partitions that it did not read: {sorted(unread)}")
         filesystem.touch(self.spark, f"{staging_folder}/{_STAGED}")
 
@@ -165,20 +206,12 @@ class Table:
         self.replace(partitions, self.spark.read.schema(self.schema).parquet(staged))
         filesystem.touch(self.spark, f"{staging_folder}/{_PUBLISHED}")
 
-    def _truncate(self, partition: Partition) -> None:
-        """Overwrite one partition with no rows, which a dynamic overwrite cannot express."""
-        view = f"truncated_{uuid.uuid4().hex}"
-        spec = ", ".join(f"{name} = :{name}" for name in self._partition_columns)
-        nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
-        values = partition.rsplit("/", len(self._partition_columns) - 1)
-        self._scan().createTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({spec}) SELECT {nulls} WHERE false",
-                args=dict(zip(self._partition_columns, values, strict=True)),
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+    def _empty(self, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
+        if partitions and (stored := self._folders(partitions)):
+            writer = self._no_rows().drop(self.partition_by).write.format(self.file_format).mode("overwrite")
+            for folder in self._folders(self.partitions_of(self._scan(stored))):
+                writer.save(folder)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
@@ -191,7 +224,7 @@ class Table:
         number = F.year(day)
         for finer in (F.month, F.dayofmonth)[: PERIODS.index(self.period)]:
             number = number * 100 + finer(day)
-        return rows.withColumn(self._partition_columns[1], F.coalesce(number, F.lit(_UNDATED)))
+        return rows.withColumn(f"utc_{self.period}", F.coalesce(number, F.lit(_UNDATED)))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows. Rebalancing splits large partitions and merges small ones."""
@@ -199,5 +232,11 @@ class Table:
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
         order = self._partition_columns + ([self.time_column] if self.time_column else [])
-        writer = arranged.sortWithinPartitions(order).write
-        return writer.format(self.file_format).partitionBy(self._partition_columns)
+        writer = arranged.sortWithinPartitions(order).write.format(self.file_format)
+        # All jobs are attempt 0 by default, so one would also commit the finished tasks of a killed one.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        return writer.options(**own_attempt).partitionBy(self._partition_columns)
+
+
+def _observed_partitions(observation: Observation) -> set[Partition]:
+    return {Partition(*values) for values in observation.get["partitions"]}

@@ -52,9 +52,8 @@ def feed_status(responses: DataFrame, lake: Lake, checkpoint: str, every: str |
     """Keep the status of every feed and country up to date, in whatever order fetches arrive."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        lake.fetch_log.append(lake.fetch_log.missing(batch, schemas.FETCH_LOG.names))
         with temporary_scratch(lake.spark) as scratch:
-            logged = lake.fetch_log.read_around(batch)
-            lake.fetch_log.append(monitoring.fetches(batch).join(logged, "fetch_id", "left_anti"))
             touched = batch.select(monitoring.FEED).distinct()
             history = lake.fetch_log.read().join(touched, monitoring.FEED, "left_semi")
             lake.feed_status.upsert(scratch.keep(monitoring.feed_status(history)), monitoring.FEED)

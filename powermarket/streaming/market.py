@@ -45,7 +45,7 @@ def current_market(
             sides = touched.read(lake.current_prices), touched.read(lake.current_generation)
             touched.write(lake.current_market, gold.hourly_market(*sides))
 
-    points = silver.both_feeds(prices, generation).dropna(subset=["datetime_utc", "point_value"])
+    points = silver.both_feeds(silver.priced(prices), silver.measured(generation))
     return runner.start(points.drop("dt"), apply_batch, checkpoint, every)
 
 

@@ -84,7 +84,8 @@ def _document(chance: random.Random, kind: str, day: date) -> bytes:
         markers = ["", "", "", "<outBiddingZone_Domain.mRID/>"]
         codes = [*_TYPES, None]
         good = d.document(*(d.generation_series(c, points(), chance.choice(markers), **timing()) for c in codes))
-    damaged = [good[: len(good) // 2], good.replace(b"urn", b"\xe9rn"), good.replace(b"<position>", b"<position>x", 1), b""]
+    bad_position = good.replace(b"<position>", b"<position>x", 1)
+    damaged = [good[: len(good) // 2], good.replace(b"urn", b"\xe9rn"), bad_position, b""]
     return chance.choice(damaged) if chance.random() < 0.15 else good
 
 
@@ -100,7 +101,8 @@ def _bronze_files(chance: random.Random) -> list[tuple]:
     for kind in ("prices", "generation"):
         for day in _days():
             for name in chance.sample(["NL.xml", "NL.zip", "BE.xml", "NA.zip", "nl.xml", "NL.xml.tmp"], 4):
-                rows += d.listed({d.path_of(kind, str(day), name): _payload(chance, kind, day)}, chance.choice(_LANDINGS))
+                file = {d.path_of(kind, str(day), name): _payload(chance, kind, day)}
+                rows += d.listed(file, chance.choice(_LANDINGS))
     strays = [d.path_of("prices", "2024-02-30", "NL.xml"), d.path_of("prices", "2024-03-26", "NL.xml\n"), "P"]
     return rows + d.listed(dict.fromkeys(strays, b"P"))
 

@@ -17,7 +17,8 @@ def period(
 ) -> str:
     """A period with ``points`` given as position: value."""
     listed = "".join(element("Point", element("position", at) + element(tag, value)) for at, value in points.items())
-    return element("Period", element("timeInterval", element("start", start)) + element("resolution", resolution) + listed)
+    timing = element("timeInterval", element("start", start)) + element("resolution", resolution)
+    return element("Period", timing + listed)
 
 
 def price_series(points: dict, **timing: str | None) -> str:

@@ -1,11 +1,15 @@
 """A hand-made bronze folder, and the gold tables that were worked out from it by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
+from powermarket.session import ship_with_tasks
 from tests.support import documents as d
 from tests.support.tables import at
 
+ship_with_tasks(__name__)
+ship_with_tasks(d.__name__)
+
 _SUNDAY = "2024-01-07T00:00Z"
 
 FILES = {
@@ -64,6 +68,12 @@ DAILY_SUMMARY = [
 ]
 
 
+def client(kind: str, country: str, start: datetime, _end: datetime) -> bytes | None:
+    """A stand-in for the data provider that serves these files."""
+    candidates = (d.path_of(kind, str(start.date()), f"{country}.{ext}") for ext in ("xml", "zip"))
+    return next((FILES[path] for path in candidates if path in FILES), None)
+
+
 def write_folder(root: Path, files: dict[str, bytes] = FILES) -> str:
     for path, content in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)

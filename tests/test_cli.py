@@ -5,10 +5,14 @@ import json
 import pytest
 
 from powermarket.cli import main
+from powermarket.queries.derived import Derived
 from powermarket.queries.registry import all_queries
 from powermarket.sources.lake import Lake
+from powermarket.sources.warehouse import Warehouse
 from tests.support import golden
 from tests.support.compare import assert_same_rows
+from tests.support.documents import path_of
+from tests.support.tables import frame
 
 
 @pytest.fixture
@@ -32,6 +36,43 @@ def test_refresh_then_dashboard(folders, tmp_path, capsys):
     assert "Volatility" in shown and "14.14" in shown and "36.06" not in shown
 
 
+def test_the_stages_one_by_one_lead_from_fetch_to_tested_marts(spark, tmp_path, capsys):
+    data, lake = ["--data", str(tmp_path / "data")], ["--lake", str(tmp_path / "lake")]
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--database", "stage_by_stage"]
+    days = ["--first-day", "2024-01-05", "--last-day", "2024-01-07", "--countries", "NL", "BE", "CH", "DE"]
+    stages = [
+        ["fetch", *data, "--client", "tests.support.golden:client", *days],
+        ["land", *data, *lake],
+        ["silver", *lake],
+        ["gold", *lake],
+        ["export", *lake, *warehouse],
+        ["marts", *warehouse],
+        ["test", *warehouse],
+        ["raw-files", *lake, "--output", str(tmp_path / "copy")],
+    ]
+    assert [main(stage) for stage in stages] == [0] * len(stages)
+    marts = Warehouse(spark, str(tmp_path / "warehouse"), "stage_by_stage")
+    assert_same_rows(marts.table("fct_daily_summary"), golden.DAILY_SUMMARY)
+    archive = path_of("prices", "2024-01-06", "BE.zip")
+    assert (tmp_path / "copy" / archive).read_bytes() == golden.FILES[archive]
+
+    marts.store("dim_country", frame(spark, [("NL", "Netherlands")], "country string, country_name string"))
+    capsys.readouterr()
+    assert main(["test", *warehouse]) == 1
+    assert json.loads(capsys.readouterr().out)["fct_daily_summary.country.relationships"] == 4
+
+
+def test_merge_keeps_the_newest_values(spark, sample_dir, tmp_path):
+    assert main(["merge", "--lake", str(tmp_path), "--data", sample_dir, "--number", "1"]) == 0
+    newest = Derived(spark, sample_dir).latest_prices
+    assert_same_rows(Lake.under(spark, str(tmp_path)).current_prices.read().select(newest.columns), newest)
+
+
+def test_a_stream_of_tables_needs_their_folder(folders):
+    with pytest.raises(SystemExit, match="needs --data"):
+        main(["stream", "feed-status", *folders])
+
+
 @pytest.mark.parametrize("command", [["load"], ["stream", "files-to-gold"]])
 def test_incremental_commands_build_gold(spark, folders, tmp_path, command):
     assert main([*command, *folders]) == 0

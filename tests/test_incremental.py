@@ -27,7 +27,8 @@ def land(lake, *responses: tuple) -> None:
 
 def price_file(*points: tuple) -> bytes:
     """A document with one series per instant and price."""
-    return d.document(*(d.price_series({1: price}, start=start.isoformat() if start else "") for start, price in points))
+    series = (d.price_series({1: price}, start=start.isoformat() if start else "") for start, price in points)
+    return d.document(*series)
 
 
 def test_landing_keeps_the_latest_fetch_of_each_path_in_any_order(lake):

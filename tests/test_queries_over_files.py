@@ -56,9 +56,9 @@ def test_unpack_documents(spark, data_dir, files):
 
 def test_parsed_point_lineage(spark, data_dir, files):
     expected = [
-        (file.path, *point.place, file.kind, file.country, point.psr_type, point.step_minutes, point.instant, point.value)
+        (file.path, *kept.place, file.kind, file.country, kept.psr_type, kept.step_minutes, kept.instant, kept.value)
         for file in files
-        for point in file.kept
+        for kept in file.kept
     ]
     assert_same_rows(documents.parsed_point_lineage(spark, data_dir), expected)
 

@@ -82,8 +82,8 @@ def test_robust_effect_reaches_the_least_loss(spark, data_dir):
 
 
 def test_adjusted_effect_equals_the_fit_with_all_constants(spark, data_dir):
-    hours = _select(data_dir, f"SELECT country, hour_utc, price / {UNIT} AS y, tenths / 10 AS x FROM resampled").dropna()
-    expected = [(country, len(rows), dense.two_way_slope(rows)) for country, rows in hours.groupby("country")]
+    hours = _select(data_dir, f"SELECT country, hour_utc, price / {UNIT} AS y, tenths / 10 AS x FROM resampled")
+    expected = [(country, len(rows), dense.two_way_slope(rows)) for country, rows in hours.dropna().groupby("country")]
     assert_same_rows(learning.renewable_effect_adjusted(spark, data_dir), expected, tolerance=1e-8)
 
 

@@ -82,7 +82,6 @@ def test_dashboard_cut_off_reaches_every_scan_of_points(spark, sample_dir, plan_
     assert of_points and all("GreaterThanOrEqual(datetime_utc" in scan for scan in of_points)
 
 
-def test_reading_some_partitions_prunes_the_others(spark, lake, plan_of):
+def test_a_filter_on_country_prunes_partitions(spark, lake, plan_of):
     lake.prices.overwrite(frame(spark, [("NL", at("2024-01-06T00:00"), 1.0)], schemas.PRICES))
-    assert re.search(r"PartitionFilters: .*NL/202401", plan_of(lake.prices.read({"NL/202401"})))
     assert re.search(r"PartitionFilters: .*BE", plan_of(lake.prices.read().where("country = 'BE'")))

@@ -121,7 +121,8 @@ def test_reconciliation_reports_a_faulty_load(spark, built, tmp_path, caplog):
     warehouse.store("hourly_market", lake.hourly_market.read().replace("BE", "ZZ", "country"))
     warehouse.store("daily_summary", lake.daily_summary.read().where(F.col("date") > date(2024, 1, 5)))
     mismatches = star_schema.reconcile_load(lake, warehouse).where("NOT matches").drop("matches")
-    assert_same_rows(mismatches, [("hourly_market", "BE", 2, 0), ("hourly_market", "ZZ", 0, 2), ("daily_summary", "NL", 2, 1)])
+    expected = [("hourly_market", "BE", 2, 0), ("hourly_market", "ZZ", 0, 2), ("daily_summary", "NL", 2, 1)]
+    assert_same_rows(mismatches, expected)
     assert "row counts do not match" in caplog.text
 
 
@@ -130,7 +131,7 @@ def test_a_later_run_that_is_stopped_and_restarted_replaces_every_table(spark, l
     full_refresh(lake, warehouse, types, listing=frame(spark, d.listed(golden.FILES), schemas.BRONZE_FILES))
 
     # Both files are fetched again and come back empty, at a time before their first landing.
-    emptied = [(1, "prices", country, date(2024, 1, 7), at("2024-01-01T00"), "ok", "", None) for country in ("DE", "FR")]
+    emptied = [(1, "prices", code, date(2024, 1, 7), at("2024-01-01T00"), "ok", "", None) for code in ("DE", "FR")]
     responses = frame(spark, emptied, schemas.FEED_RESPONSES)
     for method, table in (("replace", lake.files), ("overwrite", lake.daily_summary)):
         with stopped_at(method, table):

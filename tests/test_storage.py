@@ -1,5 +1,6 @@
 """Tables, scratch space and the bronze folder."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from powermarket import schemas
 from powermarket.sources import bronze_folder, scratch
 from powermarket.sources.lake import Lake
+from powermarket.sources.table import Partition
 from powermarket.sources.warehouse import Warehouse
 from tests.support import documents as d
 from tests.support import golden
@@ -25,6 +27,7 @@ ROWS = [
     ("", at("2024-01-01T00:00"), 5.0),
     ("a/b='%", at("2024-01-01T00:00"), 6.0),
 ]
+JANUARY, FEBRUARY = Partition("NL", 202401), Partition("NL", 202402)
 
 
 @pytest.fixture
@@ -45,6 +48,7 @@ def test_rows_survive_a_round_trip_in_any_layout(spark, tmp_path, options, folde
     table = Lake.under(spark, str(tmp_path / "odd [name]"), **options).prices
     table.overwrite(frame(spark, ROWS, schemas.PRICES))
     assert_same_rows(table.read(), ROWS)
+    assert_same_rows(table.read(table.partitions_of(table.read())), ROWS)
     assert (Path(table.path) / "country=NL" / folder).is_dir()
 
 
@@ -54,14 +58,23 @@ def test_a_table_without_rows_keeps_its_schema(lake, table):
         assert empty.read().schema == empty.schema and empty.read().isEmpty()
 
 
-def test_a_table_refuses_another_period_than_it_was_written_with(table):
+@pytest.mark.parametrize("partitions", [None, {Partition("NL", 2024)}])
+def test_a_table_refuses_another_period_than_it_was_written_with(table, partitions):
     with pytest.raises(ValueError, match="utc_month"):
-        replace(table, period="year").read()
+        replace(table, period="year").read(partitions)
+
+
+@pytest.mark.parametrize("row", ROWS, ids=repr)
+def test_reading_a_partition_lists_no_other(spark, table, row):
+    never_written = {Partition("NL", 199901), Partition("ZZ", 202401)}
+    rows = table.read(table.partitions_of(frame(spark, [row], schemas.PRICES)) | never_written)
+    assert_same_rows(rows, [row])
+    assert len(rows.inputFiles()) == 1
 
 
 def test_rewrite_leaves_the_files_of_other_partitions_alone(table):
     before = stored_files(table.path)
-    table.rewrite({"NL/202402"}, priced_at_nine)
+    table.rewrite({FEBRUARY}, priced_at_nine)
     assert_same_rows(table.read(), [ROWS[0], (*ROWS[1][:2], 9.0), *ROWS[2:]])
     changed = before.items() ^ stored_files(table.path).items()
     assert {file.parent.name for file, _ in changed} == {"utc_month=202402"}
@@ -74,21 +87,34 @@ def test_rewrite_can_empty_partitions(spark, table):
 
 def test_rewrite_refuses_rows_outside_its_partitions(table):
     with pytest.raises(ValueError, match="did not read"):
-        table.rewrite({"01/202401"}, lambda rows: rows.withColumn("country", F.lit("NL")))
+        table.rewrite({Partition("01", 202401)}, lambda rows: rows.withColumn("country", F.lit("NL")))
     table.recover()
     assert_same_rows(table.read(), ROWS)
 
 
 def test_rewrite_stopped_in_mid_swap_is_finished_exactly_once(table):
     with stopped_at("replace", table):
-        table.rewrite({"NL/202401", "NL/202402"}, priced_at_nine)
+        table.rewrite({JANUARY, FEBRUARY}, priced_at_nine)
     assert table.read().count() == len(ROWS) - 2
 
-    table.rewrite({"NL/202402"}, lambda rows: rows.withColumn("price_eur_mwh", F.lit(7.0)))
+    table.rewrite({FEBRUARY}, lambda rows: rows.withColumn("price_eur_mwh", F.lit(7.0)))
     table.recover()
     assert_same_rows(table.read(), [(*ROWS[0][:2], 9.0), (*ROWS[1][:2], 7.0), *ROWS[2:]])
 
 
+def test_append_ignores_the_finished_tasks_of_a_killed_job(spark, table):
+    # Where Spark's default committer keeps a finished task's files until its job commits.
+    unfinished_job = Path(table.path) / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    for file in stored_files(Path(table.path) / "country=NL"):
+        folder = unfinished_job / file.parent.relative_to(table.path)
+        folder.mkdir(parents=True)
+        shutil.copy(file, folder / "part-left-over.parquet")
+
+    added = ("BE", at("2024-01-01T00:00"), 7.0)
+    table.append(frame(spark, [added], schemas.PRICES))
+    assert_same_rows(table.read(), [*ROWS, added])
+
+
 def test_temporary_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
     neighbour = scratch.lasting_scratch(spark).keep(spark.range(3))

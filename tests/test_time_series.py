@@ -69,7 +69,8 @@ def test_history_of_a_price_restated_over_many_days(spark):
     chance, instant = random.Random(0), at("2024-01-06T00:00")
     hours = sorted(chance.sample(range(4000), 600))
     landings = [(instant + timedelta(hours=hour), chance.choice([1.0, 1.0, 1.0, 2.0])) for hour in hours]
-    points = frame(spark, [("NL", instant, price, date(2024, 1, 6), when) for when, price in landings], schemas.PRICE_POINTS)
+    rows = [("NL", instant, price, date(2024, 1, 6), when) for when, price in landings]
+    points = frame(spark, rows, schemas.PRICE_POINTS)
 
     starts = [next(run) for _, run in groupby(landings, lambda landing: landing[1])]
     ends = [when for when, _ in starts[1:]] + [None]
@@ -95,14 +96,14 @@ def test_spike_needs_a_varied_baseline_and_more_than_three_deviations(spark):
 def test_delivery_days_have_23_or_25_hours_at_clock_changes(spark):
     spring = hourly_prices(spark, {"NL": [1.0] * 24}, "2024-03-30T23:00")
     autumn = hourly_prices(spark, {"NL": [1.0] * 25, "BE": [1.0] * 24}, "2023-10-28T22:00")
-    found = price_patterns.base_and_peak(spring.union(autumn)).select("country", "delivery_day", "n_hours", "is_complete")
+    found = price_patterns.base_and_peak(spring.union(autumn))
     expected = [
         ("BE", date(2023, 10, 29), 24, False),
         ("NL", date(2023, 10, 29), 25, True),
         ("NL", date(2024, 3, 31), 23, True),
         ("NL", date(2024, 4, 1), 1, False),
     ]
-    assert_same_rows(found, expected)
+    assert_same_rows(found.select("country", "delivery_day", "n_hours", "is_complete"), expected)
 
 
 def test_grid_carries_a_price_for_less_than_a_day_and_never_past_the_end(spark):
