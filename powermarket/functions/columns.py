@@ -1,4 +1,4 @@
-"""Small general-purpose column helpers."""
+"""Small general-purpose helpers for columns and frames."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -36,6 +36,15 @@ def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(reduce(and_, map(F.isnotnull, columns)))
 
 
+def unseen(rows: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct values of ``columns`` in ``rows`` that ``seen`` lacks. Nulls equal each other.
+
+    Unlike ``subtract``, this removes repeats before the join, so that they never meet in one task.
+    """
+    distinct = rows.select(columns).distinct()
+    return distinct.join(seen, [distinct[name].eqNullSafe(seen[name]) for name in columns], "left_anti")
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` kept within bounds. It must not be null."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

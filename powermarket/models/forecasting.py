@@ -1,16 +1,16 @@
-"""Next-day forecasts of hourly series, tested on the latest days.
+"""Next-day forecasts of hourly series: tested on the latest days, or made for the day to come.
 
-Every feature of an hour comes from earlier UTC dates or the calendar, and the model learns only from
-the days before the test days. Nothing about a day can therefore change its own forecast.
+Every feature of an hour comes from earlier UTC dates or the calendar, and a model never learns from
+the hours it predicts. Nothing about a day can therefore change its own forecast.
 """
 
-from dataclasses import dataclass
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
-from powermarket.functions.columns import clamp
+from powermarket.functions.columns import clamp, stack
 from powermarket.models import linear
 from powermarket.operators import timeline
 from powermarket.sources.scratch import lasting_scratch
@@ -24,63 +24,97 @@ TEST_DAYS_ONE_IN = 5
 _FADE_HOURS = 8
 
 
-@dataclass(frozen=True)
-class _Backtest:
-    """Hours with their ``actual`` value, the ``baseline`` of 24 hours before, and named features."""
-
-    training: DataFrame
-    test: DataFrame
-    features: list[str]
-
-    def forecast(self) -> Column:
-        """The baseline plus a learned correction."""
-        change = F.col("actual") - F.col("baseline")
-        return F.col("baseline") + linear.fit_median(self.training, self.features, change)
-
-
 def forecast_prices(hourly_prices: DataFrame) -> DataFrame:
     """The forecast of each test hour's price, beside its actual price and that of the day before."""
-    backtest = _backtest(hourly_prices, "price_eur_mwh", _change_features())
-    return backtest.test.select(
+    features = _change_features()
+    training, test = _backtest(hourly_prices, "price_eur_mwh", features)
+    return test.select(
         "country",
         "hour_utc",
         F.col("actual").alias("actual_price"),
         F.col("baseline").alias("baseline_price"),
-        backtest.forecast().alias("predicted_price"),
+        _learn_value(training, features).alias("predicted_price"),
     )
 
 
 def forecast_shares(hourly_mix: DataFrame) -> DataFrame:
     """The forecast of each test hour's renewable share, beside its actual share and the day before's."""
-    backtest = _backtest(hourly_mix, "renewable_share_pct", _change_features())
-    return backtest.test.select(
+    features = _change_features()
+    training, test = _backtest(hourly_mix, "renewable_share_pct", features)
+    return test.select(
         "country",
         "hour_utc",
         F.col("actual").alias("actual_share"),
         F.col("baseline").alias("baseline_share"),
-        clamp(backtest.forecast(), 0.0, 100.0).alias("predicted_share"),
+        clamp(_learn_value(training, features), 0.0, 100.0).alias("predicted_share"),
     )
 
 
 def negative_price_risk(hourly_prices: DataFrame) -> DataFrame:
     """The chance that each test hour has a negative price, beside whether it had."""
-    backtest = _backtest(hourly_prices, "price_eur_mwh", _risk_features())
-    is_negative = F.col("actual") < 0
-    probability = linear.fit_probability(backtest.training, backtest.features, is_negative)
-    return backtest.test.select(
-        "country", "hour_utc", is_negative.alias("is_negative"), probability.alias("probability")
+    features = _risk_features()
+    training, test = _backtest(hourly_prices, "price_eur_mwh", features)
+    return test.select(
+        "country",
+        "hour_utc",
+        (F.col("actual") < 0).alias("is_negative"),
+        _learn_risk(training, features).alias("probability"),
     )
 
 
-def _backtest(hours: DataFrame, column: str, features: dict[str, Column]) -> _Backtest:
-    known = hours.where(F.col(column).isNotNull()).select("country", "hour_utc", F.col(column).alias("actual"))
-    described = _with_history(known).withColumns(features)
-    rows = lasting_scratch(hours.sparkSession).keep(
-        described.select("country", "hour_utc", "day", "actual", "baseline", *features)
+def price_outlook(hourly_prices: DataFrame) -> DataFrame:
+    """The price, and the chance that it is negative, 24 hours after each hour of a country's last priced day.
+
+    These are the models of :func:`forecast_prices` and :func:`negative_price_risk`, fitted to all days.
+    """
+    known = _known_hours(hourly_prices, "price_eur_mwh")
+    change_features, risk_features = _change_features(), _risk_features()
+    rows = _examples(stack([known, _coming_hours(known)]), change_features | risk_features)
+    training = rows.where(F.col("actual").isNotNull() & F.col("baseline").isNotNull())
+    return rows.where(F.col("actual").isNull()).select(
+        "country",
+        "hour_utc",
+        F.col("baseline").alias("baseline_price"),
+        _learn_value(training, change_features).alias("predicted_price"),
+        _learn_risk(training, risk_features).alias("negative_probability"),
     )
+
+
+def _learn_value(training: DataFrame, features: Collection[str]) -> Column:
+    """The value of 24 hours before, plus a learned correction."""
+    return F.col("baseline") + linear.fit_median(training, list(features), F.col("actual") - F.col("baseline"))
+
+
+def _learn_risk(training: DataFrame, features: Collection[str]) -> Column:
+    """The chance of a negative value."""
+    return linear.fit_probability(training, list(features), F.col("actual") < 0)
+
+
+def _backtest(hours: DataFrame, column: str, features: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The examples that have a baseline: those before the test days, and those on them."""
+    rows = _examples(_known_hours(hours, column), features)
     is_test = F.col("day") >= _first_test_day(rows)
-    rows = rows.where(F.col("baseline").isNotNull())
-    return _Backtest(rows.where(~is_test), rows.where(is_test), list(features))
+    usable = rows.where(F.col("baseline").isNotNull())
+    return usable.where(~is_test), usable.where(is_test)
+
+
+def _known_hours(hours: DataFrame, column: str) -> DataFrame:
+    return hours.where(F.col(column).isNotNull()).select("country", "hour_utc", F.col(column).alias("actual"))
+
+
+def _coming_hours(known: DataFrame) -> DataFrame:
+    """The hours of each country's last known day, moved on by one day."""
+    days = known.groupBy("country", utc.date("hour_utc").alias("day")).agg(F.collect_list("hour_utc").alias("hours"))
+    last_days = days.groupBy("country").agg(F.max_by("hours", "day").alias("hours"))
+    hours = last_days.select("country", F.explode("hours").alias("hour_utc"))
+    return hours.withColumn("hour_utc", utc.plus_minutes("hour_utc", utc.DAY_HOURS * 60))
+
+
+def _examples(hours: DataFrame, features: dict[str, Column]) -> DataFrame:
+    """Each hour's ``actual`` value, its ``baseline`` of 24 hours before and its features, stored for fitting."""
+    described = _with_history(hours).withColumns(features)
+    examples = described.select("country", "hour_utc", "day", "actual", "baseline", *features)
+    return lasting_scratch(hours.sparkSession).keep(examples)
 
 
 def _first_test_day(rows: DataFrame) -> int | None:
@@ -146,7 +180,7 @@ def _risk_features() -> dict[str, Column]:
     spread = F.col("recent_spread") + 1
     levels = ("baseline", "usual", "day_mean", "day_close", "usual_close", "recent_mean")
     margins = {f"{name}_margin": clamp(F.col(name) / spread, -2.0, 6.0) for name in levels}
-    return {**margins, "weekend_today": _weekend(0), "weekend_yesterday": _weekend(1)}
+    return {**margins, "is_weekend": _weekend(0), "was_weekend": _weekend(1)}
 
 
 def _weekend(days_ago: int) -> Column:

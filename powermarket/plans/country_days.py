@@ -9,24 +9,16 @@ from pyspark.sql import functions as F
 from powermarket.functions import utc
 from powermarket.functions.columns import stack
 from powermarket.sources.lake import Lake
+from powermarket.sources.scratch import Scratch
 from powermarket.sources.table import Partition, Table
 
 
-def touched_by(*points: DataFrame) -> DataFrame:
-    """The distinct ``country`` and UTC ``date`` of points. A null instant touches the null date."""
-    return stack(rows.select("country", utc.date("datetime_utc").alias("date")) for rows in points).distinct()
-
-
-def flag(daily: DataFrame, days: DataFrame, name: str) -> DataFrame:
-    """A daily table with a column ``name`` that says whether a row is among ``days``."""
-    return _join(daily, days, "left").select(*daily.columns, F.isnotnull("listed_country").alias(name))
-
-
 @dataclass(frozen=True)
 class CountryDays:
     """Some country-days, and the partitions of a lake's time series that they lie in.
 
-    ``days`` has the columns ``country`` and ``date``. It is joined several times, so it should be stored.
+    ``days`` has the columns ``country`` and ``date``, and no row twice. It should come from stored rows:
+    it is joined several times, and Spark only broadcasts it from the start if it knows its size.
     """
 
     days: DataFrame
@@ -38,6 +30,16 @@ class CountryDays:
         instants = days.select("country", utc.midnight("date").alias("datetime_utc"))
         return cls(days, lake.prices.partitions_of(instants))
 
+    @classmethod
+    def touched_by(cls, lake: Lake, scratch: Scratch, *points: DataFrame) -> Self:
+        """The UTC days that points lie on, kept in ``scratch``. A null instant touches the null date."""
+        days = stack(rows.select("country", utc.date("datetime_utc").alias("date")) for rows in points)
+        return cls.in_lake(lake, scratch.keep(days.distinct()))
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with a column ``name`` that says whether each lies on these days."""
+        return _join(rows, self.days, "left").select(*rows.columns, F.isnotnull("listed_country").alias(name))
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that lie on these days."""
         return _join(rows, self.days, "left_semi")

@@ -1,52 +1,62 @@
 """Loading only the new and rewritten files of the bronze store.
 
-Silver rows do not say which file they came from, and two files may hold the same row. So the points
-are also kept with their path, and the silver partitions that a file touches are derived from those.
+A new file only adds rows. A rewritten one must first have its old rows withdrawn, but silver rows do
+not say which file they came from, and two files may hold the same row. So the points are also kept
+with their path, and the silver partitions that lose a file are derived again from the other files.
 
-The ledger is append-only. A run first notes, per file, the days it may disturb, then does the work,
-then notes the file as done. After a stop the file counts as changed again and its noted days are
-repaired, even if it has been rewritten once more in the meantime.
+The ledger is append-only. A run first notes, per file, the days it is about to add rows to, then does
+the work, then notes the file as done. After a stop the file counts as rewritten: whatever it left on
+the noted days is withdrawn, even if its content has changed once more in the meantime.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powermarket import schemas
 from powermarket.functions import utc
 from powermarket.operators import parsing, silver, versions
 from powermarket.plans.bronze import landed_files
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays
-from powermarket.plans.gold import refresh_gold
-from powermarket.plans.silver import record_errors
+from powermarket.plans.gold import refresh_gold_from_silver
+from powermarket.plans.silver import append_points, record_errors
 from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
 
+# What tells one landing of a path from another.
 _VERSION = ["fetch_id", "modification_time"]
 
 
 def load_changed_files(lake: Lake, production_types: DataFrame, with_gold: bool = True) -> int:
     """Bring silver, and gold if asked, in line with the bronze store. Return this run's ledger number."""
     store, ledger = landed_files(lake), lake.file_ledger.read()
+    run_no = (ledger.agg(F.max("run_no")).first()[0] or 0) + 1
     with temporary_scratch(lake.spark) as scratch:
-        changed, last_run_no = together(
+        changed = scratch.keep(_changed_files(store, ledger))
+        partitions = lake.files.partitions_of(changed)
+        if not partitions:
+            return run_no
+
+        scan = lake.files.read(partitions)
+        payloads = spread(scan.join(changed.select("path", "old_days"), "path"), scan)
+        parsed = scratch.keep(parsing.parse_files(payloads, keep=("fetch_id", "old_days")))
+        entries = scratch.keep(_begun_entries(parsed, run_no))
+        lake.file_ledger.append(entries)
+
+        def country_days(days: Column) -> CountryDays:
+            return CountryDays.in_lake(lake, entries.select("country", F.explode(days).alias("date")).distinct())
+
+        old_days, new_days = F.col("old_days"), F.col("days")
+        added, *_ = together(
             lake.spark,
-            lambda: scratch.keep(_changed_files(store, ledger)),
-            lambda: ledger.agg(F.max("run_no")).first()[0],
+            lambda: country_days(new_days),
+            lambda: _withdraw(lake, entries, country_days(old_days), production_types),
+            lambda: record_errors(lake, parsed),
         )
-        run_no = (last_run_no or 0) + 1
-        if partitions := lake.files.partitions_of(changed):
-            payloads = spread(lake.files.read(partitions)).join(changed.select("path", "old_days"), "path")
-            parsed = scratch.keep(parsing.parse_files(payloads, keep=("fetch_id", "old_days")))
-            lake.file_ledger.append(_begun_entries(parsed, run_no))
-            entries = lake.file_ledger.read().where(F.col("run_no") == run_no)
-            together(
-                lake.spark,
-                lambda: _apply(lake, parsed, entries, production_types, with_gold),
-                lambda: record_errors(lake, parsed),
-            )
-            lake.file_ledger.append(entries.withColumns({"is_done": F.lit(True), "old_days": F.array()}))
+        _add(lake, parsing.points(parsed), added, production_types)
+        if with_gold:
+            refresh_gold_from_silver(lake, country_days(F.array_union(old_days, new_days)))
+        lake.file_ledger.append(entries.withColumns({"is_done": F.lit(True), "old_days": F.array()}))
     return run_no
 
 
@@ -86,35 +96,40 @@ def _begun_entries(parsed: DataFrame, run_no: int) -> DataFrame:
     # Wrapped in a struct, since collecting would drop a bare null.
     found = F.collect_list(F.struct("day")).alias("found")
     contents = days.groupBy("path").agg(F.sum("count").alias("n_points"), found)
-    return parsed.join(contents, "path", "left").withColumns(
-        {
-            "run_no": F.lit(run_no),
-            "is_done": F.lit(False),
-            "n_points": F.coalesce("n_points", F.lit(0)),
-            "has_error": F.isnotnull("error"),
-            "days": F.coalesce("found.day", F.array()),
-        }
+    return parsed.join(contents, "path", "left").select(
+        "path",
+        "kind",
+        "country",
+        F.lit(run_no).alias("run_no"),
+        F.lit(False).alias("is_done"),
+        *_VERSION,
+        F.coalesce("n_points", F.lit(0)).alias("n_points"),
+        F.isnotnull("error").alias("has_error"),
+        F.coalesce("found.day", F.array()).alias("days"),
+        "old_days",
     )
 
 
-def _apply(
-    lake: Lake, parsed: DataFrame, entries: DataFrame, production_types: DataFrame, with_gold: bool
-) -> None:
-    """Swap the points of the parsed files, then derive what they disturb again."""
-    days = entries.select("country", F.explode(F.array_union("days", "old_days")).alias("date"))
-    touched = CountryDays.in_lake(lake, days)
-    arrived = parsing.points(parsed).select(schemas.FILE_POINTS.names)
-    lake.file_points.rewrite(
-        touched.partitions, lambda stored: stored.join(parsed, "path", "left_anti").unionByName(arrived)
+def _withdraw(lake: Lake, files: DataFrame, days: CountryDays, production_types: DataFrame) -> None:
+    """Take the points of ``files``, which lie on ``days``, out of silver unless another file holds them."""
+    if not days.partitions:
+        return
+    lake.file_points.rewrite(days.partitions, lambda stored: stored.join(files, "path", "left_anti"))
+
+    remaining = lake.file_points.read(days.partitions)
+    prices = silver.silver_prices(silver.price_points(remaining))
+    generation = silver.silver_generation(silver.generation_points(remaining), production_types)
+    together(
+        lake.spark,
+        lambda: lake.prices.replace(days.partitions, prices),
+        lambda: lake.generation.replace(days.partitions, generation),
     )
 
-    points = lake.file_points.read(touched.partitions)
-    prices = silver.silver_prices(silver.price_points(points))
-    generation = silver.silver_generation(silver.generation_points(points), production_types)
+
+def _add(lake: Lake, points: DataFrame, days: CountryDays, production_types: DataFrame) -> None:
+    """Append ``points``, which lie on ``days``, with their paths and to silver."""
     together(
         lake.spark,
-        lambda: lake.prices.replace(touched.partitions, prices),
-        lambda: lake.generation.replace(touched.partitions, generation),
+        lambda: lake.file_points.append(points),
+        lambda: append_points(lake, points, days, production_types),
     )
-    if with_gold:
-        refresh_gold(lake, touched, touched.read(lake.prices), touched.read(lake.generation))

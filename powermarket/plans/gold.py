@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from powermarket.operators import gold
 from powermarket.plans import silver
 from powermarket.plans.concurrency import together
-from powermarket.plans.country_days import CountryDays, touched_by
+from powermarket.plans.country_days import CountryDays
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
 
@@ -29,17 +29,18 @@ def refresh_gold(lake: Lake, touched: CountryDays, prices: DataFrame, generation
         )
 
 
-def add_points(lake: Lake, prices: DataFrame, generation: DataFrame, production_types: DataFrame) -> None:
-    """Append new, late or revised points to silver and refresh gold for the country-days they touch.
+def refresh_gold_from_silver(lake: Lake, touched: CountryDays) -> None:
+    """Replace some country-days in both gold tables by what the lake's silver tables now give."""
+    refresh_gold(lake, touched, touched.read(lake.prices), touched.read(lake.generation))
+
+
+def add_points(lake: Lake, points: DataFrame, production_types: DataFrame) -> None:
+    """Append new, late or revised points of both feeds to silver, and refresh the gold days they touch.
 
     Days count as touched even if silver already held their points. That is what lets a rerun finish
     the work of a run that stopped between silver and gold.
     """
     with temporary_scratch(lake.spark) as scratch:
-        touched, *_ = together(
-            lake.spark,
-            lambda: CountryDays.in_lake(lake, scratch.keep(touched_by(prices, generation))),
-            lambda: silver.append_prices(lake, prices),
-            lambda: silver.append_generation(lake, generation, production_types),
-        )
-        refresh_gold(lake, touched, touched.read(lake.prices), touched.read(lake.generation))
+        touched = CountryDays.touched_by(lake, scratch, points)
+        silver.append_points(lake, points, touched, production_types)
+        refresh_gold_from_silver(lake, touched)

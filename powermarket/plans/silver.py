@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powermarket import codes
+from powermarket.functions.columns import unseen
 from powermarket.operators import parsing, silver
 from powermarket.plans.concurrency import together
+from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
@@ -54,17 +56,29 @@ def rebuild_silver(lake: Lake, files: DataFrame, production_types: DataFrame) ->
     )
 
 
-def append_prices(lake: Lake, points: DataFrame) -> None:
-    """Add the price points that silver does not hold yet."""
-    lake.prices.append(lake.prices.missing(points, silver.PRICE_ROW))
+def append_prices(lake: Lake, points: DataFrame, days: CountryDays) -> None:
+    """Add the price points that silver does not hold yet; a rerun therefore adds nothing.
 
+    ``days`` must cover the points. Only the stored rows of those days are compared with them.
+    """
+    lake.prices.append(unseen(points, days.read(lake.prices), silver.PRICE_ROW))
 
-def append_generation(lake: Lake, points: DataFrame, production_types: DataFrame) -> None:
-    """Add the generation points that silver does not hold yet."""
-    new = lake.generation.missing(points, silver.GENERATION_ROW)
+
+def append_generation(lake: Lake, points: DataFrame, days: CountryDays, production_types: DataFrame) -> None:
+    """Add the generation points that silver does not hold yet, like :func:`append_prices`."""
+    new = unseen(points, days.read(lake.generation), silver.GENERATION_ROW)
     lake.generation.append(silver.describe_types(new, production_types))
 
 
+def append_points(lake: Lake, points: DataFrame, days: CountryDays, production_types: DataFrame) -> None:
+    """Add the points of both feeds to their silver tables."""
+    together(
+        lake.spark,
+        lambda: append_prices(lake, silver.price_points(points), days),
+        lambda: append_generation(lake, silver.generation_points(points), days, production_types),
+    )
+
+
 def record_errors(lake: Lake, parsed: DataFrame) -> None:
     """Record the bad files among parsed ones, and forget the errors of their earlier versions."""
     found = parsing.errors(parsed).distinct()

@@ -59,11 +59,13 @@ def build(warehouse: Warehouse) -> None:
     warehouse.define_view("stg_hourly_market", "hourly_market", marts.STG_HOURLY_MARKET)
     warehouse.define_view("stg_daily_summary", "daily_summary", marts.STG_DAILY_SUMMARY)
     market, daily = warehouse.table("stg_hourly_market"), warehouse.table("stg_daily_summary")
+    # In time order within each file, so that the dashboard's look-back skips all but the last pages.
+    market_fact = marts.fct_hourly_market(market).sortWithinPartitions("datetime_utc")
     together(
         warehouse.spark,
         lambda: warehouse.store("dim_country", marts.dim_country(market)),
         lambda: warehouse.store("dim_date", marts.dim_date(marts.observed_dates(market, daily))),
-        lambda: warehouse.store("fct_hourly_market", marts.fct_hourly_market(market)),
+        lambda: warehouse.store("fct_hourly_market", market_fact),
         lambda: warehouse.store("fct_daily_summary", marts.fct_daily_summary(daily)),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from powermarket.functions import utc
 from powermarket.operators import silver, versions
-from powermarket.plans import bronze, country_days, file_load, gold, upsert
+from powermarket.plans import bronze, file_load, gold, upsert
 from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
@@ -45,9 +45,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: datetime =
     return file_load.ledger_report(lake, run_no)
 
 
-def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
-) -> DataFrame:
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Refresh gold for only the country-days that new points touch; return the daily table."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
     feeds = inputs.price_points, inputs.generation_points
@@ -57,9 +55,9 @@ def gold_incremental_refresh(
         return silver.silver_prices(prices), silver.silver_generation(generation, inputs.production_types)
 
     gold.rebuild_gold(lake, *as_silver(*history))
-    touched = CountryDays.in_lake(lake, lasting_scratch(spark).keep(country_days.touched_by(*updates)))
+    touched = CountryDays.touched_by(lake, lasting_scratch(spark), *updates)
     gold.refresh_gold(lake, touched, *as_silver(*map(touched.select, feeds)))
-    return country_days.flag(lake.daily_summary.read(), touched.days, "refreshed")
+    return touched.flag(lake.daily_summary.read(), "refreshed")
 
 
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,11 @@ def negative_price_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.negative_price_risk(Derived(spark, data_dir).hourly_prices)
 
 
+def price_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast itself: each country's prices, and their risk of being negative, on its first unpriced day."""
+    return forecasting.price_outlook(Derived(spark, data_dir).hourly_prices)
+
+
 def renewable_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day forecasts of the hourly renewable share, tested on the latest fifth of the days."""
     return forecasting.forecast_shares(Derived(spark, data_dir).hourly_mix)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from powermarket.operators import gold, load_shifting, renewables, resampling, silver, sketches
 from powermarket.queries.derived import Derived
-from powermarket.sources.scratch import lasting_scratch
+from powermarket.sources.lake import Lake
 
 
 def market_hourly_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,6 @@ def greenest_hour_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_generation_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's duration curve, estimated from stored yearly sketches alone."""
-    yearly = sketches.output_sketches(Derived(spark, data_dir).latest_generation)
-    return sketches.duration_curves(lasting_scratch(spark).keep(yearly))
+    table = Lake.scratch(spark).output_sketches
+    table.overwrite(sketches.output_sketches(Derived(spark, data_dir).latest_generation))
+    return sketches.duration_curves(table.read())

@@ -22,16 +22,12 @@ def _schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 FETCH_LOG = _schema(fetch_id=LONG, kind=STRING, country=STRING, dt=DATE, fetched_at=TIMESTAMP, outcome=STRING)
 FEED_RESPONSES = _schema(FETCH_LOG, body_text=STRING, body_bytes=BINARY)
 BRONZE_FILES = _schema(path=STRING, modification_time=TIMESTAMP, size_bytes=LONG, content=BINARY)
-PRICE_POINTS = _schema(
-    country=STRING, datetime_utc=TIMESTAMP, price_eur_mwh=DOUBLE, dt=DATE, landed_at=TIMESTAMP
-)
+PRICE_POINTS = _schema(country=STRING, datetime_utc=TIMESTAMP, price_eur_mwh=DOUBLE, dt=DATE, landed_at=TIMESTAMP)
 GENERATION_POINTS = _schema(
     country=STRING, datetime_utc=TIMESTAMP, psr_type=STRING, quantity_mw=DOUBLE, dt=DATE, landed_at=TIMESTAMP
 )
 PRODUCTION_TYPES = _schema(psr_type=STRING, psr_type_name=STRING, is_renewable=BOOLEAN)
-DASHBOARD_REQUESTS = _schema(
-    request_id=LONG, requested_at=TIMESTAMP, countries=T.ArrayType(STRING), days_back=INT
-)
+DASHBOARD_REQUESTS = _schema(request_id=LONG, requested_at=TIMESTAMP, countries=T.ArrayType(STRING), days_back=INT)
 
 # Bronze
 
@@ -93,6 +89,7 @@ DAILY_SUMMARY = _schema(
     price_volatility=DOUBLE,
     avg_renewable_share_pct=DOUBLE,
 )
+OUTPUT_SKETCHES = _schema(country=STRING, psr_type=STRING, year=INT, n_points=LONG, sketch=BINARY)
 PRICE_WINDOWS = _schema(
     country=STRING,
     window_start=TIMESTAMP,

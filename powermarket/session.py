@@ -5,6 +5,16 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Settings for the sessions that this library starts itself.
+_START_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One refresh or micro-batch generates more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where each column expression was written doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # No result depends on these settings, only speed and memory do.
 PREFERRED_SETTINGS = {
     # The default, INT96, has no statistics, so time filters could skip no row group.
@@ -22,9 +32,7 @@ PREFERRED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("powermarket").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("powermarket").config(map=_START_SETTINGS | (settings or {}))
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 

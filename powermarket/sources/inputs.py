@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from powermarket import codes, schemas
 from powermarket.session import tune
@@ -18,6 +19,8 @@ SCHEMAS = {
     "dashboard_requests": schemas.DASHBOARD_REQUESTS,
 }
 
+MAX_BYTES_PER_BATCH = 64 << 30
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -71,12 +74,17 @@ class Inputs:
         """A table as a batch."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(escape_glob(self.path(table)))
 
-    def stream(self, table: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
-        """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
+    def stream(self, table: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+        """A table as a stream of its files."""
         # The file source takes a folder or a pattern; as a pattern, the name fits a single file too.
         pattern = f"{escape_glob(self.folder)}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        return file_stream_reader(self.spark, max_bytes_per_batch).schema(SCHEMAS[table]).parquet(pattern)
+
+
+def file_stream_reader(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, and works a backlog off in batches of bounded size."""
+    # By default Spark ignores a file that is a week older than the newest, as a copied backfill can be.
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
 
 
 def standard_production_types(spark: SparkSession) -> DataFrame:
@@ -86,11 +94,13 @@ def standard_production_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(columns, names=schemas.PRODUCTION_TYPES.names))
 
 
-def spread(payloads: DataFrame) -> DataFrame:
+def spread(payloads: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal the files of a small scan evenly over all cores.
 
     Payloads compress well and are costly to parse, so a few splits, sized by stored bytes, leave most
-    cores idle. A scan with at least two splits per core is returned as it is and never shuffled.
+    cores idle. With at least two splits per core they are returned as they are and never shuffled.
+    If ``payloads`` is the result of a join, name the ``scan`` it reads, since counting would run the join.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    return payloads if payloads.rdd.getNumPartitions() >= 2 * cores else payloads.repartition(cores, "path")
+    n_splits = (payloads if scan is None else scan).rdd.getNumPartitions()
+    return payloads if n_splits >= 2 * cores else payloads.repartition(cores, "path")

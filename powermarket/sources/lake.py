@@ -114,6 +114,11 @@ class Lake:
         """Price statistics over sliding windows."""
         return self._table(f"{self.gold}/price_windows", schemas.PRICE_WINDOWS, "country", "window_start")
 
+    @property
+    def output_sketches(self) -> Table:
+        """A compact, mergeable summary of the quantities of each country, production type and year."""
+        return self._table(f"{self.gold}/output_sketches", schemas.OUTPUT_SKETCHES, "country")
+
     def _series(self, path: str, schema: StructType) -> Table:
         return self._table(path, schema, "country", "datetime_utc", self.period)
 

@@ -90,17 +90,6 @@ class Table:
         """Add rows in new files."""
         self._writer(self._arrange(rows)).mode("append").save(self.path)
 
-    def missing(self, rows: DataFrame, identity: list[str]) -> DataFrame:
-        """The distinct ``identity`` columns of those ``rows`` that the table lacks; nulls are equal.
-
-        Appending these is idempotent: a rerun finds them stored and adds nothing.
-        """
-        new = rows.select(identity).distinct()
-        if not self.exists():
-            return new
-        stored = self.read(self.partitions_of(rows))
-        return new.join(stored, [new[name].eqNullSafe(stored[name]) for name in identity], "left_anti")
-
     def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Make ``rows`` the content of some partitions, and leave all others as they are.
 

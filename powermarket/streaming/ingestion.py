@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from powermarket import schemas
+from powermarket.functions.columns import unseen
 from powermarket.operators import monitoring, parsing, silver
 from powermarket.plans.concurrency import together
+from powermarket.plans.country_days import CountryDays
 from powermarket.plans.gold import add_points
 from powermarket.plans.silver import append_generation, record_errors
 from powermarket.sources.inputs import spread
@@ -26,11 +28,9 @@ def files_to_gold(
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with temporary_scratch(lake.spark) as scratch:
             parsed = scratch.keep(parsing.parse_files(spread(batch)))
-            points = parsing.points(parsed)
-            prices, generation = silver.price_points(points), silver.generation_points(points)
             together(
                 lake.spark,
-                lambda: add_points(lake, prices, generation, production_types),
+                lambda: add_points(lake, parsing.points(parsed), production_types),
                 lambda: record_errors(lake, parsed),
             )
 
@@ -43,16 +43,22 @@ def generation_to_silver(
     """Append each distinct generation point to silver exactly once, however late a repeat arrives."""
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        append_generation(lake, batch, production_types)
+        with temporary_scratch(lake.spark) as scratch:
+            append_generation(lake, batch, CountryDays.touched_by(lake, scratch, batch), production_types)
 
     return runner.start(points.select(silver.GENERATION_ROW), apply_batch, checkpoint, every)
 
 
 def feed_status(responses: DataFrame, lake: Lake, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep the status of every feed and country up to date, in whatever order fetches arrive."""
+    """Keep the status of every feed and country up to date, in whatever order fetches arrive.
+
+    A late success can fall between fetches that were already counted as misses, so a running total
+    would not do. Each fetch is logged once, without its payload, and the status is derived from the log.
+    """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        lake.fetch_log.append(lake.fetch_log.missing(batch, schemas.FETCH_LOG.names))
+        logged = lake.fetch_log.read(lake.fetch_log.partitions_of(batch))
+        lake.fetch_log.append(unseen(batch, logged, schemas.FETCH_LOG.names))
         with temporary_scratch(lake.spark) as scratch:
             touched = batch.select(monitoring.FEED).distinct()
             history = lake.fetch_log.read().join(touched, monitoring.FEED, "left_semi")

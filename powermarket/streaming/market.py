@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from powermarket.functions import utc
 from powermarket.operators import gold, silver
 from powermarket.plans.concurrency import together
-from powermarket.plans.country_days import CountryDays, touched_by
+from powermarket.plans.country_days import CountryDays
 from powermarket.plans.silver import append_prices
 from powermarket.plans.upsert import upsert_generation, upsert_prices
 from powermarket.sources.lake import Lake
-from powermarket.sources.scratch import Scratch, temporary_scratch
+from powermarket.sources.scratch import temporary_scratch
 from powermarket.streaming import runner
 
 WINDOW_HOURS = 24
@@ -38,7 +38,7 @@ def current_market(
         with temporary_scratch(lake.spark) as scratch:
             touched, *_ = together(
                 lake.spark,
-                lambda: CountryDays.in_lake(lake, scratch.keep(touched_by(batch))),
+                lambda: CountryDays.touched_by(lake, scratch, batch),
                 lambda: upsert_prices(lake, silver.price_points(batch), batch_id),
                 lambda: upsert_generation(lake, silver.generation_points(batch), production_types, batch_id),
             )
@@ -49,29 +49,34 @@ def current_market(
     return runner.start(points.drop("dt"), apply_batch, checkpoint, every)
 
 
-def sliding_prices(
-    prices: DataFrame, lake: Lake, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep 24-hour price statistics, moving every six hours, up to date. No window is ever closed."""
+def sliding_prices(prices: DataFrame, lake: Lake, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep 24-hour price statistics, moving every six hours, up to date. No window is ever closed.
+
+    Prices are added to silver, which drops their repeats, and the windows they fall in are redone from there.
+    """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with temporary_scratch(lake.spark) as scratch:
-            (windows, days), _ = together(
-                lake.spark, lambda: _touched_windows(lake, scratch, batch), lambda: append_prices(lake, batch)
-            )
+            windows = scratch.keep(_touched_windows(batch))
+            days = CountryDays.in_lake(lake, _days_overlapped(windows))
+            append_prices(lake, batch, days)
             around = gold.price_windows(days.read(lake.prices), WINDOW_HOURS, SLIDE_HOURS)
             fresh = around.join(windows, _WINDOW_KEY, "left_semi")
             lake.price_windows.rewrite_around(
                 windows, lambda stored: stored.join(windows, _WINDOW_KEY, "left_anti").unionByName(fresh)
             )
 
-    return runner.start(prices.select(silver.PRICE_ROW), apply_batch, checkpoint, every)
+    return runner.start(silver.priced(prices).select(silver.PRICE_ROW), apply_batch, checkpoint, every)
+
+
+def _touched_windows(prices: DataFrame) -> DataFrame:
+    """The windows that hold one of the prices."""
+    starts = F.explode(gold.window_starts("datetime_utc", WINDOW_HOURS, SLIDE_HOURS))
+    return prices.select("country", starts.alias("window_start")).distinct()
 
 
-def _touched_windows(lake: Lake, scratch: Scratch, prices: DataFrame) -> tuple[DataFrame, CountryDays]:
-    """The windows that hold one of the prices, and the country-days that those windows overlap."""
-    starts = F.explode(gold.window_starts("datetime_utc", WINDOW_HOURS, SLIDE_HOURS)).alias("window_start")
-    windows = scratch.keep(silver.priced(prices).select("country", starts).distinct())
+def _days_overlapped(windows: DataFrame) -> DataFrame:
+    """The country-days that windows overlap."""
     last_minute = utc.plus_minutes("window_start", WINDOW_HOURS * 60 - 1)
-    days = F.explode(F.sequence(utc.date("window_start"), utc.date(last_minute))).alias("date")
-    return windows, CountryDays.in_lake(lake, windows.select("country", days))
+    days = F.explode(F.sequence(utc.date("window_start"), utc.date(last_minute)))
+    return windows.select("country", days.alias("date")).distinct()

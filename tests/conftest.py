@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC, off the full hour and with summer time: any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -97,6 +97,34 @@ def test_load_with_nothing_new_changes_nothing(loaded, production_types):
     assert stored_files(f"{loaded.silver}/..") == before
 
 
+def test_new_file_only_adds_the_rows_that_silver_lacks(loaded, production_types):
+    before = stored_files(loaded.silver)
+    land(loaded, response(3, price_file((JANUARY, 10), (JANUARY, 11), (None, 5)), date(2024, 1, 7)))
+    run_no = file_load.load_changed_files(loaded, production_types)
+
+    assert statuses(loaded, run_no)[-1] == (3, "new", 3, False)
+    expected = [("NL", JANUARY, 10.0), ("NL", JANUARY, 11.0), ("NL", MARCH, 30.0), ("NL", None, 5.0)]
+    assert_same_rows(loaded.prices.read(), expected)
+    assert_same_rows(loaded.hourly_market.read().select(schemas.PRICES.names), expected)
+    assert before.items() <= stored_files(loaded.silver).items()
+
+
+@pytest.mark.parametrize(
+    ("method", "table"),
+    [("replace", "file_points"), ("replace", "prices"), ("append", "file_points"), ("append", "prices")],
+)
+def test_load_stopped_while_it_withdraws_or_adds_is_finished_by_the_next(loaded, production_types, method, table):
+    land(loaded, response(3, price_file((MARCH, 31), (MAY, 50)), when=LATE))
+    with stopped_at(method, getattr(loaded, table)):
+        file_load.load_changed_files(loaded, production_types, with_gold=False)
+    run_no = file_load.load_changed_files(loaded, production_types, with_gold=False)
+
+    assert statuses(loaded, run_no) == [(2, "unchanged", 1, False), (3, "rewritten", 2, False)]
+    expected = [("NL", JANUARY, 10.0), ("NL", MARCH, 31.0), ("NL", MAY, 50.0)]
+    assert_same_rows(loaded.prices.read(), expected)
+    assert_same_rows(loaded.file_points.read().select("country", "datetime_utc", "point_value"), expected)
+
+
 def test_rewritten_file_withdraws_the_rows_that_no_other_file_holds(loaded, production_types):
     land(loaded, response(3, b"<cut on purpose", when=LATE))
     run_no = file_load.load_changed_files(loaded, production_types)

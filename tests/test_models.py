@@ -118,6 +118,16 @@ def test_forecast_without_training_days_repeats_yesterday(spark):
     assert_same_rows(forecasting.negative_price_risk(hours).drop("hour_utc"), [("NL", True, 0.5)])
 
 
+def test_outlook_made_on_the_eve_of_the_test_days_equals_their_tested_forecast(spark):
+    hours = hourly_prices(spark, {"NL": np.random.default_rng(0).normal(20, 20, 480).tolist()})
+    first_test_day = at("2024-01-17T00:00")
+    tested = forecasting.forecast_prices(hours).join(forecasting.negative_price_risk(hours), ["country", "hour_utc"])
+    expected = tested.where(utc.date("hour_utc") == first_test_day.date()).drop("actual_price", "is_negative")
+    outlook = forecasting.price_outlook(hours.where(F.col("hour_utc") < first_test_day)).toArrow()
+    assert outlook.num_rows == 24
+    assert_same_rows(outlook, expected, tolerance=1e-6)
+
+
 def test_imputation_ignores_the_generation_of_held_out_days(spark, sample_dir):
     market = Derived(spark, sample_dir).resampled_market
     is_training_day = F.dayofmonth(utc.date("hour_utc")) % 5 != 0

@@ -150,6 +150,16 @@ def test_negative_price_risk_ranks_negative_hours_first(spark, data_root):
     assert dense.area_under_roc(result.probability, result.is_negative) >= 0.85
 
 
+def test_outlook_covers_the_day_after_the_last_of_each_country(spark, data_dir):
+    expected = f"""
+        SELECT country, hour_utc + INTERVAL 24 HOUR, price / {UNIT} FROM hourly_prices
+        QUALIFY CAST(hour_utc AS DATE) = max(CAST(hour_utc AS DATE)) OVER (PARTITION BY country)"""
+    result = learning.price_outlook(spark, data_dir).toArrow()
+    assert_same_rows(result.select(range(3)), run_sql(data_dir, over_derived(expected)))
+    rows = result.to_pandas()
+    assert np.isfinite(rows.predicted_price).all() and rows.negative_probability.between(0, 1).all()
+
+
 def test_imputation_beats_the_country_mean_on_held_out_days(spark, data_dir, sample_dir):
     expected = """
         SELECT country, hour_utc, tenths / 10 AS actual,

@@ -20,8 +20,8 @@ ANALYSES = {
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -47,6 +47,39 @@ def test_no_cross_join_forced_broadcast_global_window_or_row_wise_python(spark,
     assert not (operators(plan, "Window") and "SinglePartition" in plan)
 
 
+def paths_to_first_shuffle(plan: str) -> list[list[str]]:
+    """For each scan of points in a plan tree, the operators that its rows pass before they are shuffled."""
+    paths, ancestors = [], {}
+    for indent, operator in re.findall(r"^([ :]*)[+:]- (.*)", plan, re.MULTILINE):
+        ancestors = {depth: above for depth, above in ancestors.items() if depth < len(indent)}
+        if re.search(r"^FileScan .*datetime_utc", operator):
+            upwards = [above.split()[0] for above in reversed(ancestors.values())]
+            paths += [upwards[: upwards.index("Exchange")]] if "Exchange" in upwards else []
+        ancestors[len(indent)] = operator
+    return paths
+
+
+def test_points_are_combined_before_they_are_shuffled(spark, sample_dir, plan_of):
+    """This is what keeps a key with any number of repeats or revisions out of a single task."""
+    paths = {
+        name: paths_to_first_shuffle(plan_of(query(spark, sample_dir), "simple")) for name, query in ANALYSES.items()
+    }
+    assert len(paths["market_hourly_resampled"]) == 2
+    assert [name for name in paths for path in paths[name] if "Aggregate" not in " ".join(path)] == []
+
+
+@pytest.mark.parametrize("query", [prices.price_profile_by_day_type, incremental.price_revision_history])
+def test_both_sides_of_a_self_join_share_one_scan(spark, sample_dir, plan_of, query):
+    result = query(spark, sample_dir)
+    result.toArrow()
+    as_run = plan_of(result, "simple").partition("Initial Plan")[0]
+    assert as_run.count("FileScan") == 1
+
+
+def test_resampling_shuffles_each_feed_only_twice(spark, sample_dir, plan_of):
+    assert len(operators(plan_of(renewables.market_hourly_resampled(spark, sample_dir)), "Exchange")) == 4
+
+
 def test_each_file_is_read_once_parsed_once_and_its_points_never_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(documents.parse_prices(spark, sample_dir))
     (scan,) = operators(plan, "Scan parquet")

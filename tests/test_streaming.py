@@ -1,5 +1,6 @@
 """Streams fed in shuffled, overlapping batches, with a stop on the way, end where one batch run would."""
 
+import os
 import random
 
 import pytest
@@ -12,7 +13,7 @@ from powermarket.streaming import ingestion, market
 from tests.support import awkward, golden
 from tests.support.compare import assert_same_rows, assert_same_table, run_sql
 from tests.support.faults import stopped_at, stored_files
-from tests.support.tables import add_part
+from tests.support.tables import add_part, at
 
 
 @pytest.fixture
@@ -82,6 +83,17 @@ def test_files_to_gold_reads_a_folder_and_each_file_once(spark, production_types
     assert stored_files(tmp_path / "lake") == before
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_ignored(arriving, types, lake, checkpoint, tmp_path):
+    def deliver_and_run(quantity: float, modified: float) -> None:
+        add_part(tmp_path / "arriving", "generation_points", [("NL", None, "B16", quantity, None, None)])
+        os.utime(max(stored_files(tmp_path / "arriving")), (modified, modified))
+        ingestion.generation_to_silver(arriving.stream("generation_points"), types, lake, checkpoint).awaitTermination()
+
+    deliver_and_run(1.0, at("2024-01-01T00:00").timestamp())
+    deliver_and_run(2.0, at("2014-01-01T00:00").timestamp())
+    assert_same_rows(lake.generation.read().select("quantity_mw"), [(1.0,), (2.0,)])
+
+
 def test_feed_status(awkward_dir, arriving, lake, checkpoint, replay):
     def start():
         return ingestion.feed_status(arriving.stream("feed_responses"), lake, checkpoint)
