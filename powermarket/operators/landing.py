@@ -10,6 +10,9 @@ from powermarket.operators.versions import newest
 # The kind under which the store keeps files whose path is not a feed file's.
 STRAY = "stray"
 
+# The order of the landings of one path. A file that was not fetched has nulls here, and comes first.
+_LANDING_ORDER = ["fetched_at", "fetch_id", "modification_time"]
+
 
 def response_body() -> Column:
     """A response's payload as bytes, null if it has none."""
@@ -45,7 +48,18 @@ def listing_as_files(listing: DataFrame) -> DataFrame:
 
 def newest_files(files: DataFrame) -> DataFrame:
     """One file per path: the latest fetch, which also beats a file of any age that was not fetched."""
-    return newest(files, key=["path"], order=["fetched_at", "fetch_id", "modification_time"])
+    return newest(files, key=["path"], order=_LANDING_ORDER)
+
+
+def newer_files(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest of ``files`` per path, where it beats what is stored, and whether it ``replaces`` a file.
+
+    No stored payload is read.
+    """
+    landing = F.struct(*_LANDING_ORDER)
+    compared = newest_files(files).join(stored.select("path", landing.alias("stored")), "path", "left")
+    winners = compared.where(F.isnull("stored") | (landing > F.col("stored")))
+    return winners.select(*files.columns, F.isnotnull("stored").alias("replaces"))
 
 
 def fingerprints(files: DataFrame) -> DataFrame:

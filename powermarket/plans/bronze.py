@@ -11,6 +11,7 @@ from powermarket.operators import landing
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
 from powermarket.sources.provider import Provider
+from powermarket.sources.scratch import temporary_scratch
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,21 @@ def land(lake: Lake, responses: DataFrame | None = None, listing: DataFrame | No
     if listing is not None:
         arrivals.append(landing.listing_as_files(listing))
     if arrivals:
-        files = stack(arrivals)
-        lake.files.rewrite_around(files, lambda stored: landing.newest_files(stored.unionByName(files)))
+        _store(lake, stack(arrivals))
 
 
 def landed_files(lake: Lake) -> DataFrame:
     """Everything in the bronze store, after finishing a landing that was stopped half-way."""
     lake.files.recover()
     return lake.files.read()
+
+
+def _store(lake: Lake, files: DataFrame) -> None:
+    """Append the new paths. Payloads are large, so a partition is only rewritten to replace a file in it."""
+    if not lake.files.exists():
+        lake.files.append(landing.newest_files(files))
+        return
+    with temporary_scratch(lake.spark) as scratch:
+        newer = scratch.keep(landing.newer_files(files, landed_files(lake)))
+        lake.files.upsert(newer.where("replaces").drop("replaces"), key=["path"])
+        lake.files.append(newer.where("NOT replaces"))

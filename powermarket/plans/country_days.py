@@ -10,7 +10,7 @@ from powermarket.functions import utc
 from powermarket.functions.columns import stack
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import Scratch
-from powermarket.sources.table import Partition, Table
+from powermarket.sources.table import Change, Partition, Table
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,11 @@ class CountryDays:
 
     def write(self, series: Table, fresh: DataFrame) -> None:
         """Make ``fresh`` the stored rows of these days."""
-        series.rewrite(self.partitions, lambda stored: self.swap(stored, fresh))
+        self.rewrite(series, lambda _stored: fresh)
+
+    def rewrite(self, series: Table, change: Change) -> None:
+        """Replace the stored rows of these days by ``change`` of them. Other days are carried over."""
+        series.rewrite(self.partitions, lambda stored: self.swap(stored, change(self.select(stored))))
 
 
 def _join(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keyed merges into the tables of current values, in which the newest version of a key wins.
 
-A merge rewrites only the partitions that its updates fall in. Its number ``merge_no`` is stamped
-on the rows it inserts or changes; repeating it under that number gives the same table.
+A merge compares only the days that its updates lie on, and rewrites only their partitions. Its number
+``merge_no`` is stamped on the rows it inserts or changes; repeating it under that number gives the same table.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from powermarket import codes
 from powermarket.operators import parsing, silver, versions
 from powermarket.plans.concurrency import together
+from powermarket.plans.country_days import CountryDays
 from powermarket.plans.silver import record_errors
 from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
+from powermarket.sources.table import Change, Table
 
 
 def upsert_prices(lake: Lake, points: DataFrame, merge_no: int) -> None:
@@ -22,7 +24,7 @@ def upsert_prices(lake: Lake, points: DataFrame, merge_no: int) -> None:
     def merged(stored: DataFrame) -> DataFrame:
         return versions.merge(stored, updates, versions.PRICE_KEY, versions.PRICE_ORDER, merge_no)
 
-    lake.current_prices.rewrite_around(updates, merged)
+    _change_days_of(updates, lake, lake.current_prices, merged)
 
 
 def upsert_price_files(lake: Lake, files: DataFrame, merge_no: int) -> None:
@@ -41,4 +43,12 @@ def upsert_generation(lake: Lake, points: DataFrame, production_types: DataFrame
         winners = versions.merge(stored, updates, versions.GENERATION_KEY, versions.GENERATION_ORDER, merge_no)
         return silver.describe_types(winners, production_types)
 
-    lake.current_generation.rewrite_around(updates, merged)
+    _change_days_of(updates, lake, lake.current_generation, merged)
+
+
+def _change_days_of(updates: DataFrame, lake: Lake, table: Table, change: Change) -> None:
+    if not table.exists():
+        table.append(change(table.read()))
+        return
+    with temporary_scratch(lake.spark) as scratch:
+        CountryDays.touched_by(lake, scratch, updates).rewrite(table, change)

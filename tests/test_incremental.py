@@ -42,6 +42,27 @@ def test_landing_keeps_the_latest_fetch_of_each_path_in_any_order(lake):
     assert other_month and other_month.items() <= stored_files(lake.files.path).items()
 
 
+def test_landing_rewrites_nothing_for_new_paths_repeats_or_stale_fetches(lake):
+    land(lake, response(5, b"first"))
+    before = stored_files(lake.files.path)
+    land(lake, response(5, b"first"), response(4, b"stale"))
+    assert stored_files(lake.files.path) == before
+
+    land(lake, response(5, b"first"), response(6, b"next day", date(2024, 1, 7)))
+    assert before.items() < stored_files(lake.files.path).items()
+    assert_same_rows(lake.files.read().select("content"), [(b"first",), (b"next day",)])
+
+
+@pytest.mark.parametrize("method", ["replace", "append"])
+def test_landing_survives_a_stop(lake, method):
+    land(lake, response(1, b"replaced"), response(2, b"kept", date(2024, 1, 5)))
+    second_run = response(3, b"revised", when=LATE), response(4, b"new", date(2024, 1, 7))
+    with stopped_at(method, lake.files):
+        land(lake, *second_run)
+    land(lake, *second_run)
+    assert_same_rows(lake.files.read().select("content"), [(b"kept",), (b"revised",), (b"new",)])
+
+
 def test_merge_survives_a_stop_and_a_repeat(spark, lake):
     def points(*rows):
         return frame(spark, [(*row[:3], DAY, row[3]) for row in rows], schemas.PRICE_POINTS)
