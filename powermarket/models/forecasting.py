@@ -4,8 +4,6 @@ Every feature of an hour comes from earlier UTC dates or the calendar, and a mod
 the hours it predicts. Nothing about a day can therefore change its own forecast.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -26,39 +24,36 @@ _FADE_HOURS = 8
 
 def forecast_prices(hourly_prices: DataFrame) -> DataFrame:
     """The forecast of each test hour's price, beside its actual price and that of the day before."""
-    features = _change_features()
-    training, test = _backtest(hourly_prices, "price_eur_mwh", features)
+    training, test = _backtest(hourly_prices, "price_eur_mwh")
     return test.select(
         "country",
         "hour_utc",
         F.col("actual").alias("actual_price"),
         F.col("baseline").alias("baseline_price"),
-        _learn_value(training, features).alias("predicted_price"),
+        _learn_value(training).alias("predicted_price"),
     )
 
 
 def forecast_shares(hourly_mix: DataFrame) -> DataFrame:
     """The forecast of each test hour's renewable share, beside its actual share and the day before's."""
-    features = _change_features()
-    training, test = _backtest(hourly_mix, "renewable_share_pct", features)
+    training, test = _backtest(hourly_mix, "renewable_share_pct")
     return test.select(
         "country",
         "hour_utc",
         F.col("actual").alias("actual_share"),
         F.col("baseline").alias("baseline_share"),
-        clamp(_learn_value(training, features), 0.0, 100.0).alias("predicted_share"),
+        clamp(_learn_value(training), 0.0, 100.0).alias("predicted_share"),
     )
 
 
 def negative_price_risk(hourly_prices: DataFrame) -> DataFrame:
     """The chance that each test hour has a negative price, beside whether it had."""
-    features = _risk_features()
-    training, test = _backtest(hourly_prices, "price_eur_mwh", features)
+    training, test = _backtest(hourly_prices, "price_eur_mwh")
     return test.select(
         "country",
         "hour_utc",
         (F.col("actual") < 0).alias("is_negative"),
-        _learn_risk(training, features).alias("probability"),
+        _learn_risk(training, _learn_value(training)).alias("probability"),
     )
 
 
@@ -68,31 +63,35 @@ def price_outlook(hourly_prices: DataFrame) -> DataFrame:
     These are the models of :func:`forecast_prices` and :func:`negative_price_risk`, fitted to all days.
     """
     known = _known_hours(hourly_prices, "price_eur_mwh")
-    change_features, risk_features = _change_features(), _risk_features()
-    rows = _examples(stack([known, _coming_hours(known)]), change_features | risk_features)
+    rows = _examples(stack([known, _coming_hours(known)]))
     training = rows.where(F.col("actual").isNotNull() & F.col("baseline").isNotNull())
+    price = _learn_value(training)
     return rows.where(F.col("actual").isNull()).select(
         "country",
         "hour_utc",
         F.col("baseline").alias("baseline_price"),
-        _learn_value(training, change_features).alias("predicted_price"),
-        _learn_risk(training, risk_features).alias("negative_probability"),
+        price.alias("predicted_price"),
+        _learn_risk(training, price).alias("negative_probability"),
     )
 
 
-def _learn_value(training: DataFrame, features: Collection[str]) -> Column:
+def _learn_value(training: DataFrame) -> Column:
     """The value of 24 hours before, plus a learned correction."""
-    return F.col("baseline") + linear.fit_median(training, list(features), F.col("actual") - F.col("baseline"))
+    return F.col("baseline") + linear.fit_median(training, list(_features()), F.col("actual") - F.col("baseline"))
+
 
+def _learn_risk(training: DataFrame, forecast: Column) -> Column:
+    """The chance of a negative price, from how far above zero its forecast lies in units of recent spread.
 
-def _learn_risk(training: DataFrame, features: Collection[str]) -> Column:
-    """The chance of a negative value."""
-    return linear.fit_probability(training, list(features), F.col("actual") < 0)
+    Negative hours are rare. Going through the forecast lets all hours teach the model, not only those.
+    """
+    margin = clamp(forecast / (F.col("recent_spread") + 1), -2.0, 6.0)
+    return linear.fit_probability(training, [margin], F.col("actual") < 0)
 
 
-def _backtest(hours: DataFrame, column: str, features: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+def _backtest(hours: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """The examples that have a baseline: those before the test days, and those on them."""
-    rows = _examples(_known_hours(hours, column), features)
+    rows = _examples(_known_hours(hours, column))
     is_test = F.col("day") >= _first_test_day(rows)
     usable = rows.where(F.col("baseline").isNotNull())
     return usable.where(~is_test), usable.where(is_test)
@@ -110,10 +109,11 @@ def _coming_hours(known: DataFrame) -> DataFrame:
     return hours.withColumn("hour_utc", utc.plus_minutes("hour_utc", utc.DAY_HOURS * 60))
 
 
-def _examples(hours: DataFrame, features: dict[str, Column]) -> DataFrame:
+def _examples(hours: DataFrame) -> DataFrame:
     """Each hour's ``actual`` value, its ``baseline`` of 24 hours before and its features, stored for fitting."""
+    features = _features()
     described = _with_history(hours).withColumns(features)
-    examples = described.select("country", "hour_utc", "day", "actual", "baseline", *features)
+    examples = described.select("country", "hour_utc", "day", "actual", "baseline", "recent_spread", *features)
     return lasting_scratch(hours.sparkSession).keep(examples)
 
 
@@ -155,7 +155,7 @@ def _with_history(hours: DataFrame) -> DataFrame:
     return timeline.over_neighbours(rows, ["country"], day, whole_days, MEMORY_DAYS)
 
 
-def _change_features() -> dict[str, Column]:
+def _features() -> dict[str, Column]:
     """Reasons for an hour to differ from the same hour yesterday, in the unit of the series."""
     spread, close = F.col("recent_spread"), F.col("day_close")
     fading = F.exp(-F.col("hour") / _FADE_HOURS)
@@ -175,13 +175,5 @@ def _change_features() -> dict[str, Column]:
     }
 
 
-def _risk_features() -> dict[str, Column]:
-    """How far above zero recent prices lay, in units of their spread."""
-    spread = F.col("recent_spread") + 1
-    levels = ("baseline", "usual", "day_mean", "day_close", "usual_close", "recent_mean")
-    margins = {f"{name}_margin": clamp(F.col(name) / spread, -2.0, 6.0) for name in levels}
-    return {**margins, "is_weekend": _weekend(0), "was_weekend": _weekend(1)}
-
-
 def _weekend(days_ago: int) -> Column:
     return utc.is_weekend(F.date_from_unix_date(F.col("day") - days_ago)).cast("double")

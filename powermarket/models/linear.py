@@ -12,20 +12,25 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough to give a single solution where features are collinear, as they are in short histories.
-_PENALTY = 1e-3
+from powermarket.functions.columns import ColumnOrName, as_column
 
+# The ridge penalty weighs as much as this many rows without any effect. It tames short histories, then fades.
+_PRIOR_ROWS = 50
 
-def fit_median(training: DataFrame, features: Sequence[str], label: Column, passes: int = 3) -> Column:
+# Just enough to keep the coefficients finite where the two outcomes are perfectly separated.
+_LOGISTIC_PENALTY = 1e-3
+
+
+def fit_median(training: DataFrame, features: Sequence[ColumnOrName], label: Column, passes: int = 3) -> Column:
     """A predictor of ``label`` with a small absolute error; zero if there is nothing to learn from.
 
     It is least squares, reweighted by the inverse of each row's error so that spikes count little.
     """
     prediction = F.lit(0.0)
-    typical_size = training.agg(F.avg(F.abs(label))).first()[0]
+    n_rows, typical_size = training.agg(F.count("*"), F.avg(F.abs(label))).first()
     if not typical_size:
         return prediction
-    estimator = LinearRegression(solver="normal", regParam=_PENALTY * typical_size, weightCol="weight")
+    estimator = LinearRegression(solver="normal", regParam=typical_size * _PRIOR_ROWS / n_rows, weightCol="weight")
     for _ in range(passes):
         weight = 1 / F.greatest(F.abs(label - prediction), F.lit(typical_size / 4))
         model = estimator.fit(training.select(_vector(features), label.alias("label"), weight.alias("weight")))
@@ -33,20 +38,20 @@ def fit_median(training: DataFrame, features: Sequence[str], label: Column, pass
     return prediction
 
 
-def fit_probability(training: DataFrame, features: Sequence[str], event: Column) -> Column:
+def fit_probability(training: DataFrame, features: Sequence[ColumnOrName], event: Column) -> Column:
     """A logistic predictor of the chance of ``event``; its smoothed rate if only one outcome was seen."""
     n_rows, n_events = training.agg(F.count("*"), F.count_if(event)).first()
     if n_events in (0, n_rows):
         return F.lit((n_events + 1) / (n_rows + 2))
     examples = training.select(_vector(features), event.cast("double").alias("label"))
-    model = LogisticRegression(regParam=_PENALTY, maxIter=25).fit(examples)
+    model = LogisticRegression(regParam=_LOGISTIC_PENALTY, maxIter=25).fit(examples)
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 
-def _vector(features: Sequence[str]) -> Column:
+def _vector(features: Sequence[ColumnOrName]) -> Column:
     return array_to_vector(F.array(*features)).alias("features")
 
 
-def _weighted_sum(features: Sequence[str], weights: Vector, intercept: float) -> Column:
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, weights.toArray(), strict=True))
+def _weighted_sum(features: Sequence[ColumnOrName], weights: Vector, intercept: float) -> Column:
+    terms = (as_column(feature) * float(weight) for feature, weight in zip(features, weights.toArray(), strict=True))
     return sum(terms, F.lit(intercept))
