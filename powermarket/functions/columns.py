@@ -1,10 +1,8 @@
-"""Small general-purpose helpers for columns and frames."""
+"""Small general-purpose column helpers."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -26,25 +24,6 @@ def struct_of(**fields: ColumnOrName) -> Column:
     return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames, matched by column name; a column a frame lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def without_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The rows that hold no null in ``columns``. Unlike ``dropna``, this filter is pushed into scans."""
-    return rows.where(reduce(and_, map(F.isnotnull, columns)))
-
-
-def unseen(rows: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
-    """The distinct values of ``columns`` in ``rows`` that ``seen`` lacks. Nulls equal each other.
-
-    Unlike ``subtract``, this removes repeats before the join, so that they never meet in one task.
-    """
-    distinct = rows.select(columns).distinct()
-    return distinct.join(seen, [distinct[name].eqNullSafe(seen[name]) for name in columns], "left_anti")
-
-
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """``value`` kept within bounds. It must not be null."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

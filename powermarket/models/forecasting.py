@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
-from powermarket.functions.columns import clamp, stack
+from powermarket.functions.columns import clamp
+from powermarket.functions.frames import stack
 from powermarket.models import linear
 from powermarket.operators import timeline
 from powermarket.sources.scratch import lasting_scratch

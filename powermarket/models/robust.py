@@ -7,7 +7,8 @@ becomes the country's line and proposes the next candidates; countries drop out
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powermarket.functions.columns import stack, struct_of
+from powermarket.functions.columns import struct_of
+from powermarket.functions.frames import stack
 from powermarket.operators.renewables import with_price_and_share
 from powermarket.sources.scratch import lasting_scratch, temporary_scratch
 

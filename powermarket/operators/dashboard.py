@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact, utc
-from powermarket.functions.columns import stack
+from powermarket.functions.frames import stack
 
 DEFAULT_DAYS = 14
 MAX_DAYS = 30

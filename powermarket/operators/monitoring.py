@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from powermarket import codes, schemas
 from powermarket.functions import utc
-from powermarket.functions.columns import without_nulls
+from powermarket.functions.frames import without_nulls
 from powermarket.operators import landing, parsing, timeline
 
 FEED = ["kind", "country"]

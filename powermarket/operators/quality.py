@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from powermarket import codes
 from powermarket.functions import exact, utc
-from powermarket.functions.columns import stack, struct_of, without_nulls
+from powermarket.functions.columns import struct_of
+from powermarket.functions.frames import stack, without_nulls
 from powermarket.operators import gold, silver
 
 NOT_NULL = "not_null"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact
-from powermarket.functions.columns import without_nulls
+from powermarket.functions.frames import without_nulls
 
 # Buckets are about 1/64 of their values wide, which gives some hundreds over any range of prices.
 _BUCKETS_PER_LOG_UNIT = 64

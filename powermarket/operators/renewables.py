@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact, utc
-from powermarket.functions.columns import clamp, without_nulls
+from powermarket.functions.columns import clamp
+from powermarket.functions.frames import without_nulls
 from powermarket.operators import silver
 from powermarket.operators.resampling import HOUR_KEY
 

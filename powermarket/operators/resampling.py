@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact, utc
-from powermarket.functions.columns import stack, struct_of
+from powermarket.functions.columns import struct_of
+from powermarket.functions.frames import stack
 from powermarket.operators import gold, silver, timeline
 
 HOUR_KEY = ["country", "hour_utc"]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powermarket import codes, schemas
-from powermarket.functions.columns import without_nulls
+from powermarket.functions.frames import without_nulls
 
 PRICE_ROW = ["country", "datetime_utc", "price_eur_mwh"]
 GENERATION_ROW = ["country", "datetime_utc", "psr_type", "quantity_mw"]

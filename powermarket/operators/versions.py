@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
-from powermarket.functions.columns import stack, without_nulls
+from powermarket.functions.frames import stack, without_nulls
 from powermarket.operators.silver import measured, priced
 
 # The instant comes first: it is the most selective column, which makes sorting by key cheapest.

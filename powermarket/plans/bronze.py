@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from powermarket import codes
-from powermarket.functions.columns import stack
+from powermarket.functions.frames import stack
 from powermarket.operators import landing
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake

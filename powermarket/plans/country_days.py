@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
-from powermarket.functions.columns import stack
+from powermarket.functions.frames import stack
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import Scratch
 from powermarket.sources.table import Change, Partition, Table

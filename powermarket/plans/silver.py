@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powermarket import codes
-from powermarket.functions.columns import unseen
+from powermarket.functions.frames import unseen
 from powermarket.operators import parsing, silver
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from powermarket.functions.columns import stack
+from powermarket.functions.frames import stack
 from powermarket.operators import marts, quality
 from powermarket.plans.concurrency import together
 from powermarket.plans.silver import FeedReport

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from powermarket import schemas
 from powermarket.session import tune
 from powermarket.sources.scratch import lasting_scratch
-from powermarket.sources.table import PERIODS, Table
+from powermarket.sources.table import FILE_FORMATS, PERIODS, Table
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,8 @@ class Lake:
     def __post_init__(self) -> None:
         if self.period not in PERIODS:
             raise ValueError(f"period must be one of {', '.join(PERIODS)}, not {self.period!r}")
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"file_format must be one of {', '.join(FILE_FORMATS)}, not {self.file_format!r}")
         tune(self.spark)
 
     @classmethod

@@ -11,13 +11,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from powermarket import schemas
 from powermarket.codes import FAILED, NO_DATA, OK
+from powermarket.schemas import FEED_RESPONSES
 from powermarket.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,8 +26,6 @@ log = logging.getLogger(__name__)
 Body = str | bytes | None
 Client = Callable[[str, str, datetime, datetime], Body]
 
-_ARROW_RESPONSES = to_arrow_schema(schemas.FEED_RESPONSES)
-
 
 @dataclass(frozen=True)
 class Provider:
@@ -49,13 +46,13 @@ class Provider:
         provider again, so store it before using it.
         """
 
-        def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([request | self._respond(**request)], _ARROW_RESPONSES)
+                for request in batch.to_dict("records"):
+                    yield pd.DataFrame([dict.fromkeys(FEED_RESPONSES.names) | request | self._respond(**request)])
 
         requests = wanted.select("kind", "country", "dt").repartition(self.connections)
-        responses = requests.mapInArrow(fetch_all, schemas.FEED_RESPONSES)
+        responses = requests.mapInPandas(fetch_all, FEED_RESPONSES)
         return responses.withColumn("fetch_id", F.xxhash64("kind", "country", "dt", "fetched_at"))
 
     def _respond(self, kind: str, country: str, dt: date) -> dict:

@@ -21,6 +21,9 @@ from powermarket.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+# Formats whose tables are nothing but their files, so that a partition can be read by its folder.
+FILE_FORMATS = ("parquet", "orc")
+
 # Periods that a table can be partitioned by. Their folders are numbered like 2024, 202403 or 20240330.
 PERIODS = ("year", "month", "day")
 _UNDATED = 0

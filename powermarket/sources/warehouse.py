@@ -29,15 +29,15 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse whose tables last as long as the Spark application."""
+        """A new, empty warehouse whose files last as long as the Spark application.
+
+        A metastore, if there is one, keeps the database's entry beyond that.
+        """
         return cls(spark, lasting_scratch(spark).folder, f"powermarket_scratch_{uuid.uuid4().hex[:12]}")
 
     def table(self, name: str) -> DataFrame:
-        """A table or view by name. A stored table that the catalog has forgotten is registered again."""
-        full_name = f"{self.database}.{name}"
-        if self.spark.catalog.tableExists(full_name):
-            return self.spark.table(full_name)
-        return self.spark.catalog.createTable(full_name, self._path(name), "parquet")
+        """A table or view by name."""
+        return self.spark.table(self._registered(name))
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as a table, in place of any earlier one of that name."""
@@ -48,8 +48,15 @@ class Warehouse:
         """Define a view that selects SQL expressions from the table ``source``."""
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.database}.{name} AS "
-            f"SELECT {', '.join(select_list)} FROM {self.database}.{source}"
+            f"SELECT {', '.join(select_list)} FROM {self._registered(source)}"
         )
 
+    def _registered(self, name: str) -> str:
+        """A table's full name. Without a metastore each session starts afresh, so it is registered again."""
+        full_name = f"{self.database}.{name}"
+        if not self.spark.catalog.tableExists(full_name):
+            self.spark.catalog.createTable(full_name, self._path(name), "parquet")
+        return full_name
+
     def _path(self, name: str) -> str:
         return qualify(self.spark, f"{self.location}/{name}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from powermarket import schemas
-from powermarket.functions.columns import unseen
+from powermarket.functions.frames import unseen
 from powermarket.operators import monitoring, parsing, silver
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays

@@ -1,5 +1,6 @@
 """One Spark session for all tests, and the folders they read and write."""
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -15,18 +16,18 @@ from tests.support.tables import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, off the full hour and with summer time: any reliance on the zone shows.
-            "spark.sql.session.timeZone": "America/St_Johns",
-        },
-    )
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+        # Far from UTC, off the full hour and with summer time: any reliance on the zone shows.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    # Started elsewhere, Python workers cannot import this package, just as on a cluster without it.
+    with contextlib.chdir(folder):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -52,6 +52,12 @@ def test_rows_survive_a_round_trip_in_any_layout(spark, tmp_path, options, folde
     assert (Path(table.path) / "country=NL" / folder).is_dir()
 
 
+@pytest.mark.parametrize("options", [{"period": "week"}, {"file_format": "csv"}])
+def test_a_lake_refuses_an_unknown_layout(spark, tmp_path, options):
+    with pytest.raises(ValueError, match="must be one of"):
+        Lake.under(spark, str(tmp_path), **options)
+
+
 def test_a_table_without_rows_keeps_its_schema(lake, table):
     assert table.overwrite(lake.hourly_market.read()) == 0
     for empty in (table, lake.generation):
@@ -145,6 +151,13 @@ def test_warehouse_finds_tables_that_another_session_stored(spark, tmp_path):
     assert Warehouse(spark, str(tmp_path), "second_session").table("numbers").count() == 4
 
 
+def test_warehouse_defines_views_over_tables_that_another_session_stored(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), "loading_session").store("numbers", spark.range(2))
+    warehouse = Warehouse(spark, str(tmp_path), "modelling_session")
+    warehouse.define_view("doubled", "numbers", ["id * 2 AS id"])
+    assert_same_rows(warehouse.table("doubled"), [(0,), (2,)])
+
+
 def test_warehouse_takes_only_a_plain_database_name(spark, tmp_path):
     with pytest.raises(ValueError, match="plain"):
         Warehouse(spark, str(tmp_path), "a; DROP DATABASE b")
