@@ -46,7 +46,8 @@ _OUTSIDE_ROOT = rf"(?:\s+|{_OPAQUE}|<!DOCTYPE[^>]*>)*+"
 _PREFIXED_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}<[\w.-]+:"
 _TAG_PREFIX = r"<(/?)(?>[\w.-]+):"
 
-# The parser stops reading where the root element ends, so what follows is checked separately.
+# The parser stops reading where the root element ends, so it would pass two documents in a row as the
+# first alone. These patterns find the root's start tag, skip to its end tag, and look for anything more.
 _ROOT_START = r"""<([^\s/>]++)(?:[^>"']+|"[^"]*"|'[^']*')*+>"""
 _REST_OF_ROOT = rf"(?:[^<]*<(?![!?]|/?\1[\s>])|[^<]*{_OPAQUE})*+[^<]*</\1\s*>"
 _CONTENT_AFTER_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}{_ROOT_START}(?:(?<=/>)|{_REST_OF_ROOT}){_OUTSIDE_ROOT}."
@@ -74,6 +75,7 @@ def _decode(body: Column) -> Column:
 
 
 def _parse(document: Column) -> Column:
+    """The raw ``tree`` of a decoded document. Prefixes are cut from tags, which the parser matches in full."""
     text = document.text
     may_have_prefixes = text.contains("xmlns:") | text.rlike(_PREFIXED_ROOT)
     unprefixed = F.when(may_have_prefixes, F.regexp_replace(text, _TAG_PREFIX, "<$1")).otherwise(text)
@@ -90,6 +92,8 @@ def _error(reason: str, message: Column | str) -> Column:
 
 
 def _type_document(document: Column, is_generation: Column) -> Column:
+    """The typed series of a raw tree. Text that cannot be read becomes null or NaN, to be reported next."""
+
     def type_point(point: Column) -> Column:
         text = F.when(is_generation, point[QUANTITY_ELEMENT]).otherwise(point[PRICE_ELEMENT])
         return struct_of(position=fields.read_position(point.position), value=fields.read_value(text))
@@ -120,6 +124,8 @@ def _type_document(document: Column, is_generation: Column) -> Column:
 
 
 def _check_fields(document: Column) -> Column:
+    """The document with the first fault of a series that counts as its error, unless it has one already."""
+
     def series_fault(series: Column, index: Column) -> Column:
         fault = F.when(series.skipped_as.isNull(), _first_found(F.transform(series.periods, _period_fault)))
         return F.concat(F.format_string("series %d: ", index), fault)

@@ -126,7 +126,11 @@ def _first_test_day(rows: DataFrame) -> int | None:
 
 
 def _with_history(hours: DataFrame) -> DataFrame:
-    """Add what was known of each hour's series at the end of the day before."""
+    """Add what was known of each hour's series at the end of the day before.
+
+    ``baseline`` and ``usual`` are the same hour's value yesterday and its recent mean. The ``day_`` columns
+    describe yesterday as a whole, and the ``recent_`` columns all hours of the last ``MEMORY_DAYS`` days.
+    """
     actual, day = F.col("actual"), F.col("day")
 
     def same_hour(rows: DataFrame, by_day: WindowSpec) -> DataFrame:

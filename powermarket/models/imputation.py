@@ -61,7 +61,12 @@ def _country_levels(hours: DataFrame) -> DataFrame:
 
 
 def _with_surroundings(hours: DataFrame) -> DataFrame:
-    """Add what is usual at each hour on nearby days, and how the two adjacent days meet its own."""
+    """Add what is usual at each hour on nearby days, and how the two adjacent days meet its own.
+
+    For the share, the price and the weekend flag alike, ``usual_x`` is the mean at the same hour of nearby
+    days. ``x_before`` and ``x_after`` say how far yesterday's last known hour and tomorrow's first lay
+    from what is usual around midnight.
+    """
     is_known, day = F.col("share").isNotNull(), utc.day_number("hour_utc")
     fallbacks = {"share": F.col("baseline_share"), "price": F.col("baseline_price"), "weekend": F.lit(2 / 7)}
 

@@ -52,6 +52,7 @@ def _least_squares(pairs: DataFrame) -> DataFrame:
 
 
 def _best_candidates(pairs: DataFrame, searching: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Each searching country's candidate of least loss, with its ``sums``."""
     candidates = searching.select("country", F.col("loss").alias("previous_loss"), F.inline("candidates"))
     evaluated = (
         pairs.join(candidates, "country")
@@ -86,6 +87,7 @@ def _proposals() -> dict[str, Column]:
     pull_0, pull_1, loss = F.col("pull_0"), F.col("pull_1"), F.col("loss")
 
     def step(damping: Column) -> Column:
+        """The solution of the two equations "curvature times step equals pull", by Cramer's rule."""
         m0, m1, m2 = (F.col(f"inlier_{power}") + F.col(f"outlier_{power}") * damping for power in range(3))
         determinant = m0 * m2 - m1 * m1
         return struct_of(

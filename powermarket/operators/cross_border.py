@@ -13,7 +13,8 @@ ship_with_tasks(__name__)
 
 PAIR = ["country_a", "country_b"]
 
-# Sums over a pair's common days, in cents, so that they are whole numbers and add up exactly.
+# Sums over a pair's common days: of the days, the close days, both prices, their squares and product,
+# and their distance. Prices are in cents, so that the sums are whole numbers and add up exactly.
 _SUMS = ["n_days", "n_close", "a", "b", "aa", "bb", "ab", "distance"]
 _SUMS_SCHEMA = ", ".join([f"{name} string" for name in PAIR] + [f"{name} double" for name in _SUMS])
 _BLOCK_DAYS = 512
@@ -86,6 +87,7 @@ def _pair_sums(daily: DataFrame, max_gap_eur: float, tiles: int) -> DataFrame:
 
 
 def _compare_tiles(cells: pd.DataFrame, max_gap_cents: int) -> pd.DataFrame:
+    """The sums for each country of a meeting and each later country of its partner tile."""
     countries, first_cell, row = np.unique(cells["country"], return_index=True, return_inverse=True)
     days, column = np.unique(cells["day"], return_inverse=True)
     tile, partner_tile = cells["tile"].to_numpy()[first_cell], cells["partner_tile"].to_numpy()[first_cell]
@@ -93,17 +95,22 @@ def _compare_tiles(cells: pd.DataFrame, max_gap_cents: int) -> pd.DataFrame:
     cents[row, column] = cells["cents"]
 
     pairs, sums = [], []
-    for own, prices in enumerate(cents):
+    for own in range(len(countries)):
         partners = own + 1 + np.flatnonzero(tile[own + 1 :] == partner_tile[own])
-        own_days = np.flatnonzero(~np.isnan(prices))
-        theirs = cents[np.ix_(partners, own_days)]
-        common = ~np.isnan(theirs)
-        a, b = prices[own_days] * common, np.nan_to_num(theirs)
-        distance = np.abs(a - b)
-        terms = (common, common & (distance <= max_gap_cents), a, b, a * a, b * b, a * b, distance)
-        sums.append(np.column_stack([term.sum(axis=1) for term in terms]))
         pairs.append(np.column_stack([np.full(len(partners), own), partners]))
+        sums.append(_sums_against(cents[own], cents[partners], max_gap_cents))
 
     named = pd.DataFrame(countries[np.concatenate(pairs)], columns=PAIR)
     result = named.join(pd.DataFrame(np.concatenate(sums), columns=_SUMS))
     return result[result["n_days"] > 0]
+
+
+def _sums_against(own: np.ndarray, others: np.ndarray, max_gap_cents: int) -> np.ndarray:
+    """One row of sums for each row of ``others``. NaN stands for a day without a price."""
+    is_priced = ~np.isnan(own)
+    own, others = own[is_priced], others[:, is_priced]
+    common = ~np.isnan(others)
+    a, b = own * common, np.nan_to_num(others)
+    distance = np.abs(a - b)
+    terms = (common, common & (distance <= max_gap_cents), a, b, a * a, b * b, a * b, distance)
+    return np.column_stack([term.sum(axis=1) for term in terms])

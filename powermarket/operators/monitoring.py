@@ -128,22 +128,28 @@ def series_gaps(points: DataFrame) -> DataFrame:
     is one small row per calendar day, however fine its steps and however often it was sent.
     """
     series = ["kind", "country", "psr_type"]
-    mask, hour, midnight = F.col("mask"), F.col("hour"), F.col("day").cast("long") * utc.DAY_HOURS
+    mask, hour = F.col("mask"), F.col("hour")
+    midnight = F.col("day").cast("long") * utc.DAY_HOURS
+    last_covered = midnight + _top_bit(mask)
     days = (
         without_nulls(points, ["datetime_utc", "point_value"])
         .groupBy(*series, utc.day_number("datetime_utc").alias("day"))
         .agg(F.bit_or(_bit(utc.hour_of_day("datetime_utc"))).alias("mask"))
-        .withColumn("carried", F.lag(midnight + _top_bit(mask)).over(Window.partitionBy(series).orderBy("day")))
+        .withColumn("covered_before_today", F.lag(last_covered).over(Window.partitionBy(series).orderBy("day")))
     )
-    is_seamless = (mask == (1 << utc.DAY_HOURS) - 1) & F.col("carried").eqNullSafe(midnight - 1)
+
+    # Most days are complete and follow on from the day before. Only the others are unfolded again.
+    is_seamless = (F.bit_count(mask) == utc.DAY_HOURS) & F.col("covered_before_today").eqNullSafe(midnight - 1)
     covered_hours = (
         days.where(~is_seamless)
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(utc.DAY_HOURS - 1))))
         .where(F.bit_get(mask, hour) == 1)
     )
+
+    # A gap ends at each covered hour that does not directly follow the covered hour before it.
     earlier_today = mask.bitwiseAND(_bit(hour) - 1)
-    start = F.when(earlier_today > 0, midnight + _top_bit(earlier_today)).otherwise(F.col("carried")) + 1
-    end = midnight + hour
+    previous = F.when(earlier_today > 0, midnight + _top_bit(earlier_today)).otherwise(F.col("covered_before_today"))
+    start, end = previous + 1, midnight + hour
     return covered_hours.where(end > start).select(
         *series,
         utc.from_hour_number(start).alias("gap_start"),

@@ -68,6 +68,7 @@ def parse_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # A generator hides the expression from filter pushdown, which would parse every file twice.
     checked = unpacked.select(*keys, F.explode(F.array(_read_members())).alias("checked"))
 
+    # The appended flag stands for the end of the file, so a file without a bad document keeps all of them.
     is_bad = F.transform("checked.error", F.isnotnull)
     n_good = (F.array_position(F.array_append(is_bad, True), True) - 1).cast("int")
     error = F.get("checked.error", n_good)

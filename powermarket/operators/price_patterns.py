@@ -1,5 +1,7 @@
 """How prices move over time: calendar totals, traded blocks, trends, negative spells and spikes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def calendar_rollup(market: DataFrame) -> DataFrame:
             F.sum(exact.ticks(share)).alias("share_ticks"),
         )
     )
+    # The grouping id has one bit set for each column that a grain leaves out.
     grain = F.get(F.lit(["month", "year", "country", "all"]), F.bit_count(F.grouping_id()))
     totals = months.rollup("country", "year", "month").agg(
         F.sum("n_prices").alias("n_prices"),
@@ -110,40 +113,16 @@ def spikes(
     hourly_prices: DataFrame, baseline_hours: int = 336, min_baseline: int = 24, threshold: float = 3.0
 ) -> DataFrame:
     """The hours whose price is over ``threshold`` deviations from that of the hours before them."""
+    add_sums = partial(_with_baseline_sums, baseline_hours=baseline_hours)
+    hours = timeline.over_neighbours(hourly_prices, ["country"], utc.hour_number("hour_utc"), add_sums, baseline_hours)
 
-    def add_baseline(rows: DataFrame, in_time: WindowSpec) -> DataFrame:
-        earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
-        too_early = in_time.rangeBetween(Window.unboundedPreceding, -baseline_hours - 1)
-
-        # Spark adds up a sliding frame anew for every row; two running sums cost one addition each.
-        def in_baseline(term: Column) -> Column:
-            return F.sum(term).over(earlier) - F.coalesce(F.sum(term).over(too_early), F.lit(0))
-
-        # Measured from the block's first price, squares stay small and lose no digits.
-        level = exact.ticks("price_eur_mwh", exact.COARSE_TICKS_PER_UNIT)
-        x = F.col("level") - F.col("origin")
-        moved_from = F.when(F.col("level") != F.lag("level").over(in_time), F.lag("position").over(in_time))
-        return (
-            rows.withColumn("level", level)
-            .withColumns({"origin": F.first("level").over(in_time), "moved_from": moved_from})
-            .withColumns(
-                {
-                    "n": in_baseline(F.lit(1.0)),
-                    "total": in_baseline(x),
-                    "squares": in_baseline(x * x),
-                    "varies": F.max("moved_from").over(earlier) >= F.col("position") - baseline_hours,
-                }
-            )
-        )
-
-    position = utc.hour_number("hour_utc")
-    hours = timeline.over_neighbours(hourly_prices, ["country"], position, add_baseline, baseline_hours)
-
-    # Both are n times their usual form, so that the comparison needs no division and stays exact.
+    # The distance from the mean and the sum of squares around it, both times n. Comparing these needs
+    # no division or root, so a price of exactly ``threshold`` deviations is never taken for more.
     n, total = F.col("n"), F.col("total")
-    deviation = n * (F.col("level") - F.col("origin")) - total
+    distance = n * (F.col("level") - F.col("origin")) - total
     scatter = n * F.col("squares") - total * total
-    is_spike = deviation * deviation * (n - 1) > scatter * (n * threshold**2)
+    is_spike = distance * distance * (n - 1) > scatter * (n * threshold**2)
+
     stddev = F.sqrt(F.try_divide(scatter, n * (n - 1)))
     return hours.where((n >= min_baseline) & F.col("varies") & is_spike).select(
         "country",
@@ -151,5 +130,35 @@ def spikes(
         "price_eur_mwh",
         ((total + n * F.col("origin")) / (n * exact.COARSE_TICKS_PER_UNIT)).alias("baseline_mean"),
         (stddev / exact.COARSE_TICKS_PER_UNIT).alias("baseline_stddev"),
-        F.try_divide(deviation / n, stddev).alias("z_score"),
+        F.try_divide(distance / n, stddev).alias("z_score"),
+    )
+
+
+def _with_baseline_sums(rows: DataFrame, in_time: WindowSpec, baseline_hours: int) -> DataFrame:
+    """Add each price as a ``level`` in ticks, and what describes the ``baseline_hours`` before it.
+
+    That is their number ``n``, their ``total`` and ``squares``, and whether the price ``varies`` in them.
+    The sums are measured from ``origin``, the block's first level, so that squares lose no digits.
+    """
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    too_early = in_time.rangeBetween(Window.unboundedPreceding, -baseline_hours - 1)
+
+    # Spark adds up a sliding frame anew for every row; two running sums cost one addition each.
+    def baseline_sum(term: Column) -> Column:
+        return F.sum(term).over(earlier) - F.coalesce(F.sum(term).over(too_early), F.lit(0))
+
+    offset = F.col("level") - F.col("origin")
+    # Where the price changes, the hour it changed from. A baseline varies if it holds both ends of a change.
+    changed_from = F.when(F.col("level") != F.lag("level").over(in_time), F.lag("position").over(in_time))
+    return (
+        rows.withColumn("level", exact.ticks("price_eur_mwh", exact.COARSE_TICKS_PER_UNIT))
+        .withColumns({"origin": F.first("level").over(in_time), "changed_from": changed_from})
+        .withColumns(
+            {
+                "n": baseline_sum(F.lit(1.0)),
+                "total": baseline_sum(offset),
+                "squares": baseline_sum(offset * offset),
+                "varies": F.max("changed_from").over(earlier) >= F.col("position") - baseline_hours,
+            }
+        )
     )

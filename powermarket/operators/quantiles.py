@@ -23,34 +23,17 @@ def describe(rows: DataFrame, group: Sequence[str], column: str, quantiles: Mapp
     interpolated linearly. Rows with a null in a group column are left out.
     """
     value, copies = F.col("value"), F.col("copies")
-    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
-    counted = rows.groupBy(*group, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
-    # Stated here, the filter is the same on both sides of the join below, which then share their shuffles.
-    counted = without_nulls(counted.withColumn("bucket", bucket), [*group, "bucket"])
     places = {name: (F.col("n") - 1) * p for name, p in quantiles.items()}
-    ranks = F.array(*(nearest(place) for place in places.values() for nearest in (F.floor, F.ceil)))
-
-    whole_group = Window.partitionBy(*group)
-    wanted_buckets = (
-        counted.groupBy(*group, "bucket")
-        .agg(F.sum(copies).alias("size"), F.sum(exact.ticks(value) * copies).alias("ticks"))
-        .withColumns(
-            {
-                "n": F.sum("size").over(whole_group),
-                "ticks": F.sum("ticks").over(whole_group),
-                "n_below": F.sum("size").over(whole_group.orderBy("bucket")) - F.col("size"),
-            }
-        )
-        .where(F.exists(ranks, lambda rank: _holds(rank, F.col("n_below"), F.col("size"))))
-    )
+    ranks = [nearest(place) for place in places.values() for nearest in (F.floor, F.ceil)]
 
+    values = _bucketed_values(rows, group, column)
     in_bucket = Window.partitionBy(*group, "bucket").orderBy("value")
-    ranked = counted.join(wanted_buckets, [*group, "bucket"]).withColumn(
+    ranked = values.join(_buckets_holding(ranks, values, group), [*group, "bucket"]).withColumn(
         "n_below", F.col("n_below") + F.sum(copies).over(in_bucket) - copies
     )
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(_holds(rank, F.col("n_below"), copies), value))
+        return F.max(F.when(_holds(rank, copies), value))
 
     def interpolate(place: Column) -> Column:
         low, high = value_at(F.floor(place)), value_at(F.ceil(place))
@@ -62,5 +45,32 @@ def describe(rows: DataFrame, group: Sequence[str], column: str, quantiles: Mapp
     )
 
 
-def _holds(rank: Column, n_below: Column, size: Column) -> Column:
-    return (rank >= n_below) & (rank < n_below + size)
+def _bucketed_values(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Each distinct ``value`` of a group, its number of ``copies``, and a ``bucket`` that rises with it."""
+    value = F.col("value")
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_LOG_UNIT)
+    values = rows.groupBy(*group, F.col(column).alias("value")).agg(F.count("*").alias("copies"))
+    # Left to the join, this filter would differ between its two sides, and they could not share their shuffles.
+    return without_nulls(values.withColumn("bucket", bucket), [*group, "bucket"])
+
+
+def _buckets_holding(ranks: list[Column], values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The buckets that hold one of ``ranks``, with the values below each and their group's count and sum."""
+    size, whole_group = F.col("size"), Window.partitionBy(*group)
+    return (
+        values.groupBy(*group, "bucket")
+        .agg(F.sum("copies").alias("size"), F.sum(exact.ticks("value") * F.col("copies")).alias("ticks"))
+        .withColumns(
+            {
+                "n": F.sum(size).over(whole_group),
+                "ticks": F.sum("ticks").over(whole_group),
+                "n_below": F.sum(size).over(whole_group.orderBy("bucket")) - size,
+            }
+        )
+        .where(F.exists(F.array(*ranks), lambda rank: _holds(rank, size)))
+    )
+
+
+def _holds(rank: Column, size: Column) -> Column:
+    """Whether ``rank`` falls among the ``size`` values that follow the first ``n_below``."""
+    return (rank >= F.col("n_below")) & (rank < F.col("n_below") + size)

@@ -60,6 +60,8 @@ def runs(
         .agg(F.min("position").alias("first"), F.max("position").alias("last"), *combined)
     )
 
+    # Pieces at a block's edge share the null scope of their series; the others stay in their own block.
+    # Among adjoining pieces, the last position and the running length rise together, which names the run.
     is_interior = (first % block_size != 0) & ((last + 1) % block_size != 0)
     in_scope = Window.partitionBy(*series, "scope").orderBy("first")
     return (

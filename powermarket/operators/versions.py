@@ -19,6 +19,8 @@ PRICE_ORDER = ["landed_at", "price_eur_mwh"]
 GENERATION_KEY = ["datetime_utc", "country", "psr_type"]
 GENERATION_ORDER = ["landed_at", "quantity_mw"]
 
+_LANDING_DAY = [*PRICE_KEY, "landing_day"]
+
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``, with nulls first.
@@ -76,34 +78,21 @@ def price_history(points: DataFrame) -> DataFrame:
     without end, so its landings are compared within each day of landing, and only one summary row
     per day is ordered across the whole key.
     """
-    price = F.col("price_eur_mwh")
-    landings = priced(points).groupBy(*PRICE_KEY, "landed_at").agg(F.max(price).alias("price_eur_mwh"))
-    block = [*PRICE_KEY, "landing_day"]
-    within_day = Window.partitionBy(block).orderBy("landed_at")
-    # Stated here, the filter on nulls is the same on both sides of the join, which then share their shuffles.
-    changes = (
-        without_nulls(landings.withColumn("landing_day", utc.day_number("landed_at")), block)
-        .withColumn("is_repeat", price.eqNullSafe(F.lag(price).over(within_day)))
-        .where(~F.col("is_repeat"))
-        .withColumn("place", F.row_number().over(within_day))
-        .withColumn("next_change", F.lead("landed_at").over(within_day))
-    )
+    changes = _changes_within_days(points)
+    # Both sides have about a row per price, which Spark's estimate of the aggregated one would hide.
+    linked = changes.join(_link_landing_days(changes).hint("merge"), _LANDING_DAY)
 
     # A day's first landing is no change if the day before closed at the same price.
     place = F.col("place") - F.col("n_carried")
     valid_to = F.coalesce("next_change", "later_change")
-    return (
-        changes.join(_link_landing_days(changes, block).hint("merge"), block)
-        .where(place > 0)
-        .select(
-            "country",
-            "datetime_utc",
-            (F.col("n_earlier") + place).cast("int").alias("version_no"),
-            "price_eur_mwh",
-            F.col("landed_at").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
-        )
+    return linked.where(place > 0).select(
+        "country",
+        "datetime_utc",
+        (F.col("n_earlier") + place).cast("int").alias("version_no"),
+        "price_eur_mwh",
+        F.col("landed_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 
@@ -113,9 +102,28 @@ def known_at(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= then) & (F.col("is_current") | (F.col("valid_to") > then)))
 
 
-def _link_landing_days(changes: DataFrame, block: list[str]) -> DataFrame:
-    """Per key and landing day: whether it opens unchanged, the versions before it, the next change."""
-    days = changes.groupBy(block).agg(
+def _changes_within_days(points: DataFrame) -> DataFrame:
+    """Per key and landing day, the first landing and each change of price, numbered in ``place``."""
+    price = F.col("price_eur_mwh")
+    landings = priced(points).groupBy(*PRICE_KEY, "landed_at").agg(F.max(price).alias("price_eur_mwh"))
+    within_day = Window.partitionBy(_LANDING_DAY).orderBy("landed_at")
+    # Left to the join, this filter would differ between its two sides, and they could not share their shuffles.
+    dated = without_nulls(landings.withColumn("landing_day", utc.day_number("landed_at")), _LANDING_DAY)
+    return (
+        dated.withColumn("is_repeat", price.eqNullSafe(F.lag(price).over(within_day)))
+        .where(~F.col("is_repeat"))
+        .withColumn("place", F.row_number().over(within_day))
+        .withColumn("next_change", F.lead("landed_at").over(within_day))
+    )
+
+
+def _link_landing_days(changes: DataFrame) -> DataFrame:
+    """How each landing day of a key joins on to its other days.
+
+    ``n_carried`` is 1 if the day opens at the price that the one before closed at. ``n_earlier`` counts
+    the versions of earlier days, and ``later_change`` is the first change on a later one.
+    """
+    days = changes.groupBy(_LANDING_DAY).agg(
         F.min_by("price_eur_mwh", "place").alias("opening"),
         F.max_by("price_eur_mwh", "place").alias("closing"),
         F.min("landed_at").alias("first_landing"),
@@ -129,7 +137,7 @@ def _link_landing_days(changes: DataFrame, block: list[str]) -> DataFrame:
     first_change = F.when(F.col("n_carried") == 0, F.col("first_landing")).otherwise(F.col("second_landing"))
     passed = (Window.unboundedPreceding, -1)
     return days.withColumn("n_carried", is_carried.cast("int")).select(
-        *block,
+        *_LANDING_DAY,
         "n_carried",
         F.coalesce(F.sum(n_versions).over(forwards.rowsBetween(*passed)), F.lit(0)).alias("n_earlier"),
         F.min(first_change).over(backwards.rowsBetween(*passed)).alias("later_change"),
