@@ -24,4 +24,6 @@ def unseen(rows: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
     Unlike ``subtract``, this removes repeats before the join, so that they never meet in one task.
     """
     distinct = rows.select(columns).distinct()
-    return distinct.join(seen, [distinct[name].eqNullSafe(seen[name]) for name in columns], "left_anti")
+    is_same = [distinct[name].eqNullSafe(seen[name]) for name in columns]
+    # Millions of stored points compress to a size that Spark would take for small enough to broadcast.
+    return distinct.join(seen.hint("merge"), is_same, "left_anti")

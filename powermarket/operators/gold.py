@@ -40,7 +40,13 @@ def hourly_market(prices: DataFrame, generation: DataFrame) -> DataFrame:
     :mod:`powermarket.operators.resampling` for true hours. Generation is summed before the join,
     so each price meets one row at most.
     """
-    return prices.select(PRICE_ROW).join(generation_mix(generation), ["country", "datetime_utc"], "left")
+    # The date adds nothing to the key, but it puts a shuffle between the sums and the join. Only then
+    # can Spark's skew handling split an instant whose price was restated very often.
+    day = utc.date("datetime_utc")
+    dated_prices = prices.select(PRICE_ROW).withColumn("date", day)
+    dated_mix = generation_mix(generation).withColumn("date", day)
+    # Both sides grow with history, so neither is broadcast, however well its files compress.
+    return dated_prices.join(dated_mix.hint("merge"), ["country", "datetime_utc", "date"], "left").drop("date")
 
 
 def daily_summary(market: DataFrame) -> DataFrame:

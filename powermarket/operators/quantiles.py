@@ -27,8 +27,10 @@ def describe(rows: DataFrame, group: Sequence[str], column: str, quantiles: Mapp
     ranks = [nearest(place) for place in places.values() for nearest in (F.floor, F.ceil)]
 
     values = _bucketed_values(rows, group, column)
+    # The window needs the values shuffled by bucket anyway, so a broadcast would save nothing.
+    buckets = _buckets_holding(ranks, values, group).hint("merge")
     in_bucket = Window.partitionBy(*group, "bucket").orderBy("value")
-    ranked = values.join(_buckets_holding(ranks, values, group), [*group, "bucket"]).withColumn(
+    ranked = values.join(buckets, [*group, "bucket"]).withColumn(
         "n_below", F.col("n_below") + F.sum(copies).over(in_bucket) - copies
     )
 

@@ -8,7 +8,7 @@ from powermarket import schemas
 from powermarket.queries import bronze, dashboard, documents, gold, incremental, prices, quality, renewables
 from powermarket.queries.registry import all_queries
 from powermarket.sources.inputs import spread
-from tests.support.tables import at, frame
+from tests.support.tables import at, frame, write_inputs
 
 ANALYSES = {
     name: query
@@ -34,6 +34,16 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def with_skew_at_small_sizes(spark):
+    sizes = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    for size in sizes:
+        spark.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    yield
+    for size in sizes:
+        spark.conf.unset(f"spark.sql.adaptive.{size}")
+
+
 def operators(plan: str, name: str) -> list[str]:
     """The details of each operator of that name."""
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan + "\n\n", re.MULTILINE | re.DOTALL)
@@ -76,6 +86,21 @@ def test_both_sides_of_a_self_join_share_one_scan(spark, sample_dir, plan_of, qu
     assert as_run.count("FileScan") == 1
 
 
+@pytest.mark.usefixtures("with_skew_at_small_sizes")
+def test_the_market_join_splits_an_instant_with_very_many_prices(spark, tmp_path, plan_of):
+    instant = at("2024-01-06T00:00")
+    restated = [("NL", instant, cents / 100, None, None) for cents in range(100_000)]
+    generation = [("NL", instant, "B16", 5.0, None, None)]
+    market = gold.stg_hourly_market(spark, write_inputs(tmp_path, price_points=restated, generation_points=generation))
+    assert market.toArrow()["total_generation_mw"].to_pylist() == [5.0] * len(restated)
+    assert "SortMergeJoin(skew=true)" in plan_of(market, "simple")
+
+
+@pytest.mark.parametrize("query", [dashboard.dashboard_kpis, dashboard.dashboard_request_kpis])
+def test_volatility_needs_no_second_pass_over_generation(spark, sample_dir, plan_of, query):
+    assert plan_of(query(spark, sample_dir)).count("generation_points") == 1
+
+
 def test_resampling_shuffles_each_feed_only_twice(spark, sample_dir, plan_of):
     assert len(operators(plan_of(renewables.market_hourly_resampled(spark, sample_dir)), "Exchange")) == 4
 
