@@ -101,8 +101,12 @@ def _item(random: Random) -> tuple[str | None, str, str, str]:
     if draw < 0.5:
         kind, value = drawn_from(AMBIGUOUS_MASKS)
         return kind, announced(CUES[kind], 1), value, closing
-    value = drawn_from(AMBIGUOUS_MASKS)[1] if draw < 0.6 else _filled(random.choice(DECOY_MASKS), random)
-    return None, announced(COUNTER_CUES, 0.4), value, f" {random.choice(UNITS)}" if random.random() < 0.15 else closing
+    after = f" {random.choice(UNITS)}" if random.random() < 0.15 else closing
+    if draw < 0.6:
+        return None, announced(COUNTER_CUES, 0.4), drawn_from(AMBIGUOUS_MASKS)[1], after
+    # A word like "call" or "card" also stands before dates and amounts.
+    words = COUNTER_CUES if draw < 0.88 else random.choice(list(CUES.values()))
+    return None, announced(words, 0.5), _filled(random.choice(DECOY_MASKS), random), after
 
 
 def _word(random: Random) -> str:
