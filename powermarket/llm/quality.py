@@ -23,9 +23,11 @@ from powermarket.llm.support.workspace import Workspace, workspace
 from powermarket.session import tune
 
 CHUNK_BYTES = 1024
-DICTIONARY_BYTES = 128 << 10
 COMPRESSION_LEVEL = 3
 
+# By label. Good text is varied and junk is not: a large dictionary of junk would only learn ordinary words too.
+DICTIONARY_BYTES = {1: 256 << 10, 0: 32 << 10}
+
 # Every text is judged as if so many bytes of average text came with it, since a few bytes prove little.
 PRIOR_BYTES = 128
 
@@ -56,9 +58,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_per_label: int = 6000, n_folds:
     with workspace(docs.sparkSession) as space:
         sample, n_labelled = _sample(docs, labels, max_per_label, seed, space)
         sample = sample.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(n_folds)))
-        chunks = [_chunks(sample.where(F.col("quality") == label), max_per_label) for label in (1, 0)]
+        chunks = {label: _chunks(sample.where(F.col("quality") == label), max_per_label) for label in (1, 0)}
         dictionaries = [
-            tuple(_dictionary([bytes(row.chunk) for row in rows if row.fold != fold]) for rows in chunks)
+            tuple(_dictionary(label, [bytes(row.chunk) for row in chunks[label] if row.fold != fold]) for label in (1, 0))
             for fold in range(n_folds)
         ]
         measured = sample.select("fold", "quality", _saved_in_own_fold(dictionaries), F.octet_length("text")).collect()
@@ -135,12 +137,13 @@ def _bytes_saved(chunked: list[list[bytes]], good: bytes, bad: bytes) -> np.ndar
     return sizes_under(bad) - sizes_under(good)
 
 
-def _dictionary(chunks: list[bytes]) -> bytes:
+def _dictionary(label: int, chunks: list[bytes]) -> bytes:
+    n_bytes = DICTIONARY_BYTES[label]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, chunks, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
+        return zstandard.train_dictionary(n_bytes, chunks, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of chunks. They then serve as the dictionary themselves.
-        return b"".join(chunks)[:DICTIONARY_BYTES]
+        return b"".join(chunks)[:n_bytes]
 
 
 def _sample(docs: DataFrame, labels: DataFrame, limit: int, seed: int, space: Workspace) -> tuple[DataFrame, dict]:
