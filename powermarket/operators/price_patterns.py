@@ -1,11 +1,10 @@
 """How prices move over time: calendar totals, traded blocks, trends, negative spells and spikes."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact, utc
+from powermarket.functions.columns import struct_of
 from powermarket.operators import silver, timeline
 
 MARKET_ZONE = "Europe/Amsterdam"
@@ -113,8 +112,7 @@ def spikes(
     hourly_prices: DataFrame, baseline_hours: int = 336, min_baseline: int = 24, threshold: float = 3.0
 ) -> DataFrame:
     """The hours whose price is over ``threshold`` deviations from that of the hours before them."""
-    add_sums = partial(_with_baseline_sums, baseline_hours=baseline_hours)
-    hours = timeline.over_neighbours(hourly_prices, ["country"], utc.hour_number("hour_utc"), add_sums, baseline_hours)
+    hours = _with_baseline_sums(hourly_prices, baseline_hours)
 
     # The distance from the mean and the sum of squares around it, both times n. Comparing these needs
     # no division or root, so a price of exactly ``threshold`` deviations is never taken for more.
@@ -124,7 +122,7 @@ def spikes(
     is_spike = distance * distance * (n - 1) > scatter * (n * threshold**2)
 
     stddev = F.sqrt(F.try_divide(scatter, n * (n - 1)))
-    return hours.where((n >= min_baseline) & F.col("varies") & is_spike).select(
+    return hours.where((n >= min_baseline) & (F.col("squares") > 0) & is_spike).select(
         "country",
         "hour_utc",
         "price_eur_mwh",
@@ -134,31 +132,42 @@ def spikes(
     )
 
 
-def _with_baseline_sums(rows: DataFrame, in_time: WindowSpec, baseline_hours: int) -> DataFrame:
-    """Add each price as a ``level`` in ticks, and what describes the ``baseline_hours`` before it.
+def _with_baseline_sums(hourly_prices: DataFrame, baseline_hours: int) -> DataFrame:
+    """Add each price as a ``level`` in ticks, and the ``n``, ``total`` and ``squares`` of the hours before it.
 
-    That is their number ``n``, their ``total`` and ``squares``, and whether the price ``varies`` in them.
-    The sums are measured from ``origin``, the block's first level, so that squares lose no digits.
+    Time is cut into blocks as long as a baseline, which is then the tail of one block and the head of the
+    next. Both are running sums from the blocks' common edge, measured from an ``origin`` at that edge.
+    Nothing is ever subtracted again, so no price outside a baseline, however huge, can blur it.
     """
-    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
-    too_early = in_time.rangeBetween(Window.unboundedPreceding, -baseline_hours - 1)
-
-    # Spark adds up a sliding frame anew for every row; two running sums cost one addition each.
-    def baseline_sum(term: Column) -> Column:
-        return F.sum(term).over(earlier) - F.coalesce(F.sum(term).over(too_early), F.lit(0))
-
-    offset = F.col("level") - F.col("origin")
-    # Where the price changes, the hour it changed from. A baseline varies if it holds both ends of a change.
-    changed_from = F.when(F.col("level") != F.lag("level").over(in_time), F.lag("position").over(in_time))
-    return (
-        rows.withColumn("level", exact.ticks("price_eur_mwh", exact.COARSE_TICKS_PER_UNIT))
-        .withColumns({"origin": F.first("level").over(in_time), "changed_from": changed_from})
-        .withColumns(
-            {
-                "n": baseline_sum(F.lit(1.0)),
-                "total": baseline_sum(offset),
-                "squares": baseline_sum(offset * offset),
-                "varies": F.max("changed_from").over(earlier) >= F.col("position") - baseline_hours,
-            }
-        )
+    hour, level, is_head = F.col("hour"), F.col("level"), F.col("is_head")
+    block = Window.partitionBy("country", "block")
+    forwards = block.orderBy(hour).rangeBetween(Window.unboundedPreceding, -1)
+    backwards = block.orderBy(hour.desc()).rangeBetween(Window.unboundedPreceding, baseline_hours)
+
+    def sums_from_edge(is_in_part: Column, reach: WindowSpec, origin: str) -> Column:
+        offset = F.when(is_in_part, level - F.col(origin))
+        total, squares = (F.coalesce(F.sum(term).over(reach), F.lit(0.0)) for term in (offset, offset * offset))
+        return struct_of(n=F.count(offset).over(reach), total=total, squares=squares)
+
+    # Each hour is part of a head in its own block, and of a tail in the next.
+    parts = (
+        hourly_prices.withColumn("hour", utc.hour_number("hour_utc"))
+        .withColumn("level", exact.ticks("price_eur_mwh", exact.COARSE_TICKS_PER_UNIT))
+        .withColumn("is_head", F.explode(F.lit([True, False])))
+        .withColumn("block", F.floor(hour / baseline_hours) + (~is_head).cast("int"))
+        .withColumn("head_origin", F.min_by(level, F.when(is_head, hour)).over(block))
+        .withColumn("tail_origin", F.max_by(level, F.when(~is_head, hour)).over(block))
+        .withColumn("head", sums_from_edge(is_head, forwards, "head_origin"))
+        .withColumn("tail", sums_from_edge(~is_head, backwards, "tail_origin"))
+    )
+    head, tail = F.col("head"), F.col("tail")
+    origin = F.when(tail.n > 0, F.col("tail_origin")).otherwise(F.col("head_origin"))
+    shift = F.when(head.n > 0, F.col("head_origin") - origin).otherwise(0.0)
+    return parts.where(is_head).withColumns(
+        {
+            "origin": origin,
+            "n": (tail.n + head.n).cast("double"),
+            "total": tail.total + head.total + head.n * shift,
+            "squares": tail.squares + head.squares + shift * (2 * head.total + head.n * shift),
+        }
     )

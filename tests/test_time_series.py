@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from powermarket import schemas
+from powermarket.functions import utc
 from powermarket.operators import cross_border, price_patterns, quantiles, resampling, timeline, versions
 from tests.support.compare import assert_same_rows, rows_in_order
 from tests.support.tables import at, frame, hourly_prices
@@ -93,6 +94,21 @@ def test_spike_needs_a_varied_baseline_and_more_than_three_deviations(spark):
     assert_same_rows(found, [("just over", 67.09, 70.1, 1.0, -3.01)])
 
 
+def test_a_huge_price_blurs_no_spike_once_it_has_left_the_baseline(spark):
+    usual = np.round(np.random.default_rng(0).standard_t(4, 1500) * 10 + 80, 2)
+    # The series start at the first hour of a block, so the outlier lies first, last and midway in one.
+    series = {f"at {hour}": np.where(np.arange(len(usual)) == hour, 1e10, usual) for hour in (0, 335, 336, 500)}
+    expected = []
+    for name, values in series.items():
+        for hour in range(24, len(values)):
+            baseline = values[max(hour - 336, 0) : hour]
+            mean, deviation = baseline.mean(), baseline.std(ddof=1)
+            if abs(values[hour] - mean) > 3 * deviation:
+                expected.append((name, hour, values[hour], mean, deviation, (values[hour] - mean) / deviation))
+    found = price_patterns.spikes(hourly_prices(spark, series, "1970-01-01T00:00"))
+    assert_same_rows(found.withColumn("hour_utc", utc.hour_number("hour_utc")), expected)
+
+
 def test_delivery_days_have_23_or_25_hours_at_clock_changes(spark):
     spring = hourly_prices(spark, {"NL": [1.0] * 24}, "2024-03-30T23:00")
     autumn = hourly_prices(spark, {"NL": [1.0] * 25, "BE": [1.0] * 24}, "2023-10-28T22:00")
