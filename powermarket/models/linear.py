@@ -5,6 +5,7 @@ Each is one model for all countries, so it also serves countries that it has nev
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vector
@@ -20,31 +21,47 @@ _PRIOR_ROWS = 50
 # Just enough to keep the coefficients finite where the two outcomes are perfectly separated.
 _LOGISTIC_PENALTY = 1e-3
 
+# Reweighting ends when it moves the predictions by less than this part of a label's typical size.
+_TOLERANCE = 0.02
 
-def fit_median(training: DataFrame, features: Sequence[ColumnOrName], label: Column, passes: int = 3) -> Column:
+
+class ConvergenceError(RuntimeError):
+    """A fit was still moving when its passes ran out."""
+
+
+def fit_median(training: DataFrame, features: Sequence[ColumnOrName], label: Column, max_passes: int = 100) -> Column:
     """A predictor of ``label`` with a small absolute error; zero if there is nothing to learn from.
 
     It is least squares, reweighted by the inverse of each row's error so that spikes count little.
     """
     prediction = F.lit(0.0)
-    n_rows, typical_size = training.agg(F.count("*"), F.avg(F.abs(label))).first()
+    squares = (F.avg(as_column(feature) ** 2) for feature in features)
+    n_rows, typical_size, *mean_squares = training.agg(F.count("*"), F.avg(F.abs(label)), *squares).first()
     if not typical_size:
         return prediction
     estimator = LinearRegression(solver="normal", regParam=typical_size * _PRIOR_ROWS / n_rows, weightCol="weight")
-    for _ in range(passes):
+    scales, effects = np.sqrt([*mean_squares, 1.0]), np.inf
+    for _ in range(max_passes):
         weight = 1 / F.greatest(F.abs(label - prediction), F.lit(typical_size / 4))
         model = estimator.fit(training.select(_vector(features), label.alias("label"), weight.alias("weight")))
         prediction = _weighted_sum(features, model.coefficients, model.intercept)
-    return prediction
+        before, effects = effects, scales * [*model.coefficients.toArray(), model.intercept]
+        if np.linalg.norm(effects - before) <= _TOLERANCE * typical_size:
+            return prediction
+    raise ConvergenceError(f"the reweighted fit did not settle in {max_passes} passes")
 
 
-def fit_probability(training: DataFrame, features: Sequence[ColumnOrName], event: Column) -> Column:
+def fit_probability(
+    training: DataFrame, features: Sequence[ColumnOrName], event: Column, max_passes: int = 1000
+) -> Column:
     """A logistic predictor of the chance of ``event``; its smoothed rate if only one outcome was seen."""
     n_rows, n_events = training.agg(F.count("*"), F.count_if(event)).first()
     if n_events in (0, n_rows):
         return F.lit((n_events + 1) / (n_rows + 2))
     examples = training.select(_vector(features), event.cast("double").alias("label"))
-    model = LogisticRegression(regParam=_LOGISTIC_PENALTY, maxIter=25).fit(examples)
+    model = LogisticRegression(regParam=_LOGISTIC_PENALTY, maxIter=max_passes).fit(examples)
+    if model.summary.totalIterations >= max_passes:
+        raise ConvergenceError(f"the logistic fit did not settle in {max_passes} passes")
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
-from powermarket.models import forecasting, imputation, regions, regression, robust, shapes
+from powermarket.models import forecasting, imputation, linear, regions, regression, robust, shapes
 from powermarket.operators import gold, renewables, silver
 from powermarket.queries.derived import Derived
 from tests.support import dense
@@ -133,3 +133,13 @@ def test_imputation_ignores_the_generation_of_held_out_days(spark, sample_dir):
     is_training_day = F.dayofmonth(utc.date("hour_utc")) % 5 != 0
     blanked = market.withColumn("renewable_share_pct", F.when(is_training_day, F.col("renewable_share_pct")))
     assert_same_rows(*(imputation.impute_shares(rows).drop("actual_share") for rows in (blanked, market)))
+
+
+def test_fits_run_until_they_settle_and_say_so_if_they_cannot(spark):
+    rows = spark.range(2000).selectExpr("id % 20 - 9.5D AS x", "2 * x + IF(id % 97 = 0, 500, 0) AS y")
+    (at_one,) = spark.sql("SELECT 1.0 AS x").select(linear.fit_median(rows, ["x"], F.col("y"))).first()
+    assert at_one == pytest.approx(2, abs=0.2)
+    with pytest.raises(linear.ConvergenceError):
+        linear.fit_median(rows, ["x"], F.col("y"), max_passes=2)
+    with pytest.raises(linear.ConvergenceError):
+        linear.fit_probability(rows, ["x"], F.col("y") > 3, max_passes=2)
