@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 16 << 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; a column a frame lacks is null there."""
@@ -27,3 +29,16 @@ def unseen(rows: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
     is_same = [distinct[name].eqNullSafe(seen[name]) for name in columns]
     # Millions of stored points compress to a size that Spark would take for small enough to broadcast.
     return distinct.join(seen.hint("merge"), is_same, "left_anti")
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table of flat columns as a join side: broadcast if it measures small, else shuffled.
+
+    Spark's own estimate is the compressed size on disk, which can be a hundredth of the true one.
+    A session that has turned broadcasts off gets none.
+    """
+    of_any_length = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in of_any_length]
+    n_bytes = stored.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(stored.columns))))).first()[0] or 0
+    is_allowed = not stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(stored) if is_allowed and n_bytes <= MAX_BROADCAST_BYTES else stored.hint("merge")

@@ -55,7 +55,7 @@ def type_effects(hourly_prices: DataFrame, hourly_generation: DataFrame, penalty
             }
         )
 
-    hours = hourly_generation.join(hourly_prices, HOUR_KEY)
+    hours = hourly_generation.join(hourly_prices.hint("merge"), HOUR_KEY)
     hours = hours.select(*HOUR_KEY, "psr_type", "quantity_mw", "price_eur_mwh")
     return _fit(hours, design, solve, "psr_type string, coefficient double, intercept double, n_hours bigint")
 

@@ -77,7 +77,7 @@ def capture_prices(hourly_prices: DataFrame, hourly_generation: DataFrame) -> Da
     power, price = F.col("quantity_mw"), F.col("price_eur_mwh")
     energy, base = F.col("energy_mwh"), F.col("base_price")
     years = (
-        hourly_generation.join(hourly_prices, HOUR_KEY)
+        hourly_generation.join(hourly_prices.hint("merge"), HOUR_KEY)
         .groupBy("country", F.year(utc.date("hour_utc")).alias("year"), "psr_type")
         .agg(
             exact.total(power).alias("energy_mwh"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from powermarket.functions.frames import broadcast_if_small
 from powermarket.operators import cross_border, load_shifting, price_patterns, resampling, sketches, versions
 from powermarket.queries.derived import Derived
 from powermarket.sources.scratch import lasting_scratch
@@ -52,9 +53,10 @@ def negative_price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Derived(spark, data_dir)
     # Few hours are negative, so they are found first and only their generation is resampled.
     hours = lasting_scratch(spark).keep(data.hourly_prices.where("price_eur_mwh < 0"))
-    generation = versions.latest_generation(resampling.within_hours(data.generation_points, hours))
+    wanted = broadcast_if_small(hours.select(resampling.HOUR_KEY))
+    generation = versions.latest_generation(resampling.within_hours(data.generation_points, wanted))
     mix = resampling.hourly_mix(generation, data.production_types)
-    return price_patterns.negative_episodes(hours.join(mix, resampling.HOUR_KEY, "left"))
+    return price_patterns.negative_episodes(hours.join(mix.hint("merge"), resampling.HOUR_KEY, "left"))
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
