@@ -1,11 +1,13 @@
 """Run the electricity market jobs and queries on Spark."""
 
 import argparse
+import csv
 import dataclasses
 import inspect
 import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from powermarket import codes
 from powermarket.operators import dashboard, monitoring
-from powermarket.plans import bronze, file_load, gold, refresh, silver, star_schema, upsert
+from powermarket.plans import backfill, bronze, file_load, gold, refresh, serving, silver, star_schema, upsert
 from powermarket.queries.registry import all_queries
 from powermarket.session import build_session
 from powermarket.sources import bronze_folder
@@ -143,6 +145,26 @@ def _load(run: _Run) -> None:
     file_load.ledger_report(run.lake, run_no).groupBy("status", "has_error").count().show()
 
 
+def _update(run: _Run) -> int:
+    """Like load, and on to the tested marts, for the changed days only. Fails if row counts do not reconcile."""
+    report = refresh.incremental_run(run.lake, run.warehouse, run.production_types, run.responses, run.listing)
+    _print(dataclasses.asdict(report))
+    return 1 if report.n_count_mismatches else 0
+
+
+def _backfill(run: _Run) -> None:
+    """Parse one feed over a range of days again, and replace the stored points of those days."""
+    args = run.args
+    source = args.bronze_folder or run.inputs.bronze_files
+    replaced = backfill.backfill(run.lake, source, args.kind, args.first_day, args.last_day)
+    replaced.groupBy().sum("n_files", "n_bytes", "n_bad_files").show()
+
+
+def _compact(run: _Run) -> None:
+    """Merge the small files that appends have left in silver."""
+    silver.compact(run.lake, run.args.max_small_files)
+
+
 def _merge(run: _Run) -> None:
     """Merge parsed points into the tables of current values, where the newest version of a key wins."""
     if (prices := run.table_if_present("price_points")) is not None:
@@ -177,11 +199,14 @@ def _stream(run: _Run) -> None:
 
 
 def _dashboard(run: _Run) -> None:
-    """Show the headline figures and the start of the daily table from the stored marts."""
-    view = dashboard.View(run.args.countries, run.args.days, run.args.now)
-    daily = run.warehouse.table("fct_daily_summary")
-    dashboard.headline_figures(run.warehouse.table("fct_hourly_market"), daily, view).show()
-    dashboard.daily_report(daily, view, labelled=True).show(100)
+    """Print the panels of a dashboard view from the stored marts, each whole and as CSV."""
+    panels = serving.Panels(run.warehouse, dashboard.View(run.args.countries, run.args.days, run.args.now))
+    output = csv.writer(sys.stdout, lineterminator="\n")
+    for name in run.args.panels:
+        rows = getattr(panels, name)()
+        output.writerow(rows.columns)
+        output.writerows(rows.select(*(rows[column].cast("string") for column in rows.columns)).toLocalIterator())
+        print()
 
 
 def _raw_files(run: _Run) -> None:
@@ -244,6 +269,13 @@ def _parser() -> argparse.ArgumentParser:
     add_command("marts", _marts, warehouse)
     add_command("test", _test, warehouse)
     add_command("load", _load, lake, arrivals)
+    add_command("update", _update, lake, arrivals, warehouse)
+    add_command("compact", _compact, lake).add_argument("--max-small-files", type=int, default=4, help="per partition")
+
+    again = add_command("backfill", _backfill, lake, arrivals)
+    again.add_argument("kind", choices=codes.FEEDS)
+    again.add_argument("--first-day", required=True, type=date.fromisoformat)
+    again.add_argument("--last-day", required=True, type=date.fromisoformat)
 
     merge = add_command("merge", _merge, lake)
     merge.add_argument("--data", required=True, help="a folder that holds price_points, generation_points or both")
@@ -254,6 +286,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
     view = add_command("dashboard", _dashboard, warehouse)
+    view.add_argument("--panels", nargs="+", choices=serving.PANELS, default=serving.PANELS, help="all by default")
     view.add_argument("--countries", nargs="*", help="country codes; all by default")
     view.add_argument("--days", type=int, default=dashboard.DEFAULT_DAYS, help="days of history, 1 to 30")
     view.add_argument("--now", type=datetime.fromisoformat, default=now, help="an ISO time")

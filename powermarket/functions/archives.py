@@ -1,35 +1,42 @@
-"""Zip expansion, the one step of parsing that Spark has no built-in function for."""
+"""Zip expansion, the one step of parsing that Spark has no built-in function for.
+
+Members leave a task a few megabytes at a time, so an archive may unpack to any size.
+"""
 
 import io
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from powermarket.functions.columns import ColumnOrName, as_column, struct_of
+from powermarket.functions.columns import ColumnOrName
 from powermarket.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ZIP_MAGIC = b"PK"
 
-# A file's documents share one Spark row, which cannot pass 2 GiB. A larger archive is reported
-# as a bad file instead of failing the task.
-MAX_UNPACKED_BYTES = 1 << 30
+_MEMBER = "doc_index int, member_name string, body binary, fault string"
+_MEMBER_TYPES = {"doc_index": pa.int32(), "member_name": pa.string(), "body": pa.binary(), "fault": pa.string()}
+_BYTES_PER_BATCH = 8 << 20
 
-_MEMBERS = "array<struct<name: string, body: binary, fault: string>>"
-_ARROW_MEMBERS = pa.list_(pa.struct([("name", pa.string()), ("body", pa.binary()), ("fault", pa.string())]))
+# No value in Spark can reach 2 GiB, and a batch needs a little room beside its largest one.
+_LARGEST_VALUE = (2 << 30) - 2 * _BYTES_PER_BATCH
 
 # The header in front of each zip member: signature, method, packed size, lengths of name and extras.
 _LOCAL_HEADER = "<4s4xH8xI4xHH"
 _LOCAL_HEADER_SIZE = struct.calcsize(_LOCAL_HEADER)
 _LOCAL_SIGNATURE = b"PK\x03\x04"
 
+# A document's name in its archive, its bytes, and what is wrong with the archive from there on.
 Member = tuple[str | None, bytes | None, str | None]
+Reader = Callable[[bytes], Iterator[Member]]
 
 
 def is_zip(content: ColumnOrName) -> Column:
@@ -37,41 +44,22 @@ def is_zip(content: ColumnOrName) -> Column:
     return F.substring(content, 1, len(ZIP_MAGIC)) == F.lit(ZIP_MAGIC)
 
 
-def unpack(content: ColumnOrName) -> Column:
-    """A payload's documents as an array of ``(name, body, fault)``, in archive order.
+def members(payload: bytes) -> Iterator[Member]:
+    """A payload's documents in archive order, or the payload itself if it is no archive.
 
-    A payload that is no archive is its own single document. Where an archive stops being
-    readable, the array ends with an entry that has a ``fault`` and no ``body``.
+    The first unreadable member has a fault and no body, and ends the list. An archive without
+    members gives one entry of nothing, so that every file leaves a trace.
     """
-    return _documents(as_column(content), _listed_members)
-
-
-def unpack_leniently(content: ColumnOrName) -> Column:
-    """Like :func:`unpack`, but a damaged archive gives whatever can still be decompressed."""
-    return _documents(as_column(content), _salvaged_members)
-
-
-def _documents(content: Column, read: Callable[[bytes], Iterator[Member]]) -> Column:
-    @F.arrow_udf(_MEMBERS)
-    def unzip(archives: pa.Array) -> pa.Array:
-        members = [None if archive is None else list(read(archive)) for archive in archives.to_pylist()]
-        return pa.array(members, _ARROW_MEMBERS)
-
-    absent = F.lit(None).cast("string")
-    plain = F.array(struct_of(name=absent, body=content, fault=absent))
-    # Plain documents are passed as nulls, so their bytes never leave the JVM.
-    return F.coalesce(unzip(F.when(is_zip(content), content)), plain)
-
-
-def _listed_members(payload: bytes) -> Iterator[Member]:
-    """The members in an archive's directory, up to the first unreadable one."""
+    if not payload.startswith(ZIP_MAGIC):
+        yield None, payload, None
+        return
     try:
         with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            room = MAX_UNPACKED_BYTES
+            if not archive.infolist():
+                yield None, None, None
             for entry in archive.infolist():
-                room -= entry.file_size
-                if room < 0:
-                    raise zipfile.LargeZipFile(f"unpacks to more than {MAX_UNPACKED_BYTES} bytes")
+                if entry.file_size > _LARGEST_VALUE:
+                    raise zipfile.LargeZipFile(f"one document of {entry.file_size} bytes does not fit in a row")
                 yield entry.orig_filename, archive.read(entry), None
     except MemoryError:
         raise
@@ -80,27 +68,58 @@ def _listed_members(payload: bytes) -> Iterator[Member]:
         yield None, None, f"{type(fault).__name__}: {fault}"
 
 
-def _salvaged_members(payload: bytes) -> Iterator[Member]:
-    listed = list(_listed_members(payload))
-    is_damaged = any(fault for _, _, fault in listed)
-    return _scanned_members(payload) if is_damaged else iter(listed)
+def salvaged_members(payload: bytes) -> Iterator[Member]:
+    """Like :func:`members`, but from a fault on it gives whatever can still be decompressed, with that fault."""
+    for place, (name, body, fault) in enumerate(members(payload)):
+        if not fault:
+            yield name, body, None
+            continue
+        found = islice(_scanned_members(payload), place, None)
+        yield *next(found, (None, None)), fault
+        yield from ((*member, fault) for member in found)
+
+
+def unpack(files: DataFrame, read: Reader = members) -> DataFrame:
+    """One row per document, in which ``doc_index``, ``member_name``, ``body`` and ``fault`` replace ``content``."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n_bytes = [], 0
+            for row, content in enumerate(batch["content"]):
+                for place, (name, body, fault) in enumerate(read(content.as_py() or b"")):
+                    found.append((row, place, name, body, fault))
+                    n_bytes += len(body or b"")
+                    if n_bytes >= _BYTES_PER_BATCH:
+                        yield _as_batch(batch, found)
+                        found, n_bytes = [], 0
+            if found:
+                yield _as_batch(batch, found)
+
+    return files.mapInArrow(expand, StructType([*files.drop("content").schema, *StructType.fromDDL(_MEMBER)]))
+
+
+def _as_batch(files: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+    rows, *columns = zip(*found, strict=True)
+    batch = files.drop_columns("content").take(list(rows))
+    for (name, kind), values in zip(_MEMBER_TYPES.items(), columns, strict=True):
+        batch = batch.append_column(name, pa.array(values, kind))
+    return batch
 
 
-def _scanned_members(payload: bytes) -> Iterator[Member]:
+def _scanned_members(payload: bytes) -> Iterator[tuple[str, bytes]]:
     """Members found from the front, since a cut archive has lost the directory at its end."""
-    rest, room = payload, MAX_UNPACKED_BYTES
-    while len(rest) >= _LOCAL_HEADER_SIZE and room > 0:
+    rest = payload
+    while len(rest) >= _LOCAL_HEADER_SIZE:
         signature, method, packed_size, name_size, extra_size = struct.unpack_from(_LOCAL_HEADER, rest)
         if signature != _LOCAL_SIGNATURE:
             return
         name_end = _LOCAL_HEADER_SIZE + name_size
-        name, data = rest[_LOCAL_HEADER_SIZE : name_end], rest[name_end + extra_size :]
+        name, data = rest[_LOCAL_HEADER_SIZE:name_end], rest[name_end + extra_size :]
         body, rest = data[:packed_size], data[packed_size:]
         if method != zipfile.ZIP_STORED:
             inflater = zlib.decompressobj(-zlib.MAX_WBITS)
             try:
-                body, rest = inflater.decompress(data, room), inflater.unused_data
+                body, rest = inflater.decompress(data, _LARGEST_VALUE), inflater.unused_data or rest
             except zlib.error:
                 body = b""
-        room -= len(body)
-        yield name.decode(errors="replace"), body, None
+        yield name.decode(errors="replace"), body

@@ -7,17 +7,23 @@ from pyspark.sql import functions as F
 
 from powermarket import codes
 from powermarket.functions import utc
-from powermarket.functions.columns import lookup
+from powermarket.functions.columns import clamp, lookup
 
 # Stricter than a cast, which also takes "1d", "NaN" and hexadecimal numbers.
 _DECIMAL_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
-# ISO 8601, basic or extended: year, month, day, then optionally hour, minute, second and zone.
+_INTEGER = r"\A[+-]?+\d++\z"
+
+# ISO 8601, basic or extended: a calendar, week or ordinal date, then optionally a time of day and a zone.
 _ISO_TIME = (
-    r"\A(\d{4})-?(\d\d)-?(\d\d)"
-    r"(?:[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d(?:[.,]\d{1,6})?)(?:(?<=\d{6})\d+)?)?)?"
-    r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?)?\z"
+    r"\A(?<year>\d{4})-?(?:(?<month>\d\d)-?(?<day>\d\d)|W(?<week>\d\d)(?:-?(?<weekday>[1-7]))?|(?<ordinal>\d{3}))"
+    r"(?:[T ](?<hour>\d\d)(?::?(?<minute>\d\d)(?::?(?<second>[0-5]\d(?:[.,]\d{1,6})?)(?:(?<=\d{6})\d+)?)?)?"
+    r"(?<zone>Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?)?\z"
 )
+_ISO_PARTS = ("year", "month", "day", "week", "weekday", "ordinal", "hour", "minute", "second", "zone")
+
+# Further from any start than the calendar reaches, and small enough to compute with.
+_FAR_POSITION = 1e12
 
 _FIRST_SECOND = int(datetime(1, 1, 1, tzinfo=UTC).timestamp())
 _LAST_SECOND = int(datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC).timestamp())
@@ -28,15 +34,8 @@ def read_time(text: Column) -> Column:
 
     A cast would not do: it rejects the feed's usual form, which has a zone but no seconds.
     """
-
-    def part(group: int, default: str | None = None) -> Column:
-        found = F.regexp_extract(text, _ISO_TIME, group)
-        return found if default is None else F.regexp_replace(found, r"\A\z", default)
-
-    year, month, day = (part(group).try_cast("int") for group in (1, 2, 3))
-    hour, minute = (part(group, "0").try_cast("int") for group in (4, 5))
-    second = F.translate(part(6, "0"), ",", ".").try_cast("decimal(8, 6)")
-    return F.try_make_timestamp(year, month, day, hour, minute, second, part(7, "Z"))
+    parts = F.split(F.regexp_replace(text, _ISO_TIME, "|".join(f"${{{name}}}" for name in _ISO_PARTS)), r"\|")
+    return F.when(text.rlike(_ISO_TIME), F.transform(F.array(parts), _assemble_time)[0])
 
 
 def read_step_minutes(text: Column) -> Column:
@@ -45,8 +44,9 @@ def read_step_minutes(text: Column) -> Column:
 
 
 def read_position(text: Column) -> Column:
-    """A point's position, null unless it is an integer."""
-    return text.try_cast("int")
+    """A point's position, null unless it is an integer. One of any size is read, as a very far one."""
+    very_large = F.when(text.rlike(_INTEGER), clamp(text.try_cast("double"), -_FAR_POSITION, _FAR_POSITION))
+    return F.coalesce(text.try_cast("int"), very_large.cast("long"))
 
 
 def read_value(text: Column) -> Column:
@@ -72,3 +72,26 @@ def point_time(start: Column, step_minutes: Column, position: Column) -> Column:
 
 def _minutes_after_start(step_minutes: Column, position: Column) -> Column:
     return (position.cast("long") - 1) * step_minutes
+
+
+def _assemble_time(parts: Column) -> Column:
+    """The instant that the texts of ``_ISO_PARTS`` name, null if there is no such day or time."""
+
+    def part(name: str, default: str | None = None) -> Column:
+        text = parts[_ISO_PARTS.index(name)]
+        return F.when(text != "", text).otherwise(default)
+
+    year, month, day, week, ordinal = (part(name).cast("int") for name in ("year", "month", "day", "week", "ordinal"))
+    hour, minute = (part(name, "0").cast("int") for name in ("hour", "minute"))
+    second = F.translate(part("second", "0"), ",", ".").cast("decimal(8, 6)")
+
+    # The 4th of January lies in week 1, and a week belongs to the year of its Thursday.
+    fourth = F.make_date(year, F.lit(1), F.lit(4))
+    to_thursday = 7 * (week - 1) + 3 - F.weekday(fourth)
+    from_fourth = F.coalesce(to_thursday + part("weekday", "1").cast("int") - 4, ordinal - 4, F.lit(0))
+    is_in_year = F.year(F.date_add(fourth, F.coalesce(to_thursday, from_fourth))) == year
+
+    ends_day = ((hour == 24) & (minute == 0) & (second == 0)).cast("int")
+    named_day = F.coalesce(month, F.lit(1)), F.coalesce(day, F.lit(4))
+    named = F.try_make_timestamp(year, *named_day, hour - 24 * ends_day, minute, second, part("zone", "Z"))
+    return F.when(is_in_year, utc.plus_minutes(named, (from_fourth + ends_day) * utc.DAY_HOURS * 60))

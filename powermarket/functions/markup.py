@@ -7,10 +7,15 @@ A document holds time series, a series holds periods and a period holds points::
     period    (start, step_minutes, points)      step_minutes is null for an unknown resolution
     point     (position, value)                  value is null where its element is absent
 
+The parser reads elements at fixed places. Where it finds fewer than the text holds, the document is
+read once more without the elements that carry no data, so that wrappers at any depth change nothing.
+
 Spark shares no subexpressions inside a lambda. Each costly step is therefore a ``transform`` of its
 own, whose result the next step receives as its argument.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,22 +46,37 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_ill_formed"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # Markup whose content is not read for tags: comments, instructions and character data.
-_OPAQUE = r"<(?:!--.*?--|\?.*?\?|!\[CDATA\[.*?\]\])>"
-_OUTSIDE_ROOT = rf"(?:\s+|{_OPAQUE}|<!DOCTYPE[^>]*>)*+"
-_PREFIXED_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}<[\w.-]+:"
-_TAG_PREFIX = r"<(/?)(?>[\w.-]+):"
+_COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
+_CHARACTER_DATA = r"<!\[CDATA\[.*?\]\]>"
+_OPAQUE = rf"(?:{_COMMENT}|<\?.*?\?>|{_CHARACTER_DATA})"
+_DOCUMENT_TYPE = r"<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>"
+_OUTSIDE_ROOT = rf"(?:\s+|{_OPAQUE}|{_DOCUMENT_TYPE})*+"
+_REST_OF_TAG = r"""(?:[^>"']+|"[^"]*"|'[^']*')*+>"""
+
+# A namespace prefix. XML names may hold letters of any alphabet, which \w does not match.
+PREFIX = r"[\w.\x{B7}-\x{EFFFF}-]++:"
+_PREFIXED_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}<{PREFIX}"
+_TAG_PREFIX = rf"<(/?){PREFIX}"
+
+# The elements that carry data. Starts are not counted, since a document may give its own beside its periods'.
+_POINT_FIELDS = ("position", PRICE_ELEMENT, QUANTITY_ELEMENT)
+_SERIES_FIELDS = ("psrType", CONSUMPTION_ELEMENT)
+_COUNTED_NAMES = "|".join(("Point", *_POINT_FIELDS, "Period", "resolution", "TimeSeries", *_SERIES_FIELDS))
+_COUNTED_TAG = rf"<(?=(?i:{_COUNTED_NAMES})[\s/>])"
+_OTHER_TAG = rf"<(?!/?(?i:start|{_COUNTED_NAMES})[\s/>]){_REST_OF_TAG}"
+_WRAPPING = rf"(?s)({_CHARACTER_DATA})|{_OPAQUE}|{_DOCUMENT_TYPE}|{_OTHER_TAG}"
 
 # The parser stops reading where the root element ends, so it would pass two documents in a row as the
 # first alone. These patterns find the root's start tag, skip to its end tag, and look for anything more.
-_ROOT_START = r"""<([^\s/>]++)(?:[^>"']+|"[^"]*"|'[^']*')*+>"""
+_ROOT_START = rf"<([^\s/>]++){_REST_OF_TAG}"
 _REST_OF_ROOT = rf"(?:[^<]*<(?![!?]|/?\1[\s>])|[^<]*{_OPAQUE})*+[^<]*</\1\s*>"
 _CONTENT_AFTER_ROOT = rf"(?s)\A{_OUTSIDE_ROOT}{_ROOT_START}(?:(?<=/>)|{_REST_OF_ROOT}){_OUTSIDE_ROOT}."
 
 
 def read_documents(members: Column, kind: Column) -> Column:
-    """Parse and validate the array that :func:`powermarket.functions.archives.unpack` gives."""
+    """Parse and validate an array of ``(body, fault)``, as :mod:`powermarket.functions.archives` gives them."""
     decoded = F.transform(members, lambda member: struct_of(fault=member.fault, text=_decode(member.body)))
-    parsed = F.transform(decoded, _parse)
+    parsed = F.transform(F.transform(F.transform(decoded, _without_prefixes), _parse), _without_wrappers)
     typed = F.transform(parsed, lambda document: _type_document(document, kind == codes.GENERATION))
     return F.transform(typed, _check_fields)
 
@@ -67,26 +87,63 @@ def skipped_as(is_generation: Column, is_consumption: Column, psr_type: Column)
 
 
 def _decode(body: Column) -> Column:
-    """The text without its byte-order mark, null unless it is valid UTF-8."""
+    """The text without its byte-order mark, null unless it is valid UTF-8. No body is the empty text."""
+    body = F.coalesce(body, F.lit(b""))
     mark = len(_BYTE_ORDER_MARK)
     is_marked = F.substring(body, 1, mark) == F.lit(_BYTE_ORDER_MARK)
     unmarked = F.when(is_marked, F.substr(body, F.lit(mark + 1))).otherwise(body)
     return F.try_validate_utf8(unmarked.cast("string"))
 
 
-def _parse(document: Column) -> Column:
-    """The raw ``tree`` of a decoded document. Prefixes are cut from tags, which the parser matches in full."""
+def _without_prefixes(document: Column) -> Column:
+    """A decoded document with the prefixes cut from its tags, which the parser matches in full."""
     text = document.text
     may_have_prefixes = text.contains("xmlns:") | text.rlike(_PREFIXED_ROOT)
     unprefixed = F.when(may_have_prefixes, F.regexp_replace(text, _TAG_PREFIX, "<$1")).otherwise(text)
+    return struct_of(fault=document.fault, text=unprefixed)
+
+
+def _parse(document: Column) -> Column:
+    """The raw ``tree`` of a document's text."""
+    text = document.text
     return struct_of(
         error=F.when(document.fault.isNotNull(), _error("archive", document.fault))
         .when(text.isNull(), _error("encoding", "the document is not valid UTF-8"))
         .when(text.rlike(_CONTENT_AFTER_ROOT), _error("xml", "content follows the root element")),
-        tree=F.when(text != "", F.from_xml(unprefixed, _XML_SCHEMA, _XML_OPTIONS)),
+        text=text,
+        tree=F.when(text != "", F.from_xml(text, _XML_SCHEMA, _XML_OPTIONS)),
     )
 
 
+def _without_wrappers(document: Column) -> Column:
+    """A parsed document, read anew from its data elements alone if some of them were not found."""
+    text, tree = document.text, document.tree
+    has_more = tree["_ill_formed"].isNull() & (F.regexp_count(text, F.lit(_COUNTED_TAG)) > _n_found(tree))
+    bare = F.concat(F.lit("<root>"), F.regexp_replace(text, _WRAPPING, "$1"), F.lit("</root>"))
+    reread = F.from_xml(bare, _XML_SCHEMA, _XML_OPTIONS)
+    return struct_of(error=document.error, tree=F.when(has_more, reread).otherwise(tree))
+
+
+def _n_found(tree: Column) -> Column:
+    """The counted elements in a tree, less one for each period whose start was not found."""
+
+    def present(*leaves: Column) -> Column:
+        return sum(leaf.isNotNull().cast("int") for leaf in leaves)
+
+    def total(elements: Column, inside: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.aggregate(elements, F.lit(0), lambda n, element: n + 1 + inside(element)), F.lit(0))
+
+    def in_period(period: Column) -> Column:
+        points = total(period.Point, lambda point: present(*(point[name] for name in _POINT_FIELDS)))
+        return points + present(period.resolution, F.coalesce(period.timeInterval.start, period.start)) - 1
+
+    def in_series(series: Column) -> Column:
+        leaves = series[CONSUMPTION_ELEMENT], series.MktPSRType.psrType, series.psrType
+        return total(series.Period, in_period) + present(*leaves)
+
+    return total(tree.TimeSeries, in_series)
+
+
 def _error(reason: str, message: Column | str) -> Column:
     return struct_of(reason=F.lit(reason), message=F.lit(message))
 
@@ -138,7 +195,9 @@ def _check_fields(document: Column) -> Column:
 def _period_fault(period: Column) -> Column:
     """What is wrong with a period, null if nothing. Points under an unknown resolution go unchecked."""
     start, step, points = period.start, period.step_minutes, period.points
-    first, last = F.array_min(points.position), F.array_max(points.position)
+    # Only a point with a value needs an instant.
+    valued = F.filter(points, lambda point: point.value.isNotNull()).position
+    first, last = F.array_min(valued), F.array_max(valued)
     fits_calendar = fields.is_on_calendar(start, step, first) & fields.is_on_calendar(start, step, last)
     return (
         F.when(period.start_text.isNull(), "a period has no start")

@@ -4,11 +4,12 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import exact, utc
 from powermarket.functions.frames import stack
+from powermarket.operators.marts import DAILY_MEASURES
 
 DEFAULT_DAYS = 14
 MAX_DAYS = 30
@@ -31,6 +32,12 @@ _HEADLINES = {
     "avg_volatility": "price_volatility",
 }
 
+_CHARTED = ("price_eur_mwh", "renewable_share_pct")
+
+# The sums behind the headline figures: those of instants, and those of whole days.
+_INSTANT_SUMS = ("n_rows", *(f"avg_{column}_{part}" for column in _CHARTED for part in ("ticks", "count")))
+_DAY_SUMS = ("avg_volatility_ticks", "avg_volatility_count")
+
 _ALL_COUNTRIES = "all"
 
 
@@ -56,6 +63,11 @@ class View:
         """Where the daily table starts. It shows that day whole."""
         return utc.date(self.first_instant)
 
+    @property
+    def chooses_any(self) -> bool:
+        """Whether the choice of countries is not empty."""
+        return self.countries is None or bool(self.countries)
+
     @property
     def shows_country(self) -> Column:
         """Whether a row's country is chosen."""
@@ -100,59 +112,109 @@ def headline_figures(market: DataFrame, daily: DataFrame, view: View) -> DataFra
     )
 
 
-def request_figures(requests: DataFrame, market: DataFrame, daily: DataFrame) -> DataFrame:
+def view_items(countries: DataFrame, market: DataFrame, daily: DataFrame, view: View) -> DataFrame:
+    """Everything that a view shows, one row per country on offer and per figure. Null figures keep their rows.
+
+    With no country chosen, a view shows only those on offer.
+    """
+
+    def figures(panel: str, rows: DataFrame, keys: list[str], measures: Collection[str]) -> DataFrame:
+        return rows.unpivot(keys, list(measures), "measure_name", "measure_value").withColumn("panel", F.lit(panel))
+
+    charts = figures("charts", market_slice(market, view), ["country", "datetime_utc"], _CHARTED)
+    table = figures("daily", daily_slice(daily, view), ["country", "date_day"], DAILY_MEASURES)
+    headlines = figures("kpis", headline_figures(market, daily, view), [], _HEADLINES)
+    shown = stack([stack([charts, table]).join(countries, "country", "left"), headlines])
+    items = stack([countries.withColumn("panel", F.lit("countries")), shown.where(F.lit(view.chooses_any))])
+    return items.select("panel", "country", "country_name", "datetime_utc", "date_day", "measure_name", "measure_value")
+
+
+def market_totals(market: DataFrame, daily: DataFrame) -> DataFrame:
+    """The sums behind the headline figures per scope, day and instant; a day's volatility has no instant.
+
+    A scope is one country or all of them, so the default view costs no more than a view of one country.
+    """
+    instants = market.withColumn("day", utc.day_number("datetime_utc"))
+    volatilities = daily.select("country", F.unix_date("date_day").alias("day"), "price_volatility")
+    return (
+        stack([instants, volatilities])
+        .where(F.col("day").isNotNull())
+        .withColumn("scope", F.explode(F.array(_country_scope(F.col("country")), F.lit(_ALL_COUNTRIES))))
+        .groupBy("scope", "day", F.col("datetime_utc").alias("instant"))
+        .agg(
+            F.count("datetime_utc").alias("n_rows"),
+            *(F.sum(exact.ticks(column)).alias(f"{name}_ticks") for name, column in _HEADLINES.items()),
+            *(F.count(column).alias(f"{name}_count") for name, column in _HEADLINES.items()),
+        )
+    )
+
+
+def request_figures(requests: DataFrame, totals: DataFrame) -> DataFrame:
     """The headline figures of many views at once, each up to the time it was requested.
 
-    No request is joined with market rows. The market is summed once into tiles, and a request adds up
-    one tile per whole day plus the single instants of its first and last day. All countries together
-    have tiles of their own, so the default view costs no more than a view of one country.
+    ``totals`` is :func:`market_totals`, best stored. A request and scope needs three lookups, however
+    many days and instants it covers: the rest of its first day, its whole days, and its last day so far.
+    No running total outlasts a day or is subtracted, so no price outside a view can blur its figures.
     """
-    days = _requested_days(requests)
-    tiles = _tiles(market, daily)
-    same_tile = [days[name] == tiles[name] for name in ("scope", "day", "is_edge")]
-    in_range = F.isnull("instant") | F.col("instant").between(F.col("first_instant"), F.col("requested_at"))
+    chosen = F.transform(F.array_distinct("countries"), _country_scope)
+    days_back = F.coalesce("days_back", F.lit(DEFAULT_DAYS)).cast("long")
+    ranges = requests.where(days_back >= 0).select(
+        "request_id",
+        utc.plus_minutes("requested_at", -days_back * utc.DAY_HOURS * 60).alias("first"),
+        F.col("requested_at").alias("last"),
+        F.explode(F.coalesce(chosen, F.lit([_ALL_COUNTRIES]))).alias("scope"),
+    )
     means = (
         F.round(exact.mean_of_ticks(F.sum(f"{name}_ticks"), F.sum(f"{name}_count")), 1).alias(name)
         for name in _HEADLINES
     )
-    return (
-        days.join(tiles, [*same_tile, in_range], "left")
-        .groupBy("request_id")
-        .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *means)
-    )
+    parts = stack([requests.select("request_id"), _edge_days(ranges, totals), _whole_days(ranges, totals)])
+    return parts.groupBy("request_id").agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *means)
 
 
 def _country_scope(country: Column) -> Column:
-    """The name of one country's tiles, which no code can make equal to that of all countries."""
+    """The name of one country's totals, which no code can make equal to that of all countries."""
     return F.concat(F.lit("="), country)
 
 
-def _requested_days(requests: DataFrame) -> DataFrame:
-    """One row per request, scope and day; one row of nulls for a request that selects nothing."""
-    chosen = F.transform(F.array_distinct("countries"), _country_scope)
-    days_back = F.coalesce("days_back", F.lit(DEFAULT_DAYS)).cast("long")
-    first_day, last_day = utc.day_number("first_instant"), utc.day_number("requested_at")
+def _edge_days(ranges: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each range's sums on its first and last day, as of its ends, from totals that run backwards and forwards."""
+    is_one_instant = F.col("first") == F.col("last")
+    directions = F.when(is_one_instant, F.lit([1])).otherwise(F.lit([-1, 1]))
+    ends = ranges.select("*", F.explode(directions).alias("direction"))
+    ends = ends.withColumn("instant", F.when(F.col("direction") < 0, F.col("first")).otherwise(F.col("last")))
+    instants = totals.where(F.isnotnull("instant")).withColumn("direction", F.explode(F.lit([-1, 1])))
+
+    within_day = Window.partitionBy("scope", "day", "direction").orderBy("turn")
+    at_instant = within_day.rangeBetween(Window.currentRow, Window.currentRow)
+    running = {
+        name: F.when(is_one_instant, F.sum(name).over(at_instant)).otherwise(F.sum(name).over(within_day))
+        for name in _INSTANT_SUMS
+    }
     return (
-        requests.withColumn("first_instant", utc.plus_minutes("requested_at", -days_back * utc.DAY_HOURS * 60))
-        .withColumn("scope", F.explode_outer(F.coalesce(chosen, F.lit([_ALL_COUNTRIES]))))
-        .withColumn("day", F.explode_outer(F.when(days_back >= 0, F.sequence(first_day, last_day))))
-        .withColumn("is_edge", F.col("day").isin(first_day, last_day))
+        stack([ends, instants])
+        .withColumns({"day": utc.day_number("instant"), "turn": F.col("direction") * F.unix_micros("instant")})
+        .withColumns(running)
+        .where(F.isnotnull("request_id"))
+        .select("request_id", *_INSTANT_SUMS)
     )
 
 
-def _tiles(market: DataFrame, daily: DataFrame) -> DataFrame:
-    """Sums per scope and day, in two forms: whole, and split by instant for the edges of a range."""
-    instants = market.withColumn("day", utc.day_number("datetime_utc"))
-    volatilities = daily.select("country", F.unix_date("date_day").alias("day"), "price_volatility")
-    return (
-        stack([instants, volatilities])
-        .where(F.col("day").isNotNull())
-        .withColumn("scope", F.explode(F.array(_country_scope(F.col("country")), F.lit(_ALL_COUNTRIES))))
-        .withColumn("is_edge", F.explode(F.lit([False, True])))
-        .groupBy("scope", "day", "is_edge", F.when(F.col("is_edge"), F.col("datetime_utc")).alias("instant"))
+def _whole_days(ranges: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each range's sums over the days between its ends, and its volatilities. Equal spans of days are summed once."""
+    span = ["scope", "first_day", "last_day"]
+    ranges = ranges.withColumns({"first_day": utc.day_number("first"), "last_day": utc.day_number("last")})
+    days = totals.groupBy("scope", "day").agg(*(F.sum(name).alias(name) for name in (*_INSTANT_SUMS, *_DAY_SUMS)))
+    is_between = ~F.col("day").isin(F.col("first_day"), F.col("last_day"))
+    spans = (
+        ranges.select(span)
+        .distinct()
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .join(days.hint("merge"), ["scope", "day"])
+        .groupBy(span)
         .agg(
-            F.count("datetime_utc").alias("n_rows"),
-            *(F.sum(exact.ticks(column)).alias(f"{name}_ticks") for name, column in _HEADLINES.items()),
-            *(F.count(column).alias(f"{name}_count") for name, column in _HEADLINES.items()),
+            *(F.sum(F.when(is_between, F.col(name))).alias(name) for name in _INSTANT_SUMS),
+            *(F.sum(name).alias(name) for name in _DAY_SUMS),
         )
     )
+    return ranges.select("request_id", *span).join(spans.hint("merge"), span).drop(*span)

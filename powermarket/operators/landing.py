@@ -1,17 +1,17 @@
 """From fetched responses and loose files to the rows of the bronze store."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket import codes, schemas
 from powermarket.functions import archives, paths
-from powermarket.operators.versions import newest
 
 # The kind under which the store keeps files whose path is not a feed file's.
 STRAY = "stray"
 
 # The order of the landings of one path. A file that was not fetched has nulls here, and comes first.
 _LANDING_ORDER = ["fetched_at", "fetch_id", "modification_time"]
+LANDING = ["path", *_LANDING_ORDER]
 
 
 def response_body() -> Column:
@@ -46,20 +46,24 @@ def listing_as_files(listing: DataFrame) -> DataFrame:
     return listing.withColumns(columns).select(schemas.BRONZE_STORE.names)
 
 
-def newest_files(files: DataFrame) -> DataFrame:
-    """One file per path: the latest fetch, which also beats a file of any age that was not fetched."""
-    return newest(files, key=["path"], order=_LANDING_ORDER)
+def judge_landings(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct landing among ``files``, without its payload, and its ``effect``: adds, replaces or none.
 
-
-def newer_files(files: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest of ``files`` per path, where it beats what is stored, and whether it ``replaces`` a file.
-
-    No stored payload is read.
+    Of a path's landings, the stored one included, the latest fetch wins. It also beats a file of any age
+    that was not fetched. Only paths and times are shuffled, and no stored payload is read.
     """
     landing = F.struct(*_LANDING_ORDER)
-    compared = newest_files(files).join(stored.select("path", landing.alias("stored")), "path", "left")
-    winners = compared.where(F.isnull("stored") | (landing > F.col("stored")))
-    return winners.select(*files.columns, F.isnotnull("stored").alias("replaces"))
+    arrivals = files.select("kind", "dt", *LANDING).distinct()
+    compared = arrivals.join(stored.select("path", landing.alias("stored")).hint("merge"), "path", "left")
+    is_newest = landing == F.max(landing).over(Window.partitionBy("path"))
+    effect = F.when(is_newest & F.isnull("stored"), "adds").when(is_newest & (landing > F.col("stored")), "replaces")
+    return compared.select(*arrivals.columns, effect.otherwise("none").alias("effect"))
+
+
+def among(files: DataFrame, landings: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of files with some of their landings."""
+    listed = landings.toDF(*(f"listed_{name}" for name in landings.columns))
+    return files.join(listed, [F.col(name).eqNullSafe(F.col(f"listed_{name}")) for name in LANDING], how)
 
 
 def fingerprints(files: DataFrame) -> DataFrame:

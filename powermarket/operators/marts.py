@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from powermarket import codes, schemas
 from powermarket.functions import utc
 from powermarket.functions.columns import lookup
+from powermarket.functions.frames import stack
 
 MARKET_MEASURES = schemas.HOURLY_MARKET.names[2:]
 DAILY_MEASURES = schemas.DAILY_SUMMARY.names[2:]
@@ -64,3 +65,17 @@ def fct_hourly_market(staged_market: DataFrame) -> DataFrame:
 def fct_daily_summary(staged_daily: DataFrame) -> DataFrame:
     """The daily fact: one row per country and day."""
     return staged_daily.select("country", "date_day", *DAILY_MEASURES)
+
+
+def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each country-day of two states of the daily fact: inserted, deleted, updated or kept, with its later figures."""
+    figures = F.struct(*DAILY_MEASURES)
+    states = stack([before.withColumn("old", figures), after.withColumn("new", figures)])
+    days = states.groupBy("country", "date_day").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "deleted")
+        .when(F.col("old") != F.col("new"), "updated")
+        .otherwise("kept")
+    )
+    return days.select("country", "date_day", change.alias("change_type"), "new.*")

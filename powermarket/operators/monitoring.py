@@ -86,14 +86,14 @@ def refetch_plan(responses: DataFrame) -> DataFrame:
     )
 
 
-def feed_status(fetch_log: DataFrame) -> DataFrame:
-    """Per feed and country: its newest day, its last fetch, and the misses since its last success."""
-    turn = F.struct("fetched_at", "fetch_id", "outcome")
-    last_success = fetch_log.where(_ended(codes.OK)).groupBy(FEED).agg(F.max(turn).alias("last_success"))
+def feed_status(fetch_log: DataFrame, *more_keys: str) -> DataFrame:
+    """Per feed, country and any further keys: the newest day, the last fetch, and the misses since the last success."""
+    keys, turn = [*FEED, *more_keys], F.struct("fetched_at", "fetch_id", "outcome")
+    last_success = fetch_log.where(_ended(codes.OK)).groupBy(keys).agg(F.max(turn).alias("last_success"))
     is_miss = F.isnull("last_success") | (turn > F.col("last_success"))
     return (
-        fetch_log.join(last_success, FEED, "left")
-        .groupBy(FEED)
+        fetch_log.join(last_success, keys, "left")
+        .groupBy(keys)
         .agg(
             F.count("*").alias("n_fetches"),
             F.max(F.when(_ended(codes.OK), F.col("dt"))).alias("newest_day"),
@@ -104,6 +104,23 @@ def feed_status(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def merged_status(statuses: DataFrame, period: str) -> DataFrame:
+    """One status per feed and country, from those of the consecutive periods in which its fetches were made."""
+    last_success = F.max(F.when(F.isnotnull("newest_day"), F.col(period))).over(Window.partitionBy(FEED))
+    misses = F.when(F.col(period) < last_success, 0).otherwise(F.col("misses_since_ok"))
+    return (
+        statuses.withColumn("misses_since_ok", misses)
+        .groupBy(FEED)
+        .agg(
+            F.sum("n_fetches").alias("n_fetches"),
+            F.max("newest_day").alias("newest_day"),
+            F.max_by("last_outcome", period).alias("last_outcome"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+            F.sum("misses_since_ok").alias("misses_since_ok"),
+        )
+    )
+
+
 def late_arrivals(points: DataFrame) -> DataFrame:
     """Per feed and country: how late its days first arrive, and how many are sent again."""
     due = utc.plus_minutes(utc.midnight("dt"), DUE_AFTER_HOURS * 60)

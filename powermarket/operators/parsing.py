@@ -1,7 +1,8 @@
 """From raw files to points.
 
-A file stays one row while it is unpacked, parsed and checked. Its first bad document, and so the
-documents that count, are known within that row, and parsing needs no shuffle at all.
+Files are unpacked into one row per document and dealt over the cluster by path. Raw payloads compress
+so well that their stored size says little about the work they hold; that one shuffle evens the work
+out, and it brings together the documents of a file, among which the first bad one is then found.
 """
 
 from functools import cache
@@ -9,8 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from powermarket.functions import archives, fields, markup, paths
-from powermarket.functions.columns import struct_of
+from powermarket.functions import archives, elements, fields, markup, paths
 
 KEPT = "kept"
 PLACE = ["doc_index", "series_index", "period_index", "point_index"]
@@ -37,18 +37,21 @@ def inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def unpacked(files: DataFrame, keep: list[str], read: archives.Reader = archives.members) -> DataFrame:
+    """The documents of the feed files, partitioned by ``path``, with the columns ``keep`` of their file."""
+    return archives.unpack(feed_files(files).select("path", *keep, "content"), read).repartition("path")
+
+
 def documents(files: DataFrame) -> DataFrame:
     """One row per readable document of the feed files, with its size, hash and validity as UTF-8."""
-    members = F.posexplode(archives.unpack("content")).alias("doc_index", "member")
-    body = F.col("member.body")
+    body = F.col("body")
     return (
-        feed_files(files)
-        .select("path", members)
+        archives.unpack(feed_files(files).select("path", "content"))
         .where(body.isNotNull())
         .select(
             "path",
             "doc_index",
-            F.col("member.name").alias("member_name"),
+            "member_name",
             F.octet_length(body).cast("long").alias("n_bytes"),
             F.sha2(body, 256).alias("sha256"),
             F.is_valid_utf8(body.cast("string")).alias("is_utf8"),
@@ -56,39 +59,36 @@ def documents(files: DataFrame) -> DataFrame:
     )
 
 
+def checked_documents(files: DataFrame, keep: tuple[str, ...], read: archives.Reader) -> DataFrame:
+    """Every document with its ``series``, its ``error`` and ``first_bad``, the place of its file's first error."""
+    keys = ["kind", "dt", "country", "modification_time", *keep]
+    # A generator hides the expression from filter pushdown, which would parse every document twice.
+    checked = unpacked(files, keys, elements.expanding_entities(read)).select("*", F.inline(_read_document()))
+    so_far = Window.partitionBy("path", "modification_time").orderBy("doc_index")
+    bad = F.when(F.isnotnull("error"), F.struct("doc_index", "error.reason"))
+    return checked.withColumn("first_bad", F.min(bad).over(so_far))
+
+
 def parse_files(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse the feed files of a listing, one row per file.
+    """Parse the feed files of a listing: one row per document, up to and including a file's first bad one.
 
-    ``error`` holds the ``doc_index``, ``reason`` and ``message`` of the file's first bad document,
-    or null. ``documents`` holds the series of each document before that one. ``keep`` names further
-    columns of the listing to pass on.
+    A good document has its ``series``, and the bad one an ``error`` with a reason and a message. Every
+    file has a row with ``doc_index`` 0. ``keep`` names further columns of the listing to pass on.
     """
-    keys = ["path", "kind", "dt", "country", "modification_time", *keep]
-    unpacked = feed_files(files).withColumn("members", archives.unpack("content"))
-    # A generator hides the expression from filter pushdown, which would parse every file twice.
-    checked = unpacked.select(*keys, F.explode(F.array(_read_members())).alias("checked"))
-
-    # The appended flag stands for the end of the file, so a file without a bad document keeps all of them.
-    is_bad = F.transform("checked.error", F.isnotnull)
-    n_good = (F.array_position(F.array_append(is_bad, True), True) - 1).cast("int")
-    error = F.get("checked.error", n_good)
-    located = struct_of(doc_index=n_good, reason=error.reason, message=error.message)
-    return checked.select(
-        *keys,
-        F.slice("checked.series", 1, n_good).alias("documents"),
-        F.when(error.isNotNull(), located).alias("error"),
-    )
+    checked = checked_documents(files, keep, archives.members)
+    counted = checked.where(F.isnull("first_bad") | (F.col("doc_index") == F.col("first_bad.doc_index")))
+    good_series = F.when(F.isnull("error"), F.col("series"))
+    return counted.withColumn("series", good_series).drop("member_name", "body", "fault", "first_bad")
 
 
-def errors(parsed: DataFrame) -> DataFrame:
+def errors(parsed: DataFrame, *more: str) -> DataFrame:
     """The bad files among parsed ones, with the place and reason of the first bad document."""
-    return parsed.where(F.col("error").isNotNull()).select("path", "kind", "error.*")
+    return parsed.where(F.isnotnull("error")).select("path", "kind", "doc_index", "error.*", *more)
 
 
 def series(parsed: DataFrame) -> DataFrame:
     """Every time series of the documents that count, skipped ones included."""
-    numbered = parsed.select("*", F.posexplode("documents").alias("doc_index", "series"))
-    return _descend(numbered.drop("documents", "error"), "series", "series_index")
+    return _descend(parsed.drop("error"), "series", "series_index")
 
 
 def periods(parsed: DataFrame) -> DataFrame:
@@ -159,9 +159,9 @@ def error_sample(bad_files: DataFrame, size: int = 10) -> DataFrame:
 
 
 @cache
-def _read_members() -> Column:
+def _read_document() -> Column:
     """The parsing expression. It is large enough that building it once per process is worthwhile."""
-    return markup.read_documents(F.col("members"), F.col("kind"))
+    return markup.read_documents(F.array(F.struct("body", "fault")), F.col("kind"))
 
 
 def _descend(parents: DataFrame, children: str, index: str) -> DataFrame:

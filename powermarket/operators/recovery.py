@@ -14,7 +14,7 @@ from powermarket.functions import archives, fields, markup
 from powermarket.operators import parsing
 
 _COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_ANY_PREFIX = r"(?:[\w.-]++:)?"
+_ANY_PREFIX = f"(?:{markup.PREFIX})?"
 
 
 def salvage_points(files: DataFrame) -> DataFrame:
@@ -55,14 +55,9 @@ def salvage_points(files: DataFrame) -> DataFrame:
 
 def _lost_documents(files: DataFrame) -> DataFrame:
     """The ``text`` of each file's first bad document and of those after it."""
-    bad_files = parsing.parse_files(files, keep=("content",)).where(F.col("error").isNotNull())
-    members = F.posexplode(archives.unpack_leniently("content")).alias("doc_index", "member")
-    text = F.regexp_replace(F.make_valid_utf8(F.col("member.body").cast("string")), _COMMENT, "")
-    return (
-        bad_files.select("path", "kind", "country", "error", members)
-        .where(F.col("doc_index") >= F.col("error.doc_index"))
-        .select("path", "kind", "country", "error.reason", "doc_index", text.alias("text"))
-    )
+    lost = parsing.checked_documents(files, (), archives.salvaged_members).where(F.isnotnull("first_bad"))
+    text = F.regexp_replace(F.make_valid_utf8(F.col("body").cast("string")), _COMMENT, "")
+    return lost.select("path", "kind", "country", "first_bad.reason", "doc_index", text.alias("text"))
 
 
 def _elements(parents: DataFrame, name: str, index: str) -> DataFrame:

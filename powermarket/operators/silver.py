@@ -14,6 +14,7 @@ from powermarket.functions.frames import without_nulls
 
 PRICE_ROW = ["country", "datetime_utc", "price_eur_mwh"]
 GENERATION_ROW = ["country", "datetime_utc", "psr_type", "quantity_mw"]
+VALUE_COLUMNS = {codes.PRICES: "price_eur_mwh", codes.GENERATION: "quantity_mw"}
 
 
 def price_points(points: DataFrame) -> DataFrame:

@@ -102,6 +102,26 @@ def known_at(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= then) & (F.col("is_current") | (F.col("valid_to") > then)))
 
 
+def price_extents(points: DataFrame) -> DataFrame:
+    """Per key: its first landing, its greatest price, and whether it ``is_revised``, having had several."""
+    price = F.col("price_eur_mwh")
+    return (
+        priced(points)
+        .groupBy(PRICE_KEY)
+        .agg(
+            F.min("landed_at").alias("valid_from"),
+            F.max(price).alias("price_eur_mwh"),
+            (F.min(price) < F.max(price)).alias("is_revised"),
+        )
+    )
+
+
+def only_versions(extents: DataFrame) -> DataFrame:
+    """The :func:`price_history` of those :func:`price_extents` that were never revised."""
+    always = {"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
+    return extents.where(~F.col("is_revised")).withColumns(always).drop("is_revised")
+
+
 def _changes_within_days(points: DataFrame) -> DataFrame:
     """Per key and landing day, the first landing and each change of price, numbered in ``place``."""
     price = F.col("price_eur_mwh")

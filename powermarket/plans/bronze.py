@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from powermarket import codes
-from powermarket.functions.frames import stack
+from powermarket.functions.frames import broadcast_if_small, stack
 from powermarket.operators import landing
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
@@ -48,11 +48,23 @@ def landed_files(lake: Lake) -> DataFrame:
 
 
 def _store(lake: Lake, files: DataFrame) -> None:
-    """Append the new paths. Payloads are large, so a partition is only rewritten to replace a file in it."""
-    if not lake.files.exists():
-        lake.files.append(landing.newest_files(files))
-        return
+    """Append the new paths, and rewrite only the feed days in which a file is replaced.
+
+    Winners are picked from paths and times alone. A new payload is then shuffled once, to its partition.
+    """
+    store = lake.files
+    store.recover()
     with temporary_scratch(lake.spark) as scratch:
-        newer = scratch.keep(landing.newer_files(files, landed_files(lake)))
-        lake.files.upsert(newer.where("replaces").drop("replaces"), key=["path"])
-        lake.files.append(newer.where("NOT replaces"))
+        arrivals = scratch.keep(files.drop("content"))
+        judged = scratch.keep(landing.judge_landings(arrivals, store.read(store.partitions_of(arrivals))))
+
+        def landings(condition: str) -> DataFrame:
+            return broadcast_if_small(judged.where(condition).select(landing.LANDING))
+
+        def with_replacements(stored: DataFrame) -> DataFrame:
+            replacing = landings("effect = 'replaces'")
+            return stored.join(replacing, "path", "left_anti").unionByName(landing.among(files, replacing, "left_semi"))
+
+        if store.exists():
+            store.rewrite(store.partitions_of(judged.where("effect = 'replaces'")), with_replacements)
+        store.append(landing.among(files, landings("effect != 'adds'"), "left_anti"))

@@ -5,12 +5,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from powermarket.functions import utc
 from powermarket.functions.frames import stack
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import Scratch
-from powermarket.sources.table import Change, Partition, Table
+from powermarket.sources.table import Change, Partitions, Table
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class CountryDays:
     """
 
     days: DataFrame
-    partitions: set[Partition]
+    partitions: Partitions
 
     @classmethod
     def in_lake(cls, lake: Lake, days: DataFrame) -> Self:
@@ -45,24 +46,37 @@ class CountryDays:
         return _join(rows, self.days, "left_semi")
 
     def read(self, series: Table) -> DataFrame:
-        """The stored rows of these days. No other partition is opened."""
-        return self.select(series.read(self.partitions))
+        """The stored rows of these days. No other period is opened."""
+        stored = series.read(self.partitions)
+        return stored if series.period == "day" else self.select(stored)
+
+    def dated_for(self, table: Table) -> DataFrame:
+        """These days in the form from which a table with any layout finds their partitions."""
+        day = F.col("date") if isinstance(table.schema[table.time_column].dataType, DateType) else utc.midnight("date")
+        return self.days.select("country", day.alias(table.time_column))
 
     def swap(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """``stored`` with its rows of these days replaced by ``fresh``."""
         return _join(stored, self.days, "left_anti").unionByName(fresh)
 
     def write(self, series: Table, fresh: DataFrame) -> None:
-        """Make ``fresh`` the stored rows of these days."""
-        self.rewrite(series, lambda _stored: fresh)
+        """Make ``fresh``, which a rerun can derive again from other tables, the stored rows of these days."""
+        if series.period == "day":
+            series.replace(self.partitions, fresh)
+        else:
+            self.rewrite(series, lambda _stored: fresh)
 
     def rewrite(self, series: Table, change: Change) -> None:
         """Replace the stored rows of these days by ``change`` of them. Other days are carried over."""
-        series.rewrite(self.partitions, lambda stored: self.swap(stored, change(self.select(stored))))
+
+        def carrying_over(stored: DataFrame) -> DataFrame:
+            return self.swap(stored, change(self.select(stored)))
+
+        series.rewrite(self.partitions, change if series.period == "day" else carrying_over)
 
 
 def _join(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
-    day = F.col("date") if "date" in rows.columns else utc.date("datetime_utc")
+    day = next((F.col(name) for name in ("date", "date_day") if name in rows.columns), utc.date("datetime_utc"))
     listed = days.select(F.col("country").alias("listed_country"), F.col("date").alias("listed_date"))
     is_listed = (F.col("country") == F.col("listed_country")) & day.eqNullSafe(F.col("listed_date"))
     return rows.join(listed, is_listed, how)

@@ -9,17 +9,19 @@ the work, then notes the file as done. After a stop the file counts as rewritten
 the noted days is withdrawn, even if its content has changed once more in the meantime.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
+from powermarket.functions.frames import broadcast_if_small
 from powermarket.operators import parsing, silver, versions
 from powermarket.plans.bronze import landed_files
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays
 from powermarket.plans.gold import refresh_gold_from_silver
 from powermarket.plans.silver import append_points, record_errors
-from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
 
@@ -27,8 +29,17 @@ from powermarket.sources.scratch import temporary_scratch
 _VERSION = ["fetch_id", "modification_time"]
 
 
-def load_changed_files(lake: Lake, production_types: DataFrame, with_gold: bool = True) -> int:
-    """Bring silver, and gold if asked, in line with the bronze store. Return this run's ledger number."""
+def load_changed_files(
+    lake: Lake,
+    production_types: DataFrame,
+    with_gold: bool = True,
+    pass_on: Callable[[CountryDays, int], None] | None = None,
+) -> int:
+    """Bring silver, and gold if asked, in line with the bronze store. Return this run's ledger number.
+
+    ``pass_on`` is given the refreshed days of gold and that number before any file counts as done. What it
+    does to later layers is therefore done again after a stop, and must be idempotent.
+    """
     store, ledger = landed_files(lake), lake.file_ledger.read()
     run_no = (ledger.agg(F.max("run_no")).first()[0] or 0) + 1
     with temporary_scratch(lake.spark) as scratch:
@@ -37,10 +48,10 @@ def load_changed_files(lake: Lake, production_types: DataFrame, with_gold: bool
         if not partitions:
             return run_no
 
-        scan = lake.files.read(partitions)
-        payloads = spread(scan.join(changed.select("path", "old_days"), "path"), scan)
-        parsed = scratch.keep(parsing.parse_files(payloads, keep=("fetch_id", "old_days")))
-        entries = scratch.keep(_begun_entries(parsed, run_no))
+        wanted = broadcast_if_small(changed.select("path"))
+        payloads = lake.files.read(partitions).join(wanted, "path", "left_semi")
+        parsed = scratch.keep(parsing.parse_files(payloads, keep=("fetch_id",)))
+        entries = scratch.keep(_begun_entries(parsed, run_no).join(changed.select("path", "old_days"), "path"))
         lake.file_ledger.append(entries)
 
         def country_days(days: Column) -> CountryDays:
@@ -55,7 +66,10 @@ def load_changed_files(lake: Lake, production_types: DataFrame, with_gold: bool
         )
         _add(lake, parsing.points(parsed), added, production_types)
         if with_gold:
-            refresh_gold_from_silver(lake, country_days(F.array_union(old_days, new_days)))
+            touched = country_days(F.array_union(old_days, new_days))
+            refresh_gold_from_silver(lake, touched)
+            if pass_on:
+                pass_on(touched, run_no)
         lake.file_ledger.append(entries.withColumns({"is_done": F.lit(True), "old_days": F.array()}))
     return run_no
 
@@ -96,7 +110,8 @@ def _begun_entries(parsed: DataFrame, run_no: int) -> DataFrame:
     # Wrapped in a struct, since collecting would drop a bare null.
     found = F.collect_list(F.struct("day")).alias("found")
     contents = days.groupBy("path").agg(F.sum("count").alias("n_points"), found)
-    return parsed.join(contents, "path", "left").select(
+    files = parsed.groupBy("path", "kind", "country", *_VERSION).agg((F.count("error") > 0).alias("has_error"))
+    return files.join(contents, "path", "left").select(
         "path",
         "kind",
         "country",
@@ -104,9 +119,8 @@ def _begun_entries(parsed: DataFrame, run_no: int) -> DataFrame:
         F.lit(False).alias("is_done"),
         *_VERSION,
         F.coalesce("n_points", F.lit(0)).alias("n_points"),
-        F.isnotnull("error").alias("has_error"),
+        "has_error",
         F.coalesce("found.day", F.array()).alias("days"),
-        "old_days",
     )
 
 

@@ -17,10 +17,10 @@ def rebuild_gold(lake: Lake, prices: DataFrame, generation: DataFrame) -> dict[s
     return {"hourly_market": n_market, "daily_summary": n_daily}
 
 
-def refresh_gold(lake: Lake, touched: CountryDays, prices: DataFrame, generation: DataFrame) -> None:
-    """Replace some country-days in both gold tables, given the silver rows of exactly those days."""
+def refresh_gold_from_silver(lake: Lake, touched: CountryDays) -> None:
+    """Replace some country-days in both gold tables by what the lake's silver tables now give."""
     with temporary_scratch(lake.spark) as scratch:
-        market = scratch.keep(gold.hourly_market(prices, generation))
+        market = scratch.keep(gold.hourly_market(touched.read(lake.prices), touched.read(lake.generation)))
         daily = gold.daily_summary(market)
         together(
             lake.spark,
@@ -29,11 +29,6 @@ def refresh_gold(lake: Lake, touched: CountryDays, prices: DataFrame, generation
         )
 
 
-def refresh_gold_from_silver(lake: Lake, touched: CountryDays) -> None:
-    """Replace some country-days in both gold tables by what the lake's silver tables now give."""
-    refresh_gold(lake, touched, touched.read(lake.prices), touched.read(lake.generation))
-
-
 def add_points(lake: Lake, points: DataFrame, production_types: DataFrame) -> None:
     """Append new, late or revised points of both feeds to silver, and refresh the gold days they touch.
 

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from powermarket.plans import bronze, gold, silver, star_schema
+from powermarket.plans import bronze, file_load, gold, silver, star_schema
 from powermarket.plans.concurrency import together
+from powermarket.plans.country_days import CountryDays
 from powermarket.sources.lake import Lake
 from powermarket.sources.warehouse import Warehouse
 
@@ -20,6 +21,16 @@ class RefreshReport:
     test_failures: dict[str, int]
 
 
+@dataclass(frozen=True)
+class UpdateReport:
+    """What an incremental run did: its ledger number, the country-days it refreshed, and what its checks found."""
+
+    run_no: int
+    n_country_days: int
+    n_count_mismatches: int
+    test_failures: dict[str, int]
+
+
 def full_refresh(
     lake: Lake,
     warehouse: Warehouse,
@@ -45,6 +56,34 @@ def full_refresh(
     return RefreshReport(feeds, gold_rows, n_mismatches, test_failures)
 
 
+def incremental_run(
+    lake: Lake,
+    warehouse: Warehouse,
+    production_types: DataFrame,
+    responses: DataFrame | None = None,
+    listing: DataFrame | None = None,
+) -> UpdateReport:
+    """Land new input, and carry only the country-days that it changes through every layer to the tested marts.
+
+    The result equals a :func:`full_refresh` of the same store, so a replaced file's rows leave every layer
+    unless another file holds them too. A file counts as done only once the marts have its rows; after
+    a stop at any point it is enough to run the job again.
+    """
+    counts = {"n_country_days": 0, "n_count_mismatches": 0}
+
+    def update_warehouse(touched: CountryDays, run_no: int) -> None:
+        reconciled = star_schema.update(lake, warehouse, touched, run_no)
+        counts.update(n_country_days=touched.days.count(), n_count_mismatches=reconciled.where("NOT matches").count())
+
+    if not all(warehouse.has(name) for name in star_schema.MARTS):
+        # A new warehouse starts from the gold that there is, be it none.
+        star_schema.load_gold(lake, warehouse)
+        star_schema.build(warehouse)
+    bronze.land(lake, responses, listing)
+    run_no = file_load.load_changed_files(lake, production_types, pass_on=update_warehouse)
+    return UpdateReport(run_no, **counts, test_failures=star_schema.report_data_tests(warehouse))
+
+
 def _build_and_test(warehouse: Warehouse) -> dict[str, int]:
     star_schema.build(warehouse)
     return star_schema.report_data_tests(warehouse)

@@ -1,6 +1,7 @@
 """Building the silver tables from raw files, whole or by appending."""
 
 import logging
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,13 +13,15 @@ from powermarket.functions.frames import unseen
 from powermarket.operators import parsing, silver
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays
-from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
-from powermarket.sources.scratch import temporary_scratch
-from powermarket.sources.table import Partition, Table
+from powermarket.sources.scratch import Scratch, temporary_scratch
+from powermarket.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# Both feeds are rebuilt side by side, but the table of errors takes one writer at a time.
+_ERRORS_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class FeedReport:
@@ -79,9 +82,17 @@ def append_points(lake: Lake, points: DataFrame, days: CountryDays, production_t
     )
 
 
+def compact(lake: Lake, max_small_files: int = 4) -> None:
+    """Rewrite the partitions in which appends have left more than so many small files. No row changes."""
+    with temporary_scratch(lake.spark) as scratch:
+        for table in (lake.prices, lake.generation, lake.file_points, lake.file_ledger):
+            table.recover()
+            table.rewrite(table.partitions_of(scratch.keep(table.fragmented(max_small_files))), lambda rows: rows)
+
+
 def record_errors(lake: Lake, parsed: DataFrame) -> None:
     """Record the bad files among parsed ones, and forget the errors of their earlier versions."""
-    found = parsing.errors(parsed).distinct()
+    found = parsing.errors(parsed, "dt").distinct()
     lake.parse_errors.rewrite_around(
         parsed, lambda stored: stored.join(parsed, "path", "left_anti").unionByName(found)
     )
@@ -91,14 +102,14 @@ def _rebuild(
     lake: Lake, files: DataFrame, kind: str, table: Table, as_silver: Callable[[DataFrame], DataFrame]
 ) -> FeedReport:
     with temporary_scratch(lake.spark) as scratch:
-        parsed = scratch.keep(parsing.parse_files(spread(parsing.feed_files(files, kind))))
-        points, errors = parsing.points(parsed), parsing.errors(parsed)
+        parsed = scratch.keep(parsing.parse_files(parsing.feed_files(files, kind)))
+        points, errors = parsing.points(parsed), parsing.errors(parsed, "dt")
         n_written, (n_points, n_null_instants), sample, _ = together(
             lake.spark,
             lambda: table.overwrite(as_silver(points)),
             lambda: points.agg(F.count("*"), F.count_if(F.isnull("datetime_utc"))).first(),
             lambda: parsing.error_sample(errors).collect(),
-            lambda: lake.parse_errors.replace({Partition(kind)}, errors),
+            lambda: _replace_errors(lake, kind, errors, scratch),
         )
     n_bad_files = sample[0].n_bad_files if sample else 0
     report = FeedReport(kind, n_points, n_null_instants, n_points - n_written, n_bad_files)
@@ -106,3 +117,10 @@ def _rebuild(
     for bad in sorted(sample):
         log.info("bad file %d of %d, %s: %s", bad.sample_rank, n_bad_files, bad.path, bad.message)
     return report
+
+
+def _replace_errors(lake: Lake, kind: str, errors: DataFrame, scratch: Scratch) -> None:
+    table = lake.parse_errors
+    with _ERRORS_LOCK:
+        earlier = table.read().where(F.col("kind") == kind)
+        table.replace(table.partitions_of(scratch.keep(earlier)) if table.exists() else None, errors)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from powermarket.functions.frames import stack
 from powermarket.operators import marts, quality
 from powermarket.plans.concurrency import together
+from powermarket.plans.country_days import CountryDays
 from powermarket.plans.silver import FeedReport
 from powermarket.sources.filesystem import escape_glob
 from powermarket.sources.lake import Lake
@@ -56,20 +57,51 @@ def reconcile_load(lake: Lake, warehouse: Warehouse) -> DataFrame:
 
 def build(warehouse: Warehouse) -> None:
     """Define the staging views over the raw tables, and store the two dimensions and two facts."""
-    warehouse.define_view("stg_hourly_market", "hourly_market", marts.STG_HOURLY_MARKET)
-    warehouse.define_view("stg_daily_summary", "daily_summary", marts.STG_DAILY_SUMMARY)
-    market, daily = warehouse.table("stg_hourly_market"), warehouse.table("stg_daily_summary")
-    # In time order within each file, so that the dashboard's look-back skips all but the last pages.
-    market_fact = marts.fct_hourly_market(market).sortWithinPartitions("datetime_utc")
+    market, daily = _define_staging(warehouse)
     together(
         warehouse.spark,
         lambda: warehouse.store("dim_country", marts.dim_country(market)),
         lambda: warehouse.store("dim_date", marts.dim_date(marts.observed_dates(market, daily))),
-        lambda: warehouse.store("fct_hourly_market", market_fact),
+        lambda: warehouse.store("fct_hourly_market", marts.fct_hourly_market(market)),
         lambda: warehouse.store("fct_daily_summary", marts.fct_daily_summary(daily)),
     )
 
 
+def update(lake: Lake, warehouse: Warehouse, touched: CountryDays, run_no: int) -> DataFrame:
+    """Carry some country-days of gold, vanished ones too, through export and raw tables into the marts.
+
+    Returns the stored reconciliation of those days' rows in gold and in the raw tables.
+    """
+    as_fact = {
+        "hourly_market": lambda raw: marts.fct_hourly_market(marts.stg_hourly_market(raw)),
+        "daily_summary": lambda raw: marts.fct_daily_summary(marts.stg_daily_summary(raw)),
+    }
+
+    def days_of(table: Table) -> DataFrame:
+        return touched.select(table.read(table.partitions_of(touched.dated_for(table))))
+
+    def swap_in(name: str, fresh: DataFrame) -> None:
+        warehouse.rewrite_around(name, touched.dated_for(warehouse.dated(name)), lambda old: touched.swap(old, fresh))
+
+    def carry(name: str, table: Table) -> DataFrame:
+        folder, in_gold = f"{lake.export}/changes/run={run_no}/{name}", days_of(table)
+        in_gold.hint("rebalance").write.mode("overwrite").parquet(folder)
+        swap_in(name, lake.spark.read.schema(table.schema).parquet(escape_glob(folder)))
+        loaded = days_of(warehouse.dated(name))
+        swap_in(f"fct_{name}", as_fact[name](loaded))
+        return quality.reconcile_by_country(name, in_gold, loaded)
+
+    counts = together(lake.spark, *(partial(carry, name, table) for name, table in _gold_tables(lake).items()))
+    # The daily table has a row for every country-day of the market, so it alone gives both dimensions.
+    _, daily = _define_staging(warehouse)
+    return together(
+        lake.spark,
+        lambda: _record(warehouse, "load_reconciliation", stack(counts)),
+        lambda: warehouse.store("dim_country", marts.dim_country(daily)),
+        lambda: warehouse.store("dim_date", marts.dim_date(daily.select("date_day").distinct())),
+    )[0]
+
+
 def run_data_tests(warehouse: Warehouse) -> DataFrame:
     """The failures of every declared data test on the stored marts."""
     return quality.run_tests({name: warehouse.table(name) for name in MARTS})
@@ -93,6 +125,12 @@ def reconcile_layers(lake: Lake, warehouse: Warehouse, feeds: list[FeedReport])
     return _record(warehouse, "layer_reconciliation", quality.reconcile_hops(tables, parsed, LAYER_HOPS))
 
 
+def _define_staging(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    warehouse.define_view("stg_hourly_market", "hourly_market", marts.STG_HOURLY_MARKET)
+    warehouse.define_view("stg_daily_summary", "daily_summary", marts.STG_DAILY_SUMMARY)
+    return warehouse.table("stg_hourly_market"), warehouse.table("stg_daily_summary")
+
+
 def _record(warehouse: Warehouse, name: str, reconciliation: DataFrame) -> DataFrame:
     """Store a reconciliation as a named table, and log its mismatches."""
     warehouse.store(name, reconciliation)

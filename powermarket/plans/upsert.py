@@ -11,7 +11,6 @@ from powermarket.operators import parsing, silver, versions
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays
 from powermarket.plans.silver import record_errors
-from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
 from powermarket.sources.table import Change, Table
@@ -30,7 +29,7 @@ def upsert_prices(lake: Lake, points: DataFrame, merge_no: int) -> None:
 def upsert_price_files(lake: Lake, files: DataFrame, merge_no: int) -> None:
     """Merge the price files of a listing, each as new as its modification time, and record bad ones."""
     with temporary_scratch(lake.spark) as scratch:
-        parsed = scratch.keep(parsing.parse_files(spread(parsing.feed_files(files, codes.PRICES))))
+        parsed = scratch.keep(parsing.parse_files(parsing.feed_files(files, codes.PRICES)))
         points = silver.price_points(parsing.points(parsed))
         together(lake.spark, lambda: upsert_prices(lake, points, merge_no), lambda: record_errors(lake, parsed))
 

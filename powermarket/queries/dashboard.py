@@ -10,6 +10,7 @@ from powermarket.functions import utc
 from powermarket.operators import dashboard
 from powermarket.operators.dashboard import View
 from powermarket.queries.derived import Derived
+from powermarket.sources.scratch import lasting_scratch
 
 # The default filters at a fixed moment, which keeps these queries reproducible. View() is live.
 DEFAULT_VIEW = View(now=datetime(2024, 4, 2, 12, tzinfo=UTC))
@@ -49,4 +50,5 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, view: View = DEFAULT_VIEW
 def dashboard_request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every recorded view at once: the three headline figures for each request's filters."""
     data = Derived(spark, data_dir)
-    return dashboard.request_figures(data.dashboard_requests, data.hourly_market, data.staged_daily)
+    totals = lasting_scratch(spark).keep(dashboard.market_totals(data.hourly_market, data.staged_daily))
+    return dashboard.request_figures(data.dashboard_requests, totals)

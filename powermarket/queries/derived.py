@@ -1,9 +1,11 @@
 """The intermediate results that queries share, derived lazily from the input tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from powermarket.operators import gold, marts, resampling, silver, versions
+from powermarket.plans import star_schema
 from powermarket.sources.inputs import Inputs
+from powermarket.sources.warehouse import Warehouse
 
 
 class Derived(Inputs):
@@ -77,3 +79,12 @@ class Derived(Inputs):
     def resampled_market(self) -> DataFrame:
         """Price and mix per UTC hour."""
         return resampling.resampled_market(self.latest_prices, self.latest_generation, self.production_types)
+
+
+def stored_marts(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse that holds the star schema over the parsed points."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.store("hourly_market", Derived(spark, data_dir).hourly_market)
+    warehouse.store("daily_summary", gold.daily_summary(warehouse.table("hourly_market")))
+    star_schema.build(warehouse)
+    return warehouse

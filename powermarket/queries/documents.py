@@ -3,30 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from powermarket import codes, schemas
-from powermarket.operators import parsing, recovery, silver
+from powermarket.operators import layout, parsing, recovery, silver
+from powermarket.plans.drift import audit_drift
 from powermarket.plans.silver import rebuild_generation, rebuild_prices
-from powermarket.sources.inputs import Inputs, spread
+from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import lasting_scratch
 
 
 def bronze_to_silver_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver prices table from the raw price files, and return it."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_rebuilds(spark)
     rebuild_prices(lake, Inputs(spark, data_dir).bronze_files)
     return lake.prices.read()
 
 
 def bronze_to_silver_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver generation table from the raw generation files, and return it."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    inputs, lake = Inputs(spark, data_dir), Lake.for_rebuilds(spark)
     rebuild_generation(lake, inputs.bronze_files, inputs.production_types)
     return lake.generation.read()
 
 
 def unpack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand the payloads into single documents, one per zip member or plain file."""
-    return parsing.documents(spread(Inputs(spark, data_dir).bronze_files))
+    return parsing.documents(Inputs(spark, data_dir).bronze_files)
 
 
 def parsed_point_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +74,20 @@ def parse_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damaged_document_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage the complete points of cut or ill-formed documents, instead of losing the whole day."""
-    return recovery.salvage_points(spread(Inputs(spark, data_dir).bronze_files))
+    return recovery.salvage_points(Inputs(spark, data_dir).bronze_files)
+
+
+def document_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every element path in the feed documents, so that wrapped or moved data never goes unnoticed."""
+    return layout.layout_audit(Inputs(spark, data_dir).bronze_files)
+
+
+def rebuild_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse both feeds anew, and count per country and day the keys whose stored values agree, differ or lack."""
+    inputs = Inputs(spark, data_dir)
+    stored = silver.both_feeds(inputs.price_points, inputs.generation_points)
+    return audit_drift(Lake.for_rebuilds(spark), inputs.bronze_files, stored)
 
 
 def _parsed(spark: SparkSession, data_dir: str, kind: str | None = None) -> DataFrame:
-    return parsing.parse_files(spread(parsing.feed_files(Inputs(spark, data_dir).bronze_files, kind)))
+    return parsing.parse_files(parsing.feed_files(Inputs(spark, data_dir).bronze_files, kind))

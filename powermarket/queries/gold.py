@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from powermarket.operators import dashboard, gold, marts, silver
 from powermarket.plans import refresh, star_schema
 from powermarket.plans.gold import rebuild_gold
+from powermarket.plans.serving import Panels
 from powermarket.plans.silver import rebuild_silver
-from powermarket.queries.derived import Derived
+from powermarket.queries.dashboard import DEFAULT_VIEW
+from powermarket.queries.derived import Derived, stored_marts
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
 from powermarket.sources.warehouse import Warehouse
@@ -16,7 +18,7 @@ from powermarket.sources.warehouse import Warehouse
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct parsed prices as the silver table, and read it back."""
-    table = Lake.scratch(spark).prices
+    table = Lake.for_rebuilds(spark).prices
     table.overwrite(Derived(spark, data_dir).prices)
     return table.read()
 
@@ -39,21 +41,21 @@ def generation_mix(
 
 def gold_hourly_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the gold market table: every price with the generation mix at its instant."""
-    table = Lake.scratch(spark).hourly_market
+    table = Lake.for_rebuilds(spark).hourly_market
     table.overwrite(Derived(spark, data_dir).hourly_market)
     return table.read()
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold daily table of price statistics and renewable share; return it by date and country."""
-    table = Lake.scratch(spark).daily_summary
+    table = Lake.for_rebuilds(spark).daily_summary
     table.overwrite(Derived(spark, data_dir).daily_summary)
     return table.read().orderBy("date", "country")
 
 
 def gold_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold, load it into the warehouse, and compare the rows per country on both sides."""
-    data, lake, warehouse = Derived(spark, data_dir), Lake.scratch(spark), Warehouse.scratch(spark)
+    data, lake, warehouse = Derived(spark, data_dir), Lake.for_rebuilds(spark), Warehouse.scratch(spark)
     rebuild_gold(lake, data.prices, data.generation)
     star_schema.load_gold(lake, warehouse)
     return star_schema.reconcile_load(lake, warehouse)
@@ -61,12 +63,17 @@ def gold_export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema over gold, and return its market fact."""
-    return _star_schema(spark, data_dir).table("fct_hourly_market")
+    return stored_marts(spark, data_dir).table("fct_hourly_market")
 
 
 def star_schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, and count the failures of each of its thirteen data tests."""
-    return star_schema.run_data_tests(_star_schema(spark, data_dir))
+    return star_schema.run_data_tests(stored_marts(spark, data_dir))
+
+
+def dashboard_from_marts(spark: SparkSession, data_dir: str, view: dashboard.View = DEFAULT_VIEW) -> DataFrame:
+    """Store the star schema, and serve a whole dashboard view from it: countries, figures, charts and daily table."""
+    return Panels(stored_marts(spark, data_dir), view).items()
 
 
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,24 +99,16 @@ def fct_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job over the landed files and the new responses, and return the daily fact."""
-    inputs, lake, warehouse = Inputs(spark, data_dir), Lake.scratch(spark), Warehouse.scratch(spark)
+    inputs, lake, warehouse = Inputs(spark, data_dir), Lake.for_rebuilds(spark), Warehouse.scratch(spark)
     refresh.full_refresh(lake, warehouse, inputs.production_types, inputs.feed_responses, inputs.bronze_files)
     return warehouse.table("fct_daily_summary")
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every layer from the landed files, and reconcile the stored rows at each hop."""
-    inputs, lake, warehouse = Inputs(spark, data_dir), Lake.scratch(spark), Warehouse.scratch(spark)
+    inputs, lake, warehouse = Inputs(spark, data_dir), Lake.for_rebuilds(spark), Warehouse.scratch(spark)
     feeds = rebuild_silver(lake, inputs.bronze_files, inputs.production_types)
     rebuild_gold(lake, lake.prices.read(), lake.generation.read())
     star_schema.load_gold(lake, warehouse)
     star_schema.build(warehouse)
     return star_schema.reconcile_layers(lake, warehouse, feeds)
-
-
-def _star_schema(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    warehouse.store("hourly_market", Derived(spark, data_dir).hourly_market)
-    warehouse.store("daily_summary", gold.daily_summary(warehouse.table("hourly_market")))
-    star_schema.build(warehouse)
-    return warehouse

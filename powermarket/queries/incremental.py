@@ -3,18 +3,21 @@
 Queries with a ``cutoff`` run their job twice: for what had arrived before it, then for the rest.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from powermarket import codes
 from powermarket.functions import utc
-from powermarket.operators import silver, versions
-from powermarket.plans import bronze, file_load, gold, upsert
+from powermarket.functions.frames import broadcast_if_small
+from powermarket.operators import marts, silver, versions
+from powermarket.plans import backfill, bronze, file_load, gold, refresh, upsert
 from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import lasting_scratch
+from powermarket.sources.warehouse import Warehouse
 
 DEFAULT_CUTOFF = datetime(2024, 4, 1, tzinfo=UTC)
 
@@ -48,16 +51,34 @@ def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: datetime =
 def gold_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Refresh gold for only the country-days that new points touch; return the daily table."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    feeds = inputs.price_points, inputs.generation_points
-    history, updates = zip(*(_split(points, "landed_at", cutoff) for points in feeds), strict=True)
+    for points in _split(silver.both_feeds(inputs.price_points, inputs.generation_points), "landed_at", cutoff):
+        gold.add_points(lake, points, inputs.production_types)
+    return CountryDays.touched_by(lake, lasting_scratch(spark), points).flag(lake.daily_summary.read(), "refreshed")
 
-    def as_silver(prices: DataFrame, generation: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return silver.silver_prices(prices), silver.silver_generation(generation, inputs.production_types)
 
-    gold.rebuild_gold(lake, *as_silver(*history))
-    touched = CountryDays.touched_by(lake, lasting_scratch(spark), *updates)
-    gold.refresh_gold(lake, touched, *as_silver(*map(touched.select, feeds)))
-    return touched.flag(lake.daily_summary.read(), "refreshed")
+def daily_incremental_run(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Run the daily job incrementally up to the tested marts; return what its second run did to the daily fact."""
+    inputs, lake, warehouse = Inputs(spark, data_dir), Lake.scratch(spark), Warehouse.scratch(spark)
+    states = []
+    for responses in _split(inputs.feed_responses, "fetched_at", cutoff):
+        refresh.incremental_run(lake, warehouse, inputs.production_types, responses)
+        states.append(lasting_scratch(spark).keep(warehouse.table("fct_daily_summary")))
+    return marts.daily_changes(*states)
+
+
+def feed_range_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    kind: str = codes.PRICES,
+    first_day: date = date(2023, 4, 1),
+    last_day: date = date(2024, 3, 31),
+) -> DataFrame:
+    """Reprocess one feed over a range of days from its raw files, and report each day's points before and after."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    existing = inputs.price_points if kind == codes.PRICES else inputs.generation_points
+    lake.points(kind).overwrite(existing)
+    files = backfill.backfill(lake, inputs.bronze_files, kind, first_day, last_day)
+    return backfill.backfill_report(files, existing, lake.points(kind).read(), kind)
 
 
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +88,13 @@ def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prices_known_at(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """The prices as they were known at a past moment, and whether each has been revised since."""
-    return versions.known_at(price_revision_history(spark, data_dir), moment)
+    points = Inputs(spark, data_dir).price_points
+    known = versions.price_extents(points).where(F.col("valid_from") <= utc.instant(moment))
+    extents = lasting_scratch(spark).keep(known)
+    # Few prices are ever revised, and only their history has to be worked out.
+    revised = broadcast_if_small(extents.where("is_revised").select(versions.PRICE_KEY))
+    history = versions.price_history(points.join(revised, versions.PRICE_KEY, "left_semi"))
+    return versions.known_at(history, moment).unionByName(versions.only_versions(extents))
 
 
 def _split(rows: DataFrame, arrival: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -43,6 +43,7 @@ FEED_STATUS = _schema(
     last_fetched_at=TIMESTAMP,
     misses_since_ok=LONG,
 )
+FEED_MONTHS = _schema(FEED_STATUS, month=INT)
 
 # Silver
 
@@ -57,7 +58,7 @@ GENERATION = _schema(
 )
 CURRENT_PRICES = _schema(PRICES, landed_at=TIMESTAMP, inserted_by=LONG, changed_by=LONG)
 CURRENT_GENERATION = _schema(GENERATION, landed_at=TIMESTAMP, inserted_by=LONG, changed_by=LONG)
-PARSE_ERRORS = _schema(path=STRING, kind=STRING, doc_index=INT, reason=STRING, message=STRING)
+PARSE_ERRORS = _schema(path=STRING, kind=STRING, doc_index=INT, reason=STRING, message=STRING, dt=DATE)
 FILE_POINTS = _schema(
     path=STRING, kind=STRING, country=STRING, datetime_utc=TIMESTAMP, psr_type=STRING, point_value=DOUBLE
 )
@@ -74,6 +75,16 @@ FILE_LEDGER = _schema(
     days=T.ArrayType(DATE),
     old_days=T.ArrayType(DATE),
 )
+DRIFT = _schema(
+    kind=STRING,
+    country=STRING,
+    datetime_utc=TIMESTAMP,
+    psr_type=STRING,
+    status=STRING,
+    point_value=DOUBLE,
+    in_stored=BOOLEAN,
+    in_rebuilt=BOOLEAN,
+)
 
 # Gold
 
@@ -99,3 +110,10 @@ PRICE_WINDOWS = _schema(
     min_price_eur_mwh=DOUBLE,
     max_price_eur_mwh=DOUBLE,
 )
+
+# Warehouse
+
+FCT_HOURLY_MARKET = _schema(
+    _schema(country=STRING, date_day=DATE, datetime_utc=TIMESTAMP, hour_of_day=INT), HOURLY_MARKET[2:]
+)
+FCT_DAILY_SUMMARY = _schema(_schema(country=STRING, date_day=DATE), DAILY_SUMMARY[2:])

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +12,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
 
 
-def any_of(patterns: Iterable[str]) -> str:
-    """A pattern that matches what any of ``patterns`` does."""
-    return "{" + ",".join(patterns) + "}"
+def from_uri(uri: str) -> str:
+    """The path behind a URI, the form in which a scan names its files."""
+    return unquote(uri)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,7 +32,10 @@ def qualify(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match a glob pattern; none if the folder does not exist."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(entry.getPath().toString() for entry in system.globStatus(location) or [])
+    if not (found := spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))):
+        return []
+    # Joined on the other side, since a call for each of thousands of folders would take seconds.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(found).mkString("\0").split("\0"))
 
 
 def touch(spark: SparkSession, path: str) -> None:

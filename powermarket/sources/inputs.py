@@ -92,15 +92,3 @@ def standard_production_types(spark: SparkSession) -> DataFrame:
     names = codes.PRODUCTION_TYPE_NAMES
     columns = [list(names), list(names.values()), [code in codes.RENEWABLE_TYPES for code in names]]
     return spark.createDataFrame(pa.table(columns, names=schemas.PRODUCTION_TYPES.names))
-
-
-def spread(payloads: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal the files of a small scan evenly over all cores.
-
-    Payloads compress well and are costly to parse, so a few splits, sized by stored bytes, leave most
-    cores idle. With at least two splits per core they are returned as they are and never shuffled.
-    If ``payloads`` is the result of a join, name the ``scan`` it reads, since counting would run the join.
-    """
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    n_splits = (payloads if scan is None else scan).rdd.getNumPartitions()
-    return payloads if n_splits >= 2 * cores else payloads.repartition(cores, "path")

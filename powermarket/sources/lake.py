@@ -1,12 +1,12 @@
 """The lake: where each stored table lives and how it is partitioned."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from powermarket import schemas
+from powermarket import codes, schemas
 from powermarket.session import tune
 from powermarket.sources.scratch import lasting_scratch
 from powermarket.sources.table import FILE_FORMATS, PERIODS, Table
@@ -16,9 +16,9 @@ from powermarket.sources.table import FILE_FORMATS, PERIODS, Table
 class Lake:
     """The locations of the four layers.
 
-    Time series are partitioned by country and then by UTC ``period``: "year", "month" or "day".
-    A partition is the unit that incremental jobs rewrite, so choose the period at which it holds
-    from some megabytes to a few gigabytes. It is fixed once the tables are written.
+    Time series are partitioned by UTC ``period`` ("year", "month" or "day") and by country. A partition
+    is the unit that incremental jobs read and rewrite, so with days they cost what has changed. A lake that
+    is only ever rebuilt whole gets fewer, larger files from years. The period is fixed once tables are written.
     """
 
     spark: SparkSession
@@ -26,7 +26,7 @@ class Lake:
     silver: str
     gold: str
     export: str
-    period: str = "year"
+    period: str = "day"
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:
@@ -46,21 +46,41 @@ class Lake:
         """A new, empty lake that lasts as long as the Spark application."""
         return cls.under(spark, lasting_scratch(spark).folder, **options)
 
+    @classmethod
+    def for_rebuilds(cls, spark: SparkSession) -> Self:
+        """A :meth:`scratch` lake for jobs that write their tables whole and never update a part of them."""
+        return cls.scratch(spark, period="year")
+
     @property
     def files(self) -> Table:
-        """The bronze store: every raw payload under its path, packed into large files."""
-        return self._table(f"{self.bronze}/files", schemas.BRONZE_STORE, "kind", "dt", self.period)
+        """The bronze store: every raw payload under its path. Landing always updates it, so it goes by days."""
+        return replace(self._table(f"{self.bronze}/files", schemas.BRONZE_STORE, "kind", "dt", "day"), unique_by="path")
 
     @property
     def fetch_log(self) -> Table:
         """Every fetch once, without its payload."""
-        return self._table(f"{self.bronze}/fetch_log", schemas.FETCH_LOG, "kind", "dt", self.period)
+        return self._table(f"{self.bronze}/fetch_log", schemas.FETCH_LOG, "kind", "fetched_at", "month")
+
+    @property
+    def feed_months(self) -> Table:
+        """The status of each feed and country over the fetches of each month alone."""
+        return self._table(f"{self.bronze}/feed_months", schemas.FEED_MONTHS, "kind")
 
     @property
     def feed_status(self) -> Table:
         """How fresh each feed and country is."""
         return self._table(f"{self.bronze}/feed_status", schemas.FEED_STATUS, "kind")
 
+    def points(self, kind: str) -> Table:
+        """The parsed points of a feed before deduplication, by the day folder and country of their file."""
+        schema = schemas.PRICE_POINTS if kind == codes.PRICES else schemas.GENERATION_POINTS
+        return self._table(f"{self.silver}/{kind}_points", schema, "country", "dt", "day")
+
+    @property
+    def drift(self) -> Table:
+        """The values of every key on which stored points and a rebuild from bronze disagree."""
+        return self._table(f"{self.silver}/drift", schemas.DRIFT, "kind", "datetime_utc")
+
     @property
     def prices(self) -> Table:
         """Every distinct price; a revision stands beside the original."""
@@ -84,7 +104,7 @@ class Lake:
     @property
     def parse_errors(self) -> Table:
         """The files that hold a bad document."""
-        return self._table(f"{self.silver}/parse_errors", schemas.PARSE_ERRORS, "kind")
+        return self._table(f"{self.silver}/parse_errors", schemas.PARSE_ERRORS, "kind", "dt", self._summary_period)
 
     @property
     def file_points(self) -> Table:
@@ -104,7 +124,7 @@ class Lake:
     @property
     def daily_summary(self) -> Table:
         """Price statistics and renewable share per country and day."""
-        return self._table(f"{self.gold}/daily_summary", schemas.DAILY_SUMMARY, "country", "date")
+        return self._table(f"{self.gold}/daily_summary", schemas.DAILY_SUMMARY, "country", "date", self._summary_period)
 
     @property
     def current_market(self) -> Table:
@@ -114,13 +134,19 @@ class Lake:
     @property
     def price_windows(self) -> Table:
         """Price statistics over sliding windows."""
-        return self._table(f"{self.gold}/price_windows", schemas.PRICE_WINDOWS, "country", "window_start")
+        layout = "country", "window_start", self._summary_period
+        return self._table(f"{self.gold}/price_windows", schemas.PRICE_WINDOWS, *layout)
 
     @property
     def output_sketches(self) -> Table:
         """A compact, mergeable summary of the quantities of each country, production type and year."""
         return self._table(f"{self.gold}/output_sketches", schemas.OUTPUT_SKETCHES, "country")
 
+    @property
+    def _summary_period(self) -> str:
+        """The period of tables with a few rows a day at most, for which a day would be too small a partition."""
+        return "month" if self.period == "day" else self.period
+
     def _series(self, path: str, schema: StructType) -> Table:
         return self._table(path, schema, "country", "datetime_utc", self.period)
 

@@ -4,15 +4,13 @@ All reading and writing is done by Spark's own file source. This module only add
 in order to be run again after a stop at any point.
 """
 
+import json
 import logging
 import secrets
-from collections import defaultdict
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
@@ -28,9 +26,6 @@ FILE_FORMATS = ("parquet", "orc")
 PERIODS = ("year", "month", "day")
 _UNDATED = 0
 
-# The name that Spark gives the folder of the empty string.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-
 # Readers skip names that start with an underscore.
 _STAGING_FOLDER = "_staging"
 _STAGED = "_STAGED"
@@ -39,46 +34,76 @@ _PUBLISHED = "_PUBLISHED"
 Change = Callable[[DataFrame], DataFrame]
 
 
-class Partition(NamedTuple):
-    """The values that name a partition, such as ("NL", 202403)."""
+def period_number(day: Column, period: str) -> Column:
+    """The number of the folder that holds a date; 0 for null."""
+    number = F.year(day)
+    for finer in (F.month, F.dayofmonth)[: PERIODS.index(period)]:
+        number = number * 100 + finer(day)
+    return F.coalesce(number, F.lit(_UNDATED))
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """Some partitions of a table: for each period, a mask like "0110" over the ``names`` of the other level.
+
+    Years of days in hundreds of countries would make millions of entries as a list, but only one per day so.
+    """
+
+    names: tuple[str, ...]
+    masks: dict[int, str]
+
+    def __bool__(self) -> bool:
+        return bool(self.masks)
 
-    name: str
-    period: int | None = None
+    def hold(self, period: Column, name: Column) -> Column:
+        """Whether a period and name are among these. On partition columns, Spark skips all other folders."""
+        masks = F.from_json(F.lit(json.dumps(self.masks)), "map<string, string>")
+        place = F.array_position(_array_of(self.names), name).cast("int")
+        return (place > 0) & F.substring(masks[period.cast("string")], place, 1).eqNullSafe("1")
 
 
 @dataclass(frozen=True)
 class Table:
     """A table with a fixed schema and one writer at a time.
 
-    It is partitioned by the text column ``partition_by``, which must not hold nulls, and below that
-    by the UTC ``period`` of ``time_column`` if both are given. Files are sorted by ``time_column``.
+    It is partitioned by the UTC ``period`` of ``time_column``, and below that by the text column
+    ``partition_by``, which must not hold nulls; one of the two may be None. Files are sorted by
+    ``time_column``. Of rows that are written together and agree in ``unique_by``, any one is kept.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: str
+    partition_by: str | None
     time_column: str | None = None
     period: str | None = None
     file_format: str = "parquet"
+    unique_by: str | None = None
+
+    @property
+    def period_column(self) -> str | None:
+        """The name of the partition column that numbers the periods. It is no part of the schema."""
+        return self.period and f"utc_{self.period}"
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written has none.
 
-        Only the wanted partitions are listed, so a small read stays cheap however long the history is.
+        Only the wanted periods are listed, so a small read stays cheap however long the history is.
         """
-        if partitions is None:
-            return self._scan([self.path] if self._top_folders() else [])
-        return self._scan(self._folders(partitions))
+        return self._scan(partitions).select(self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in: one entry per folder, never the rows themselves."""
-        folders = self._with_period(rows).select(self._partition_columns).distinct()
-        return {Partition(*values) for values in folders.collect()}
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that ``rows`` belong in. Only their names and one mask per period are collected."""
+        period, name = self._partition_key
+        keys = self._with_period(rows).select(period.alias("period"), name.alias("name"))
+        names = tuple(sorted(keys.agg(F.collect_set("name")).first()[0]))
+        flags = F.transform(_array_of(names), lambda each: F.when(F.array_contains("found", each), "1").otherwise("0"))
+        by_period = keys.groupBy("period").agg(F.collect_set("name").alias("found"))
+        return Partitions(names, dict(by_period.select("period", F.array_join(flags, "")).collect()) if names else {})
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
@@ -93,18 +118,22 @@ class Table:
         """Add rows in new files."""
         self._writer(self._arrange(rows)).mode("append").save(self.path)
 
-    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make ``rows`` the content of some partitions, and leave all others as they are.
+    def replace(self, partitions: Partitions | None, rows: DataFrame) -> None:
+        """Make ``rows`` the content of their partitions, empty the rest of ``partitions``, and leave all others.
 
-        A stop can leave those partitions incomplete, so this is for rows that a rerun can derive
-        again from other tables. Use :meth:`rewrite` for rows that derive from this table.
+        Each row is written once, and the new folders are then moved into place. A stop can leave those
+        partitions incomplete, so this is for rows that a rerun can derive again from other tables.
+        Use :meth:`rewrite` for rows that derive from this table.
         """
-        written = Observation()
-        writer = self._writer(self._arrange(rows).observe(written, self._partitions_seen))
+        had_rows = bool(partitions and self._folders(partitions))
+        # Spark puts this name into each file's, which tells the files of this write from older ones.
+        name = f"part-{secrets.token_hex(6)}"
+        writer = self._writer(self._arrange(rows)).option("mapreduce.output.basename", name)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        self._empty(set(partitions) - _observed_partitions(written))
+        if had_rows:
+            self._empty(self._scan(partitions).where(~F.col("file").contains(name)))
 
-    def rewrite(self, partitions: Collection[Partition], change: Change) -> None:
+    def rewrite(self, partitions: Partitions, change: Change) -> None:
         """Replace some partitions by ``change`` of their stored rows, without risking any of them.
 
         Spark swaps partition folders one by one, and a stop in between would lose rows for good.
@@ -112,9 +141,9 @@ class Table:
         staged but not published. ``change`` must be idempotent.
         """
         self.recover()
-        if folders := self._folders(partitions):
+        if self._folders(partitions):
             staging = filesystem.OwnFolder(self.spark, f"{self.path}/{_STAGING_FOLDER}", "rewrite")
-            self._stage(staging.path, partitions, change(self._scan(folders)))
+            self._stage(staging.path, partitions, change(self.read(partitions)))
             self._publish(staging.path, partitions)
             staging.remove()
         elif partitions:
@@ -137,39 +166,41 @@ class Table:
             is_staged = filesystem.exists(self.spark, f"{folder}/{_STAGED}")
             if is_staged and not filesystem.exists(self.spark, f"{folder}/{_PUBLISHED}"):
                 log.warning("finishing the interrupted rewrite in %s", folder)
-                self._publish(folder, ())
+                self._publish(folder, None)
+
+    def fragmented(self, max_small_files: int, small_bytes: int = 32 << 20) -> DataFrame:
+        """One row for :meth:`partitions_of` from each partition in which appends left too many small files."""
+        small = self._scan(None).where(F.col("file_bytes") < small_bytes).groupBy(self._partition_columns)
+        time = [F.min(self.time_column).alias(self.time_column)] if self.period else []
+        return small.agg(F.count_distinct("file").alias("n_files"), *time).where(F.col("n_files") > max_small_files)
 
     # Reading
 
-    def _top_folders(self) -> list[str]:
-        """The folder of each stored value of ``partition_by``."""
-        folders = filesystem.matching(self.spark, self.path, f"{self.partition_by}=*")
-        other_periods = filesystem.any_of(f"utc_{period}=*" for period in PERIODS if period != self.period)
-        if folders and (strays := filesystem.matching(self.spark, folders[0], other_periods)):
-            raise ValueError(f"the table is not partitioned by {self.period}: it holds {strays[0]}")
-        return folders
-
-    def _folders(self, partitions: Collection[Partition]) -> list[str]:
-        """The folders of those of ``partitions`` that are stored."""
-        subfolders = defaultdict(list)
-        for name, period in partitions:
-            subfolders[name or _EMPTY_NAME].append(f"utc_{self.period}={period}")
-
-        found = []
-        for top in self._top_folders():
-            if wanted := subfolders.get(unquote(top.rpartition("=")[2])):
-                found += filesystem.matching(self.spark, top, filesystem.any_of(wanted)) if self.period else [top]
-        return found
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._no_rows()
-        periods = [StructField(name, IntegerType()) for name in self._partition_columns[1:]]
+    def _folders(self, partitions: Partitions | None) -> list[str]:
+        """The stored top folders that can hold ``partitions``."""
+        top = self._partition_columns[0]
+        folders = filesystem.matching(self.spark, self.path, "*=*")
+        if stray := next((folder for folder in folders if not folder.rpartition("/")[2].startswith(f"{top}=")), None):
+            raise ValueError(f"the table is not partitioned by {top}: it holds {stray}")
+        if partitions is None:
+            return folders
+        periods = (int(folder.rpartition("=")[2]) if self.period else _UNDATED for folder in folders)
+        return [folder for folder, period in zip(folders, periods, strict=True) if period in partitions.masks]
+
+    def _scan(self, partitions: Partitions | None) -> DataFrame:
+        """The stored rows with their partition columns, their ``file`` and its size in ``file_bytes``."""
+        if not (folders := self._folders(partitions)):
+            return self._with_period(self._no_rows()).withColumns({"file": F.lit(""), "file_bytes": F.lit(0)})
+        periods = [StructField(self.period_column, IntegerType())] if self.period else []
         reader = self.spark.read.format(self.file_format).schema(StructType([*self.schema, *periods]))
-        rows = reader.option("basePath", self.path).load([filesystem.escape_glob(folder) for folder in folders])
-        # Spark reads the folder of the empty string back as null.
-        name = F.col(self.partition_by)
-        return rows.withColumn(self.partition_by, F.when(name.isNull(), "").otherwise(name)).select(self.schema.names)
+        wanted = [self.path] if partitions is None else folders
+        rows = reader.option("basePath", self.path).load([filesystem.escape_glob(folder) for folder in wanted])
+        rows = rows.withColumns({"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")})
+        if self.partition_by:
+            # Spark reads the folder of the empty string back as null.
+            name = F.col(self.partition_by)
+            rows = rows.withColumn(self.partition_by, F.when(name.isNull(), "").otherwise(name))
+        return rows if partitions is None else rows.where(partitions.hold(*self._partition_key))
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -179,31 +210,32 @@ class Table:
 
     @property
     def _partition_columns(self) -> list[str]:
-        return [self.partition_by, f"utc_{self.period}"] if self.period else [self.partition_by]
+        return [column for column in (self.period_column, self.partition_by) if column]
 
     @property
-    def _partitions_seen(self) -> Column:
-        return F.collect_set(F.struct(*self._partition_columns)).alias("partitions")
-
-    def _stage(self, staging_folder: str, partitions: Collection[Partition], rows: DataFrame) -> None:
-        staged = Observation()
-        observed = self._with_period(self._conform(rows)).observe(staged, self._partitions_seen)
+    def _partition_key(self) -> tuple[Column, Column]:
+        """A row's period and name, with a constant for a level that the table does not have."""
+        period = F.col(self.period_column) if self.period else F.lit(_UNDATED)
+        return period, F.col(self.partition_by) if self.partition_by else F.lit("")
+
+    def _stage(self, staging_folder: str, partitions: Partitions, rows: DataFrame) -> None:
+        staged, is_unread = Observation(), ~partitions.hold(*self._partition_key)
+        observed = self._with_period(self._conform(rows)).observe(staged, F.count_if(is_unread).alias("n_unread"))
         observed.write.parquet(f"{staging_folder}/rows")
-        if unread := _observed_partitions(staged) - set(partitions):
-            raise ValueError(f"the change would overwrite partitions that it did not read: {sorted(unread)}")
+        if n_unread := staged.get["n_unread"]:
+            raise ValueError(f"the change puts {n_unread} rows into partitions that it did not read")
         filesystem.touch(self.spark, f"{staging_folder}/{_STAGED}")
 
-    def _publish(self, staging_folder: str, partitions: Collection[Partition]) -> None:
+    def _publish(self, staging_folder: str, partitions: Partitions | None) -> None:
         staged = filesystem.escape_glob(f"{staging_folder}/rows")
         self.replace(partitions, self.spark.read.schema(self.schema).parquet(staged))
         filesystem.touch(self.spark, f"{staging_folder}/{_PUBLISHED}")
 
-    def _empty(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
-        if partitions and (stored := self._folders(partitions)):
-            writer = self._no_rows().drop(self.partition_by).write.format(self.file_format).mode("overwrite")
-            for folder in self._folders(self.partitions_of(self._scan(stored))):
-                writer.save(folder)
+    def _empty(self, left_over: DataFrame) -> None:
+        """Overwrite the partitions of scanned rows with no rows, which a dynamic overwrite cannot express."""
+        writer = self._no_rows().drop(*self._partition_columns).write.format(self.file_format).mode("overwrite")
+        for (folder,) in left_over.select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect():
+            writer.save(filesystem.from_uri(folder))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
@@ -213,14 +245,15 @@ class Table:
             return rows
         holds_dates = isinstance(self.schema[self.time_column].dataType, DateType)
         day = F.col(self.time_column) if holds_dates else utc.date(self.time_column)
-        number = F.year(day)
-        for finer in (F.month, F.dayofmonth)[: PERIODS.index(self.period)]:
-            number = number * 100 + finer(day)
-        return rows.withColumn(f"utc_{self.period}", F.coalesce(number, F.lit(_UNDATED)))
+        return rows.withColumn(self.period_column, period_number(day, self.period))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows. Rebalancing splits large partitions and merges small ones."""
-        return self._with_period(self._conform(rows)).hint("rebalance", *self._partition_columns)
+        """Gather each partition's rows in one shuffle. Rebalancing splits large partitions and merges small ones."""
+        rows, columns = self._with_period(self._conform(rows)), self._partition_columns
+        if not self.unique_by:
+            return rows.hint("rebalance", *columns)
+        turn = F.row_number().over(Window.partitionBy(*columns, self.unique_by).orderBy(self.time_column))
+        return rows.repartition(*columns).withColumn("turn", turn).where("turn = 1").drop("turn")
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
         order = self._partition_columns + ([self.time_column] if self.time_column else [])
@@ -230,5 +263,5 @@ class Table:
         return writer.options(**own_attempt).partitionBy(self._partition_columns)
 
 
-def _observed_partitions(observation: Observation) -> set[Partition]:
-    return {Partition(*values) for values in observation.get["partitions"]}
+def _array_of(names: tuple[str, ...]) -> Column:
+    return F.from_json(F.lit(json.dumps(names)), "array<string>")

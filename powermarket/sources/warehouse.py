@@ -6,20 +6,36 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from powermarket import schemas
 from powermarket.session import tune
-from powermarket.sources.filesystem import qualify
+from powermarket.sources.filesystem import exists, qualify
 from powermarket.sources.scratch import lasting_scratch
+from powermarket.sources.table import Change, Table, period_number
+
+# The tables that grow with history, each with its schema and the column that dates its rows.
+DATED_TABLES = {
+    "hourly_market": (schemas.HOURLY_MARKET, "datetime_utc"),
+    "daily_summary": (schemas.DAILY_SUMMARY, "date"),
+    "fct_hourly_market": (schemas.FCT_HOURLY_MARKET, "datetime_utc"),
+    "fct_daily_summary": (schemas.FCT_DAILY_SUMMARY, "date_day"),
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The catalog database ``database``, whose tables are stored as Parquet below ``location``."""
+    """The catalog database ``database``, whose tables are stored as Parquet below ``location``.
+
+    Tables that grow with history are partitioned by UTC ``period``, so that a view of recent days
+    and a daily update open only the periods they need.
+    """
 
     spark: SparkSession
     location: str
     database: str = "powermarket"
+    period: str = "month"
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.database):
@@ -35,14 +51,38 @@ class Warehouse:
         """
         return cls(spark, lasting_scratch(spark).folder, f"powermarket_scratch_{uuid.uuid4().hex[:12]}")
 
-    def table(self, name: str) -> DataFrame:
-        """A table or view by name."""
-        return self.spark.table(self._registered(name))
+    def table(self, name: str, first_day: Column | None = None) -> DataFrame:
+        """A table or view by name. Of a dated table, ``first_day`` skips the periods before that date's."""
+        rows = self.spark.table(self._registered(name))
+        if name not in DATED_TABLES:
+            return rows
+        period = self.dated(name).period_column
+        if first_day is not None:
+            rows = rows.where(F.col(period) >= period_number(first_day, self.period))
+        return rows.drop(period)
+
+    def has(self, name: str) -> bool:
+        """Whether a table of that name was stored to the end."""
+        return exists(self.spark, f"{self._path(name)}/_SUCCESS")
+
+    def dated(self, name: str) -> Table:
+        """The partitioned folder behind one of the ``DATED_TABLES``."""
+        schema, time_column = DATED_TABLES[name]
+        return Table(self.spark, self._path(name), schema, None, time_column, self.period)
 
     def store(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as a table, in place of any earlier one of that name."""
-        writer = rows.write.format("parquet").option("path", self._path(name))
-        writer.mode("overwrite").saveAsTable(f"{self.database}.{name}")
+        if name in DATED_TABLES:
+            self.dated(name).overwrite(rows)
+            self._register_partitions(name)
+        else:
+            writer = rows.write.format("parquet").option("path", self._path(name))
+            writer.mode("overwrite").saveAsTable(f"{self.database}.{name}")
+
+    def rewrite_around(self, name: str, rows: DataFrame, change: Change) -> None:
+        """Replace the periods of a dated table that ``rows`` belong in by ``change`` of their stored rows."""
+        self.dated(name).rewrite_around(rows, change)
+        self._register_partitions(name)
 
     def define_view(self, name: str, source: str, select_list: Sequence[str]) -> None:
         """Define a view that selects SQL expressions from the table ``source``."""
@@ -54,9 +94,22 @@ class Warehouse:
     def _registered(self, name: str) -> str:
         """A table's full name. Without a metastore each session starts afresh, so it is registered again."""
         full_name = f"{self.database}.{name}"
-        if not self.spark.catalog.tableExists(full_name):
+        if self.spark.catalog.tableExists(full_name):
+            return full_name
+        if name in DATED_TABLES and self.dated(name).exists():
+            self._register_partitions(name)
+        else:
             self.spark.catalog.createTable(full_name, self._path(name), "parquet")
         return full_name
 
+    def _register_partitions(self, name: str) -> None:
+        table, full_name = self.dated(name), f"{self.database}.{name}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({table.period_column} INT) LOCATION :path",
+            args={"path": table.path},
+        )
+        self.spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
+
     def _path(self, name: str) -> str:
         return qualify(self.spark, f"{self.location}/{name}")

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from powermarket import schemas
-from powermarket.functions.frames import unseen
+from powermarket.functions import utc
 from powermarket.operators import monitoring, parsing, silver
 from powermarket.plans.concurrency import together
 from powermarket.plans.country_days import CountryDays
 from powermarket.plans.gold import add_points
 from powermarket.plans.silver import append_generation, record_errors
-from powermarket.sources.inputs import spread
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import temporary_scratch
+from powermarket.sources.table import period_number
 from powermarket.streaming import runner
 
 
@@ -27,7 +27,7 @@ def files_to_gold(
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         with temporary_scratch(lake.spark) as scratch:
-            parsed = scratch.keep(parsing.parse_files(spread(batch)))
+            parsed = scratch.keep(parsing.parse_files(batch))
             together(
                 lake.spark,
                 lambda: add_points(lake, parsing.points(parsed), production_types),
@@ -53,16 +53,18 @@ def feed_status(responses: DataFrame, lake: Lake, checkpoint: str, every: str |
     """Keep the status of every feed and country up to date, in whatever order fetches arrive.
 
     A late success can fall between fetches that were already counted as misses, so a running total
-    would not do. Each fetch is logged once, without its payload, and the status is derived from the log.
+    would not do. Each fetch is logged once, without its payload. A batch reads only the months of the
+    log that it adds to, and sums each of them up anew; the status is merged from those monthly rows.
     """
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        logged = lake.fetch_log.read(lake.fetch_log.partitions_of(batch))
-        lake.fetch_log.append(unseen(batch, logged, schemas.FETCH_LOG.names))
         with temporary_scratch(lake.spark) as scratch:
-            touched = batch.select(monitoring.FEED).distinct()
-            history = lake.fetch_log.read().join(touched, monitoring.FEED, "left_semi")
-            lake.feed_status.upsert(scratch.keep(monitoring.feed_status(history)), monitoring.FEED)
+            fetches = scratch.keep(batch.distinct())
+            months = lake.fetch_log.partitions_of(fetches)
+            lake.fetch_log.rewrite(months, lambda logged: logged.unionByName(fetches).distinct())
+            logged = lake.fetch_log.read(months).withColumn("month", period_number(utc.date("fetched_at"), "month"))
+            lake.feed_months.upsert(scratch.keep(monitoring.feed_status(logged, "month")), [*monitoring.FEED, "month"])
+            lake.feed_status.replace(None, monitoring.merged_status(lake.feed_months.read(), "month"))
 
     # Selecting on the stream keeps the payloads out of the scan.
     return runner.start(responses.select(schemas.FETCH_LOG.names), apply_batch, checkpoint, every)

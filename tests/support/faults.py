@@ -32,3 +32,8 @@ def stopped_at(method: str, table: Table) -> Iterator[None]:
 def stored_files(folder: str | Path) -> dict[Path, int]:
     """Every data file below a folder, with the time it was written."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
+def spoil(file: Path) -> None:
+    """Corrupt a data file on purpose, so that any job which opens it fails."""
+    file.write_bytes(b"spoilt for the test")

@@ -1,9 +1,11 @@
 """The command line."""
 
 import json
+from datetime import date
 
 import pytest
 
+from powermarket import schemas
 from powermarket.cli import main
 from powermarket.queries.derived import Derived
 from powermarket.queries.registry import all_queries
@@ -36,6 +38,17 @@ def test_refresh_then_dashboard(folders, tmp_path, capsys):
     assert "Volatility" in shown and "14.14" in shown and "36.06" not in shown
 
 
+def test_dashboard_prints_every_row_of_a_long_daily_table(spark, tmp_path, capsys):
+    marts = Warehouse(spark, str(tmp_path), "long_table")
+    days = [date(2024, 1, day) for day in range(1, 31)]
+    rows = [(f"C{number}", day, *[1.0] * 5) for number in range(5) for day in days]
+    marts.store("fct_daily_summary", frame(spark, rows, schemas.FCT_DAILY_SUMMARY))
+    view = ["--panels", "daily", "--days", "30", "--now", "2024-01-30T12:00"]
+    assert main(["dashboard", "--warehouse", str(tmp_path), "--database", "long_table", *view]) == 0
+    _, *lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == len(rows) and lines[-1] == "C4,2024-01-30,1.0,1.0,1.0,1.0,1.0"
+
+
 def test_the_stages_one_by_one_lead_from_fetch_to_tested_marts(spark, tmp_path, capsys):
     data, lake = ["--data", str(tmp_path / "data")], ["--lake", str(tmp_path / "lake")]
     warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--database", "stage_by_stage"]
@@ -79,6 +92,12 @@ def test_incremental_commands_build_gold(spark, folders, tmp_path, command):
     assert_same_rows(Lake.under(spark, str(tmp_path / "lake")).daily_summary.read(), golden.DAILY_SUMMARY)
 
 
+def test_backfill_stores_the_points_of_its_range(spark, folders, tmp_path):
+    assert main(["backfill", "generation", *folders, "--first-day", "2024-01-07", "--last-day", "2024-01-31"]) == 0
+    points = Lake.under(spark, str(tmp_path / "lake")).points("generation").read()
+    assert_same_rows(points.select("country", "psr_type", "quantity_mw"), [("CH", "B12", 0.0), ("CH", "B14", 200.0)])
+
+
 def test_query_stores_its_result(spark, sample_dir, tmp_path):
     assert main(["query", "dim_country", "--data", sample_dir, "--output", str(tmp_path / "out")]) == 0
     assert ("NL", "Netherlands") in spark.read.parquet(str(tmp_path / "out")).collect()

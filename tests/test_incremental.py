@@ -32,14 +32,14 @@ def price_file(*points: tuple) -> bytes:
 
 
 def test_landing_keeps_the_latest_fetch_of_each_path_in_any_order(lake):
-    land(lake, response(5, b"first"), response(6, b"PK archive"), response(7, b"other", date(2024, 3, 6)))
-    other_month = stored_files(f"{lake.files.path}/kind=prices/utc_month=202403")
+    land(lake, response(5, b"first"), response(6, b"PK archive"), response(7, b"other", date(2024, 1, 7)))
+    other_day = stored_files(f"{lake.files.path}/utc_day=20240107")
     land(lake, response(8, b"\xff same second"), response(9, b"failed", outcome="failed"), response(10, None))
     land(lake, response(11, b"older", when=EARLY), response(5, b"first"))
 
     expected = [(8, "xml", b"\xff same second"), (6, "zip", b"PK archive"), (7, "xml", b"other")]
     assert_same_rows(lake.files.read().select("fetch_id", "ext", "content"), expected)
-    assert other_month and other_month.items() <= stored_files(lake.files.path).items()
+    assert other_day and other_day.items() <= stored_files(lake.files.path).items()
 
 
 def test_landing_rewrites_nothing_for_new_paths_repeats_or_stale_fetches(lake):
@@ -69,7 +69,7 @@ def test_merge_survives_a_stop_and_a_repeat(spark, lake):
 
     history = [(country, JANUARY, 10.0, MIDDLE) for country in ("AT", "BE", "CH", "DE", "NL")]
     upsert.upsert_prices(lake, points(*history, ("NL", MARCH, 10.0, MIDDLE)), merge_no=1)
-    untouched = stored_files(f"{lake.current_prices.path}/country=NL/utc_month=202403")
+    untouched = stored_files(f"{lake.current_prices.path}/utc_month=202403/country=NL")
     updates = points(
         ("AT", JANUARY, 99.0, EARLY),
         ("BE", JANUARY, 10.0, MIDDLE),

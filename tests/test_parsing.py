@@ -1,12 +1,14 @@
 """Parsing, case by case. All documents are made up, and many are damaged on purpose."""
 
 import zipfile
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from powermarket import schemas
 from powermarket.functions import archives
-from powermarket.operators import parsing, recovery
+from powermarket.operators import layout, parsing, recovery
 from tests.support import documents as d
 from tests.support.compare import assert_same_rows, rows_in_order
 from tests.support.tables import at, frame
@@ -21,6 +23,12 @@ def prices(points: dict, **timing) -> bytes:
     return d.document(d.price_series(points, **timing))
 
 
+def wrapped(content: bytes, name: str) -> bytes:
+    """A document whose first element of that name lies inside two more."""
+    opened = content.decode().replace(f"<{name}>", f"<Body note='>'>text<Part><{name}>", 1)
+    return opened.replace(f"</{name}>", f"</{name}></Part><Other/></Body>", 1).encode()
+
+
 def with_bad_checksum(good: bytes, bad: bytes) -> bytes:
     packed = d.archive(good, bad, good, method=zipfile.ZIP_STORED)
     return packed.replace(bad, bad.replace(b"2024", b"2025"))
@@ -58,6 +66,27 @@ READABLE = {
     "start that is a date": (prices({1: 80}, start="2024-01-06"), GOOD_POINT),
     "empty start": (prices({1: 80, 2_000_000_000: 9}, start=""), [(None, 80.0), (None, 9.0)]),
     "unknown resolution goes unchecked": (prices({"first": "n/e"}, resolution="PT1H"), []),
+    "huge positions without a value": (prices({1: 80, 3_000_000_000: None, 10**400: None}), GOOD_POINT),
+    "far position without a value": (prices({1: 80, 99_999_999: None}, resolution="P1D"), GOOD_POINT),
+    "start at the end of a day": (prices({1: 80}, start="2024-01-05T24:00Z"), GOOD_POINT),
+    "start as a week date": (prices({1: 80}, start="2024-W01-6T00:00Z"), GOOD_POINT),
+    "start in a week that began the year before": (prices({1: 8}, start="2020W011"), [(at("2019-12-30T00"), 8.0)]),
+    "start as an ordinal date": (prices({1: 80}, start="2024-006T01:00+01"), GOOD_POINT),
+    "declared entity": (
+        GOOD.replace(b"<Document", b'<!DOCTYPE Document [<!ENTITY p "80">]><Document').replace(b">80<", b">&p;<"),
+        GOOD_POINT,
+    ),
+    "prefix in another alphabet": (
+        GOOD.replace(b"xmlns=", "xmlns:é=".encode()).replace(b"TimeSeries>", "é:TimeSeries>".encode()),
+        GOOD_POINT,
+    ),
+    **{
+        f"wrapped {name}": (wrapped(GOOD, name), GOOD_POINT)
+        for name in ("TimeSeries", "Period", "Point", "position", "price.amount", "start", "resolution")
+    },
+    "one point of two wrapped": (wrapped(prices({1: 80, "01": 80}), "Point"), GOOD_POINT * 2),
+    "series as the root": (d.price_series({1: 80}).encode(), GOOD_POINT),
+    "series inside a comment": (GOOD.replace(b"<Period>", b"<!-- <TimeSeries><Point/> --><Period>"), GOOD_POINT),
     "archive named xml": (d.archive(GOOD, b"", GOOD), GOOD_POINT * 2),
     "archive without members": (d.archive(), []),
 }
@@ -77,6 +106,13 @@ DAMAGED = {
     "text after a root that closes itself": (b"<Document/>x</Document>", 0, "xml"),
     "crossed tags": (GOOD.replace(b"<Period>", b"<a><b></a></b><Period>"), 0, "xml"),
     "external entity": (b'<!DOCTYPE D [<!ENTITY e SYSTEM "file:///nowhere">]><D>&e;</D>', 0, "xml"),
+    "double hyphen in a comment after the root": (GOOD + b"<!-- a -- b -->", 0, "xml"),
+    "text after a root with declarations": (b"<!DOCTYPE D [<!ELEMENT D ANY>]><D/>x", 0, "xml"),
+    "wrapped point with a bad value": (wrapped(prices({1: "n/e"}), "Point"), 0, "field"),
+    **{
+        f"start {text}": (prices({1: 80}, start=text), 0, "field")
+        for text in ("2024-01-05T24:01Z", "2024-W53-1", "2024-W00-1", "2023-366", "2024-000")
+    },
     "no start": (prices({1: 80}, start=None), 0, "field"),
     "no resolution": (prices({1: 80}, resolution=None), 0, "field"),
     "impossible date": (prices({1: 80}, start="2023-02-29T00:00Z"), 0, "field"),
@@ -161,10 +197,40 @@ def test_only_exact_feed_paths_are_parsed(spark):
     assert_same_rows(parsing.parse_files(files).select("path"), [(accepted,)])
 
 
-def test_archive_that_unpacks_beyond_a_row_is_a_bad_file(spark, monkeypatch):
-    monkeypatch.setattr(archives, "MAX_UNPACKED_BYTES", len(GOOD) + 10)
-    parsed = parsing.parse_files(listing(spark, "prices", [d.archive(GOOD, GOOD)])[0])
-    assert_same_rows(parsing.errors(parsed).select("doc_index", "reason"), [(1, "archive")])
+def test_type_and_consumption_are_found_inside_wrappers(spark):
+    marker = "<outBiddingZone_Domain.mRID></outBiddingZone_Domain.mRID>"
+    content = d.document(d.generation_series("B16", {1: 5}), d.generation_series("B10", {1: 9}, marker))
+    contents = [wrapped(content, "psrType"), wrapped(content, "outBiddingZone_Domain.mRID")]
+    parsed = parsing.parse_files(listing(spark, "generation", contents)[0])
+    assert_same_rows(parsing.points(parsed).select("psr_type", "point_value"), [("B16", 5.0)] * 2)
+
+
+def test_every_member_of_an_archive_of_over_a_gibibyte_is_read(spark):
+    padded = GOOD + b" " * (4 << 20)
+    content = d.archive(*[padded] * 260, b"<cut", GOOD)
+    parsed = parsing.parse_files(listing(spark, "prices", [content])[0])
+    found = parsed.select("doc_index", F.size("series"), "error.reason")
+    assert_same_rows(found, [*((place, 1, None) for place in range(260)), (260, None, "xml")])
+
+    without_directory = content[: content.index(b"PK\x01\x02")]
+    sizes = [len(body) for _, body, _ in archives.salvaged_members(without_directory)]
+    assert sizes == [len(padded)] * 260 + [4, len(GOOD)]
+
+
+def test_layout_audit_counts_every_well_formed_document_at_any_depth(spark):
+    moved = '\ufeff<D><!-- <Point/> --><m:Body a="1"><TimeSeries><start/><START/></TimeSeries></m:Body></D>'.encode()
+    usual = b"<D><TimeSeries><Period><Point/></Period></TimeSeries></D>"
+    files, _ = listing(spark, "prices", [d.archive(b"<cut", usual, usual), moved, b"", b"<D>\xe9</D>", b"<Point/>"])
+    first, second, last = (date(year, 1, 6) for year in (2000, 2001, 2004))
+    expected = [
+        ("d", 3, 2, first, second, False),
+        *((f"d/timeseries{rest}", 2, 1, first, first, False) for rest in ("", "/period", "/period/point")),
+        ("d/body", 1, 1, second, second, False),
+        ("d/body/timeseries", 1, 1, second, second, True),
+        ("d/body/timeseries/start", 2, 1, second, second, True),
+        ("point", 1, 1, last, last, True),
+    ]
+    assert_same_rows(layout.layout_audit(files), [("prices", *row) for row in expected])
 
 
 def test_salvage_at_every_cut_gives_exactly_the_values_that_are_whole(spark):

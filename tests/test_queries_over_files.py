@@ -1,7 +1,9 @@
 """The queries that parse raw files, against a brute-force reading of the same files."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from hashlib import sha256
+from statistics import fmean
 
 import pytest
 
@@ -117,7 +119,18 @@ def test_parse_skip_audit(spark, data_dir, files):
 
 def test_recovery_adds_only_what_strict_parsing_lost(spark, data_dir, files):
     errors = {file.path: file.error for file in files if file.error}
-    for row in documents.damaged_document_recovery(spark, data_dir).collect():
+    salvaged = documents.damaged_document_recovery(spark, data_dir).collect()
+    assert bool(salvaged) == bool(errors)
+    # At the least, every dated point of the sound documents that follow a bad one comes back.
+    later = [
+        {"path": file.path, "modification_time": file.landed_at, "content": body}
+        for file in files
+        if file.error
+        for _, body in file.members[file.error[0] + 1 :]
+    ]
+    owed = Counter((file.path, point.value) for file in read_listing(later) for point in file.kept if point.instant)
+    assert owed <= Counter((row.path, row.point_value) for row in salvaged)
+    for row in salvaged:
         first_bad, reason = errors[row.path]
         assert row.doc_index >= first_bad and row.reason == reason
         assert row.datetime_utc is not None and row.point_value is not None
@@ -179,3 +192,58 @@ def test_incremental_file_load(spark, data_dir):
         status = "unchanged" if is_untouched else "rewritten" if file.path in early else "new"
         expected.append((file.path, store[file.path]["fetch_id"], status, len(file.kept), file.error is not None))
     assert_same_rows(incremental.incremental_file_load(spark, data_dir), expected)
+
+
+def test_daily_incremental_run(spark, data_dir, tmp_path):
+    def daily_fact(landings: list[dict], name: str) -> dict:
+        store = read_listing(list({row["path"]: row for row in landings}.values()))
+        rows = run_sql(_write_points(tmp_path / name, store, data_dir), over_derived("FROM daily"))
+        return {row[:2]: row[2:] for row in rows_in_order(rows)}
+
+    landings = list(_landings(data_dir))
+    old = daily_fact([row for row in landings if row["modification_time"] < incremental.DEFAULT_CUTOFF], "old")
+    new = daily_fact(landings, "new")
+    expected = [(*key, "deleted", *[None] * 5) for key in old.keys() - new.keys()]
+    for key, figures in new.items():
+        change = "inserted" if key not in old else "kept" if figures == old[key] else "updated"
+        expected.append((*key, change, *figures))
+    assert_same_rows(incremental.daily_incremental_run(spark, data_dir), expected)
+
+
+def test_feed_range_backfill(spark, data_dir, files):
+    before, chosen = defaultdict(list), defaultdict(list)
+    for row in read_rows(data_dir, "price_points"):
+        before[row["country"], row["dt"]].append(row["price_eur_mwh"])
+    for file in files:
+        if file.kind == "prices" and date(2023, 4, 1) <= file.day <= date(2024, 3, 31):
+            chosen[file.country, file.day].append(file)
+    expected = []
+    for key in before.keys() | chosen.keys():
+        own = chosen[key]
+        after = [point.value for file in own for point in file.kept] if own else before[key]
+        values = [value for value in after if value is not None]
+        counts = len(own), sum(bool(file.error) for file in own), len(before[key]), len(after)
+        expected.append((*key, *counts, fmean(values) if values else None))
+    assert_same_rows(incremental.feed_range_backfill(spark, data_dir).drop("n_bytes"), expected)
+
+
+def test_rebuild_drift_audit(spark, data_dir, parsed_dir):
+    def values_by_key(folder: str) -> dict:
+        values = defaultdict(set)
+        for kind, table in (("prices", "price_points"), ("generation", "generation_points")):
+            for row in read_rows(folder, table):
+                value = row.get("price_eur_mwh", row.get("quantity_mw"))
+                values[kind, row["country"], row["datetime_utc"], row.get("psr_type")].add(value)
+        return values
+
+    stored, rebuilt, counts = values_by_key(data_dir), values_by_key(parsed_dir), defaultdict(lambda: [0] * 4)
+    for key in stored.keys() | rebuilt.keys():
+        status = 2 if key not in rebuilt else 3 if key not in stored else stored[key] != rebuilt[key]
+        counts[key[0], key[1], key[2] and key[2].date()][status] += 1
+    assert_same_rows(documents.rebuild_drift_audit(spark, data_dir), [(*key, *n) for key, n in counts.items()])
+
+
+def test_document_layout_audit_sees_at_least_the_points_that_parsing_does(spark, data_dir, files):
+    rows = documents.document_layout_audit(spark, data_dir).collect()
+    n_points = sum(row.n_elements for row in rows if row.element_path.endswith("/point"))
+    assert n_points >= sum(len(file.points) for file in files) and bool(rows) == bool(files)

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from powermarket import schemas
+from powermarket.functions import frames
+from powermarket.operators.dashboard import market_totals
 from powermarket.queries import bronze, dashboard, documents, gold, incremental, prices, quality, renewables
+from powermarket.queries.derived import Derived
 from powermarket.queries.registry import all_queries
-from powermarket.sources.inputs import spread
 from tests.support.tables import at, frame, write_inputs
 
 ANALYSES = {
@@ -96,9 +98,26 @@ def test_the_market_join_splits_an_instant_with_very_many_prices(spark, tmp_path
     assert "SortMergeJoin(skew=true)" in plan_of(market, "simple")
 
 
-@pytest.mark.parametrize("query", [dashboard.dashboard_kpis, dashboard.dashboard_request_kpis])
-def test_volatility_needs_no_second_pass_over_generation(spark, sample_dir, plan_of, query):
-    assert plan_of(query(spark, sample_dir)).count("generation_points") == 1
+def test_volatility_needs_no_second_pass_over_generation(spark, sample_dir, plan_of):
+    data = Derived(spark, sample_dir)
+    for figures in (dashboard.dashboard_kpis(spark, sample_dir), market_totals(data.hourly_market, data.staged_daily)):
+        assert plan_of(figures).count("generation_points") == 1
+
+
+def test_requests_are_joined_with_whole_spans_of_days_and_never_with_instants(spark, sample_dir, plan_of):
+    joins = operators(plan_of(dashboard.dashboard_request_kpis(spark, sample_dir)), r"\w+Join")
+    assert len(joins) == 2 and not any("instant" in join for join in joins)
+
+
+def test_only_revised_prices_enter_the_history_behind_a_past_moment(spark, sample_dir, plan_of):
+    plan = plan_of(incremental.prices_known_at(spark, sample_dir), "simple")
+    assert plan.count("LeftSemi") == plan.count("price_points") > 0
+
+
+def test_the_price_history_is_never_broadcast(spark, sample_dir, plan_of):
+    result = renewables.capture_price_by_type(spark, sample_dir)
+    result.toArrow()
+    assert "Broadcast" not in plan_of(result)
 
 
 def test_resampling_shuffles_each_feed_only_twice(spark, sample_dir, plan_of):
@@ -110,18 +129,21 @@ def test_each_file_is_read_once_parsed_once_and_its_points_never_shuffled(spark,
     (scan,) = operators(plan, "Scan parquet")
     (shuffle,) = operators(plan, "Exchange")
     assert "StringStartsWith(path,entsoe/prices/)" in scan
-    assert "REPARTITION_BY_NUM" in shuffle
-    assert plan.count("from_xml(") == 1
-
+    assert "hashpartitioning(path" in shuffle
+    assert sum("from_xml(" in step for step in operators(plan, r"\w+")) == 1
 
-def test_only_archives_reach_python(spark, sample_dir, plan_of):
-    (call,) = operators(plan_of(documents.parse_errors(spark, sample_dir)), "ArrowEvalPython")
-    assert re.search(r"unzip\(CASE WHEN \(substring\(content#\d+, 1, 2\) = 0x504B\) THEN content#\d+ END\)", call)
 
+def test_parsing_has_one_python_step_and_the_same_plan_for_few_and_many_splits(spark, sample_dir, plan_of):
+    def steps() -> list[str]:
+        return re.findall(r"^\(\d+\) (\w+)", plan_of(documents.parse_errors(spark, sample_dir)), re.MULTILINE)
 
-def test_a_scan_with_enough_splits_is_not_spread(spark):
-    wide = spark.range(0, 10, numPartitions=2 * spark.sparkContext.defaultParallelism)
-    assert spread(wide) is wide
+    of_few = steps()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert steps() == of_few
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [step for step in of_few if re.search("Arrow|Python", step)] == ["MapInArrow"]
 
 
 @pytest.mark.parametrize("query", [bronze.feed_coverage, bronze.refetch_plan])
@@ -143,3 +165,10 @@ def test_dashboard_cut_off_reaches_every_scan_of_points(spark, sample_dir, plan_
 def test_a_filter_on_country_prunes_partitions(spark, lake, plan_of):
     lake.prices.overwrite(frame(spark, [("NL", at("2024-01-06T00:00"), 1.0)], schemas.PRICES))
     assert re.search(r"PartitionFilters: .*BE", plan_of(lake.prices.read().where("country = 'BE'")))
+
+
+def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch, plan_of):
+    side = spark.range(10).selectExpr("id", "repeat('x', 1000) AS wide")
+    for limit, join in ((20_000, "BroadcastHashJoin"), (5000, "SortMergeJoin")):
+        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+        assert join in plan_of(spark.range(100).join(frames.broadcast_if_small(side), "id"))

@@ -2,21 +2,24 @@
 
 import shutil
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from powermarket import schemas
+from powermarket.operators import monitoring, parsing
+from powermarket.plans import silver
 from powermarket.sources import bronze_folder, scratch
 from powermarket.sources.lake import Lake
-from powermarket.sources.table import Partition
 from powermarket.sources.warehouse import Warehouse
 from tests.support import documents as d
 from tests.support import golden
 from tests.support.compare import assert_same_rows
-from tests.support.faults import stopped_at, stored_files
+from tests.support.faults import spoil, stopped_at, stored_files
 from tests.support.tables import at, frame
 
 ROWS = [
@@ -27,7 +30,7 @@ ROWS = [
     ("", at("2024-01-01T00:00"), 5.0),
     ("a/b='%", at("2024-01-01T00:00"), 6.0),
 ]
-JANUARY, FEBRUARY = Partition("NL", 202401), Partition("NL", 202402)
+JANUARY, FEBRUARY = ROWS[:2]
 
 
 @pytest.fixture
@@ -36,6 +39,10 @@ def table(spark, lake):
     return lake.prices
 
 
+def around(table, *rows: tuple):
+    return table.partitions_of(frame(table.spark, rows, schemas.PRICES))
+
+
 def priced_at_nine(rows):
     return rows.withColumn("price_eur_mwh", F.lit(9.0))
 
@@ -49,7 +56,7 @@ def test_rows_survive_a_round_trip_in_any_layout(spark, tmp_path, options, folde
     table.overwrite(frame(spark, ROWS, schemas.PRICES))
     assert_same_rows(table.read(), ROWS)
     assert_same_rows(table.read(table.partitions_of(table.read())), ROWS)
-    assert (Path(table.path) / "country=NL" / folder).is_dir()
+    assert (Path(table.path) / folder / "country=NL").is_dir()
 
 
 @pytest.mark.parametrize("options", [{"period": "week"}, {"file_format": "csv"}])
@@ -64,26 +71,38 @@ def test_a_table_without_rows_keeps_its_schema(lake, table):
         assert empty.read().schema == empty.schema and empty.read().isEmpty()
 
 
-@pytest.mark.parametrize("partitions", [None, {Partition("NL", 2024)}])
-def test_a_table_refuses_another_period_than_it_was_written_with(table, partitions):
+@pytest.mark.parametrize("wanted", [None, JANUARY])
+def test_a_table_refuses_another_period_than_it_was_written_with(table, wanted):
+    by_year = replace(table, period="year")
     with pytest.raises(ValueError, match="utc_month"):
-        replace(table, period="year").read(partitions)
+        by_year.read(wanted and around(by_year, wanted))
 
 
 @pytest.mark.parametrize("row", ROWS, ids=repr)
-def test_reading_a_partition_lists_no_other(spark, table, row):
-    never_written = {Partition("NL", 199901), Partition("ZZ", 202401)}
-    rows = table.read(table.partitions_of(frame(spark, [row], schemas.PRICES)) | never_written)
-    assert_same_rows(rows, [row])
-    assert len(rows.inputFiles()) == 1
+def test_reading_a_partition_opens_no_other(table, row):
+    never_written = ("NL", at("1999-01-01T00:00"), None), ("ZZ", at("2024-01-01T00:00"), None)
+    for file in stored_files(table.path):
+        if pq.ParquetFile(file).read().to_pylist() != [{"datetime_utc": row[1], "price_eur_mwh": row[2]}]:
+            spoil(file)
+    assert_same_rows(table.read(around(table, row, *never_written)), [row])
 
 
 def test_rewrite_leaves_the_files_of_other_partitions_alone(table):
     before = stored_files(table.path)
-    table.rewrite({FEBRUARY}, priced_at_nine)
+    table.rewrite(around(table, FEBRUARY), priced_at_nine)
     assert_same_rows(table.read(), [ROWS[0], (*ROWS[1][:2], 9.0), *ROWS[2:]])
     changed = before.items() ^ stored_files(table.path).items()
-    assert {file.parent.name for file, _ in changed} == {"utc_month=202402"}
+    assert {file.parent.relative_to(table.path) for file, _ in changed} == {Path("utc_month=202402/country=NL")}
+
+
+def test_compaction_merges_only_the_partitions_that_have_many_small_files(spark, lake, table):
+    for _ in range(2):
+        table.append(frame(spark, [JANUARY], schemas.PRICES))
+    before = stored_files(table.path)
+    silver.compact(lake, max_small_files=2)
+    after = stored_files(table.path)
+    assert (len(before), len(after), len(before.items() & after.items())) == (8, 6, 5)
+    assert_same_rows(table.read(), [*ROWS, JANUARY, JANUARY])
 
 
 def test_rewrite_can_empty_partitions(spark, table):
@@ -93,17 +112,17 @@ def test_rewrite_can_empty_partitions(spark, table):
 
 def test_rewrite_refuses_rows_outside_its_partitions(table):
     with pytest.raises(ValueError, match="did not read"):
-        table.rewrite({Partition("01", 202401)}, lambda rows: rows.withColumn("country", F.lit("NL")))
+        table.rewrite(around(table, ROWS[3]), lambda rows: rows.withColumn("country", F.lit("NL")))
     table.recover()
     assert_same_rows(table.read(), ROWS)
 
 
 def test_rewrite_stopped_in_mid_swap_is_finished_exactly_once(table):
     with stopped_at("replace", table):
-        table.rewrite({JANUARY, FEBRUARY}, priced_at_nine)
+        table.rewrite(around(table, JANUARY, FEBRUARY), priced_at_nine)
     assert table.read().count() == len(ROWS) - 2
 
-    table.rewrite({FEBRUARY}, lambda rows: rows.withColumn("price_eur_mwh", F.lit(7.0)))
+    table.rewrite(around(table, FEBRUARY), lambda rows: rows.withColumn("price_eur_mwh", F.lit(7.0)))
     table.recover()
     assert_same_rows(table.read(), [(*ROWS[0][:2], 9.0), (*ROWS[1][:2], 7.0), *ROWS[2:]])
 
@@ -111,7 +130,7 @@ def test_rewrite_stopped_in_mid_swap_is_finished_exactly_once(table):
 def test_append_ignores_the_finished_tasks_of_a_killed_job(spark, table):
     # Where Spark's default committer keeps a finished task's files until its job commits.
     unfinished_job = Path(table.path) / "_temporary" / "0" / "task_202401010000_0001_m_000000"
-    for file in stored_files(Path(table.path) / "country=NL"):
+    for file in stored_files(table.path):
         folder = unfinished_job / file.parent.relative_to(table.path)
         folder.mkdir(parents=True)
         shutil.copy(file, folder / "part-left-over.parquet")
@@ -131,8 +150,9 @@ def test_temporary_scratch_lies_in_the_shared_folder_and_removes_only_itself(spa
     assert neighbour.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_gets_no_local_one():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -146,6 +166,22 @@ def test_bronze_folder_returns_the_bytes_that_were_written(spark, tmp_path):
     assert not (tmp_path / "outside.xml").exists()
 
 
+def test_a_folder_and_its_listing_agree_on_empty_hidden_and_stray_files(spark, tmp_path):
+    empty, day_folder = d.path_of("prices", "2024-01-08", "NL.xml"), d.path_of("prices", "2024-01-06", "")
+    hidden = {"_SUCCESS": b"", f"{day_folder}.NL.xml.swp": b"PK", "a/b/c/_d/e": b"x"}
+    files = golden.FILES | hidden | {empty: b"", "stray": b""}
+    root = golden.write_folder(tmp_path / "raw 100%", files)
+    folder, listing = bronze_folder.scan(spark, root), frame(spark, d.listed(files), schemas.BRONZE_FILES)
+    for report in (parsing.inventory, monitoring.feed_coverage):
+        assert_same_rows(report(folder), report(listing))
+
+    pruned = bronze_folder.scan(spark, root, "prices", date(2024, 1, 7), date(2024, 1, 8))
+    assert all("/prices/dt=2024-01-0" in file and "01-06" not in file for file in pruned.inputFiles())
+    expected = [path for path in files if "prices/dt=2024-01-07" in path or path == empty]
+    assert_same_rows(pruned.select("path"), zip(expected))
+    assert bronze_folder.scan(spark, root, "generation", date(2025, 1, 1)).collect() == []
+
+
 def test_warehouse_finds_tables_that_another_session_stored(spark, tmp_path):
     Warehouse(spark, str(tmp_path), "first_session").store("numbers", spark.range(4))
     assert Warehouse(spark, str(tmp_path), "second_session").table("numbers").count() == 4

@@ -62,7 +62,7 @@ def test_files_to_gold(spark, awkward_dir, arriving, types, lake, checkpoint, re
     parsed = parsing.parse_files(Inputs(spark, awkward_dir).bronze_files)
     prices = silver.silver_prices(silver.price_points(parsing.points(parsed)))
     generation = silver.silver_generation(silver.generation_points(parsing.points(parsed)), types)
-    assert_same_rows(lake.parse_errors.read(), parsing.errors(parsed))
+    assert_same_rows(lake.parse_errors.read(), parsing.errors(parsed, "dt"))
     assert_same_rows(lake.prices.read(), prices)
     assert_same_rows(lake.generation.read(), generation)
     assert_same_rows(lake.hourly_market.read(), gold.hourly_market(lake.prices.read(), lake.generation.read()))
