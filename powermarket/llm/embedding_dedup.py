@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from powermarket.functions.frames import broadcast_if_small
 from powermarket.llm.cap_filters import CapFilters, design_filters, unit_rows
 from powermarket.llm.support.batches import expand_ranges
 from powermarket.llm.support.components import connected_components
-from powermarket.llm.support.tables import broadcast_if_small
 from powermarket.llm.support.tiles import Pairs, compare_in_buckets
 from powermarket.llm.support.workspace import Workspace, keep_result, workspace
 
@@ -107,7 +107,8 @@ def _in_balls(rows: DataFrame, dimension: int, radius: float, space: Workspace)
     """
     rows = rows.withColumn("cell", F.shiftright("signs.low", 32))
     cells = rows.where(F.isnotnull("cell")).groupBy("cell")
-    leaders = cells.agg(F.min(F.struct("vec_id", "embedding", "signs", "node")).alias("leader"), F.count("*").alias("n"))
+    first = F.min(F.struct("vec_id", "embedding", "signs", "node"))
+    leaders = cells.agg(first.alias("leader"), F.count("*").alias("n"))
     beside_leader = rows.join(space.keep(leaders.where("n > 1")).hint("merge"), "cell", "left")
     follows = (F.col("angle") <= radius) & (F.col("node") != F.col("leader.node"))
     differences = [F.col("signs")[half].bitwiseXOR(F.col("leader.signs")[half]) for half in ("low", "high")]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions.columns import lookup, struct_of
-from powermarket.llm.support.tables import broadcast_if_small, numbered, shuffle_key, spare_name, with_lookup
+from powermarket.functions.frames import broadcast_if_small
+from powermarket.llm.support.tables import numbered, shuffle_key, spare_name, with_lookup
 from powermarket.llm.support.words import word_count
 from powermarket.llm.support.workspace import Workspace, keep_result, workspace
 

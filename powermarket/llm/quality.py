@@ -25,8 +25,9 @@ from powermarket.session import tune
 CHUNK_BYTES = 1024
 COMPRESSION_LEVEL = 3
 
-# By label. Good text is varied and junk is not: a large dictionary of junk would only learn ordinary words too.
-DICTIONARY_BYTES = {1: 256 << 10, 0: 32 << 10}
+# The sizes of the dictionaries. Good text is varied and junk is not: a large one of junk would learn plain words too.
+GOOD_BYTES = 256 << 10
+BAD_BYTES = 32 << 10
 
 # Every text is judged as if so many bytes of average text came with it, since a few bytes prove little.
 PRIOR_BYTES = 128
@@ -58,9 +59,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_per_label: int = 6000, n_folds:
     with workspace(docs.sparkSession) as space:
         sample, n_labelled = _sample(docs, labels, max_per_label, seed, space)
         sample = sample.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(n_folds)))
-        chunks = {label: _chunks(sample.where(F.col("quality") == label), max_per_label) for label in (1, 0)}
+        good, bad = (_chunks(sample.where(F.col("quality") == label), max_per_label) for label in (1, 0))
         dictionaries = [
-            tuple(_dictionary(label, [bytes(row.chunk) for row in chunks[label] if row.fold != fold]) for label in (1, 0))
+            (_dictionary_without(fold, good, GOOD_BYTES), _dictionary_without(fold, bad, BAD_BYTES))
             for fold in range(n_folds)
         ]
         measured = sample.select("fold", "quality", _saved_in_own_fold(dictionaries), F.octet_length("text")).collect()
@@ -137,8 +138,8 @@ def _bytes_saved(chunked: list[list[bytes]], good: bytes, bad: bytes) -> np.ndar
     return sizes_under(bad) - sizes_under(good)
 
 
-def _dictionary(label: int, chunks: list[bytes]) -> bytes:
-    n_bytes = DICTIONARY_BYTES[label]
+def _dictionary_without(fold: int, drawn: list[Row], n_bytes: int) -> bytes:
+    chunks = [bytes(row.chunk) for row in drawn if row.fold != fold]
     try:
         return zstandard.train_dictionary(n_bytes, chunks, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
     except zstandard.ZstdError:

@@ -8,7 +8,8 @@ parts. Both sorts move only keys and split a large source by range; the rows the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from powermarket.llm.support.tables import broadcast_if_small, numbered, shuffle_key, spare_name
+from powermarket.functions.frames import broadcast_if_small
+from powermarket.llm.support.tables import numbered, shuffle_key, spare_name
 from powermarket.llm.support.workspace import Workspace, keep_result, workspace
 
 

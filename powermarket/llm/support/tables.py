@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from powermarket.sources.scratch import Scratch
 
-MAX_BROADCAST_BYTES = 16 << 20
-
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits, below the partition's number.
 _ROW_BITS = 33
 
@@ -39,17 +37,6 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, derive: Derivation
     return joined.withColumns(dict(derive(F.col(name)))).drop(name)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table of flat columns as a join side: broadcast if it measures small, else shuffled.
-
-    Spark's own estimate is the compressed size on disk, which can be a hundredth of the true one.
-    """
-    of_any_length = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in of_any_length]
-    n_bytes = stored.agg(F.sum(sum(lengths, F.lit(8 + 8 * len(stored.columns))))).first()[0] or 0
-    return F.broadcast(stored) if n_bytes <= MAX_BROADCAST_BYTES else stored.hint("merge")
-
-
 def numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
     """``rows`` with their gapless ``position`` from 0 in the given order, without a single-task window.
 

@@ -49,7 +49,8 @@ def words_of(text: str | None) -> list[str]:
 
 def shingles_of(text: str | None, length: int) -> list[str]:
     words = words_of(text)
-    return [" ".join(words[start : start + length]) for start in range(max(len(words) - length + 1, 1))] if words else []
+    starts = range(max(len(words) - length + 1, 1)) if words else ()
+    return [" ".join(words[start : start + length]) for start in starts]
 
 
 def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:

@@ -31,7 +31,8 @@ def planted_dir(data_root, tmp_path_factory):
         None: " ".join(text.split()[::3] * 150),
     }
     docs += [{"doc_id": n, "text": t, "lang": None, "source": None, "n_chars": None} for n, t in planted.items()] * 2
-    pq.write_table(pa.Table.from_pylist([doc | dict.fromkeys(CLASHING, "mine") for doc in docs]), folder / "documents.parquet")
+    docs = [doc | dict.fromkeys(CLASHING, "mine") for doc in docs]
+    pq.write_table(pa.Table.from_pylist(docs), folder / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
     return str(folder)
 

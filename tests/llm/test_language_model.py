@@ -5,7 +5,6 @@ import zlib
 from collections import Counter
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,7 +58,10 @@ def test_scores_equal_brute_force_and_weights_maximise_the_deleted_likelihood(sp
     scored = language_model.score_documents(docs, F.col("doc_id") % 5 > 0, deleted_share=0.3)
 
     model = PlainModel([text for n, text in enumerate(texts) if n % 5])
-    expected = [(n, n % 5 > 0, *model.yardstick(t), model.log_probability(t, scored.weights)) for n, t in enumerate(texts)]
+    expected = [
+        (doc_id, doc_id % 5 > 0, *model.yardstick(text), model.log_probability(text, scored.weights))
+        for doc_id, text in enumerate(texts)
+    ]
     assert_same_rows(scored.documents, expected)
     held_out = expected[::5]
     assert sum(row[-1] for row in held_out) > 0.75 * sum(row[-2] for row in held_out)
@@ -98,5 +100,6 @@ def test_odd_rows(spark):
 
 def test_without_training_rows_or_any_rows(spark):
     docs = corpus.documents(spark, ["two words"])
-    assert language_model.score_documents(docs, F.lit(False), order=2).documents.collect() == [(0, False, 3, 0, 0, 0, 0)]
+    untrained = language_model.score_documents(docs, F.lit(False), order=2)
+    assert untrained.documents.collect() == [(0, False, 3, 0, 0, 0, 0)]
     assert language_model.score_documents(docs.limit(0), F.lit(True), order=1).documents.collect() == []

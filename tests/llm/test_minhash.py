@@ -20,8 +20,8 @@ def test_likeness_estimates_the_exact_similarity(spark):
     text = corpus.prose(random, 3000)
     pairs = [(text, corpus.edited(random, text, n_edits)) for n_edits in range(0, 900, 30)]
     pairs += [(None, ""), (None, "a"), ("Two WORDS", "two\twords"), (text, corpus.prose(random, 100))]
-    signatures = [minhash.DEFAULT_FAMILY.signature(side) for side in "ab"]
-    compared = frame(spark, pairs, "a string, b string").select("*", minhash.likeness(*signatures), minhash.jaccard("a", "b"))
+    likeness = minhash.likeness(*map(minhash.DEFAULT_FAMILY.signature, "ab"))
+    compared = frame(spark, pairs, "a string, b string").select("*", likeness, minhash.jaccard("a", "b"))
     errors = []
     for a, b, estimate, exact in compared.collect():
         assert exact == similarity(set(corpus.shingles_of(a, 5)), set(corpus.shingles_of(b, 5)))
@@ -51,7 +51,7 @@ def test_classes_equal_brute_force_around_the_threshold(spark, monkeypatch):
 
 def test_odd_rows(spark):
     long, other = corpus.prose(Random(2), 80_000), corpus.prose(Random(3), 40)
-    cases = [(1, None, 1), (2, " ", 1), (None, long, None), (3, long, 3), (4, f"{long} tail", 3), (4, f"{long} tail", 3)]
+    cases = [(1, None, 1), (2, " ", 1), (None, long, None), (3, long, 3), *[(4, f"{long} tail", 3)] * 2]
     cases += [(6, other, 5), (6, "few words", 5), (5, "FEW words", 5), (7, other, 5), (8, "few other words", 8)]
     docs = corpus.documents(spark, [(doc_id, text, None) for doc_id, text, _ in cases])
     found = minhash.near_duplicates(corpus.with_clashing_columns(docs, "class_id")).collect()

@@ -34,7 +34,8 @@ def test_thresholds_equal_those_of_a_sort_and_budgets_nest(spark):
     sources = ["a"] * 20 + ["Z"] * 4000 + ["é"] * 700 + ["😀"] * 250 + [None] * 600
     docs = corpus.documents(spark, [(n, "w " * random.randint(0, 40), source) for n, source in enumerate(sources)])
     budgets, weights = (0.01, 0.5, 1.0, 4.0), {"Z": 5, "a": 2, "é": 1, "😀": 5, None: 2}
-    groups = by_source(mixing.allot(docs, (5, 2, 1), budgets).withColumn("key", mixing._key(0)).orderBy("key").collect())
+    allotted = mixing.allot(docs, (5, 2, 1), budgets)
+    groups = by_source(allotted.withColumn("key", mixing._key(0)).orderBy("key").collect())
     sizes = {source: sum(row.size for row in rows) for source, rows in groups.items()}
 
     for index, budget in enumerate(budgets):
@@ -60,7 +61,8 @@ def test_query_comes_near_every_target_of_the_sample(spark, sample_dir, capsys):
     words = {doc["doc_id"]: len(corpus.words_of(doc["text"])) for doc in read_rows(sample_dir, "documents")}
     assert {row.doc_id: row.size for rows in groups.values() for row in rows} == words
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(groups))}
-    for source, target in plain_targets({name: rows[0].source_size for name, rows in groups.items()}, weights, 1).items():
+    sizes = {source: rows[0].source_size for source, rows in groups.items()}
+    for source, target in plain_targets(sizes, weights, 1).items():
         rows = groups[source]
         assert rows[0].target == pytest.approx(target)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2 + 1

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from powermarket.llm import quality, queries
 from tests.llm import corpus
+from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, read_rows
 
 LABELS = "doc_id long, quality int"
@@ -45,7 +46,8 @@ def test_held_out_labels_and_row_order_change_no_score(spark, data_root, tmp_pat
 
 def test_whole_texts_are_judged_and_odd_rows_get_scores(spark):
     random = Random(0)
-    training = corpus.documents(spark, [None, "", *((junk, corpus.prose)[n % 4 > 0](random, 150) for n in range(2, 160))])
+    texts = [corpus.prose(random, 150) if n % 4 else junk(random, 150) for n in range(2, 160)]
+    training = corpus.documents(spark, [None, "", *texts])
     labels = [(n, int(n % 4 > 0)) for n in range(160)] + [(None, 1), (5, None), (5, 1), (7, 3), (999, 0)]
     model = quality.fit(training, frame(spark, labels, LABELS), max_per_label=100)
 
@@ -56,7 +58,7 @@ def test_whole_texts_are_judged_and_odd_rows_get_scores(spark):
     scores = {row.text: row.score for row in rows}
     assert scores[good] > 0.9 and scores[good_start] < 0.2 and scores[None] == scores[""] > 0.3
     corpus.assert_clashing_columns_kept(rows)
-    assert sorted(map(str, quality.keep_good(docs, model).collect())) == sorted(map(str, docs.where("NOT doc_id <=> 2").collect()))
+    assert_same_rows(quality.keep_good(docs, model), docs.where("NOT doc_id <=> 2"))
     assert quality.classify(docs.limit(0), model).collect() == []
 
 

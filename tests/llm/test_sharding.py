@@ -32,7 +32,8 @@ def test_every_shard_and_every_stretch_holds_the_mixture(spark, tmp_path):
     assert sorted(sharding.assign_shards(docs, 7, seed=1).collect()) != sorted(rows)
 
     sharding.write_shards(sharded, str(tmp_path / "shards"))
-    stored = [row for file in sorted(tmp_path.glob("shards/shard=3/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    files = sorted(tmp_path.glob("shards/shard=3/*.parquet"))
+    stored = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert [(row["slot"], row["doc_id"]) for row in stored] == sorted((r.slot, r.doc_id) for r in rows if r.shard == 3)
 
 
@@ -45,7 +46,7 @@ def test_query_describes_every_sample_document(spark, sample_dir):
 
 
 def test_odd_rows_each_get_a_place(spark):
-    given = [(1, "a", "x")] * 5 + [(1, "b", "x"), (1, "a", None), (None, None, None), (None, None, None), (2, "é" * 10**6, "")]
+    given = [(1, "a", "x")] * 5 + [(None, None, None)] * 2 + [(1, "b", "x"), (1, "a", None), (2, "é" * 10**6, "")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, given), "shard", "place", "turn")
     for n_shards in (3, 16):
         rows = sharding.assign_shards(docs, n_shards).collect()

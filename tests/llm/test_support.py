@@ -51,8 +51,8 @@ def test_a_crowded_bucket_is_tiled_and_every_pair_still_meets_once(spark, monkey
             yield pa.record_batch({"a": nodes[probe], "b": nodes[member], "tile": rows["tile"].to_numpy()[probe]})
 
     with workspace(spark) as space:
-        given_rows = frame(spark, members, "bucket long, node long, is_probe boolean")
-        met = tiles.compare_in_buckets(given_rows, ["bucket"], meetings, "a long, b long, tile long", space, 5).collect()
+        table = frame(spark, members, "bucket long, node long, is_probe boolean")
+        met = tiles.compare_in_buckets(table, ["bucket"], meetings, "a long, b long, tile long", space, 5).collect()
     expected = [(a, b) for bucket, a, is_probe in members for other, b, _ in members if is_probe and bucket == other]
     assert Counter((row.a, row.b) for row in met) == Counter(expected)
     assert len({row.tile for row in met}) > 8
@@ -69,14 +69,6 @@ def test_numbering_is_gapless_over_many_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch, capsys):
-    side = spark.range(10).withColumn("wide", F.repeat(F.lit("x"), 1000))
-    for limit, join in ((20_000, "BroadcastHashJoin"), (5000, "SortMergeJoin")):
-        monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", limit)
-        spark.range(100).join(tables.broadcast_if_small(side), "id").explain()
-        assert join in capsys.readouterr().out
-
-
 def test_storing_leaves_the_session_as_it_was(spark):
     with workspace(spark) as space:
         before = spark.conf.getAll
