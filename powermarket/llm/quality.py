@@ -8,6 +8,7 @@ The labelled sample is cut into folds. Each fold calibrates a pair of dictionari
 and a text's score averages the log odds of all pairs.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -59,11 +60,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_per_label: int = 6000, n_folds:
     with workspace(docs.sparkSession) as space:
         sample, n_labelled = _sample(docs, labels, max_per_label, seed, space)
         sample = sample.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(n_folds)))
-        good, bad = (_chunks(sample.where(F.col("quality") == label), max_per_label) for label in (1, 0))
-        dictionaries = [
-            (_dictionary_without(fold, good, GOOD_BYTES), _dictionary_without(fold, bad, BAD_BYTES))
-            for fold in range(n_folds)
-        ]
+        chunks = [_chunks(sample.where(F.col("quality") == label), max_per_label) for label in (1, 0)]
+        dictionaries = [_dictionaries_without(fold, *chunks) for fold in range(n_folds)]
         measured = sample.select("fold", "quality", _saved_in_own_fold(dictionaries), F.octet_length("text")).collect()
 
     folds, quality, saved, n_bytes = np.array(sorted(measured), np.int64).reshape(-1, 4).T
@@ -138,8 +136,22 @@ def _bytes_saved(chunked: list[list[bytes]], good: bytes, bad: bytes) -> np.ndar
     return sizes_under(bad) - sizes_under(good)
 
 
-def _dictionary_without(fold: int, drawn: list[Row], n_bytes: int) -> bytes:
-    chunks = [bytes(row.chunk) for row in drawn if row.fold != fold]
+def _dictionaries_without(fold: int, good: list[Row], bad: list[Row]) -> tuple[bytes, bytes]:
+    """The good and the bad dictionary from the chunks of the other folds.
+
+    Lines that several chunks share are left out. A dictionary would learn such boilerplate by heart, and
+    then vouch for any junk that carries it.
+    """
+    good, bad = ([bytes(row.chunk).split(b"\n") for row in drawn if row.fold != fold] for drawn in (good, bad))
+    n_chunks = Counter(line for lines in good + bad for line in set(lines))
+
+    def own_text(chunks: list[list[bytes]]) -> list[bytes]:
+        return [text for lines in chunks if (text := b"\n".join(line for line in lines if n_chunks[line] == 1))]
+
+    return _dictionary(own_text(good), GOOD_BYTES), _dictionary(own_text(bad), BAD_BYTES)
+
+
+def _dictionary(chunks: list[bytes], n_bytes: int) -> bytes:
     try:
         return zstandard.train_dictionary(n_bytes, chunks, k=200, d=8, level=COMPRESSION_LEVEL).as_bytes()
     except zstandard.ZstdError:
