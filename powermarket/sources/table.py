@@ -7,6 +7,7 @@ in order to be run again after a stop at any point.
 import json
 import logging
 import secrets
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ FILE_FORMATS = ("parquet", "orc")
 PERIODS = ("year", "month", "day")
 _UNDATED = 0
 
+# So many period numbers share a bitmap. As it divides 100, the days of a month do.
+_WORD_BITS = 50
+
 # Readers skip names that start with an underscore.
 _STAGING_FOLDER = "_staging"
 _STAGED = "_STAGED"
@@ -97,13 +101,18 @@ class Table:
         return self._scan(partitions).select(self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that ``rows`` belong in. Only their names and one mask per period are collected."""
+        """The partitions that ``rows`` belong in. They are collected as bitmaps, one for up to a month of days."""
         period, name = self._partition_key
-        keys = self._with_period(rows).select(period.alias("period"), name.alias("name"))
-        names = tuple(sorted(keys.agg(F.collect_set("name")).first()[0]))
-        flags = F.transform(_array_of(names), lambda each: F.when(F.array_contains("found", each), "1").otherwise("0"))
-        by_period = keys.groupBy("period").agg(F.collect_set("name").alias("found"))
-        return Partitions(names, dict(by_period.select("period", F.array_join(flags, "")).collect()) if names else {})
+        bit = F.pmod(period, F.lit(_WORD_BITS))
+        words = self._with_period(rows).groupBy(name.alias("name"), (period - bit).alias("first"))
+        found = words.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).collect()
+        places = {listed: place for place, listed in enumerate(sorted({row.name for row in found}))}
+        masks = defaultdict(lambda: bytearray(b"0" * len(places)))
+        for listed, first, bits in found:
+            for offset in range(bits.bit_length()):
+                if bits >> offset & 1:
+                    masks[first + offset][places[listed]] = ord("1")
+        return Partitions(tuple(places), {number: mask.decode() for number, mask in masks.items()})
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table, and return the number of rows written."""
