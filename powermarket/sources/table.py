@@ -9,9 +9,10 @@ import logging
 import secrets
 from collections import defaultdict
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
@@ -35,6 +36,8 @@ _STAGING_FOLDER = "_staging"
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
 
+_EMPTIED_AT_ONCE = 16
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -242,9 +245,14 @@ class Table:
 
     def _empty(self, left_over: DataFrame) -> None:
         """Overwrite the partitions of scanned rows with no rows, which a dynamic overwrite cannot express."""
-        writer = self._no_rows().drop(*self._partition_columns).write.format(self.file_format).mode("overwrite")
-        for (folder,) in left_over.select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect():
-            writer.save(filesystem.from_uri(folder))
+        nothing = self._no_rows().drop(*self._partition_columns)
+
+        def empty(folder: Row) -> None:
+            nothing.write.format(self.file_format).mode("overwrite").save(filesystem.from_uri(folder[0]))
+
+        folders = left_over.select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect()
+        with ThreadPoolExecutor(_EMPTIED_AT_ONCE) as pool:
+            list(pool.map(empty, folders))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.schema.names).to(self.schema)
