@@ -46,9 +46,9 @@ _WORDS_PER_CALL = 20_000
 def encode(docs: DataFrame, model_path: str | Path, threads: int = 2, recheck_share: float = 1 / 32) -> DataFrame:
     """``docs`` with the ``token_ids`` of each text, without start or end symbols, and ``has_parity``.
 
-    ``has_parity`` says that ``sentencepiece`` gives the same ids for every word of the text. For
-    ``recheck_share`` of the texts, chosen by their checksum, it must also do so for the text in one
-    piece. A null or empty text has no ids. Strings such as ``<s>`` are ordinary text. Each row is
+    ``has_parity`` says that ``sentencepiece`` normalises the text alike and gives the same ids for each of
+    its words. For ``recheck_share`` of the texts, chosen by their checksum, it must also do so for the text
+    in one piece. A null or empty text has no ids. Strings such as ``<s>`` are ordinary text. Each row is
     encoded alone, so null ids and repeated rows make no difference.
     """
     codec = _shared_codec(docs, model_path, threads)
@@ -128,7 +128,8 @@ class Codec:
         return pa.concat_arrays([self._decode_texts(token_ids[step].flatten(), lengths[step]) for step in steps])
 
     def _encode_texts(self, texts: pa.Array, recheck_share: float) -> pa.StructArray:
-        data, text_offsets = unpack_runs(self._normalized(texts), np.uint8)
+        normalized = self._normalized(texts)
+        data, text_offsets = unpack_runs(normalized, np.uint8)
         is_space = data == ord(" ")
         opens_word = is_space & ~np.roll(is_space, 1) & self._splits_at_words
         words, first_words = _cut(data, text_offsets, opens_word)
@@ -137,6 +138,9 @@ class Codec:
         token_ids = pa.ListArray.from_arrays(word_ids.offsets.take(first_words), word_ids.values)
         has_parity = run_sums(~word_agrees.to_numpy(zero_copy_only=False), first_words) == 0
         for row, utf8 in enumerate(utf8_of(texts)):
+            if self._normalizer:
+                expected = self._original.normalize(utf8.decode()).replace(MARKER, " ")
+                has_parity[row] &= normalized[row].as_py() == expected
             if zlib.crc32(utf8) < recheck_share * 2**32:
                 has_parity[row] &= np.array_equal(token_ids[row].values, self._original.encode(utf8.decode()))
         return pa.StructArray.from_arrays([token_ids, pa.array(has_parity)], ["token_ids", "has_parity"])

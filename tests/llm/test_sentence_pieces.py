@@ -58,6 +58,20 @@ def test_parity_on_any_text(variant, texts):
     assert_parity(variant, texts)
 
 
+def test_a_normalisation_map_is_rebuilt_and_any_disagreement_is_flagged(model_path):
+    model = parse_model(model_path.read_bytes())
+    built_in = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    model.normalizer_spec.precompiled_charsmap = type(model).FromString(built_in).normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+    model_bytes = model.SerializeToString()
+    codec, original = Codec(model_bytes), sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
+    assert_parity((codec, original), ["ﬁne Ａ ①\u00a0x\t y", "e\u0301 ｶ ㌔", "  plain  "])
+
+    clusters = ["Ａ\u0301\u0302", "ﬁ\u0301", "a\r\nb", "x\u200d\u00a0\u0301"]
+    token_ids, has_parity = codec.encode(pa.array(clusters), recheck_share=0).flatten()
+    assert has_parity.to_pylist() == list(map(list.__eq__, token_ids.to_pylist(), original.encode(clusters)))
+
+
 def test_a_wrong_rebuild_is_flagged_and_a_full_memory_changes_nothing(model_path, monkeypatch):
     texts = pa.array(["a", "unbelievable", "", "so unbelievable"])
     expected = Codec(model_path.read_bytes()).encode(texts, 0)
