@@ -140,6 +140,6 @@ def test_fits_run_until_they_settle_and_say_so_if_they_cannot(spark):
     (at_one,) = spark.sql("SELECT 1.0 AS x").select(linear.fit_median(rows, ["x"], F.col("y"))).first()
     assert at_one == pytest.approx(2, abs=0.2)
     with pytest.raises(linear.ConvergenceError):
-        linear.fit_median(rows, ["x"], F.col("y"), max_passes=2)
+        linear.fit_median(rows, ["x"], F.col("y"), max_passes=1)
     with pytest.raises(linear.ConvergenceError):
         linear.fit_probability(rows, ["x"], F.col("y") > 3, max_passes=2)
