@@ -206,15 +206,21 @@ def test_type_and_consumption_are_found_inside_wrappers(spark):
 
 
 def test_every_member_of_an_archive_of_over_a_gibibyte_is_read(spark):
-    padded = GOOD + b" " * (4 << 20)
-    content = d.archive(*[padded] * 260, b"<cut", GOOD)
-    parsed = parsing.parse_files(listing(spark, "prices", [content])[0])
-    found = parsed.select("doc_index", F.size("series"), "error.reason")
-    assert_same_rows(found, [*((place, 1, None) for place in range(260)), (260, None, "xml")])
+    members = [GOOD + b" " * (4 << 20)] * 260 + [b"<cut", GOOD]
+    content = d.archive(*members)
+    found = parsing.documents(listing(spark, "prices", [content])[0]).select("doc_index", "n_bytes")
+    assert_same_rows(found, enumerate(map(len, members)))
 
     without_directory = content[: content.index(b"PK\x01\x02")]
-    sizes = [len(body) for _, body, _ in archives.salvaged_members(without_directory)]
-    assert sizes == [len(padded)] * 260 + [4, len(GOOD)]
+    salvaged = archives.salvaged_members(without_directory)
+    assert all(body == member for (_, body, _), member in zip(salvaged, members, strict=True))
+
+
+def test_the_first_bad_document_is_found_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(archives, "_BYTES_PER_BATCH", 1000)
+    parsed = parsing.parse_files(listing(spark, "prices", [d.archive(*[GOOD] * 260, b"<cut", GOOD, b"\xe9")])[0])
+    found = parsed.select("doc_index", F.size("series"), "error.reason")
+    assert_same_rows(found, [*((place, 1, None) for place in range(260)), (260, None, "xml")])
 
 
 def test_layout_audit_counts_every_well_formed_document_at_any_depth(spark):
