@@ -17,18 +17,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from powermarket.functions.columns import ColumnOrName
 from powermarket.functions.frames import broadcast_if_small
 from powermarket.llm.support.batches import pack_rows, unpack_runs, utf8_of
 from powermarket.llm.support.components import connected_components
 from powermarket.llm.support.tiles import Pairs, compare_in_buckets
-from powermarket.llm.support.words import scramble, shingle_hashes
+from powermarket.llm.support.words import scramble, split_words
 from powermarket.llm.support.workspace import Workspace, keep_result, workspace
 
 PARITY_BITS = 1024
 
+_RADIX = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 1024
 _SKETCH = "struct<digest: binary, n_shingles: long, bands: array<long>, parity: binary>"
 
@@ -51,15 +52,18 @@ class MinHash:
 
         @F.arrow_udf("binary")
         def signatures(texts: pa.Array) -> pa.Array:
-            least = [_least_values(shingle_hashes(utf8, self.shingle_length), functions) for utf8 in utf8_of(texts)]
+            least = [_least_values(_shingles(utf8, self.shingle_length), functions) for utf8 in utf8_of(texts)]
             return pack_rows(np.array(least, ">u4"))
 
         return signatures(text)
 
     def hash_functions(self) -> np.ndarray:
-        """The factors and the addends of the multiply-add-shift functions (Dietzfelbinger, 1996), as two columns."""
+        """The odd factors and the addends, as two columns, of permutations of the 32-bit integers.
+
+        Their high bits, which decide the least value, are a universal family (Dietzfelbinger et al., 1997).
+        """
         counters = np.arange(1, 2 * self.n_bands * self.band_size + 1, dtype=np.uint64)
-        return scramble(scramble(counters) + np.uint64(self.seed)).reshape(2, -1, 1)
+        return (scramble(scramble(counters) + np.uint64(self.seed)).astype(np.uint32) | 1).reshape(2, -1, 1)
 
 
 DEFAULT_FAMILY = MinHash()
@@ -83,7 +87,7 @@ def jaccard(left: ColumnOrName, right: ColumnOrName, shingle_length: int = 5) ->
 
     @F.arrow_udf("double")
     def similarity(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        shingles_of = lru_cache(maxsize=1024)(lambda utf8: _distinct(shingle_hashes(utf8, shingle_length)))
+        shingles_of = lru_cache(maxsize=1024)(lambda utf8: _distinct(_shingles(utf8, shingle_length)))
         shares = []
         for a, b in zip(map(shingles_of, utf8_of(ours)), map(shingles_of, utf8_of(theirs)), strict=True):
             n_either = len(_distinct(np.concatenate([a, b])))
@@ -120,14 +124,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, family: MinHash = D
         return keep_result(classes.select(F.col("node").alias("doc_id"), F.coalesce("root", "node").alias("class_id")))
 
 
+def _shingles(utf8: bytes, length: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``length`` words, or of all words if there are fewer. Words are hashed once."""
+    words = np.fromiter(map(xxh3_64_intdigest, split_words(utf8)), np.uint64)
+    runs = words
+    for offset in range(1, min(length, len(words))):
+        runs = runs[:-1] * _RADIX + words[offset:]
+    return scramble(runs)
+
+
 def _least_values(shingles: np.ndarray, functions: np.ndarray) -> np.ndarray:
     factors, addends = functions
-    keys, least = shingles >> np.uint64(32), np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    keys, least = shingles.astype(np.uint32), np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(keys), _SHINGLES_PER_STEP):
         values = factors * keys[start : start + _SHINGLES_PER_STEP]
         values += addends
         np.minimum(least, values.min(axis=1), out=least)
-    return least >> np.uint64(32)
+    return least
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -138,13 +151,13 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def _sketch(family: MinHash) -> Column:
     """What is kept of a text. Each bit of ``parity`` tells whether an odd number of its shingles fall on it."""
     functions = family.hash_functions()
-    salts = functions[1].ravel()
+    salts = np.arange(functions.shape[1], dtype=np.uint64) << np.uint64(32)
 
     @F.arrow_udf(_SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
         for utf8 in utf8_of(texts):
-            shingles = _distinct(shingle_hashes(utf8, family.shingle_length))
+            shingles = _distinct(_shingles(utf8, family.shingle_length))
             parity = np.packbits(np.bincount(shingles.view(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1)
             bands = scramble(_least_values(shingles, functions) + salts).reshape(family.n_bands, -1).sum(axis=1)
             rows.append((xxh3_128_digest(shingles.tobytes()), len(shingles), bands.view(np.int64), parity.tobytes()))

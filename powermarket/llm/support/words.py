@@ -18,12 +18,17 @@ def word_count(text: ColumnOrName) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def split_words(utf8: bytes) -> list[bytes]:
+    """The words of a text, with A-Z lower-cased."""
+    return utf8.lower().split()
+
+
 def shingle_hashes(utf8: bytes, length: int) -> np.ndarray:
     """The XXH64 of each run of ``length`` words, with A-Z lower-cased and one space between words.
 
     Repeats are included. A text of fewer words is one shingle, and a text without words has none.
     """
-    words = utf8.lower().split()
+    words = split_words(utf8)
     shifted = (islice(words, start, None) for start in range(min(length, len(words))))
     shingles = map(b" ".join, zip(*shifted, strict=False))
     return np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
