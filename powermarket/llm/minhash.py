@@ -31,6 +31,7 @@ PARITY_BITS = 1024
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_PER_STEP = 1024
+_VALUE_BYTES = 4
 _SKETCH = "struct<digest: binary, n_shingles: long, bands: array<long>, parity: binary>"
 
 
@@ -69,17 +70,11 @@ class MinHash:
 DEFAULT_FAMILY = MinHash()
 
 
-def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The share of equal values in two signatures of one family, an estimate of the texts' Jaccard similarity."""
-
-    def share(a: bytes | None, b: bytes | None) -> float | None:
-        return np.mean(np.frombuffer(a, np.uint32) == np.frombuffer(b, np.uint32)) if a and b else None
-
-    @F.arrow_udf("double")
-    def agreement(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        return pa.array(map(share, ours.to_pylist(), theirs.to_pylist()), pa.float64())
-
-    return agreement(left, right)
+def likeness(left: str, right: str) -> Column:
+    """The share of equal values in two named columns of signatures, an estimate of the texts' Jaccard similarity."""
+    starts = F.sequence(F.lit(1), F.length(left), F.lit(_VALUE_BYTES))
+    equal = F.filter(starts, lambda at: F.substring(left, at, _VALUE_BYTES) == F.substring(right, at, _VALUE_BYTES))
+    return F.when(F.isnotnull(right), F.array_size(equal) / F.array_size(starts))
 
 
 def jaccard(left: ColumnOrName, right: ColumnOrName, shingle_length: int = 5) -> Column:

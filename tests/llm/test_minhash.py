@@ -20,8 +20,9 @@ def test_likeness_estimates_the_exact_similarity(spark):
     text = corpus.prose(random, 3000)
     pairs = [(text, corpus.edited(random, text, n_edits)) for n_edits in range(0, 900, 30)]
     pairs += [(None, ""), (None, "a"), ("Two WORDS", "two\twords"), (text, corpus.prose(random, 100))]
-    likeness = minhash.likeness(*map(minhash.DEFAULT_FAMILY.signature, "ab"))
-    compared = frame(spark, pairs, "a string, b string").select("*", likeness, minhash.jaccard("a", "b"))
+    signatures = {f"of_{side}": minhash.DEFAULT_FAMILY.signature(side) for side in "ab"}
+    signed = frame(spark, pairs, "a string, b string").withColumns(signatures)
+    compared = signed.select("a", "b", minhash.likeness("of_a", "of_b"), minhash.jaccard("a", "b"))
     errors = []
     for a, b, estimate, exact in compared.collect():
         assert exact == similarity(set(corpus.shingles_of(a, 5)), set(corpus.shingles_of(b, 5)))
