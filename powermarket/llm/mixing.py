@@ -2,8 +2,8 @@
 
 A source gives whole passes over its documents, and for the rest of its target those whose hash
 lies below a threshold. Sizes summed by source and hash bucket show which bucket that threshold
-is in; only that bucket is split again, until it holds one document. No document is sorted or
-shuffled. All budgets use the same hash, so a smaller mix is contained in every larger one.
+is in; only that bucket is split again, until it holds one document. No document with an id of its own
+is sorted or shuffled. All budgets use the same hash, so a smaller mix is contained in every larger one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from powermarket.functions.columns import lookup, struct_of
 from powermarket.functions.frames import broadcast_if_small
-from powermarket.llm.support.tables import numbered, shuffle_key, spare_name, with_lookup
+from powermarket.llm.support.draws import with_draws
+from powermarket.llm.support.tables import numbered, spare_name, with_lookup
 from powermarket.llm.support.words import word_count
 from powermarket.llm.support.workspace import Workspace, keep_result, workspace
 
@@ -42,17 +43,18 @@ def allot(
     ``copies`` of a source's documents add up to its target, to within half a document.
 
     ``size`` defaults to the number of words; null or negative counts as 0. A null source is a source
-    like any other, and one of size 0 gives nothing. Rows that share an id, or that have none and share
-    a text, are taken or left together.
+    like any other, and one of size 0 gives nothing. Repeated rows, and rows with the same id or none,
+    are each taken or left on their own, so that a large group of them cannot upset a target.
     """
-    size = _size(size)
-    plans = _plans(docs, weights, budgets, max_repeats, size, seed)
+    name, size = spare_name(docs), _size(size)
+    drawn, key = with_draws(docs, name, seed, "mix"), _key(F.col(name)["key"])
+    plans = _plans(drawn, key, weights, budgets, max_repeats, size)
 
     def columns(plan: Column) -> dict[str, Column]:
-        allotments = F.transform(plan["cuts"], lambda cut: struct_of(target=cut["target"], copies=_copies(cut, seed)))
+        allotments = F.transform(plan["cuts"], lambda cut: struct_of(target=cut["target"], copies=_copies(cut, key)))
         return {"size": size, "source_size": plan["source_size"], "allotments": allotments}
 
-    return with_lookup(docs, plans, "source", columns)
+    return with_lookup(drawn, plans, "source", columns).drop(name)
 
 
 def mix(
@@ -64,10 +66,10 @@ def mix(
     seed: int = 0,
 ) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as :func:`allot` takes it."""
-    plans = _plans(docs, weights, [budget], max_repeats, _size(size), seed)
     name = spare_name(docs)
-    reserved = docs.withColumn(name, F.lit(0))
-    counted = with_lookup(reserved, plans, "source", lambda plan: {name: _copies(plan["cuts"][0], seed)})
+    drawn, key = with_draws(docs, name, seed, "mix"), _key(F.col(name)["key"])
+    plans = _plans(drawn, key, weights, [budget], max_repeats, _size(size))
+    counted = with_lookup(drawn, plans, "source", lambda plan: {name: _copies(plan["cuts"][0], key)})
     return counted.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)))).drop(name)
 
 
@@ -75,16 +77,16 @@ def _size(size: Column | None) -> Column:
     return word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
 
 
-def _key(seed: int) -> Column:
-    return F.shiftrightunsigned(shuffle_key(seed, "mix"), 64 - KEY_BITS)
+def _key(draw: Column) -> Column:
+    return F.shiftrightunsigned(draw, 64 - KEY_BITS)
 
 
-def _copies(cut: Column, seed: int) -> Column:
-    return cut["passes"] + (_key(seed) < cut["threshold"]).cast("int")
+def _copies(cut: Column, key: Column) -> Column:
+    return cut["passes"] + (key < cut["threshold"]).cast("int")
 
 
 def _plans(
-    docs: DataFrame, weights: Weights, budgets: Sequence[float], max_repeats: int, size: Column, seed: int
+    docs: DataFrame, key: Column, weights: Weights, budgets: Sequence[float], max_repeats: int, size: Column
 ) -> DataFrame:
     """Each ``source`` with its ``source_size`` and ``cuts``: ``(target, passes, threshold)`` for each budget."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
@@ -92,7 +94,7 @@ def _plans(
         raise ValueError("weights and budgets must be given and not negative, and max_repeats at least 1")
 
     with workspace(docs.sparkSession) as space:
-        keyed = space.keep(docs.select("source", _key(seed).alias("key"), size.alias("size")))
+        keyed = space.keep(docs.select("source", key.alias("key"), size.alias("size")))
         sources = _weighted(keyed.groupBy("source").agg(F.sum("size").alias("source_size")), weights, space)
         targets = F.array(*(_target(sources, budget, max_repeats) for budget in budgets))
         wanted, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))

@@ -5,31 +5,34 @@ source's size, every source is spread evenly over the whole sequence, which is t
 parts. Both sorts move only keys and split a large source by range; the rows themselves move once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from powermarket.functions.frames import broadcast_if_small
-from powermarket.llm.support.tables import numbered, shuffle_key, spare_name
+from powermarket.llm.support.draws import with_draws
+from powermarket.llm.support.tables import numbered, spare_name, with_lookup
 from powermarket.llm.support.workspace import Workspace, keep_result, workspace
 
+_DRAW = ("key", "repeat")
+
 
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """``docs`` with each row's ``shard`` from 0 and its gapless ``slot`` from 0 within that shard.
 
     Shards differ by at most one row, and every stretch of slots holds each source in its proportion.
     With fewer rows than shards, some stay empty. A null source is a source like any other. Texts do
-    not matter, except that they stand in for null ids. Repeated rows each get a slot of their own.
+    not matter, except that they stand in for null ids. Repeated rows each get a slot of their own, and
+    are scattered like any others, however many they are.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    key = F.xxhash64(shuffle_key(seed, "shard"), "source", F.isnull("source"))
-    # Apart, so that the texts of rows with an id are not read just to order them.
-    with_id = docs.where(F.isnotnull("doc_id")).select("doc_id", "source", F.lit(None).cast("string").alias("text"))
-    without_id = docs.where(F.isnull("doc_id")).select("doc_id", "source", "text")
+    name = spare_name(docs)
+    drawn = with_draws(docs, name, seed, "shard")
     with workspace(docs.sparkSession) as space:
-        sequence = _interleaved(with_id.union(without_id).select("source", key.alias("key")), seed, space)
+        sequence = _interleaved(drawn.select("source", f"{name}.*"), seed, space)
         places = keep_result(_cut(sequence, n_shards))
-    return _placed(docs, key, places)
+    by_draw = places.select(F.struct(*_DRAW).alias(name), "shard", "slot").hint("merge")
+    return with_lookup(drawn, by_draw, name, lambda place: {"shard": place["shard"], "slot": place["slot"]}).drop(name)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -40,31 +43,19 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _interleaved(keys: DataFrame, seed: int, space: Workspace) -> DataFrame:
-    """Each key with its ``position`` in the order of fractional ranks."""
-    by_source = numbered(keys, ["source", "key"], space)
+def _interleaved(draws: DataFrame, seed: int, space: Workspace) -> DataFrame:
+    """Each draw with its ``position`` in the order of fractional ranks."""
+    by_source = numbered(draws, ["source", *_DRAW], space)
     extents = by_source.groupBy("source").agg(F.min("position"), F.count("*")).toDF("name", "first", "n_rows")
     ranked = by_source.join(broadcast_if_small(space.keep(extents)), F.col("source").eqNullSafe(F.col("name")))
     # Each source starts at a phase of its own. Else all sources of one row would meet in the middle.
     phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 44) / 2**20
     fraction = (F.col("position") - F.col("first") + phase) / F.col("n_rows")
-    return numbered(ranked.select(fraction.alias("fraction"), "key"), ["fraction", "key"], space)
+    return numbered(ranked.select(fraction.alias("fraction"), *_DRAW), ["fraction", *_DRAW], space)
 
 
 def _cut(sequence: DataFrame, n_shards: int) -> DataFrame:
     n_rows = max(sequence.count(), 1)
     shard = f"position * {n_shards} DIV {n_rows}"
     first = f"(({shard}) * {n_rows} + {n_shards - 1}) DIV {n_shards}"
-    return sequence.selectExpr("key", f"CAST({shard} AS INT) AS shard", f"position - {first} AS slot")
-
-
-def _placed(docs: DataFrame, key: Column, places: DataFrame) -> DataFrame:
-    """Give the n-th row of each key the n-th place of that key, in one shuffle by key."""
-    name = spare_name(docs)
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    both = rows.unionByName(places.select("key", F.struct("shard", "slot").alias("place")), allowMissingColumns=True)
-    turn = F.row_number().over(Window.partitionBy("key", F.isnull("place")).orderBy("place", F.xxhash64("row.text")))
-    paired = both.repartition("key").withColumn("turn", turn)
-    paired = paired.select("row", F.max("place").over(Window.partitionBy("key", "turn")).alias(name))
-    placed = paired.where(F.isnotnull("row")).select("row.*", name)
-    return placed.withColumns({field: F.col(name)[field] for field in ("shard", "slot")}).drop(name)
+    return sequence.selectExpr(*_DRAW, f"CAST({shard} AS INT) AS shard", f"position - {first} AS slot")

@@ -55,5 +55,9 @@ def shuffle_key(seed: int, purpose: str) -> Column:
 
     Keys for different purposes are independent, so that no sample is biased by an earlier one.
     """
-    stand_in = F.when(F.isnull("doc_id"), F.col("text"))
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col("doc_id").cast("long"), stand_in)
+    return id_key(seed, purpose, F.when(F.isnull("doc_id"), F.col("text")))
+
+
+def id_key(seed: int, purpose: str, *more: Column) -> Column:
+    """A seeded hash of a document's id and of those of ``more`` that are not null."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col("doc_id").cast("long"), *more)

@@ -29,10 +29,14 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
         yield Workspace(spark, scratch.folder)
 
 
+def lasting_workspace(spark: SparkSession) -> Workspace:
+    """A workspace in the cluster's shared folder, removed when the application ends."""
+    return Workspace(spark, lasting_scratch(spark).folder)
+
+
 def keep_result(frame: DataFrame) -> DataFrame:
     """Store ``frame`` until the application ends, so that it outlives the workspace it was made in."""
-    spark = frame.sparkSession
-    return Workspace(spark, lasting_scratch(spark).folder).keep(frame)
+    return lasting_workspace(frame.sparkSession).keep(frame)
 
 
 @contextmanager

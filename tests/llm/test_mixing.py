@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from powermarket.llm import mixing, queries
+from powermarket.llm.support.tables import shuffle_key
 from tests.llm import corpus
 from tests.support.tables import read_rows
 
@@ -35,7 +36,7 @@ def test_thresholds_equal_those_of_a_sort_and_budgets_nest(spark):
     docs = corpus.documents(spark, [(n, "w " * random.randint(0, 40), source) for n, source in enumerate(sources)])
     budgets, weights = (0.01, 0.5, 1.0, 4.0), {"Z": 5, "a": 2, "é": 1, "😀": 5, None: 2}
     allotted = mixing.allot(docs, (5, 2, 1), budgets)
-    groups = by_source(allotted.withColumn("key", mixing._key(0)).orderBy("key").collect())
+    groups = by_source(allotted.withColumn("key", mixing._key(shuffle_key(0, "mix"))).orderBy("key").collect())
     sizes = {source: sum(row.size for row in rows) for source, rows in groups.items()}
 
     for index, budget in enumerate(budgets):
@@ -79,6 +80,14 @@ def test_mix_repeats_and_drops_odd_rows(spark):
     assert mixing.mix(docs.limit(0), (1,)).collect() == []
 
 
+def test_targets_are_met_where_a_source_is_one_row_repeated(spark):
+    given = [(7, "a b", "repeated")] * 900 + [(None, "c d", "no ids")] * 900 + [(n, "e f", "web") for n in range(900)]
+    docs, weights = corpus.documents(spark, given), {"repeated": 1, "no ids": 4, "web": 4}
+    rows = mixing.mix(docs, weights).collect()
+    assert Counter(row.source for row in rows) == {"repeated": 300, "no ids": 1200, "web": 1200}
+    assert Counter(mixing.mix(docs.repartition(5), weights).collect()) == Counter(rows)
+
+
 def test_sizes_can_be_given(spark):
     docs = corpus.documents(spark, [(n, None, "ab"[n % 2]) for n in range(400)])
     mixed = mixing.mix(docs, {"a": 3, "b": 1}, budget=0.5, size=F.lit(10))

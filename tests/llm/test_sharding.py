@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from powermarket.llm import queries, sharding
 from tests.llm import corpus
@@ -45,6 +46,15 @@ def test_query_describes_every_sample_document(spark, sample_dir):
     assert sorted(row[:4] for row in rows) == expected
 
 
+def test_a_row_that_is_half_the_corpus_is_spread_over_shards_and_tasks(spark):
+    docs = spark.range(40_000).selectExpr("least(id, 20000) AS doc_id", "'text' AS text", "'web' AS source")
+    rows = sharding.assign_shards(docs, 10).withColumn("task", F.spark_partition_id()).collect()
+    assert_even_and_gapless(rows, 10)
+    repeats = [row for row in rows if row.doc_id == 20_000]
+    assert max(Counter(row.shard for row in repeats).values()) < 2200
+    assert max(Counter(row.task for row in repeats).values()) < 0.6 * len(repeats)
+
+
 def test_odd_rows_each_get_a_place(spark):
     given = [(1, "a", "x")] * 5 + [(None, None, None)] * 2 + [(1, "b", "x"), (1, "a", None), (2, "é" * 10**6, "")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, given), "shard", "place", "turn")
