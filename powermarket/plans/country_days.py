@@ -27,9 +27,9 @@ class CountryDays:
 
     @classmethod
     def in_lake(cls, lake: Lake, days: DataFrame) -> Self:
-        """Locate ``days``. All time series of a lake are partitioned alike."""
+        """Locate ``days``. All time series of a lake have the same period."""
         instants = days.select("country", utc.midnight("date").alias("datetime_utc"))
-        return cls(days, lake.prices.partitions_of(instants))
+        return cls(days, lake.hourly_market.partitions_of(instants))
 
     @classmethod
     def touched_by(cls, lake: Lake, scratch: Scratch, *points: DataFrame) -> Self:
@@ -48,7 +48,7 @@ class CountryDays:
     def read(self, series: Table) -> DataFrame:
         """The stored rows of these days. No other period is opened."""
         stored = series.read(self.partitions)
-        return stored if series.period == "day" else self.select(stored)
+        return stored if _is_by_country_day(series) else self.select(stored)
 
     def dated_for(self, table: Table) -> DataFrame:
         """These days in the form from which a table with any layout finds their partitions."""
@@ -61,7 +61,7 @@ class CountryDays:
 
     def write(self, series: Table, fresh: DataFrame) -> None:
         """Make ``fresh``, which a rerun can derive again from other tables, the stored rows of these days."""
-        if series.period == "day":
+        if _is_by_country_day(series):
             series.replace(self.partitions, fresh)
         else:
             self.rewrite(series, lambda _stored: fresh)
@@ -72,7 +72,11 @@ class CountryDays:
         def carrying_over(stored: DataFrame) -> DataFrame:
             return self.swap(stored, change(self.select(stored)))
 
-        series.rewrite(self.partitions, change if series.period == "day" else carrying_over)
+        series.rewrite(self.partitions, change if _is_by_country_day(series) else carrying_over)
+
+
+def _is_by_country_day(series: Table) -> bool:
+    return (series.period, series.partition_by) == ("day", "country")
 
 
 def _join(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:

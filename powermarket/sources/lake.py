@@ -19,6 +19,9 @@ class Lake:
     Time series are partitioned by UTC ``period`` ("year", "month" or "day") and by country. A partition
     is the unit that incremental jobs read and rewrite, so with days they cost what has changed. A lake that
     is only ever rebuilt whole gets fewer, larger files from years. The period is fixed once tables are written.
+
+    A country's day is only some hundred rows. The series that grow by appending, and so gain nothing
+    from a small unit of rewriting, therefore keep all countries of a day together.
     """
 
     spark: SparkSession
@@ -84,12 +87,12 @@ class Lake:
     @property
     def prices(self) -> Table:
         """Every distinct price; a revision stands beside the original."""
-        return self._series(f"{self.silver}/prices", schemas.PRICES)
+        return self._appended_series(f"{self.silver}/prices", schemas.PRICES)
 
     @property
     def generation(self) -> Table:
         """Every distinct quantity; a revision stands beside the original."""
-        return self._series(f"{self.silver}/generation", schemas.GENERATION)
+        return self._appended_series(f"{self.silver}/generation", schemas.GENERATION)
 
     @property
     def current_prices(self) -> Table:
@@ -109,7 +112,7 @@ class Lake:
     @property
     def file_points(self) -> Table:
         """Parsed points with the path they came from, so that a file's rows can be withdrawn."""
-        return self._series(f"{self.silver}/file_points", schemas.FILE_POINTS)
+        return self._appended_series(f"{self.silver}/file_points", schemas.FILE_POINTS)
 
     @property
     def file_ledger(self) -> Table:
@@ -150,5 +153,9 @@ class Lake:
     def _series(self, path: str, schema: StructType) -> Table:
         return self._table(path, schema, "country", "datetime_utc", self.period)
 
+    def _appended_series(self, path: str, schema: StructType) -> Table:
+        series = self._series(path, schema)
+        return replace(series, partition_by=None, sort_by="country") if self.period == "day" else series
+
     def _table(self, path: str, schema: StructType, *layout: str) -> Table:
         return Table(self.spark, path, schema, *layout, file_format=self.file_format)

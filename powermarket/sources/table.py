@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ _PUBLISHED = "_PUBLISHED"
 
 _EMPTIED_AT_ONCE = 16
 
+# On a local disk Hadoop would write a checksum file beside each data file, which costs as much as a small file does.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -62,6 +69,10 @@ class Partitions:
     def __bool__(self) -> bool:
         return bool(self.masks)
 
+    def whole_periods(self) -> Self:
+        """The partitions that hold these in a table with no level below the period."""
+        return type(self)(("",), dict.fromkeys(self.masks, "1"))
+
     def hold(self, period: Column, name: Column) -> Column:
         """Whether a period and name are among these. On partition columns, Spark skips all other folders."""
         masks = F.from_json(F.lit(json.dumps(self.masks)), "map<string, string>")
@@ -74,8 +85,8 @@ class Table:
     """A table with a fixed schema and one writer at a time.
 
     It is partitioned by the UTC ``period`` of ``time_column``, and below that by the text column
-    ``partition_by``, which must not hold nulls; one of the two may be None. Files are sorted by
-    ``time_column``. Of rows that are written together and agree in ``unique_by``, any one is kept.
+    ``partition_by``, which must not hold nulls; one of the two may be None. Files are sorted by ``sort_by``,
+    then by ``time_column``. Of rows that are written together and agree in ``unique_by``, any one is kept.
     """
 
     spark: SparkSession
@@ -86,6 +97,7 @@ class Table:
     period: str | None = None
     file_format: str = "parquet"
     unique_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def period_column(self) -> str | None:
@@ -205,6 +217,7 @@ class Table:
             return self._with_period(self._no_rows()).withColumns({"file": F.lit(""), "file_bytes": F.lit(0)})
         periods = [StructField(self.period_column, IntegerType())] if self.period else []
         reader = self.spark.read.format(self.file_format).schema(StructType([*self.schema, *periods]))
+        reader = reader.option("parquet.page.verify-checksum.enabled", "true")
         wanted = [self.path] if partitions is None else folders
         rows = reader.option("basePath", self.path).load([filesystem.escape_glob(folder) for folder in wanted])
         rows = rows.withColumns({"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")})
@@ -212,7 +225,7 @@ class Table:
             # Spark reads the folder of the empty string back as null.
             name = F.col(self.partition_by)
             rows = rows.withColumn(self.partition_by, F.when(name.isNull(), "").otherwise(name))
-        return rows if partitions is None else rows.where(partitions.hold(*self._partition_key))
+        return rows if partitions is None else rows.where(self._lies_in(partitions))
 
     def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -230,8 +243,11 @@ class Table:
         period = F.col(self.period_column) if self.period else F.lit(_UNDATED)
         return period, F.col(self.partition_by) if self.partition_by else F.lit("")
 
+    def _lies_in(self, partitions: Partitions) -> Column:
+        return (partitions if self.partition_by else partitions.whole_periods()).hold(*self._partition_key)
+
     def _stage(self, staging_folder: str, partitions: Partitions, rows: DataFrame) -> None:
-        staged, is_unread = Observation(), ~partitions.hold(*self._partition_key)
+        staged, is_unread = Observation(), ~self._lies_in(partitions)
         observed = self._with_period(self._conform(rows)).observe(staged, F.count_if(is_unread).alias("n_unread"))
         observed.write.parquet(f"{staging_folder}/rows")
         if n_unread := staged.get["n_unread"]:
@@ -273,11 +289,13 @@ class Table:
         return rows.repartition(*columns).withColumn("turn", turn).where("turn = 1").drop("turn")
 
     def _writer(self, arranged: DataFrame) -> DataFrameWriter:
-        order = self._partition_columns + ([self.time_column] if self.time_column else [])
+        order = self._partition_columns + [column for column in (self.sort_by, self.time_column) if column]
         writer = arranged.sortWithinPartitions(order).write.format(self.file_format)
         # All jobs are attempt 0 by default, so one would also commit the finished tasks of a killed one.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        return writer.options(**own_attempt).partitionBy(self._partition_columns)
+        # Parquet has checksums inside its files, which the scan verifies.
+        local_disk = _WITHOUT_CHECKSUM_FILES if self.file_format == "parquet" else {}
+        return writer.options(**own_attempt, **local_disk).partitionBy(self._partition_columns)
 
 
 def _array_of(names: tuple[str, ...]) -> Column:

@@ -1,6 +1,7 @@
 """Tables, scratch space and the bronze folder."""
 
 import shutil
+import struct
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from powermarket import schemas
 from powermarket.operators import monitoring, parsing
 from powermarket.plans import silver
+from powermarket.plans.country_days import CountryDays
 from powermarket.sources import bronze_folder, scratch
 from powermarket.sources.lake import Lake
 from powermarket.sources.warehouse import Warehouse
@@ -48,15 +50,44 @@ def priced_at_nine(rows):
 
 
 @pytest.mark.parametrize(
-    ("options", "folder"),
-    [({"period": "year"}, "utc_year=2024"), ({"period": "day", "file_format": "orc"}, "utc_day=20240131")],
+    ("options", "level", "folder"),
+    [
+        ({"period": "year"}, "country", "utc_year=2024/country=NL"),
+        ({"period": "day", "file_format": "orc"}, "country", "utc_day=20240131/country=NL"),
+        ({"period": "day"}, None, "utc_day=20240131"),
+    ],
 )
-def test_rows_survive_a_round_trip_in_any_layout(spark, tmp_path, options, folder):
-    table = Lake.under(spark, str(tmp_path / "odd [name]"), **options).prices
+def test_rows_survive_a_round_trip_in_any_layout(spark, tmp_path, options, level, folder):
+    table = replace(Lake.under(spark, str(tmp_path / "odd [name]"), **options).prices, partition_by=level)
     table.overwrite(frame(spark, ROWS, schemas.PRICES))
     assert_same_rows(table.read(), ROWS)
     assert_same_rows(table.read(table.partitions_of(table.read())), ROWS)
-    assert (Path(table.path) / folder / "country=NL").is_dir()
+    assert any((Path(table.path) / folder).glob("part-*"))
+
+
+def test_appended_series_keep_a_day_in_one_file_and_are_still_read_by_country(spark, tmp_path):
+    lake = Lake.under(spark, str(tmp_path))
+    rows = [(country, at(f"2024-01-0{day}T12:00"), 1.0) for day in (5, 6) for country in ("NL", "BE", "FR")]
+    lake.prices.append(frame(spark, rows, schemas.PRICES))
+    fifth, sixth = sorted(stored_files(lake.prices.path))
+    assert pq.ParquetFile(fifth).read()["country"].to_pylist() == ["BE", "FR", "NL"]
+
+    spoil(sixth)
+    days = CountryDays.in_lake(lake, frame(spark, [("NL", date(2024, 1, 5))], "country string, date date"))
+    assert_same_rows(days.read(lake.prices), rows[:1])
+    days.rewrite(lake.prices, priced_at_nine)
+    assert_same_rows(lake.prices.read(days.partitions), [(*rows[0][:2], 9.0), *rows[1:3]])
+
+
+def test_a_flipped_bit_in_a_stored_value_is_noticed(spark, lake):
+    lake.prices.overwrite(frame(spark, [("NL", at("2024-01-05T12:00"), 123.456)], schemas.PRICES))
+    (file,) = stored_files(lake.prices.path)
+    content = bytearray(file.read_bytes())
+    # Damage made up for the test.
+    content[content.index(struct.pack("<d", 123.456))] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        lake.prices.read().collect()
 
 
 @pytest.mark.parametrize("options", [{"period": "week"}, {"file_format": "csv"}])
