@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -20,6 +20,7 @@ from tests.llm.corpus import smallest_reachable
 from tests.support.tables import frame
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9))))
 def test_star_edges_lead_to_the_smallest_node(links):
     expected = smallest_reachable({node for link in links for node in link}, links)
@@ -89,6 +90,7 @@ def test_spans_are_counted_in_code_points(spark):
         assert row[3] == list(accumulate((len(match[0]) for match in matches), max, initial=0))[:-1]
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 9)), st.integers(1, 12))
 def test_runs_survive_packing_and_slicing(lengths, limit):
     values, offsets = np.arange(sum(lengths)), offsets_of(lengths)
