@@ -18,7 +18,13 @@ from powermarket.llm.pii.checksums import digits_of, has_four_octets, passes_luh
 from powermarket.llm.support.spans import cut_at, let, placed
 
 # Spans that start at the same place are listed in this order.
-KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
+KINDS = ("email", "ip", "card", "phone", "iban", "ssn", "secret")
+
+# Names, or their last parts, under which code and settings hold a credential.
+CREDENTIAL_NAMES = ("password", "passwd", "passphrase", "pwd", "secret", "token", "apikey", "api_key", "access_key")
+
+# What stands between such a name and its value, the name included.
+ASSIGNMENT = rf"""(?i:{"|".join(CREDENTIAL_NAMES)})["']? ?[:=] ?["']?"""
 
 
 @dataclass(frozen=True)
@@ -44,6 +50,9 @@ _ANY_MAILBOX = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
 _ANY_LABEL = r"[\p{L}\p{N}-]++"
 _SPELLED_AT = rf"(?: ?[\[(]at[\])] ?| at (?={_ANY_LABEL} dot ))"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
+_OPAQUE = "[A-Za-z0-9_+/-]"
+_WITH_DIGIT_AND_LETTER = "(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])"
+_KEY_LABEL = "[A-Z ]{1,12}PRIVATE KEY-----"
 
 BASE_GENERATORS = (
     Generator("email", "at", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
@@ -78,15 +87,25 @@ WIDE_GENERATORS = (
         r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])",
     ),
     Generator("ssn", "digit", r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
+    # Any long run of letters and digits, in up to three dotted parts; then assigned values; then key blocks.
+    Generator(
+        "secret",
+        "digit",
+        rf"(?<!{_OPAQUE}){_WITH_DIGIT_AND_LETTER}{_OPAQUE}{{16,}}+(?:\.{_OPAQUE}{{16,}}+){{0,2}}={{0,2}}",
+    ),
+    Generator("secret", "assignment", rf"""(?<=[:=] ?["']?)(?<={ASSIGNMENT})[^\s"',;<>]{{6,}}+"""),
+    Generator("secret", "key_block", rf"-----BEGIN{_KEY_LABEL}[A-Za-z0-9+/=\s\\]++-----END{_KEY_LABEL}"),
 )
 
 
 def signs_in(text: Column) -> Column:
-    """Cheap tests that spare most texts most patterns. Every match of a generator holds its sign."""
+    """Cheap tests that spare most texts most patterns. A generator matches only where its sign is."""
     return struct_of(
         digit=text.rlike("[0-9]"),
         at=text.contains("@"),
         colon=text.contains(":"),
+        assignment=text.contains(":") | text.contains("="),
+        key_block=text.contains("PRIVATE KEY"),
         spelling=text.contains("[at") | text.contains("(at") | text.contains(" dot "),
     )
 

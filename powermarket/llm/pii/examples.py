@@ -11,11 +11,19 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from powermarket.llm.pii.candidates import CREDENTIAL_NAMES
 from powermarket.llm.pii.features import COUNTER_CUES, CUES, UNITS
 
 ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
-WILDCARDS = {"#": string.digits, "%": "23456789", "^": string.ascii_uppercase, "*": "0123456789abcdef", "&": range(256)}
+WILDCARDS = {
+    "#": string.digits,
+    "%": "23456789",
+    "^": string.ascii_uppercase,
+    "*": "0123456789abcdef",
+    "?": string.ascii_letters + string.digits,
+    "&": range(256),
+}
 
 # Forms that are personal data wherever they stand.
 PLAIN_MASKS = {
@@ -41,14 +49,24 @@ PLAIN_MASKS = {
         *("GB00 ^^^^ #### #### #### ##", "FR00 #### #### #### #### #### ###", "ES00####################"),
     ),
     "ssn": ("###-##-####",),
+    "secret": (
+        *("AKIA^^^%^^^^^%^^^^^^", "ghp_#" + "?" * 35, "xoxb-###########-" + "?" * 24),
+        f"eyJ#{'?' * 32}.eyJ{'?' * 48}.{'?' * 43}",
+        f"-----BEGIN PRIVATE KEY-----\n{'?' * 64}\n{'?' * 22}==\n-----END PRIVATE KEY-----",
+    ),
 }
 
 # Forms that are personal data only after a word that says so.
 AMBIGUOUS_MASKS = {
     "phone": ("%#########", "0%########", "%##-####", "%## ### ###", "%## ## ## ##"),
     "ssn": ("#########", "### ## ####"),
+    "secret": ("*" * 32, "*" * 40, "#" + "?" * 23, f"#{'?' * 12}/{'?' * 20}+{'?' * 8}="),
 }
 
+# What is assigned to the name of a credential: the credential itself, or only a stand-in for it.
+PASSWORD_MASKS = ("~####", "^~^~#!", "~_~##", "???#????", "~-~-~#", *AMBIGUOUS_MASKS["secret"])
+STAND_IN_MASKS = ("${^^^_^^^^^}", "$^^^^^^", "{{~_~}}", "~.~(~)", "~_~()", "~.~[#]", "~.~_~", "~~~")
+
 # Forms that never are: dates, times, amounts, product codes, digests and the like.
 DECOY_MASKS = (
     *("20##-0%-1#", "19##/0%/2#", "1#.0%.20##", "0%/2#/19##", "20##0%1#", "20##-0%-2# 1#:3#:0#", "1#:2#:4#"),
@@ -62,6 +80,8 @@ DECOY_MASKS = (
 
 _BRACKETS = (("", ""),) * 6 + (("", "."), ("", ","), ("(", ")"), ('"', '"'), ("<", ">"), ("\n", "\n"))
 _AFTER_CUE = (" ", ": ", ": ", " is ", " no. ", " number ", " me on ")
+_ASSIGNMENTS = (" = ", "=", ": ", '": ')
+_ASSIGNMENT_SHARE = 0.08
 
 
 def made_up_examples(spark: SparkSession, n_texts: int = 4000, seed: int = 0) -> DataFrame:
@@ -74,7 +94,7 @@ def made_up_examples(spark: SparkSession, n_texts: int = 4000, seed: int = 0) ->
 def _text(random: Random) -> dict:
     text, spans = "", []
     for _ in range(random.randint(1, 3)):
-        kind, before, value, after = _item(random)
+        kind, before, value, after = (_assignment if random.random() < _ASSIGNMENT_SHARE else _item)(random)
         text += "".join(f"{_word(random)} " for _ in range(random.choice((0, 1, 3, 6)))) + before
         if kind:
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
@@ -104,11 +124,24 @@ def _item(random: Random) -> tuple[str | None, str, str, str]:
     after = f" {random.choice(UNITS)}" if random.random() < 0.15 else closing
     if draw < 0.6:
         return None, announced(COUNTER_CUES, 0.4), drawn_from(AMBIGUOUS_MASKS)[1], after
+    if draw < 0.66:
+        kind = random.choice(("card", "iban"))
+        valid = _with_check_digits(kind, _filled(random.choice(PLAIN_MASKS[kind]), random))
+        mistyped = f"{valid[:-1]}{(int(valid[-1]) + random.randint(1, 9)) % 10}"
+        return None, announced(CUES[kind], 0.3), mistyped, closing
     # A word like "call" or "card" also stands before dates and amounts.
-    words = COUNTER_CUES if draw < 0.88 else random.choice(list(CUES.values()))
+    words = COUNTER_CUES if draw < 0.88 else CUES[random.choice([kind for kind in CUES if kind != "secret"])]
     return None, announced(words, 0.5), _filled(random.choice(DECOY_MASKS), random), after
 
 
+def _assignment(random: Random) -> tuple[str | None, str, str, str]:
+    """Like :func:`_item`, a line of code or settings that gives a credential's name a value."""
+    name = random.choice(("", f"{_word(random)}_", _word(random))) + random.choice(CREDENTIAL_NAMES)
+    quote = random.choice(("", '"', "'"))
+    kind, masks = ("secret", PASSWORD_MASKS) if random.random() < 0.6 else (None, STAND_IN_MASKS)
+    return kind, name + random.choice(_ASSIGNMENTS) + quote, _filled(random.choice(masks), random), quote
+
+
 def _word(random: Random) -> str:
     return "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 8)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from powermarket.functions.columns import struct_of
-from powermarket.llm.pii.candidates import KINDS
+from powermarket.llm.pii.candidates import ASSIGNMENT, CREDENTIAL_NAMES, KINDS
 from powermarket.llm.pii.checksums import digits_of, has_four_octets, passes_luhn, passes_mod_97
 from powermarket.llm.support.spans import between, let
 
@@ -18,6 +18,7 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "cell", "fax", "telefon", "handy", "téléphone", "teléfono", "móvil"),
     "iban": ("iban", "account", "transfer to", "konto", "compte", "cuenta"),
     "ssn": ("ssn", "social security", "taxpayer"),
+    "secret": (*CREDENTIAL_NAMES, "api key", "bearer", "passwort", "mot de passe", "contraseña"),
 }
 
 # Words that announce a number which identifies no person, in the same languages.
@@ -47,6 +48,8 @@ _SHAPES = {
     "decimal": r"^\d++\.\d++$",
     "three and four digits": r"\d{3}\D{1,2}\d{3}\D\d{4}$",
     "lone digit": r"[ .-]\d(?!\d)",
+    "issuer's prefix": r"^(?:AKIA|AIza|gh[pousr]_|glpat-|xox[abp]-|sk_live_|eyJ|-----BEGIN)",
+    "variable or call": r"^[$%{*]|^[\w.]++[(\[]",
 }
 
 
@@ -94,4 +97,7 @@ def _context(kind: Column, left: Column, right: Column) -> list[Column]:
         # Another number stands beside it.
         left.rlike(r"\d\)? \z"),
         right.rlike(r"^ \d"),
+        # It is the value of a credential's name, or in quotes.
+        left.rlike(rf"{ASSIGNMENT}\z"),
+        left.rlike(r"""["']\z"""),
     ]
