@@ -18,13 +18,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from powermarket.functions.frames import stack
 from powermarket.llm.support.batches import gathered, offsets_of, pack_runs, run_sums, slices_by_weight, unpack_runs
-from powermarket.llm.support.tables import shuffle_key
+from powermarket.llm.support.tables import origin_of, shuffle_key
 from powermarket.llm.support.words import scramble
 from powermarket.llm.support.workspace import keep_result, workspace
 
@@ -136,7 +136,7 @@ def maximize_likelihood(buckets: np.ndarray, ratios: np.ndarray, n_tokens: np.nd
 
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in gathered(batches, BYTES_PER_BLOCK):
-        for role in pc.unique(table["role"]).to_pylist():
+        for role in sorted(pc.unique(table["role"]).to_pylist()):
             rows = table.filter(pc.equal(table["role"], role))
             for part in slices_by_weight(pc.binary_length(rows["text"]).to_numpy(), 2 * BYTES_PER_BLOCK):
                 yield _block(rows[part], role)
@@ -238,8 +238,16 @@ def _with_counts(
             counts.append(totals[np.unique(keys, return_inverse=True)[1]])
         return use(block, counts)
 
+    # Blocks are few and heavy, so a hash would pile several into one task. Each split deals its own out in turn.
+    split, place = origin_of("block")
+    n_tasks = (blocks.agg(F.max(F.greatest(split, place))).first()[0] or 0) + 1
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        dealt = rows.withColumn("turn", (split + place).cast("int")).repartitionById(n_tasks, "turn")
+        return dealt.groupBy("turn", "block")
+
     replies = stack(by_order).select("block", "length", "shard", corpus.counts).where(F.length(corpus.counts) > 0)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)
+    return by_block(blocks).cogroup(by_block(replies)).applyInArrow(run, schema)
 
 
 def _estimates(block: Block, counts: list[np.ndarray], corpus: _Corpus) -> Estimates:

@@ -37,17 +37,22 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, derive: Derivation
     return joined.withColumns(dict(derive(F.col(name)))).drop(name)
 
 
+def origin_of(row_id: str) -> tuple[Column, Column]:
+    """The partition in which ``monotonically_increasing_id`` gave a row its id, and the row's place in it."""
+    return F.shiftright(row_id, _ROW_BITS).cast("int"), F.col(row_id).bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def numbered(rows: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
     """``rows`` with their gapless ``position`` from 0 in the given order, without a single-task window.
 
     The rows are range-sorted and stored. Only the number of rows in each range is collected.
     """
     stored = scratch.keep(rows.orderBy(order).withColumn("position", F.monotonically_increasing_id()))
-    partition = F.shiftright("position", _ROW_BITS).cast("int")
+    partition, place = origin_of("position")
     sizes = dict(stored.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     first = F.from_json(F.lit(str(list(firsts))), "array<long>")[partition]
-    return stored.withColumn("position", first + F.col("position").bitwiseAND((1 << _ROW_BITS) - 1))
+    return stored.withColumn("position", first + place)
 
 
 def shuffle_key(seed: int, purpose: str) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from powermarket.llm import language_model, queries
+from powermarket.llm.support.workspace import keep_result
 from tests.llm import corpus
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
@@ -103,3 +104,14 @@ def test_without_training_rows_or_any_rows(spark):
     untrained = language_model.score_documents(docs, F.lit(False), order=2)
     assert untrained.documents.collect() == [(0, False, 3, 0, 0, 0, 0)]
     assert language_model.score_documents(docs.limit(0), F.lit(True), order=1).documents.collect() == []
+
+
+def test_blocks_are_dealt_evenly_to_the_scoring_tasks(spark, monkeypatch):
+    def with_task(scores):
+        return keep_result(scores.withColumn("task", F.spark_partition_id()))
+
+    monkeypatch.setattr(language_model, "keep_result", with_task)
+    docs = spark.range(0, 1200, 1, 12).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"))
+    scored = language_model.score_documents(docs, F.col("doc_id") % 5 != 1, order=1).documents
+    sizes = [row["count"] for row in scored.groupBy("task").count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 120
