@@ -83,8 +83,8 @@ def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension over every date that either fact holds."""
-    data = Derived(spark, data_dir)
-    return marts.dim_date(marts.observed_dates(data.staged_market, data.staged_daily))
+    # The daily fact sums up the market fact, so it holds no date of its own.
+    return marts.dim_date(Derived(spark, data_dir).staged_market.select("date_day").distinct())
 
 
 def stg_hourly_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,3 +172,7 @@ def test_only_a_table_that_measures_small_is_broadcast(spark, monkeypatch, plan_
     for limit, join in ((20_000, "BroadcastHashJoin"), (5000, "SortMergeJoin")):
         monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
         assert join in plan_of(spark.range(100).join(frames.broadcast_if_small(side), "id"))
+
+
+def test_calendar_dimension_scans_prices_once_and_no_generation(spark, sample_dir, plan_of):
+    assert plan_of(gold.dim_date(spark, sample_dir), "simple").count("FileScan") == 1
