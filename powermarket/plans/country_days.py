@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -13,6 +13,9 @@ from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import Scratch
 from powermarket.sources.table import Change, Partitions, Table
 
+# Beyond the number of any date.
+_NULL_DAY_NUMBER = 1 << 31
+
 
 @dataclass(frozen=True)
 class CountryDays:
@@ -80,7 +83,18 @@ def _is_by_country_day(series: Table) -> bool:
 
 
 def _join(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    """Join on bitmaps of days, which stay small even if every day of every country is listed."""
+    word, bit = _bitmap_place(F.col("date"))
+    listed = days.groupBy(F.col("country").alias("listed_country"), word.alias("listed_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("listed_bits")
+    )
     day = next((F.col(name) for name in ("date", "date_day") if name in rows.columns), utc.date("datetime_utc"))
-    listed = days.select(F.col("country").alias("listed_country"), F.col("date").alias("listed_date"))
-    is_listed = (F.col("country") == F.col("listed_country")) & day.eqNullSafe(F.col("listed_date"))
-    return rows.join(listed, is_listed, how)
+    word, bit = _bitmap_place(day)
+    is_its_word = (F.col("country") == F.col("listed_country")) & (word == F.col("listed_word"))
+    return rows.join(listed, is_its_word & (F.bit_get("listed_bits", bit) == 1), how)
+
+
+def _bitmap_place(day: Column) -> tuple[Column, Column]:
+    """The word of 64 days that holds a date, and the date's bit in it."""
+    number = F.coalesce(F.unix_date(day).cast("long"), F.lit(_NULL_DAY_NUMBER))
+    return F.shiftright(number, 6), number.bitwiseAND(63).cast("int")

@@ -87,17 +87,17 @@ class Lake:
     @property
     def prices(self) -> Table:
         """Every distinct price; a revision stands beside the original."""
-        return self._appended_series(f"{self.silver}/prices", schemas.PRICES)
+        return self._shared_series(f"{self.silver}/prices", schemas.PRICES)
 
     @property
     def generation(self) -> Table:
         """Every distinct quantity; a revision stands beside the original."""
-        return self._appended_series(f"{self.silver}/generation", schemas.GENERATION)
+        return self._shared_series(f"{self.silver}/generation", schemas.GENERATION)
 
     @property
     def current_prices(self) -> Table:
         """The newest price per country and instant."""
-        return self._series(f"{self.silver}/current_prices", schemas.CURRENT_PRICES)
+        return self._shared_series(f"{self.silver}/current_prices", schemas.CURRENT_PRICES)
 
     @property
     def current_generation(self) -> Table:
@@ -112,7 +112,7 @@ class Lake:
     @property
     def file_points(self) -> Table:
         """Parsed points with the path they came from, so that a file's rows can be withdrawn."""
-        return self._appended_series(f"{self.silver}/file_points", schemas.FILE_POINTS)
+        return self._shared_series(f"{self.silver}/file_points", schemas.FILE_POINTS)
 
     @property
     def file_ledger(self) -> Table:
@@ -153,7 +153,7 @@ class Lake:
     def _series(self, path: str, schema: StructType) -> Table:
         return self._table(path, schema, "country", "datetime_utc", self.period)
 
-    def _appended_series(self, path: str, schema: StructType) -> Table:
+    def _shared_series(self, path: str, schema: StructType) -> Table:
         series = self._series(path, schema)
         return replace(series, partition_by=None, sort_by="country") if self.period == "day" else series
 

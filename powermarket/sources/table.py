@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,10 +68,6 @@ class Partitions:
     def __bool__(self) -> bool:
         return bool(self.masks)
 
-    def whole_periods(self) -> Self:
-        """The partitions that hold these in a table with no level below the period."""
-        return type(self)(("",), dict.fromkeys(self.masks, "1"))
-
     def hold(self, period: Column, name: Column) -> Column:
         """Whether a period and name are among these. On partition columns, Spark skips all other folders."""
         masks = F.from_json(F.lit(json.dumps(self.masks)), "map<string, string>")
@@ -244,7 +239,10 @@ class Table:
         return period, F.col(self.partition_by) if self.partition_by else F.lit("")
 
     def _lies_in(self, partitions: Partitions) -> Column:
-        return (partitions if self.partition_by else partitions.whole_periods()).hold(*self._partition_key)
+        if self.partition_by or not partitions:
+            return partitions.hold(*self._partition_key)
+        # Spark makes a hash set of this list, whereas it searches a map entry by entry for every row.
+        return F.expr(f"{self.period_column} IN ({', '.join(map(str, partitions.masks))})")
 
     def _stage(self, staging_folder: str, partitions: Partitions, rows: DataFrame) -> None:
         staged, is_unread = Observation(), ~self._lies_in(partitions)

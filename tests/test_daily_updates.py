@@ -81,12 +81,13 @@ def test_a_revision_rewrites_only_its_own_country_days(spark, lake):
         return frame(spark, [(country, noon(day), price, day, LANDED) for country, day in keys], schemas.PRICE_POINTS)
 
     keys = [(country, day) for country in ("BE", "NL") for day in (date(2024, 1, 5), date(2024, 1, 6))]
-    upsert.upsert_prices(lake, points(1.0, *keys), merge_no=1)
+    upsert.upsert_prices(lake, points(1.0, *keys, ("NL", date(2024, 1, 7))), merge_no=1)
     before = stored_files(lake.current_prices.path)
     upsert.upsert_prices(lake, points(2.0, keys[0], keys[3]), merge_no=2)
     changed = {Path(*file.parts[-3:-1]) for file, _ in before.items() ^ stored_files(lake.current_prices.path).items()}
-    assert changed == {Path("utc_day=20240105/country=BE"), Path("utc_day=20240106/country=NL")}
-    assert [row[2] for row in sorted(rows_in_order(lake.current_prices.read()))] == [2.0, 1.0, 1.0, 2.0]
+    assert changed == {Path("current_prices/utc_day=20240105"), Path("current_prices/utc_day=20240106")}
+    assert [row[2] for row in sorted(rows_in_order(lake.current_prices.read()))] == [2.0, 1.0, 1.0, 2.0, 1.0]
+    assert [row.changed_by for row in sorted(lake.current_prices.read().collect())] == [2, 1, 1, 2, 1]
 
 
 def test_incremental_run_withdraws_rows_from_every_layer_after_a_stop(spark, lake, production_types, tmp_path):
