@@ -102,7 +102,7 @@ class Lake:
     @property
     def current_generation(self) -> Table:
         """The newest quantity per country, instant and production type."""
-        return self._series(f"{self.silver}/current_generation", schemas.CURRENT_GENERATION)
+        return self._shared_series(f"{self.silver}/current_generation", schemas.CURRENT_GENERATION)
 
     @property
     def parse_errors(self) -> Table:
@@ -132,7 +132,7 @@ class Lake:
     @property
     def current_market(self) -> Table:
         """The market table over the newest prices and quantities only."""
-        return self._series(f"{self.gold}/current_market", schemas.HOURLY_MARKET)
+        return self._shared_series(f"{self.gold}/current_market", schemas.HOURLY_MARKET)
 
     @property
     def price_windows(self) -> Table:

@@ -7,11 +7,13 @@ import pytest
 from powermarket import schemas
 from powermarket.plans import upsert
 from powermarket.plans.country_days import CountryDays
+from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
 from powermarket.sources.table import Table
+from powermarket.streaming import market
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_at, stored_files
-from tests.support.tables import at, frame
+from tests.support.tables import add_part, at, frame
 
 COUNTRIES = ("BE", "FR", "NL")
 DAYS = (date(2024, 1, 5), date(2024, 1, 6))
@@ -26,6 +28,11 @@ def lake(spark, tmp_path) -> Lake:
     return Lake.under(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def types(spark):
+    return standard_production_types(spark)
+
+
 def noon(day: date):
     return at(f"{day}T12:00")
 
@@ -34,6 +41,10 @@ def prices(price: float, *keys: tuple) -> list[tuple]:
     return [(country, noon(day), price, day, LANDED) for country, day in keys]
 
 
+def quantities(quantity: float, *keys: tuple) -> list[tuple]:
+    return [(country, noon(day), "B16", quantity, day, LANDED) for country, day in keys]
+
+
 def folder_of_each_file(table: Table) -> list[str]:
     published = (file for file in stored_files(table.path) if "_staging" not in file.parts)
     return sorted(str(file.parent.relative_to(table.path)) for file in published)
@@ -60,3 +71,13 @@ def test_country_days_tell_every_date_from_its_neighbours(spark, lake):
     marked = frame(spark, rows, "country string, date date, is_listed boolean")
     days = CountryDays.in_lake(lake, marked.where("is_listed").drop("is_listed"))
     assert_same_rows(days.flag(marked.drop("is_listed"), "is_listed"), rows)
+
+
+def test_the_live_market_takes_one_file_a_day(spark, lake, types, tmp_path):
+    for value, keys in ((1.0, KEYS), (2.0, [REVISED])):
+        add_part(tmp_path, "price_points", prices(value, *keys))
+        add_part(tmp_path, "generation_points", quantities(value, *keys))
+        feeds = map(Inputs(spark, str(tmp_path)).stream, ("price_points", "generation_points"))
+        market.current_market(*feeds, types, lake, str(tmp_path / "checkpoint")).awaitTermination()
+    for column in ("price_eur_mwh", "total_generation_mw"):
+        assert_one_revision_in_day_files(lake.current_market, column)
