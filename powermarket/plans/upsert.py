@@ -1,7 +1,8 @@
 """Keyed merges into the tables of current values, in which the newest version of a key wins.
 
-A merge compares only the days that its updates lie on, and rewrites only their partitions. Its number
-``merge_no`` is stamped on the rows it inserts or changes; repeating it under that number gives the same table.
+A merge compares only the country-days that its updates lie on, and rewrites only their partitions, whose
+other rows are copied as they are. Its number ``merge_no`` is stamped on the rows it inserts or changes;
+repeating it under that number gives the same table.
 """
 
 from pyspark.sql import DataFrame

@@ -81,3 +81,14 @@ def test_the_live_market_takes_one_file_a_day(spark, lake, types, tmp_path):
         market.current_market(*feeds, types, lake, str(tmp_path / "checkpoint")).awaitTermination()
     for column in ("price_eur_mwh", "total_generation_mw"):
         assert_one_revision_in_day_files(lake.current_market, column)
+
+
+def test_merged_generation_takes_one_file_a_day_and_other_days_stay_untouched(spark, lake, types):
+    upsert.upsert_generation(lake, frame(spark, quantities(1.0, *KEYS), schemas.GENERATION_POINTS), types, merge_no=1)
+    other_day = stored_files(f"{lake.current_generation.path}/{DAY_FOLDERS[0]}")
+    updates = frame(spark, quantities(2.0, REVISED), schemas.GENERATION_POINTS)
+    with stopped_at("replace", lake.current_generation):
+        upsert.upsert_generation(lake, updates, types, merge_no=2)
+    upsert.upsert_generation(lake, updates, types, merge_no=2)
+    assert_one_revision_in_day_files(lake.current_generation, "quantity_mw")
+    assert other_day and other_day.items() <= stored_files(lake.current_generation.path).items()
