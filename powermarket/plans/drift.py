@@ -1,6 +1,6 @@
 """Comparing stored points with a rebuild from bronze, value by value. Equal row counts can hide any drift."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powermarket.functions import utc
@@ -10,7 +10,8 @@ from powermarket.plans.silver import record_errors
 from powermarket.sources.lake import Lake
 from powermarket.sources.scratch import lasting_scratch, temporary_scratch
 
-KEY = ["kind", "country", "datetime_utc", "psr_type"]
+# The instant comes first: it is the most selective column, which makes sorting by key cheapest.
+KEY = ["datetime_utc", "country", "psr_type", "kind"]
 STATUSES = ("equal", "different", "only_stored", "only_rebuilt")
 
 
@@ -23,10 +24,9 @@ def audit_drift(lake: Lake, files: DataFrame, stored: DataFrame) -> DataFrame:
     """
     with temporary_scratch(lake.spark) as scratch:
         parsed = scratch.keep(parsing.parse_files(files))
-        values = scratch.keep(_values_by_side(stored, parsing.points(parsed)))
-        keys = scratch.keep(_statuses(values))
-        drifted = values.join(keys.where("status != 'equal'").hint("merge"), "key").select("key.*", "*")
-        counts = keys.groupBy("key.kind", "key.country", utc.date("key.datetime_utc").alias("date_day")).agg(
+        values = scratch.keep(_with_statuses(_values_by_side(stored, parsing.points(parsed))))
+        keys, drifted = values.where("stands_for_key"), values.where("status != 'equal'")
+        counts = keys.groupBy("kind", "country", utc.date("datetime_utc").alias("date_day")).agg(
             *(F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES)
         )
         return together(
@@ -38,21 +38,21 @@ def audit_drift(lake: Lake, files: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _values_by_side(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    # As a struct, the key joins with its nulls equal.
-    row = [F.struct(*KEY).alias("key"), "point_value"]
     sides = stored.select(*KEY, "point_value", F.lit(True).alias("is_stored"))
     sides = sides.union(rebuilt.select(*KEY, "point_value", F.lit(False)))
-    found = sides.groupBy(*KEY, "point_value").agg(
+    return sides.groupBy(*KEY, "point_value").agg(
         F.some("is_stored").alias("in_stored"), F.some(~F.col("is_stored")).alias("in_rebuilt")
     )
-    return found.select(*row, "in_stored", "in_rebuilt")
 
 
-def _statuses(values: DataFrame) -> DataFrame:
+def _with_statuses(values: DataFrame) -> DataFrame:
+    """Distinct values with the ``status`` of their key. Exactly one value of each key ``stands_for_key``."""
+    key = Window.partitionBy(KEY)
     status = (
-        F.when(~F.some("in_rebuilt"), "only_stored")
-        .when(~F.some("in_stored"), "only_rebuilt")
-        .when(F.every(F.col("in_stored") & F.col("in_rebuilt")), "equal")
+        F.when(~F.some("in_rebuilt").over(key), "only_stored")
+        .when(~F.some("in_stored").over(key), "only_rebuilt")
+        .when(F.every(F.col("in_stored") & F.col("in_rebuilt")).over(key), "equal")
         .otherwise("different")
     )
-    return values.groupBy("key").agg(status.alias("status"))
+    is_greatest = F.col("point_value").eqNullSafe(F.max("point_value").over(key))
+    return values.withColumns({"status": status, "stands_for_key": is_greatest})

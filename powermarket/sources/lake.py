@@ -82,7 +82,7 @@ class Lake:
     @property
     def drift(self) -> Table:
         """The values of every key on which stored points and a rebuild from bronze disagree."""
-        return self._table(f"{self.silver}/drift", schemas.DRIFT, "kind", "datetime_utc")
+        return replace(self._table(f"{self.silver}/drift", schemas.DRIFT, "kind", "datetime_utc"), gathers=False)
 
     @property
     def prices(self) -> Table:

@@ -82,6 +82,7 @@ class Table:
     It is partitioned by the UTC ``period`` of ``time_column``, and below that by the text column
     ``partition_by``, which must not hold nulls; one of the two may be None. Files are sorted by ``sort_by``,
     then by ``time_column``. Of rows that are written together and agree in ``unique_by``, any one is kept.
+    Unless it ``gathers`` each partition's rows, every task writes its own, which suits a few large partitions.
     """
 
     spark: SparkSession
@@ -93,6 +94,7 @@ class Table:
     file_format: str = "parquet"
     unique_by: str | None = None
     sort_by: str | None = None
+    gathers: bool = True
 
     @property
     def period_column(self) -> str | None:
@@ -282,7 +284,7 @@ class Table:
         """Gather each partition's rows in one shuffle. Rebalancing splits large partitions and merges small ones."""
         rows, columns = self._with_period(self._conform(rows)), self._partition_columns
         if not self.unique_by:
-            return rows.hint("rebalance", *columns)
+            return rows.hint("rebalance", *columns) if self.gathers else rows
         turn = F.row_number().over(Window.partitionBy(*columns, self.unique_by).orderBy(self.time_column))
         return rows.repartition(*columns).withColumn("turn", turn).where("turn = 1").drop("turn")
 

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 import pytest
 
 from powermarket import schemas
-from powermarket.plans import upsert
+from powermarket.operators import silver
+from powermarket.plans import drift, upsert
 from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
@@ -92,3 +93,18 @@ def test_merged_generation_takes_one_file_a_day_and_other_days_stay_untouched(sp
     upsert.upsert_generation(lake, updates, types, merge_no=2)
     assert_one_revision_in_day_files(lake.current_generation, "quantity_mw")
     assert other_day and other_day.items() <= stored_files(lake.current_generation.path).items()
+
+
+def test_the_drift_of_one_feed_is_written_by_all_tasks_that_hold_it(spark, lake):
+    rows = [("prices", "NL", noon(DAYS[0]), None, "only_stored", float(n), True, False) for n in range(30)]
+    lake.drift.overwrite(frame(spark, rows, schemas.DRIFT).repartitionByRange(3, "point_value"))
+    assert folder_of_each_file(lake.drift) == ["kind=prices"] * 3
+    assert_same_rows(lake.drift.read(), rows)
+
+
+def test_drift_counts_a_key_once_whatever_values_it_has(spark, lake):
+    values = {"BE": [None, None], "FR": [0.0, -0.0], "NL": [None, 1.0, 2.0, 2.0]}
+    rows = [row for country in values for value in values[country] for row in prices(value, (country, DAYS[0]))]
+    stored = silver.both_feeds(frame(spark, rows, schemas.PRICE_POINTS), frame(spark, [], schemas.GENERATION_POINTS))
+    counts = drift.audit_drift(lake, frame(spark, [], schemas.BRONZE_FILES), stored)
+    assert_same_rows(counts, [("prices", country, DAYS[0], 0, 0, 1, 0) for country in COUNTRIES])
