@@ -50,8 +50,7 @@ class CountryDays:
 
     def read(self, series: Table) -> DataFrame:
         """The stored rows of these days. No other period is opened."""
-        stored = series.read(self.partitions)
-        return stored if _is_by_country_day(series) else self.select(stored)
+        return self.select(series.read(self.partitions))
 
     def dated_for(self, table: Table) -> DataFrame:
         """These days in the form from which a table with any layout finds their partitions."""
@@ -63,11 +62,8 @@ class CountryDays:
         return _join(stored, self.days, "left_anti").unionByName(fresh)
 
     def write(self, series: Table, fresh: DataFrame) -> None:
-        """Make ``fresh``, which a rerun can derive again from other tables, the stored rows of these days."""
-        if _is_by_country_day(series):
-            series.replace(self.partitions, fresh)
-        else:
-            self.rewrite(series, lambda _stored: fresh)
+        """Make ``fresh`` the stored rows of these days."""
+        self.rewrite(series, lambda _stored: fresh)
 
     def rewrite(self, series: Table, change: Change) -> None:
         """Replace the stored rows of these days by ``change`` of them. Other days are carried over."""
@@ -75,11 +71,7 @@ class CountryDays:
         def carrying_over(stored: DataFrame) -> DataFrame:
             return self.swap(stored, change(self.select(stored)))
 
-        series.rewrite(self.partitions, change if _is_by_country_day(series) else carrying_over)
-
-
-def _is_by_country_day(series: Table) -> bool:
-    return (series.period, series.partition_by) == ("day", "country")
+        series.rewrite(self.partitions, carrying_over)
 
 
 def _join(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:

@@ -16,12 +16,12 @@ from powermarket.sources.table import FILE_FORMATS, PERIODS, Table
 class Lake:
     """The locations of the four layers.
 
-    Time series are partitioned by UTC ``period`` ("year", "month" or "day") and by country. A partition
-    is the unit that incremental jobs read and rewrite, so with days they cost what has changed. A lake that
+    Time series are partitioned by UTC ``period`` ("year", "month" or "day"). A partition is the unit that
+    incremental jobs read and rewrite, so with days they cost the days that have changed. A lake that
     is only ever rebuilt whole gets fewer, larger files from years. The period is fixed once tables are written.
 
-    A country's day is only some hundred rows. The series that grow by appending, and so gain nothing
-    from a small unit of rewriting, therefore keep all countries of a day together.
+    Years and months have a folder per country. A country's day is only some hundred rows, far too few for
+    a file, so a lake of days keeps all countries together. Its folders then grow with the calendar alone.
     """
 
     spark: SparkSession
@@ -87,22 +87,22 @@ class Lake:
     @property
     def prices(self) -> Table:
         """Every distinct price; a revision stands beside the original."""
-        return self._shared_series(f"{self.silver}/prices", schemas.PRICES)
+        return self._series(f"{self.silver}/prices", schemas.PRICES)
 
     @property
     def generation(self) -> Table:
         """Every distinct quantity; a revision stands beside the original."""
-        return self._shared_series(f"{self.silver}/generation", schemas.GENERATION)
+        return self._series(f"{self.silver}/generation", schemas.GENERATION)
 
     @property
     def current_prices(self) -> Table:
         """The newest price per country and instant."""
-        return self._shared_series(f"{self.silver}/current_prices", schemas.CURRENT_PRICES)
+        return self._series(f"{self.silver}/current_prices", schemas.CURRENT_PRICES)
 
     @property
     def current_generation(self) -> Table:
         """The newest quantity per country, instant and production type."""
-        return self._shared_series(f"{self.silver}/current_generation", schemas.CURRENT_GENERATION)
+        return self._series(f"{self.silver}/current_generation", schemas.CURRENT_GENERATION)
 
     @property
     def parse_errors(self) -> Table:
@@ -112,7 +112,7 @@ class Lake:
     @property
     def file_points(self) -> Table:
         """Parsed points with the path they came from, so that a file's rows can be withdrawn."""
-        return self._shared_series(f"{self.silver}/file_points", schemas.FILE_POINTS)
+        return self._series(f"{self.silver}/file_points", schemas.FILE_POINTS)
 
     @property
     def file_ledger(self) -> Table:
@@ -127,12 +127,12 @@ class Lake:
     @property
     def daily_summary(self) -> Table:
         """Price statistics and renewable share per country and day."""
-        return self._table(f"{self.gold}/daily_summary", schemas.DAILY_SUMMARY, "country", "date", self._summary_period)
+        return self._by_country(f"{self.gold}/daily_summary", schemas.DAILY_SUMMARY, "date", self._summary_period)
 
     @property
     def current_market(self) -> Table:
         """The market table over the newest prices and quantities only."""
-        return self._shared_series(f"{self.gold}/current_market", schemas.HOURLY_MARKET)
+        return self._series(f"{self.gold}/current_market", schemas.HOURLY_MARKET)
 
     @property
     def price_windows(self) -> Table:
@@ -151,11 +151,12 @@ class Lake:
         return "month" if self.period == "day" else self.period
 
     def _series(self, path: str, schema: StructType) -> Table:
-        return self._table(path, schema, "country", "datetime_utc", self.period)
+        return self._by_country(path, schema, "datetime_utc", self.period)
 
-    def _shared_series(self, path: str, schema: StructType) -> Table:
-        series = self._series(path, schema)
-        return replace(series, partition_by=None, sort_by="country") if self.period == "day" else series
+    def _by_country(self, path: str, schema: StructType, time_column: str, period: str) -> Table:
+        """A table with a folder per country in each period, or in a lake of days with files sorted by country."""
+        table = self._table(path, schema, "country", time_column, period)
+        return replace(table, partition_by=None, sort_by="country") if self.period == "day" else table
 
     def _table(self, path: str, schema: StructType, *layout: str) -> Table:
         return Table(self.spark, path, schema, *layout, file_format=self.file_format)

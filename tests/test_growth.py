@@ -6,7 +6,7 @@ import pytest
 
 from powermarket import schemas
 from powermarket.operators import silver
-from powermarket.plans import drift, upsert
+from powermarket.plans import drift, gold, upsert
 from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
@@ -108,3 +108,15 @@ def test_drift_counts_a_key_once_whatever_values_it_has(spark, lake):
     stored = silver.both_feeds(frame(spark, rows, schemas.PRICE_POINTS), frame(spark, [], schemas.GENERATION_POINTS))
     counts = drift.audit_drift(lake, frame(spark, [], schemas.BRONZE_FILES), stored)
     assert_same_rows(counts, [("prices", country, DAYS[0], 0, 0, 1, 0) for country in COUNTRIES])
+
+
+def test_refreshed_gold_has_no_file_per_country(spark, lake, types):
+    for quantity, keys in ((1.0, KEYS), (2.0, [REVISED])):
+        priced = frame(spark, prices(1.0, *keys), schemas.PRICE_POINTS)
+        measured = frame(spark, quantities(quantity, *keys), schemas.GENERATION_POINTS)
+        gold.add_points(lake, silver.both_feeds(priced, measured), types)
+    totals = [(country, noon(day), 3.0 if (country, day) == REVISED else 1.0) for country, day in KEYS]
+    assert_same_rows(lake.hourly_market.read().select("country", "datetime_utc", "total_generation_mw"), totals)
+    assert_same_rows(lake.daily_summary.read().select("country", "date"), KEYS)
+    assert folder_of_each_file(lake.hourly_market) == DAY_FOLDERS
+    assert folder_of_each_file(lake.daily_summary) == ["utc_month=202401"]
