@@ -2,7 +2,7 @@
 
 A new file only adds rows. A rewritten one must first have its old rows withdrawn, but silver rows do
 not say which file they came from, and two files may hold the same row. So the points are also kept
-with their path, and the silver partitions that lose a file are derived again from the other files.
+with their path, and the silver country-days that lose a file are derived again from the other files.
 
 The ledger is append-only. A run first notes, per file, the days it is about to add rows to, then does
 the work, then notes the file as done. After a stop the file counts as rewritten: whatever it left on
@@ -130,14 +130,10 @@ def _withdraw(lake: Lake, files: DataFrame, days: CountryDays, production_types:
         return
     lake.file_points.rewrite(days.partitions, lambda stored: stored.join(files, "path", "left_anti"))
 
-    remaining = lake.file_points.read(days.partitions)
+    remaining = days.read(lake.file_points)
     prices = silver.silver_prices(silver.price_points(remaining))
     generation = silver.silver_generation(silver.generation_points(remaining), production_types)
-    together(
-        lake.spark,
-        lambda: lake.prices.replace(days.partitions, prices),
-        lambda: lake.generation.replace(days.partitions, generation),
-    )
+    together(lake.spark, lambda: days.write(lake.prices, prices), lambda: days.write(lake.generation, generation))
 
 
 def _add(lake: Lake, points: DataFrame, days: CountryDays, production_types: DataFrame) -> None:

@@ -6,12 +6,13 @@ import pytest
 
 from powermarket import schemas
 from powermarket.operators import silver
-from powermarket.plans import drift, gold, upsert
+from powermarket.plans import bronze, drift, file_load, gold, upsert
 from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
 from powermarket.sources.table import Table
 from powermarket.streaming import market
+from tests.support import documents as d
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_at, stored_files
 from tests.support.tables import add_part, at, frame
@@ -46,6 +47,10 @@ def quantities(quantity: float, *keys: tuple) -> list[tuple]:
     return [(country, noon(day), "B16", quantity, day, LANDED) for country, day in keys]
 
 
+def price_file(day: date, price: float) -> bytes:
+    return d.document(d.price_series({1: price}, start=f"{day}T12:00Z"))
+
+
 def folder_of_each_file(table: Table) -> list[str]:
     published = (file for file in stored_files(table.path) if "_staging" not in file.parts)
     return sorted(str(file.parent.relative_to(table.path)) for file in published)
@@ -120,3 +125,20 @@ def test_refreshed_gold_has_no_file_per_country(spark, lake, types):
     assert_same_rows(lake.daily_summary.read().select("country", "date"), KEYS)
     assert folder_of_each_file(lake.hourly_market) == DAY_FOLDERS
     assert folder_of_each_file(lake.daily_summary) == ["utc_month=202401"]
+
+
+def test_a_rewritten_file_has_no_other_country_derived_again(spark, lake, types, monkeypatch):
+    derive, derived = silver.silver_prices, []
+
+    def noting_countries(points):
+        derived.extend(row.country for row in points.select("country").collect())
+        return derive(points)
+
+    monkeypatch.setattr(silver, "silver_prices", noting_countries)
+    for n, keys in ((1, KEYS), (2, [REVISED])):
+        rows = [(n, "prices", country, day, LANDED, "ok", None, price_file(day, n)) for country, day in keys]
+        bronze.land(lake, frame(spark, rows, schemas.FEED_RESPONSES))
+        file_load.load_changed_files(lake, types)
+    assert derived == []
+    assert_same_rows(lake.prices.read().select("price_eur_mwh"), [(1.0,)] * 5 + [(2.0,)])
+    assert_one_revision_in_day_files(lake.hourly_market, "price_eur_mwh")
