@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from powermarket import codes
 from powermarket.functions import exact
-from powermarket.functions.frames import stack
+from powermarket.functions.frames import broadcast_if_small, stack
 from powermarket.operators import parsing, silver
 from powermarket.plans.concurrency import together
 from powermarket.plans.silver import record_errors
@@ -22,7 +22,7 @@ def backfill(lake: Lake, bronze: str | DataFrame, kind: str, first_day: date, la
     """Replace the stored points of every country and day folder that has a file of this feed in the range.
 
     ``bronze`` is a folder, in which no file of another feed or day is opened, or its listing. An empty or
-    bad file replaces its day's points too, by none, and is recorded. Days without a file keep theirs.
+    bad file replaces its day's points too, by none, and is recorded. Countries and days without a file keep theirs.
     The new points derive from the files alone, so a repeated or restarted backfill gives the same table.
     Returns the files, bytes and bad files of each replaced country and day.
     """
@@ -34,9 +34,12 @@ def backfill(lake: Lake, bronze: str | DataFrame, kind: str, first_day: date, la
     with temporary_scratch(lake.spark) as scratch:
         parsed = scratch.keep(parsing.parse_files(chosen, keep=("size_bytes",)))
         points = parsing.points(parsed).withColumnRenamed("point_value", silver.VALUE_COLUMNS[kind])
-        together(
-            lake.spark, lambda: table.replace(table.partitions_of(parsed), points), lambda: record_errors(lake, parsed)
-        )
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            others = stored.join(broadcast_if_small(parsed.select(DELIVERY)), DELIVERY, "left_anti")
+            return others.unionByName(points.select(table.schema.names))
+
+        together(lake.spark, lambda: table.rewrite_around(parsed, replaced), lambda: record_errors(lake, parsed))
         opens_file = F.col("doc_index") == 0
         files = parsed.groupBy(DELIVERY).agg(
             F.count_if(opens_file).alias("n_files"),

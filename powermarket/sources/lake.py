@@ -75,9 +75,9 @@ class Lake:
         return self._table(f"{self.bronze}/feed_status", schemas.FEED_STATUS, "kind")
 
     def points(self, kind: str) -> Table:
-        """The parsed points of a feed before deduplication, by the day folder and country of their file."""
+        """The parsed points of a feed before deduplication, by the day folder of their file."""
         schema = schemas.PRICE_POINTS if kind == codes.PRICES else schemas.GENERATION_POINTS
-        return self._table(f"{self.silver}/{kind}_points", schema, "country", "dt", "day")
+        return replace(self._table(f"{self.silver}/{kind}_points", schema, None, "dt", "day"), sort_by="country")
 
     @property
     def drift(self) -> Table:
@@ -158,5 +158,5 @@ class Lake:
         table = self._table(path, schema, "country", time_column, period)
         return replace(table, partition_by=None, sort_by="country") if self.period == "day" else table
 
-    def _table(self, path: str, schema: StructType, *layout: str) -> Table:
+    def _table(self, path: str, schema: StructType, *layout: str | None) -> Table:
         return Table(self.spark, path, schema, *layout, file_format=self.file_format)

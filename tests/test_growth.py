@@ -6,7 +6,7 @@ import pytest
 
 from powermarket import schemas
 from powermarket.operators import silver
-from powermarket.plans import bronze, drift, file_load, gold, upsert
+from powermarket.plans import backfill, bronze, drift, file_load, gold, upsert
 from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
@@ -51,6 +51,10 @@ def price_file(day: date, price: float) -> bytes:
     return d.document(d.price_series({1: price}, start=f"{day}T12:00Z"))
 
 
+def price_files(price: float, *keys: tuple) -> list[tuple]:
+    return d.listed({d.path_of("prices", str(day), f"{country}.xml"): price_file(day, price) for country, day in keys})
+
+
 def folder_of_each_file(table: Table) -> list[str]:
     published = (file for file in stored_files(table.path) if "_staging" not in file.parts)
     return sorted(str(file.parent.relative_to(table.path)) for file in published)
@@ -142,3 +146,12 @@ def test_a_rewritten_file_has_no_other_country_derived_again(spark, lake, types,
     assert derived == []
     assert_same_rows(lake.prices.read().select("price_eur_mwh"), [(1.0,)] * 5 + [(2.0,)])
     assert_one_revision_in_day_files(lake.hourly_market, "price_eur_mwh")
+
+
+def test_backfilled_points_take_one_file_a_day_and_a_stop_loses_no_other_country(spark, lake):
+    table, files = lake.points("prices"), frame(spark, price_files(2, REVISED), schemas.BRONZE_FILES)
+    table.overwrite(frame(spark, prices(1.0, *KEYS), schemas.PRICE_POINTS))
+    with stopped_at("replace", table):
+        backfill.backfill(lake, files, "prices", *DAYS)
+    backfill.backfill(lake, files, "prices", *DAYS)
+    assert_one_revision_in_day_files(table, "price_eur_mwh")
