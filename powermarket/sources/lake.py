@@ -137,8 +137,8 @@ class Lake:
     @property
     def price_windows(self) -> Table:
         """Price statistics over sliding windows."""
-        layout = "country", "window_start", self._summary_period
-        return self._table(f"{self.gold}/price_windows", schemas.PRICE_WINDOWS, *layout)
+        layout = "window_start", self._summary_period
+        return self._by_country(f"{self.gold}/price_windows", schemas.PRICE_WINDOWS, *layout)
 
     @property
     def output_sketches(self) -> Table:

@@ -11,7 +11,7 @@ from powermarket.plans.country_days import CountryDays
 from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
 from powermarket.sources.table import Table
-from powermarket.streaming import market
+from powermarket.streaming import ingestion, market
 from tests.support import documents as d
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_at, stored_files
@@ -155,3 +155,14 @@ def test_backfilled_points_take_one_file_a_day_and_a_stop_loses_no_other_country
         backfill.backfill(lake, files, "prices", *DAYS)
     backfill.backfill(lake, files, "prices", *DAYS)
     assert_one_revision_in_day_files(table, "price_eur_mwh")
+
+
+def test_streamed_gold_has_no_file_per_country(spark, lake, types, tmp_path):
+    add_part(tmp_path, "bronze_files", price_files(1, *KEYS))
+    add_part(tmp_path, "price_points", prices(1.0, *KEYS))
+    source = Inputs(spark, str(tmp_path)).stream
+    ingestion.files_to_gold(source("bronze_files"), types, lake, str(tmp_path / "files")).awaitTermination()
+    market.sliding_prices(source("price_points"), lake, str(tmp_path / "windows")).awaitTermination()
+    assert_same_rows(lake.daily_summary.read().select("country", "date"), KEYS)
+    assert folder_of_each_file(lake.hourly_market) == DAY_FOLDERS
+    assert folder_of_each_file(lake.daily_summary) == folder_of_each_file(lake.price_windows) == ["utc_month=202401"]
