@@ -23,6 +23,10 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Time series pack into a few bytes a row, so even a megabyte is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
+    # A task combines the points it reads in memory, and the default of 128 MB would hand it over 30 million.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    # Shuffled points, too, take several times their packed size once they are combined or sorted.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # A batch of the default 4,096 rows would take gigabytes where each row is a whole document.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Archives grow about twentyfold when they are unpacked.

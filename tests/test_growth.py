@@ -2,12 +2,16 @@
 
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from powermarket import schemas
-from powermarket.operators import silver
+from powermarket.operators import silver, versions
 from powermarket.plans import backfill, bronze, drift, file_load, gold, upsert
 from powermarket.plans.country_days import CountryDays
+from powermarket.queries.registry import all_queries
 from powermarket.sources.inputs import Inputs, standard_production_types
 from powermarket.sources.lake import Lake
 from powermarket.sources.table import Table
@@ -15,13 +19,14 @@ from powermarket.streaming import ingestion, market
 from tests.support import documents as d
 from tests.support.compare import assert_same_rows
 from tests.support.faults import stopped_at, stored_files
-from tests.support.tables import add_part, at, frame
+from tests.support.tables import add_part, arrow_table, at, frame, write_inputs
 
 COUNTRIES = ("BE", "FR", "NL")
 DAYS = (date(2024, 1, 5), date(2024, 1, 6))
 KEYS = [(country, day) for country in COUNTRIES for day in DAYS]
 REVISED = ("NL", DAYS[1])
 LANDED = at("2024-06-01T06:00")
+N_COPIES = 600_000
 DAY_FOLDERS = ["utc_day=20240105", "utc_day=20240106"]
 
 
@@ -166,3 +171,32 @@ def test_streamed_gold_has_no_file_per_country(spark, lake, types, tmp_path):
     assert_same_rows(lake.daily_summary.read().select("country", "date"), KEYS)
     assert folder_of_each_file(lake.hourly_market) == DAY_FOLDERS
     assert folder_of_each_file(lake.daily_summary) == folder_of_each_file(lake.price_windows) == ["utc_month=202401"]
+
+
+@pytest.fixture
+def on_one_core(spark, tmp_path, monkeypatch):
+    """Run a query on 24 MB of copies of a point, split as for one core. Return it and the tasks that fed a step."""
+    folder = write_inputs(tmp_path / "inputs")
+    copies = arrow_table(quantities(1.0, REVISED), schemas.GENERATION_POINTS).take(np.zeros(N_COPIES, int))
+    unpacked = {"compression": "none", "use_dictionary": False, "row_group_size": 50_000}
+    pq.write_table(copies, f"{folder}/generation_points.parquet", **unpacked)
+
+    def run(query: str, module, step: str) -> tuple[DataFrame, int]:
+        real, n_tasks = getattr(module, step), []
+
+        def counting_tasks(*args):
+            n_tasks.append(next(arg for arg in args if isinstance(arg, DataFrame)).rdd.getNumPartitions())
+            return real(*args)
+
+        monkeypatch.setattr(module, step, counting_tasks)
+        return all_queries()[query](spark, folder), max(n_tasks)
+
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield run
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_newest_quantities_are_picked_from_splits_of_bounded_size(on_one_core):
+    curves, n_tasks = on_one_core("approx_generation_duration", versions, "latest_generation")
+    assert n_tasks == 3
+    assert_same_rows(curves, [("NL", "B16", time_pct, 1, 1.0) for time_pct in range(10, 100, 10)])
