@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from powermarket import schemas
-from powermarket.operators import silver, versions
+from powermarket.operators import quality, silver, versions
 from powermarket.plans import backfill, bronze, drift, file_load, gold, upsert
 from powermarket.plans.country_days import CountryDays
 from powermarket.queries.registry import all_queries
@@ -200,3 +200,9 @@ def test_newest_quantities_are_picked_from_splits_of_bounded_size(on_one_core):
     curves, n_tasks = on_one_core("approx_generation_duration", versions, "latest_generation")
     assert n_tasks == 3
     assert_same_rows(curves, [("NL", "B16", time_pct, 1, 1.0) for time_pct in range(10, 100, 10)])
+
+
+def test_repeats_are_counted_in_splits_of_bounded_size(on_one_core):
+    audit, n_tasks = on_one_core("silver_quality_audit", quality, "audit_feed")
+    assert n_tasks == 3
+    assert_same_rows(audit, [("prices", 0, 0, 0), ("generation", N_COPIES, 0, N_COPIES - 1)])
