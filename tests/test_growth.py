@@ -206,3 +206,9 @@ def test_repeats_are_counted_in_splits_of_bounded_size(on_one_core):
     audit, n_tasks = on_one_core("silver_quality_audit", quality, "audit_feed")
     assert n_tasks == 3
     assert_same_rows(audit, [("prices", 0, 0, 0), ("generation", N_COPIES, 0, N_COPIES - 1)])
+
+
+def test_a_stream_drops_repeats_in_splits_of_bounded_size(on_one_core):
+    stored, n_tasks = on_one_core("stream_silver_dedup", ingestion, "append_generation")
+    assert n_tasks == 3
+    assert_same_rows(stored.select(silver.GENERATION_ROW), [("NL", noon(DAYS[1]), "B16", 1.0)])
