@@ -11,7 +11,7 @@ the ``sentencepiece`` library encodes every one of those words too, and a share
 import os
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -38,9 +38,13 @@ from powermarket.session import tune
 MARKER = "▁"
 
 REMEMBERED_WORDS = 500_000
-_BYTES_PER_STEP = 4 << 20
-_IDS_PER_STEP = 2 << 20
-_WORDS_PER_CALL = 20_000
+# In text without spaces a word is a whole document, so their number alone is no bound.
+REMEMBERED_BYTES = 24 << 20
+
+# A step takes some thirty times its text in working memory, outside the JVM's heap and once for every core.
+_BYTES_PER_STEP = 1 << 20
+_IDS_PER_STEP = 1 << 19
+_WORDS_PER_CALL = 4_000
 
 
 def encode(docs: DataFrame, model_path: str | Path, threads: int = 2, recheck_share: float = 1 / 32) -> DataFrame:
@@ -54,8 +58,9 @@ def encode(docs: DataFrame, model_path: str | Path, threads: int = 2, recheck_sh
     codec = _shared_codec(docs, model_path, threads)
 
     @F.arrow_udf("struct<token_ids: array<int>, has_parity: boolean>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return codec().encode(texts, recheck_share)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _in_steps(batches, _text_steps):
+            yield codec().encode(texts, recheck_share)
 
     return with_fields(docs, encoded("text"), ["token_ids", "has_parity"])
 
@@ -69,8 +74,9 @@ def decode(rows: DataFrame, model_path: str | Path, threads: int = 2) -> DataFra
     codec = _shared_codec(rows, model_path, threads)
 
     @F.arrow_udf("string")
-    def decoded(token_ids: pa.Array) -> pa.Array:
-        return codec().decode(token_ids)
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in _in_steps(batches, _id_steps):
+            yield codec().decode(token_ids)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
@@ -87,10 +93,11 @@ def encode_with_round_trip(
     names = ["token_ids", "has_parity", "round_trips"]
 
     @F.arrow_udf("struct<token_ids: array<int>, has_parity: boolean, round_trips: boolean>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        token_ids, has_parity = codec().encode(texts, recheck_share).flatten()
-        round_trips = pc.equal(codec().decode(token_ids), texts.fill_null(""))
-        return pa.StructArray.from_arrays([token_ids, has_parity, round_trips], names)
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _in_steps(batches, _text_steps):
+            token_ids, has_parity = codec().encode(texts, recheck_share).flatten()
+            round_trips = pc.equal(codec().decode(token_ids), texts.fill_null(""))
+            yield pa.StructArray.from_arrays([token_ids, has_parity, round_trips], names)
 
     return with_fields(docs, encoded("text"), names)
 
@@ -117,15 +124,12 @@ class Codec:
 
     def encode(self, texts: pa.Array, recheck_share: float) -> pa.StructArray:
         """The ids of each text, and whether ``sentencepiece`` agrees with them."""
-        texts = texts.cast(pa.string()).fill_null("")
-        steps = slices_by_weight(pc.binary_length(texts).to_numpy(), _BYTES_PER_STEP)
-        return pa.concat_arrays([self._encode_texts(texts[step], recheck_share) for step in steps])
+        steps = _text_steps(texts.cast(pa.string()).fill_null(""))
+        return pa.concat_arrays([self._encode_texts(step, recheck_share) for step in steps])
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each list of ids."""
-        lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
-        steps = slices_by_weight(lengths, _IDS_PER_STEP)
-        return pa.concat_arrays([self._decode_texts(token_ids[step].flatten(), lengths[step]) for step in steps])
+        return pa.concat_arrays([self._decode_texts(step.flatten(), _n_ids(step)) for step in _id_steps(token_ids)])
 
     def _encode_texts(self, texts: pa.Array, recheck_share: float) -> pa.StructArray:
         normalized = self._normalized(texts)
@@ -191,7 +195,7 @@ def parse_model(model_bytes: bytes):
 
 
 class _Memo:
-    """Applies a costly function once to each distinct key, and remembers a bounded number of results."""
+    """Applies a costly function once to each distinct key, and remembers results up to a number and a size."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]) -> None:
         self._compute = compute
@@ -199,13 +203,47 @@ class _Memo:
         self._results = compute(self._keys)
 
     def __call__(self, keys: pa.Array) -> pa.Array:
-        n_known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        calls = range(n_known, len(coded.dictionary), _WORDS_PER_CALL)
-        fresh = [self._compute(coded.dictionary.slice(start, _WORDS_PER_CALL)) for start in calls]
-        results = pa.concat_arrays([self._results, *fresh])
-        self._keys, self._results = coded.dictionary[:REMEMBERED_WORDS], results[:REMEMBERED_WORDS]
-        return results.take(coded.indices[n_known:])
+        coded = keys.dictionary_encode()
+        # The remembered keys are looked up among the given ones, so that no hash table holds them all.
+        places = pc.index_in(self._keys, coded.dictionary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(coded.dictionary)), known)
+        remembered = self._results.filter(places.is_valid())
+        results = pa.concat_arrays([remembered, self._learn(coded.dictionary.take(new))])
+        return results.take(np.argsort(np.concatenate([known, new]))[coded.indices.to_numpy()])
+
+    def _learn(self, keys: pa.Array) -> pa.Array:
+        calls = (keys.slice(start, _WORDS_PER_CALL) for start in range(0, len(keys), _WORDS_PER_CALL))
+        results = pa.concat_arrays([self._results[:0], *map(self._compute, calls)])
+        room = min(REMEMBERED_WORDS - len(self._keys), len(keys))
+        all_keys, all_results = [self._keys, keys[:room]], [self._results, results[:room]]
+        if room > 0 and sum(part.nbytes for part in all_keys + all_results) <= REMEMBERED_BYTES:
+            self._keys, self._results = pa.concat_arrays(all_keys), pa.concat_arrays(all_results)
+        return results
+
+
+def _in_steps(batches: Iterator[pa.Array], cut: Callable[[pa.Array], Iterator[pa.Array]]) -> Iterator[pa.Array]:
+    """The steps of all batches in turn, handing the memory that each has freed back to the system.
+
+    Arrow would keep it, and a Python worker lives on through the later jobs of its executor.
+    """
+    for batch in batches:
+        for step in cut(batch):
+            yield step
+            pa.default_memory_pool().release_unused()
+
+
+def _text_steps(texts: pa.Array) -> Iterator[pa.Array]:
+    n_bytes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return (texts[step] for step in slices_by_weight(n_bytes, _BYTES_PER_STEP))
+
+
+def _id_steps(token_ids: pa.Array) -> Iterator[pa.Array]:
+    return (token_ids[step] for step in slices_by_weight(_n_ids(token_ids), _IDS_PER_STEP))
+
+
+def _n_ids(token_ids: pa.Array) -> np.ndarray:
+    return pc.list_value_length(token_ids).fill_null(0).to_numpy()
 
 
 def _shared_codec(rows: DataFrame, model_path: str | Path, threads: int) -> Callable[[], Codec]:

@@ -1,5 +1,8 @@
 """The rebuilt SentencePiece models, against the library that defines them."""
 
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -83,6 +86,37 @@ def test_a_wrong_rebuild_is_flagged_and_a_full_memory_changes_nothing(model_path
     assert Codec(model_path.read_bytes()).encode(texts, 0).field("has_parity").to_pylist() == [True, False, True, False]
 
 
+def peak_arrow_bytes(model_bytes: bytes) -> int:
+    """The most memory that Arrow holds in this process while 4 MB of text are encoded."""
+    Codec(model_bytes).encode(pa.array(["a b c d " * 500] * 1000), 0)
+    return pa.default_memory_pool().max_memory()
+
+
+def test_a_large_batch_is_encoded_in_little_working_memory(model_path):
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh_process:
+        assert fresh_process.submit(peak_arrow_bytes, model_path.read_bytes()).result() < 32 << 20
+
+
+def test_long_words_are_remembered_only_up_to_a_size():
+    memo, before = sentence_pieces._Memo(lambda words: words), pa.total_allocated_bytes()
+    for first in range(0, 64, 4):
+        words = pa.array([bytes([number]) * 2**20 for number in (0, *range(first, first + 4), 1)])
+        assert memo(words) == words
+    assert pa.total_allocated_bytes() - before < 40 << 20
+
+
+def test_rows_keep_their_own_ids_when_a_batch_takes_many_steps(spark, model_path, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "_BYTES_PER_STEP", 64)
+    monkeypatch.setattr(sentence_pieces, "_IDS_PER_STEP", 16)
+    original = sentencepiece.SentencePieceProcessor(model_file=str(model_path))
+    texts = [None, "", *(f"row {number} " * (number % 7) for number in range(60)), None]
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)]).coalesce(1)
+    rows = sentence_pieces.decode(sentence_pieces.encode_with_round_trip(docs, model_path), model_path).collect()
+    expected = [(number, original.encode(text or ""), text or "") for number, text in enumerate(texts)]
+    assert sorted((row.doc_id, row.token_ids, row.decoded) for row in rows) == expected
+    assert all(row.has_parity and row.round_trips for row in rows)
+
+
 def test_query_encodes_every_sample_document(spark, sample_dir, model_path):
     original = sentencepiece.SentencePieceProcessor(model_file=str(model_path))
     ids = {doc["doc_id"]: original.encode(doc["text"] or "") for doc in read_rows(sample_dir, "documents")}
