@@ -11,6 +11,7 @@ from powermarket.functions import exact, utc
 from powermarket.functions.columns import struct_of
 from powermarket.functions.frames import stack, without_nulls
 from powermarket.operators import gold, silver
+from powermarket.session import widen_shuffles
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -87,7 +88,11 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest] = STAR_
 
 
 def audit_feed(points: DataFrame, kind: str) -> DataFrame:
-    """One row: how many points a feed has, how many lack an instant, how many are exact repeats."""
+    """One row: how many points a feed has, how many lack an instant, how many are exact repeats.
+
+    The points are counted at once, to size the shuffle that brings their repeats together.
+    """
+    widen_shuffles(points.sparkSession, points.count())
     copies = points.groupBy(silver.PRICE_ROW if kind == codes.PRICES else silver.GENERATION_ROW).count()
     n = F.col("count")
     counted = {"n_rows": n, "n_null_timestamps": F.when(F.isnull("datetime_utc"), n), "n_duplicates": n - 1}

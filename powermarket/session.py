@@ -1,6 +1,8 @@
 """Spark session settings."""
 
+import math
 import sys
+import threading
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -33,6 +35,12 @@ PREFERRED_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
+# So many distinct points take about 170 MB in the hash table of the task that combines them.
+ROWS_PER_SHUFFLE_PARTITION = 1_000_000
+
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_WIDTH_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. Without ``master``, spark-submit decides."""
@@ -50,6 +58,18 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def widen_shuffles(spark: SparkSession, n_rows: int) -> None:
+    """Give the session's shuffles enough partitions for so many rows, so that more rows add tasks.
+
+    Adaptive execution merges small partitions, but never splits those of an aggregation. The width is
+    read only when a frame is computed, so it stays set and is never lowered.
+    """
+    needed = math.ceil(n_rows / ROWS_PER_SHUFFLE_PARTITION)
+    with _SHUFFLE_WIDTH_LOCK:
+        if needed > int(spark.conf.get(_SHUFFLE_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(_SHUFFLE_WIDTH, str(needed))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
 

@@ -1,5 +1,6 @@
 """More countries add no files to a lake, and more rows add tasks instead of filling them."""
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from powermarket import schemas
+from powermarket import schemas, session
 from powermarket.operators import quality, silver, versions
 from powermarket.plans import backfill, bronze, drift, file_load, gold, upsert
 from powermarket.plans.country_days import CountryDays
@@ -212,3 +213,31 @@ def test_a_stream_drops_repeats_in_splits_of_bounded_size(on_one_core):
     stored, n_tasks = on_one_core("stream_silver_dedup", ingestion, "append_generation")
     assert n_tasks == 3
     assert_same_rows(stored.select(silver.GENERATION_ROW), [("NL", noon(DAYS[1]), "B16", 1.0)])
+
+
+@pytest.fixture
+def narrow_session(spark, monkeypatch):
+    """A session of two shuffle partitions, in which a hundred rows fill a task."""
+    monkeypatch.setitem(vars(session), "ROWS_PER_SHUFFLE_PARTITION", 100)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "2")
+    for size in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        own.conf.set(f"spark.sql.adaptive.{size}", "1")
+    return own
+
+
+def distinct_quantities(n_points: int) -> list[tuple]:
+    return [point for number in range(n_points) for point in quantities(float(number), REVISED)]
+
+
+def widths_of_generation_shuffles(rows: DataFrame, capsys) -> set[int]:
+    rows.explain()
+    return set(map(int, re.findall(r"hashpartitioning\(.*psr_type.*, (\d+)\), ENSURE", capsys.readouterr().out)))
+
+
+@pytest.mark.parametrize(("n_points", "n_tasks"), [(10, 2), (500, 10), (1500, 30)])
+def test_more_points_are_audited_by_more_tasks(narrow_session, tmp_path, capsys, n_points, n_tasks):
+    folder = write_inputs(tmp_path, generation_points=distinct_quantities(n_points) * 2)
+    audit = all_queries()["silver_quality_audit"](narrow_session, folder)
+    assert_same_rows(audit, [("prices", 0, 0, 0), ("generation", 2 * n_points, 0, n_points)])
+    assert widths_of_generation_shuffles(audit, capsys) == {n_tasks}
