@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from powermarket.session import widen_shuffles
+
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -24,7 +26,9 @@ def unseen(rows: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
     """The distinct values of ``columns`` in ``rows`` that ``seen`` lacks. Nulls equal each other.
 
     Unlike ``subtract``, this removes repeats before the join, so that they never meet in one task.
+    Both sides are counted at once, to size the shuffle in which they meet.
     """
+    widen_shuffles(rows.sparkSession, rows.select(columns).union(seen.select(columns)).count())
     distinct = rows.select(columns).distinct()
     is_same = [distinct[name].eqNullSafe(seen[name]) for name in columns]
     # Millions of stored points compress to a size that Spark would take for small enough to broadcast.

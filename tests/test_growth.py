@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from powermarket import schemas, session
+from powermarket.functions.frames import unseen
 from powermarket.operators import quality, silver, versions
 from powermarket.plans import backfill, bronze, drift, file_load, gold, upsert
 from powermarket.plans.country_days import CountryDays
@@ -241,3 +242,21 @@ def test_more_points_are_audited_by_more_tasks(narrow_session, tmp_path, capsys,
     audit = all_queries()["silver_quality_audit"](narrow_session, folder)
     assert_same_rows(audit, [("prices", 0, 0, 0), ("generation", 2 * n_points, 0, n_points)])
     assert widths_of_generation_shuffles(audit, capsys) == {n_tasks}
+
+
+def test_more_new_or_stored_points_are_compared_by_more_tasks(narrow_session, tmp_path, monkeypatch, capsys):
+    lake, widths = Lake.under(narrow_session, str(tmp_path / "lake")), []
+
+    def noting_widths(*args):
+        new = unseen(*args)
+        widths.append(widths_of_generation_shuffles(new, capsys))
+        return new
+
+    monkeypatch.setattr("powermarket.plans.silver.unseen", noting_widths)
+    points, types = distinct_quantities(1001), standard_production_types(narrow_session)
+    for arrived in (points[:-1], points[-2:]):
+        add_part(tmp_path, "generation_points", arrived)
+        stream = Inputs(narrow_session, str(tmp_path)).stream("generation_points")
+        ingestion.generation_to_silver(stream, types, lake, str(tmp_path / "checkpoint")).awaitTermination()
+    assert widths == [{10}, {11}]
+    assert_same_rows(lake.generation.read().select(silver.GENERATION_ROW), [point[:4] for point in points])
